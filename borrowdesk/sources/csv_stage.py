@@ -12,6 +12,8 @@ from borrowdesk.sources.files import replacing_writer
 _FORMAT = {
     "header": True,
     "escape": '"',
+    # Left at its default, the reader drops NUL characters that stand next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreLeadingWhiteSpace": False,
