@@ -8,6 +8,7 @@ from borrowdesk.desk.sectors import sector_components, top_sectors
 from borrowdesk.desk.watchlist import AVAILABILITY_DECLINE, FEE_INCREASE, UTILIZATION
 from borrowdesk.functions.borrow import availability_dropping
 from borrowdesk.functions.text import signed_whole
+from borrowdesk.session import shuffle_width
 from borrowdesk.sources import files
 from borrowdesk.sources.scratch import checkpoint
 
@@ -90,7 +91,7 @@ def write_memo(memos: DataFrame, path: str) -> None:
 def write_memo_archive(memos: DataFrame, folder: str) -> None:
     """Replace the archive with one UTF-8 file per memo, each in a subfolder ``date=yyyy-MM-dd``."""
     # The text writer ends every value with the newline that a memo already has.
-    texts = memos.select("date", F.rtrim("memo", F.lit("\n")))
+    texts = memos.select("date", F.rtrim("memo", F.lit("\n"))).repartition(shuffle_width(memos.sparkSession), "date")
     files.replacing_writer(texts, folder).partitionBy("date").text(folder)
 
 

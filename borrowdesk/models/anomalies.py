@@ -21,57 +21,56 @@ _MEASURES = {
     "lender_share": "try_divide(lending_rate_pct * 100, borrow_fee_bps)",
 }
 
-_REACH = 2
-_MAD_TO_DEVIATION = 1.4826
+_NEIGHBOURS = {"before_2": -2, "before_1": -1, "after_1": 1, "after_2": 2}
+_MEDIAN_MOVE_TO_DEVIATION = 1.4826
 # The least typical move, as a log ratio, so that a tiny step in a constant series is no anomaly.
 _MIN_TYPICAL_MOVE = 0.02
-# Zero and negative values are scored as if they were this small.
-_MIN_VALUE = 1e-9
+# Values outside this range, zero and negative ones above all, are scored as if they lay on its edge.
+_VALUE_RANGE = (1e-9, 1e300)
 
 
 def anomaly_scores(cleaned: DataFrame, limit: float = 8.0) -> DataFrame:
     """Per row: the ``suspect`` measure that is most out of line, its observed and expected value and its score.
 
-    ``anomaly_score`` counts typical moves and ``is_anomaly`` says whether it reaches ``limit``. A row with too
-    few neighbours to judge scores 0 and has no suspect.
+    ``anomaly_score`` counts typical moves and ``is_anomaly`` says whether it reaches ``limit``. A row that is
+    in line, or has too few neighbours to be outvoted, scores 0 and has no suspect.
     """
-    logs = {f"{name}_log": F.log(clip(F.expr(value), _MIN_VALUE, 1e300)) for name, value in _MEASURES.items()}
-    nearby = {f"{name}_nearby": _nearby(f"{name}_log") for name in _MEASURES}
-    typical = {f"{name}_typical": _typical_move(F.col(f"{name}_nearby")) for name in _MEASURES}
-    expected = {f"{name}_expected": _median(F.col(f"{name}_nearby")) for name in _MEASURES}
-    judged = cleaned.withColumns(logs).withColumns(nearby).withColumns(expected).withColumns(typical)
-    return judged.withColumn("worst", F.greatest(*map(_finding, _MEASURES))).select(
+    measures = range(len(_MEASURES))
+    observed = F.array(*map(F.expr, _MEASURES.values()))
+    logs = F.array(*(F.log(clip(F.col("observed")[i], *_VALUE_RANGE)) for i in measures))
+    scores = F.array(*(F.expr(f"abs(logs[{i}] - expected[{i}]) / typical[{i}]") for i in measures))
+    scored = (
+        cleaned.select("symbol", "date", observed.alias("observed"))
+        .withColumn("logs", logs)
+        .withColumns({name: F.lead("logs", offset).over(history()) for name, offset in _NEIGHBOURS.items()})
+        .withColumn("expected", F.array(*map(_median_of_five, measures)))
+        .withColumn("typical", F.array(*map(_typical_move, measures)))
+        .withColumn("scores", scores)
+        .withColumn("anomaly_score", F.expr("coalesce(array_max(scores), 0)"))
+        .withColumn("worst", F.expr("if(anomaly_score > 0, int(array_position(scores, anomaly_score)), NULL)"))
+    )
+    return scored.select(
         "symbol",
         "date",
-        "worst.suspect",
-        "worst.observed",
-        "worst.expected",
-        F.coalesce("worst.score", F.lit(0.0)).alias("anomaly_score"),
-        F.coalesce(F.col("worst.score") >= limit, F.lit(False)).alias("is_anomaly"),
+        F.try_element_at(F.lit(list(_MEASURES)), "worst").alias("suspect"),
+        F.try_element_at("observed", "worst").alias("observed"),
+        F.exp(F.try_element_at("expected", "worst")).alias("expected"),
+        "anomaly_score",
+        (F.col("anomaly_score") >= limit).alias("is_anomaly"),
     )
 
 
-def _nearby(column: str) -> Column:
-    return F.array(*(F.lead(column, offset).over(history()) for offset in range(-_REACH, _REACH + 1)))
-
-
-def _median(nearby: Column) -> Column:
-    """The lower median of the known values; null with fewer than three, when none can be outvoted."""
-    known = sum(nearby[i].isNotNull().cast("int") for i in range(2 * _REACH + 1))
-    return F.when(known >= 3, F.get(F.sort_array(nearby, asc=False), F.floor(known / 2).cast("int")))
+def _median_of_five(measure: int) -> Column:
+    """The median log of the row and two on each side. A missing one is mirrored, else replaced by the row's own."""
+    own = F.col("logs")[measure]
+    pairs = [(F.col(f"before_{step}")[measure], F.col(f"after_{step}")[measure]) for step in (1, 2)]
+    # The middle two of the four neighbours; the row's own value is then held between them.
+    one = F.greatest(*(F.coalesce(F.least(*pair), own) for pair in pairs))
+    other = F.least(*(F.coalesce(F.greatest(*pair), own) for pair in pairs))
+    return F.greatest(F.least(one, other), F.least(F.greatest(one, other), own))
 
 
-def _typical_move(nearby: Column) -> Column:
+def _typical_move(measure: int) -> Column:
     whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    median_move = F.percentile_approx(F.abs(nearby[_REACH] - nearby[_REACH - 1]), 0.5).over(whole)
-    return F.greatest(median_move * _MAD_TO_DEVIATION, F.lit(_MIN_TYPICAL_MOVE))
-
-
-def _finding(name: str) -> Column:
-    finding = F.struct(
-        F.expr(f"abs({name}_log - {name}_expected) / {name}_typical AS score"),
-        F.lit(name).alias("suspect"),
-        F.expr(f"{_MEASURES[name]} AS observed"),
-        F.expr(f"exp({name}_expected) AS expected"),
-    )
-    return F.when(F.expr(f"{name}_log IS NOT NULL AND {name}_expected IS NOT NULL"), finding)
+    median_move = F.percentile_approx(F.expr(f"abs(logs[{measure}] - before_1[{measure}])"), 0.5).over(whole)
+    return F.greatest(median_move * _MEDIAN_MOVE_TO_DEVIATION, F.lit(_MIN_TYPICAL_MOVE))

@@ -34,7 +34,7 @@ def predict_htb_onset(
     training = cases.where(F.col("decided_on") < cutoff)
     onsets, calm = training.selectExpr("count_if(becomes_htb)", "count_if(NOT becomes_htb)").first()
     if onsets and calm:
-        learner = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=50)
+        learner = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=25)
         log_odds = linear_score(learner.fit(training_set(training, F.col("becomes_htb"))))
     else:
         # With one outcome or none there is nothing to separate; Laplace's rule gives the base rate.

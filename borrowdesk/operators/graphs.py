@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borrowdesk.operators.skew import with_group_summary
+from borrowdesk.operators.skew import spread_lookup, with_group_summary
 from borrowdesk.sources.scratch import scratch_table
 
 
@@ -86,8 +86,7 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     still_open, were_open = chains.count(), None
     while still_open not in (0, were_open):
         onward = chains.toDF("final", "next_final", "next_hops", "next_ended")
-        advanced = chains.where("NOT ended").join(onward, "final", "left")
-        advanced = advanced.selectExpr(
+        advanced = spread_lookup(chains.where("NOT ended"), onward, ["final"], spread_by=["node"]).selectExpr(
             "node",
             "coalesce(next_final, final) AS final",
             "hops + coalesce(next_hops, 0) AS hops",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from borrowdesk.operators.numbering import number_rows
 from borrowdesk.operators.ranking import top_per_group
+from borrowdesk.session import shuffle_width
 
 _CURVES = 3
 _GRID_STEPS_PER_UNIT = 2.0**30
@@ -41,7 +42,9 @@ def nearest_neighbours(points: DataFrame, count: int, block_size: int = 512) ->
         other = np.argpartition(distances, wanted, axis=1)[:, :wanted].ravel()
         return pd.DataFrame({"name": names[own], "neighbour": names[other], "distance": distances[own, other]})
 
-    found = blocked.groupBy("curve", "block").applyInPandas(search, "name string, neighbour string, distance double")
+    # A block costs far more than its bytes suggest, so the partitions must not be coalesced by size.
+    spread = blocked.repartition(shuffle_width(points.sparkSession), "curve", "block")
+    found = spread.groupBy("curve", "block").applyInPandas(search, "name string, neighbour string, distance double")
     candidates = found.repartition("name").distinct()
     return top_per_group(candidates, ["name"], ["distance", "neighbour"], count)
 

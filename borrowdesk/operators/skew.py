@@ -29,3 +29,13 @@ def with_group_summary(
     salted = rows.withColumn("_salt", salt(rows, spread_by))
     groups = salted.groupBy(*keys).agg(*summary, F.collect_set("_salt").alias("_salt")).where(having)
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
+def spread_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join ``lookup``, unique by ``keys``, to rows of which many may share a key or have a null one.
+
+    As in ``with_group_summary``, a lookup row is copied only for the salts in use. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -5,9 +5,6 @@ a scan by position and cannot say why it refused a line. So the lines are read a
 the header of its own file.
 """
 
-import operator
-from functools import cache, reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -15,7 +12,7 @@ from pyspark.sql.types import StructField
 from borrowdesk.functions.numeric import finite
 from borrowdesk.operators.numbering import number_scanned_rows
 from borrowdesk.operators.skew import with_group_summary
-from borrowdesk.schemas import DATE, DOUBLE, FEED, LONG, STRING
+from borrowdesk.schemas import DOUBLE, FEED, LONG
 
 DELIVERY_ORDER = ("file_name", "line_no")
 REJECT_REASONS = ("header", "shape", "date", "number")
@@ -24,12 +21,9 @@ REJECT_REASONS = ("header", "shape", "date", "number")
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-# How a value of each type must be spelled. Casts alone would also take blanks, NaN or a bare year.
-_SPELLINGS = {
-    DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    LONG: r"\A[+-]?[0-9]++\z",
-    DOUBLE: r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
-}
+# Casts alone are too lenient: they also take blanks, hexadecimal, a type suffix or a bare year.
+_DATE_SPELLING = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_FOREIGN_TO_A_NUMBER = "[^0-9eE.+-]"
 
 
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +48,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         _column_positions(header).alias("positions"),
     ]
     bound = with_group_summary(lines, ["file_name"], layout, spread_by=["line_no"])
+    texts = ", ".join(f"get(fields, positions[{i}]) AS {name}_text" for i, name in enumerate(FEED.names))
     # Passing through a generator makes Spark split each line once, however later filters are pushed down.
-    split = bound.withColumn("fields", F.explode(F.array(_split_fields(F.col("line_text")))))
-    texts = [f"nullif(get(fields, positions[{i}]), '') AS {name}_text" for i, name in enumerate(FEED.names)]
-    typed = split.selectExpr("*", *texts).withColumns({field.name: _typed_value(field) for field in FEED})
-    return typed.withColumn("verdict", _verdict()).selectExpr(*DELIVERY_ORDER, "line_text", "verdict", *FEED.names)
+    cells = bound.withColumn("fields", _split_fields(F.col("line_text"))).selectExpr(
+        "*", f"inline(array(struct({texts}, array_size(fields) <=> field_count AS well_shaped)))"
+    )
+    judged = cells.withColumns({field.name: _typed_value(field) for field in FEED}).withColumn("verdict", _verdict())
+    return judged.selectExpr(*DELIVERY_ORDER, "line_text", "verdict", *FEED.names)
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
@@ -103,27 +99,22 @@ def _column_positions(header: Column) -> Column:
     return F.when(F.sort_array(named) == F.sort_array(wanted), positions)
 
 
-@cache
 def _typed_value(field: StructField) -> Column:
-    """The field's text as its declared type; null if it is empty or cannot be read."""
-    text = F.col(f"{field.name}_text")
-    if field.dataType == STRING:
-        return text
-    value = F.when(text.rlike(_SPELLINGS[field.dataType]), text.try_cast(field.dataType))
+    """The field's text as its declared type; null if it is empty or cannot be cast."""
+    value = F.expr(f"try_cast(nullif({field.name}_text, '') AS {field.dataType.simpleString()})")
     return finite(value) if field.dataType == DOUBLE else value
 
 
-@cache
 def _verdict() -> Column:
-    def unreadable(*types) -> Column:
-        names = [field.name for field in FEED if field.dataType in types]
-        return reduce(operator.or_, (F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL") for name in names))
-
+    numbers = [field.name for field in FEED if field.dataType in (LONG, DOUBLE)]
+    misspelled_number = F.concat(*(f"{name}_text" for name in numbers)).rlike(_FOREIGN_TO_A_NUMBER)
+    uncast_number = F.expr(" OR ".join(f"({name}_text != '' AND {name} IS NULL)" for name in numbers))
+    real_date = F.col("date_text").rlike(_DATE_SPELLING) & F.isnotnull("date")
     return (
         F.when(F.expr("line_no = header_no OR line_text = ''"), "skipped")
-        .when(F.expr("positions IS NULL"), "header")
-        .when(F.expr("NOT array_size(fields) <=> field_count"), "shape")
-        .when(unreadable(DATE), "date")
-        .when(unreadable(LONG, DOUBLE), "number")
+        .when(F.isnull("positions"), "header")
+        .when(~F.col("well_shaped"), "shape")
+        .when((F.col("date_text") != "") & ~real_date, "date")
+        .when(misspelled_number | uncast_number, "number")
         .otherwise("accepted")
     )

@@ -13,6 +13,7 @@ from borrowdesk.plans.stages import Stages, export_sorted
 from borrowdesk.plans.store import PanelStore
 from borrowdesk.quality.reconciliation import score_parity
 from borrowdesk.session import run_together
+from borrowdesk.sources.csv_stage import read_raw_feed
 from borrowdesk.sources.jdbc import Database
 from borrowdesk.sources.outputs import OutputFolder
 from borrowdesk.sources.scratch import checkpoint
@@ -24,10 +25,12 @@ def daily_batch_run(
     out_dir: str | None = None,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
     weights: SectorWeights = EQUAL_WEIGHTS,
+    feed_csv: str | None = None,
 ) -> DataFrame:
-    """Run the whole daily batch and return the size of each stage."""
+    """Run the whole daily batch, on ``lending_feed`` or a raw feed in CSV, and return the size of each stage."""
     inputs = Inputs(spark, data_dir)
-    return run_daily_batch(inputs.feed(), inputs.lists(), OutputFolder.at(spark, out_dir).root, thresholds, weights)
+    raw = inputs.feed() if feed_csv is None else read_raw_feed(spark, feed_csv)
+    return run_daily_batch(raw, inputs.lists(), OutputFolder.at(spark, out_dir).root, thresholds, weights)
 
 
 def ingest_feed_files(
@@ -120,10 +123,13 @@ def sector_pressure_parity(spark: SparkSession, data_dir: str, out_dir: str | No
 def load_metrics_database(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, jdbc_url: str | None = None
 ) -> DataFrame:
-    """Refresh a database's metrics table and return daily control totals. The default database is in-process."""
-    database = Database(spark, jdbc_url) if jdbc_url else Database.in_process(spark)
-    quarantine = OutputFolder.at(spark, out_dir).rejected_database_rows
-    rejected = database_load.load_metrics(Inputs(spark, data_dir).full_metrics(), database, quarantine)
+    """Refresh a database's metrics table and views, and return daily control totals read back from it.
+
+    Without ``jdbc_url``, the database is an embedded one in the output folder, which a cluster cannot use.
+    """
+    out = OutputFolder.at(spark, out_dir)
+    database = Database(spark, jdbc_url) if jdbc_url else Database.embedded(spark, out.database)
+    rejected = database_load.load_metrics(Inputs(spark, data_dir).full_metrics(), database, out.rejected_database_rows)
     return checkpoint(database_load.load_summary(database_load.read_loaded_metrics(database), rejected))
 
 

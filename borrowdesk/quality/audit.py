@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from borrowdesk.functions.borrow import pool_remainder
+from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
+from borrowdesk.functions.borrow import axes_held, pool_remainder
 from borrowdesk.operators.numbering import number_rows
 from borrowdesk.operators.reshape import union_labelled
 from borrowdesk.operators.skew import with_group_summary
-from borrowdesk.panel.cleaning import HAS_KEY, fill_gaps, first_rows, null_non_finite
+from borrowdesk.panel.cleaning import HAS_KEY, fill_gaps, first_rows, null_non_finite, repair
+from borrowdesk.panel.metrics import borrow_metrics
 from borrowdesk.schemas import FEED, PANEL_KEY
 
 _REPORTED_VALUES = [name for name in FEED.names if name not in (*PANEL_KEY, "data_quality_note")]
@@ -53,10 +55,9 @@ def cleaning_audit_trail(raw: DataFrame) -> DataFrame:
 
 
 def _first_row_outcomes(raw: DataFrame) -> DataFrame:
-    # Filling the dates of the reported values, as cleaning fills the values, leads to each value's source.
     sources = {
-        "fee_source_date": F.expr("if(borrow_fee_bps IS NULL, NULL, date)"),
-        "rate_source_date": F.expr("if(lending_rate_pct IS NULL, NULL, date)"),
+        "fee_source_date": _date_if_reported("borrow_fee_bps"),
+        "rate_source_date": _date_if_reported("lending_rate_pct"),
     }
     traced = fill_gaps(first_rows(raw).withColumns(sources), list(sources))
     kept = F.expr("fee_source_date IS NOT NULL AND rate_source_date IS NOT NULL")
@@ -89,3 +90,29 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
         F.expr("max(borrow_fee_bps) AS max_fee_bps"),
     )
     return keys.where("row_count > 1")
+
+
+def carried_fee_spells(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """Each run of a name's rows whose fee was filled from one ``source_date`` and not reported.
+
+    Filling has no age limit. ``max_age_days`` is how far the fee was carried, and ``dependent_flags`` counts
+    the run's flagged rows that would not be flagged without it.
+    """
+    reported = first_rows(raw).withColumn("source_date", _date_if_reported("borrow_fee_bps"))
+    metrics = borrow_metrics(repair(fill_gaps(reported, ["source_date"])), thresholds)
+    other_axes = tuple(axis for axis in thresholds.axes if axis.column != "borrow_fee_bps")
+    dependent = F.col("hard_to_borrow_flag") & (axes_held(other_axes) < thresholds.axes_required)
+    spells = metrics.where("date != source_date").groupBy("symbol", "source_date", F.expr("date < source_date AS back"))
+    return spells.agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("row_count"),
+        F.max("borrow_fee_bps").alias("borrow_fee_bps"),
+        F.max(F.abs(F.datediff("date", "source_date"))).alias("max_age_days"),
+        F.count_if(dependent).alias("dependent_flags"),
+    ).drop("back")
+
+
+def _date_if_reported(column: str) -> Column:
+    """Filled as cleaning fills the column itself, this gives the day that each value came from."""
+    return F.when(F.isnotnull(column), F.col("date"))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from borrowdesk.functions.dates import is_weekday, weekday_from_number, weekday_number
 from borrowdesk.operators.intervals import merge_day_ranges
+from borrowdesk.session import shuffle_width
 
 
 def panel_spine(universe: DataFrame, panel: DataFrame) -> DataFrame:
     """The expected grid: each ``symbol`` on every weekday ``date`` of the panel's period while it is listed."""
-    days = _expected_weekdays(universe, panel).selectExpr("symbol", "explode(sequence(first_day, last_day)) AS day")
+    # Each listing becomes many rows, so the few listings must not be coalesced into one task.
+    listings = _expected_weekdays(universe, panel).repartition(shuffle_width(panel.sparkSession), "symbol")
+    days = listings.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     return days.select("symbol", weekday_from_number("day").alias("date"))
 
 

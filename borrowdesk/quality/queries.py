@@ -74,6 +74,11 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_conflicts(Inputs(spark, data_dir).feed())
 
 
+def carried_fee_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cleaning carried a fee over days without one, and the flags that rest on it."""
+    return audit.carried_fee_spells(Inputs(spark, data_dir).feed())
+
+
 def inject_feed_faults(
     spark: SparkSession, data_dir: str, seed: int = 1, rates: FaultRates = STANDARD_FAULT_RATES
 ) -> DataFrame:

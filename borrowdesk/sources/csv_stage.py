@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from borrowdesk.operators.numbering import number_scanned_rows
 from borrowdesk.schemas import STRING, schema
 from borrowdesk.sources.files import replacing_writer
 
@@ -36,16 +37,29 @@ def write_csv(rows: DataFrame, folder: str) -> int:
 
 
 def read_stage(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
-    """Read a saved stage, binding the declared columns by header name.
+    """Read a stage that ``write_csv`` saved."""
+    return _read_by_name(spark, folder, declared, **_FORMAT, multiLine=True, nullValue=_UNUSED_NULL_SPELLING)
+
+
+def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A trusted raw feed in CSV files that share one header, numbered in ``ingest_seq`` as it stands in them.
+
+    Records may not span lines, so that large files can be split, and an empty field is null. For files that
+    may hold unreadable lines or differing headers, use ``borrowdesk.plans.ingest`` instead.
+    """
+    return number_scanned_rows(_read_by_name(spark, path, FEED, header=True, escape='"'), "ingest_seq")
+
+
+def _read_by_name(spark: SparkSession, path: str, declared: StructType, **options) -> DataFrame:
+    """Bind the declared columns by header name, where Spark on its own would bind them by position.
 
     A missing column, a file with another header or an unreadable value is an error, never a null.
     """
-    options = {**_FORMAT, "multiLine": True, "nullValue": _UNUSED_NULL_SPELLING, "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(folder).columns
+    header = spark.read.options(**options).csv(path).columns
     missing = [name for name in declared.names if name not in header]
     if missing:
-        raise ValueError(f"the stage in {folder} lacks the columns {missing}")
+        raise ValueError(f"{path} lacks the columns {missing}")
     types = {field.name: field.dataType for field in declared}
     as_stored = schema(**{name: types.get(name, STRING) for name in header})
-    rows = spark.read.options(**options, enforceSchema=False).schema(as_stored).csv(folder)
+    rows = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").schema(as_stored).csv(path)
     return rows.selectExpr(*declared.names)

@@ -31,6 +31,7 @@ class OutputFolder:
         self.delivered_rows = f"{root}/tables/delivered_rows"
         self.rejected_lines = f"{root}/quarantine/lines"
         self.rejected_database_rows = f"{root}/quarantine/database_rows"
+        self.database = f"{root}/database"
         self.store = f"{root}/store"
         self.streams = f"{root}/streams"
 

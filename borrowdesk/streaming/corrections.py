@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowdesk.functions.numeric import finite
+from borrowdesk.operators.skew import spread_lookup
 from borrowdesk.panel.revisions import stored_matches
 from borrowdesk.schemas import DOUBLE, INPUT_TABLES, LONG, PANEL_KEY, RAW_FEED, schema, subset
 from borrowdesk.sources.scratch import scratch_table
@@ -47,7 +48,8 @@ class CorrectionMatches(StreamJob):
             {"received_at": "original_at", "borrow_fee_bps": "old_fee_bps"}
         )
         delay = F.expr("(unix_micros(received_at) - unix_micros(original_at)) / 1e6")
-        self.matches.upsert(batch_id, due.join(originals, PANEL_KEY, "left").withColumn("delay_seconds", delay))
+        matched = spread_lookup(due, originals, PANEL_KEY, spread_by=["update_id"])
+        self.matches.upsert(batch_id, matched.withColumn("delay_seconds", delay))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("received_at")

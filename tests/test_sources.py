@@ -6,13 +6,14 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.plans.ingest import ingest_folder
 from borrowdesk.schemas import DOUBLE, LONG, RAW_FEED, STRING, schema
 from borrowdesk.sources import scratch
-from borrowdesk.sources.csv_stage import read_stage, write_csv
+from borrowdesk.sources.csv_stage import read_raw_feed, read_stage, write_csv
 from borrowdesk.sources.keyed_table import NO_VERSION, KeyedTable
 from borrowdesk.sources.outputs import OutputFolder
 from tests.awkward_market import HEADER
@@ -53,6 +54,18 @@ def test_a_stage_is_read_by_column_name(spark, tmp_path):
         read_stage(spark, str(tmp_path), schema(PAIR, fee=DOUBLE))
 
 
+def test_a_raw_csv_feed_keeps_its_row_order_and_refuses_a_bad_date(spark, tmp_path):
+    # Made-up rows: the same name and day three times, told apart by the fee.
+    rows = [f"2026-01-05,FALSE,Mills,1,2,1,{fee},0.3,105,10,100,clean" for fee in ("30", "", "10")]
+    (tmp_path / "a.csv").write_text("\r\n".join([HEADER, *rows[:2]]))
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, rows[2]]))
+    found = values(read_raw_feed(spark, str(tmp_path)), "ingest_seq", "symbol", "borrow_fee_bps")
+    assert found == [(1, "FALSE", 30), (2, "FALSE", None), (3, "FALSE", 10)]
+    (tmp_path / "c.csv").write_text("\n".join([HEADER, rows[0].replace("01-05", "02-30")]))
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_raw_feed(spark, str(tmp_path))
+
+
 def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
