@@ -23,6 +23,12 @@ def history() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("date")
 
 
+@cache
+def date_if_reported(column: str) -> Column:
+    """The row's date where the column has a value. Filled like the column, it shows where each value came from."""
+    return F.when(F.isnotnull(column), F.col("date"))
+
+
 @cache
 def pool_remainder() -> Column:
     """Shares left in the pool, floored at 0; null if either quantity is."""

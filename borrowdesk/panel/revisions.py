@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.config import Thresholds
+from borrowdesk.functions.borrow import date_if_reported
 from borrowdesk.operators.ranking import first_per_key
 from borrowdesk.panel.cleaning import HAS_KEY, null_non_finite, repair
 from borrowdesk.panel.metrics import borrow_metrics, compute_metrics, with_eligibility
 from borrowdesk.schemas import FEED, PANEL_KEY
 from borrowdesk.sources.keyed_table import NO_VERSION, KeyedTable
-from borrowdesk.sources.scratch import scratch_table
+from borrowdesk.sources.scratch import temporary_table
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
@@ -49,11 +50,11 @@ def refresh_metrics(metrics: KeyedTable, panel: KeyedTable, lists: DataFrame, th
     if done == NO_VERSION:
         metrics.upsert(due, compute_metrics(repair(reported), lists, thresholds))
         return
-    tails = scratch_table(disturbed_tails(reported, panel.changed_keys(done)))
-    context = reported.join(tails, "symbol").where("read_from IS NULL OR date >= read_from")
-    disturbed = "read_from IS NULL OR date >= changed_from"
-    fresh = with_eligibility(borrow_metrics(repair(context), thresholds).where(disturbed), lists)
-    metrics.replace(due, metrics.read(done).join(tails, "symbol").where(disturbed), fresh)
+    with temporary_table(disturbed_tails(reported, panel.changed_keys(done))) as tails:
+        context = reported.join(tails, "symbol").where("read_from IS NULL OR date >= read_from")
+        disturbed = "read_from IS NULL OR date >= changed_from"
+        fresh = with_eligibility(borrow_metrics(repair(context), thresholds).where(disturbed), lists)
+        metrics.replace(due, metrics.read(done).join(tails, "symbol").where(disturbed), fresh)
 
 
 def disturbed_tails(reported: DataFrame, changed_keys: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def disturbed_tails(reported: DataFrame, changed_keys: DataFrame) -> DataFrame:
         .where("date < changed_from")
         .groupBy("symbol")
         .agg(
-            F.expr("max(date) FILTER (WHERE borrow_fee_bps IS NOT NULL) AS fee_date"),
-            F.expr("max(date) FILTER (WHERE lending_rate_pct IS NOT NULL) AS rate_date"),
+            F.max(date_if_reported("borrow_fee_bps")).alias("fee_date"),
+            F.max(date_if_reported("lending_rate_pct")).alias("rate_date"),
         )
     )
     anchors = last_reports.dropna().selectExpr("symbol", "least(fee_date, rate_date) AS read_from")

@@ -14,7 +14,7 @@ from borrowdesk.schemas import FEED
 from borrowdesk.session import run_together
 from borrowdesk.sources.csv_stage import read_stage, write_csv
 from borrowdesk.sources.outputs import OutputFolder, write_report
-from borrowdesk.sources.scratch import checkpoint, scratch_table
+from borrowdesk.sources.scratch import checkpoint, temporary_table
 
 
 def run_daily_batch(
@@ -39,13 +39,13 @@ def run_daily_batch(
         stages.save_reports(metrics)
 
     def save_derived() -> None:
-        metrics = scratch_table(compute_metrics(clean(raw), lists, thresholds))
-        run_together(
-            spark,
-            lambda: save_panels(metrics),
-            lambda: publish(metrics, out.metrics_table, weights),
-            lambda: write_report(htb_diagnostics(metrics, thresholds), out, "diagnostics"),
-        )
+        with temporary_table(compute_metrics(clean(raw), lists, thresholds)) as metrics:
+            run_together(
+                spark,
+                lambda: save_panels(metrics),
+                lambda: publish(metrics, out.metrics_table, weights),
+                lambda: write_report(htb_diagnostics(metrics, thresholds), out, "diagnostics"),
+            )
 
     run_together(spark, lambda: write_csv(raw, out.raw), save_derived)
     saved = {

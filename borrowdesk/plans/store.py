@@ -10,7 +10,7 @@ from borrowdesk.panel.revisions import newest_updates, refresh_metrics, stored_m
 from borrowdesk.schemas import BOOLEAN, FEED, INPUT_TABLES, LONG, METRICS, PANEL_KEY, STRING, schema
 from borrowdesk.session import run_together
 from borrowdesk.sources.keyed_table import NO_VERSION, KeyedTable
-from borrowdesk.sources.scratch import scratch_table
+from borrowdesk.sources.scratch import temporary_table
 
 _PANEL = schema(FEED, origin=STRING, update_id=LONG, withdrawn=BOOLEAN)
 
@@ -46,14 +46,14 @@ class PanelStore:
         run_together(
             self.spark,
             lambda: self.keyless_updates.upsert(self.keyless_updates.version() + 1, keyless),
-            lambda: self._apply(scratch_table(newest_updates(updates))),
+            lambda: self._apply(updates),
         )
 
     def append_deliveries(self, delivered: DataFrame) -> None:
         """Add the delivered rows of names and days that are new. A delivery never overrides a stored row."""
-        arrivals = scratch_table(first_rows(delivered, DELIVERY_ORDER))
-        new = arrivals.join(stored_matches(self.panel.read(), arrivals), PANEL_KEY, "left_anti")
-        self.panel.upsert(self.panel.version() + 1, _as_feed_rows(new))
+        with temporary_table(first_rows(delivered, DELIVERY_ORDER)) as arrivals:
+            new = arrivals.join(stored_matches(self.panel.read(), arrivals), PANEL_KEY, "left_anti")
+            self.panel.upsert(self.panel.version() + 1, _as_feed_rows(new))
 
     def refresh_metrics(self, lists: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> None:
         """Recompute the metrics that the panel's changes have disturbed since the last refresh."""
@@ -64,13 +64,14 @@ class PanelStore:
         written = self.metrics.changed_rows(after=version)
         return written.join(stored_matches(self.metrics.read(version), written), PANEL_KEY, "left_anti")
 
-    def _apply(self, newest: DataFrame) -> None:
-        stored = stored_matches(self.panel.read(), newest).selectExpr(
-            *PANEL_KEY, "origin AS stored_origin", "update_id AS stored_id"
-        )
-        winners = newest.join(stored, PANEL_KEY, "left").where("stored_id IS NULL OR update_id > stored_id")
-        origin = F.expr("if(stored_origin IN ('feed', 'replaced'), 'replaced', 'added')")
-        self.panel.upsert(self.panel.version() + 1, winners.withColumn("origin", origin))
+    def _apply(self, updates: DataFrame) -> None:
+        with temporary_table(newest_updates(updates)) as newest:
+            stored = stored_matches(self.panel.read(), newest).selectExpr(
+                *PANEL_KEY, "origin AS stored_origin", "update_id AS stored_id"
+            )
+            winners = newest.join(stored, PANEL_KEY, "left").where("stored_id IS NULL OR update_id > stored_id")
+            origin = F.expr("if(stored_origin IN ('feed', 'replaced'), 'replaced', 'added')")
+            self.panel.upsert(self.panel.version() + 1, winners.withColumn("origin", origin))
 
 
 def _as_feed_rows(rows: DataFrame) -> DataFrame:

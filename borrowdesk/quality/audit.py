@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
-from borrowdesk.functions.borrow import axes_held, pool_remainder
+from borrowdesk.functions.borrow import axes_held, date_if_reported, pool_remainder
 from borrowdesk.operators.numbering import number_rows
 from borrowdesk.operators.reshape import union_labelled
 from borrowdesk.operators.skew import with_group_summary
@@ -56,8 +56,8 @@ def cleaning_audit_trail(raw: DataFrame) -> DataFrame:
 
 def _first_row_outcomes(raw: DataFrame) -> DataFrame:
     sources = {
-        "fee_source_date": _date_if_reported("borrow_fee_bps"),
-        "rate_source_date": _date_if_reported("lending_rate_pct"),
+        "fee_source_date": date_if_reported("borrow_fee_bps"),
+        "rate_source_date": date_if_reported("lending_rate_pct"),
     }
     traced = fill_gaps(first_rows(raw).withColumns(sources), list(sources))
     kept = F.expr("fee_source_date IS NOT NULL AND rate_source_date IS NOT NULL")
@@ -98,7 +98,7 @@ def carried_fee_spells(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHO
     Filling has no age limit. ``max_age_days`` is how far the fee was carried, and ``dependent_flags`` counts
     the run's flagged rows that would not be flagged without it.
     """
-    reported = first_rows(raw).withColumn("source_date", _date_if_reported("borrow_fee_bps"))
+    reported = first_rows(raw).withColumn("source_date", date_if_reported("borrow_fee_bps"))
     metrics = borrow_metrics(repair(fill_gaps(reported, ["source_date"])), thresholds)
     other_axes = tuple(axis for axis in thresholds.axes if axis.column != "borrow_fee_bps")
     dependent = F.col("hard_to_borrow_flag") & (axes_held(other_axes) < thresholds.axes_required)
@@ -111,8 +111,3 @@ def carried_fee_spells(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHO
         F.max(F.abs(F.datediff("date", "source_date"))).alias("max_age_days"),
         F.count_if(dependent).alias("dependent_flags"),
     ).drop("back")
-
-
-def _date_if_reported(column: str) -> Column:
-    """Filled as cleaning fills the column itself, this gives the day that each value came from."""
-    return F.when(F.isnotnull(column), F.col("date"))

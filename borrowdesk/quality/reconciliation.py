@@ -26,9 +26,11 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerances
         unequal = ~one.eqNullSafe(other)
         return unequal & ~holds(F.abs(one - other) <= tolerance) if tolerance else unequal
 
-    values = F.struct(*tolerances)
-    sides = left.select(*keys, values.alias("left")).join(right.select(*keys, values.alias("right")), list(keys), "full")
-    differing = F.concat_ws(",", *(F.when(differs(*compared), compared[0]) for compared in tolerances.items()))
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*keys, F.struct(*tolerances).alias(side))
+
+    sides = packed(left, "left").join(packed(right, "right"), list(keys), "full")
+    differing = F.concat_ws(",", *(F.when(differs(name, tolerance), name) for name, tolerance in tolerances.items()))
     status = (
         F.when(F.isnull("right"), "left_only")
         .when(F.isnull("left"), "right_only")

@@ -48,7 +48,7 @@ def watchlist_changes(metrics: DataFrame) -> DataFrame:
         .join(F.broadcast(_trading_calendar(metrics)), "date")
     )
     entry = F.expr("if(before.date = previous_day AND before.flagged, NULL, 'joined')")
-    leaving = F.expr("CASE WHEN NOT after.date <=> next_day THEN 'unreported' WHEN NOT after.flagged THEN 'cleared' END")
+    leaving = F.expr("if(after.date = next_day, if(after.flagged, NULL, 'cleared'), 'unreported')")
     movements = [
         {"date": F.col("date"), "previous_date": F.col("previous_day"), "movement": entry},
         {"date": F.col("next_day"), "previous_date": F.col("date"), "movement": leaving},

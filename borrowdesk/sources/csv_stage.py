@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from borrowdesk.operators.numbering import number_scanned_rows
-from borrowdesk.schemas import STRING, schema
+from borrowdesk.schemas import FEED, STRING, schema
 from borrowdesk.sources.files import replacing_writer
 
 _FORMAT = {

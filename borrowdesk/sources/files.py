@@ -1,19 +1,21 @@
 """The few file operations that Spark has no API for, on whatever file system a path names."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # How the entries of a folder written by one of these jobs begin.
 _OUTPUT_PREFIXES = ("part-", ".part-", "date=", "_", "._", ".spark-staging-")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's entries in order; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -21,7 +23,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When the file was last written, in epoch milliseconds; None if it does not exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
@@ -30,9 +32,21 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return modified_at(spark, f"{folder}/_SUCCESS")
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute path on this machine; None if ``path`` is on another file system."""
+    system, location = locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file under exactly this name."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))

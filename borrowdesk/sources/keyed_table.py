@@ -16,17 +16,20 @@ NO_VERSION = -1
 
 _FOLDER_NAME = re.compile(r"(?P<kind>full|delta)-(?P<version>\d+)-\w+")
 
+# Rewriting a table pays once the changes on top of it have reached this share of its size.
+_COMPACTION_SHARE = 0.25
+
 
 class KeyedTable:
     """A table with one row per key, changed by one writer in numbered versions.
 
     A version is a new folder of changed rows, and counts once its write has finished. So a change costs its
     own size, a stopped write is invisible, and writing a version again after a restart is harmless. Every
-    ``compact_after`` versions the whole table is saved afresh, which bounds the work of a read.
+    ``compact_after`` versions, a table whose changes have grown large is saved afresh in full.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], compact_after: int = 32
+        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], compact_after: int = 16
     ) -> None:
         self.spark = spark
         self.path = path
@@ -38,7 +41,8 @@ class KeyedTable:
 
     def version(self) -> int:
         """The newest version; ``NO_VERSION`` for a table never written."""
-        return max(self._folders("full") | self._folders("delta"), default=NO_VERSION)
+        fulls, deltas = self._folders()
+        return max(fulls | deltas, default=NO_VERSION)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
@@ -50,7 +54,7 @@ class KeyedTable:
         return rows.selectExpr(*self.columns)
 
     def changed_keys(self, after: int) -> DataFrame:
-        """The keys written or deleted since version ``after``, possibly with repeats."""
+        """The keys written or deleted since version ``after``, once for each version that did so."""
         return self._scan(self._written_since(after)).select(*self.keys)
 
     def changed_rows(self, after: int) -> DataFrame:
@@ -72,49 +76,54 @@ class KeyedTable:
 
     def superseded_folders(self, oldest_needed: int) -> list[str]:
         """The folders that no read of ``oldest_needed`` or later uses. Expiring them is left to the owner."""
-        start = max((number for number in self._folders("full") if number <= oldest_needed), default=NO_VERSION)
-        fulls = [path for number, path in self._folders("full").items() if number < start]
-        return fulls + [path for number, path in self._folders("delta").items() if number <= start]
+        fulls, deltas = self._folders()
+        start = _newest_up_to(fulls, oldest_needed)
+        return [fulls[n] for n in fulls if n < start] + [deltas[n] for n in deltas if n <= start]
 
     def _commit(self, version: int, changes: DataFrame) -> None:
         if version < self.version():
             raise ValueError(f"{self.path} is already past version {version}")
-        has_earlier, deltas = self._live_folders(version - 1)
-        self._write("delta" if has_earlier else "full", version, changes)
-        if len(deltas) + 1 >= self._compact_after:
+        earlier, _ = self._live_folders(version - 1)
+        self._write("delta" if earlier else "full", version, changes)
+        if self._compaction_pays(version):
             clustered = self.read(version).repartitionByRange(*self.keys)
             self._write("full", version, clustered.withColumn("_deleted", F.lit(False)))
 
+    def _compaction_pays(self, version: int) -> bool:
+        full, deltas = self._live_folders(version)
+        if not deltas or len(deltas) % self._compact_after:
+            return False
+        changed_bytes = sum(files.size_in_bytes(self.spark, folder) for folder in deltas)
+        return changed_bytes >= _COMPACTION_SHARE * files.size_in_bytes(self.spark, full[0])
+
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        # Sorted files let a filter on the leading key skip most row groups and pages.
         stored = rows.selectExpr(*self.columns, "_deleted", f"{version}L AS _version")
+        # Sorted files let a filter on the leading key skip most row groups and pages.
         writer = files.marking_writer(stored.sortWithinPartitions(*self.keys))
         writer.parquet(f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}")
 
-    def _folders(self, kind: str) -> dict[int, str]:
-        """The finished folders of one kind, by version."""
-        found = {}
+    def _folders(self) -> tuple[dict[int, str], dict[int, str]]:
+        """The finished full copies and the finished deltas, each by version."""
+        found = {"full": {}, "delta": {}}
         for name in files.list_names(self.spark, self.path):
-            parts, path = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if not parts or parts["kind"] != kind:
-                continue
-            if path in self._finished or files.completed_at(self.spark, path) is not None:
-                self._finished.add(path)
-                found[int(parts["version"])] = path
-        return found
+            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
+            if parts and (folder in self._finished or files.completed_at(self.spark, folder) is not None):
+                self._finished.add(folder)
+                found[parts["kind"]][int(parts["version"])] = folder
+        return found["full"], found["delta"]
 
     def _live_folders(self, version: int) -> tuple[list[str], list[str]]:
         """The newest full copy up to ``version``, if there is one, and the deltas on top of it."""
-        fulls = self._folders("full")
-        start = max((number for number in fulls if number <= version), default=None)
-        if start is None:
+        fulls, deltas = self._folders()
+        start = _newest_up_to(fulls, version)
+        if start == NO_VERSION:
             return [], []
-        return [fulls[start]], [path for n, path in self._folders("delta").items() if start < n <= version]
+        return [fulls[start]], [deltas[n] for n in deltas if start < n <= version]
 
     def _written_since(self, after: int) -> list[str]:
+        fulls, deltas = self._folders()
         # A version with both kinds of folder was compacted; its delta is what changed.
-        versions = self._folders("full") | self._folders("delta")
-        return [path for number, path in versions.items() if number > after]
+        return [folder for n, folder in (fulls | deltas).items() if n > after]
 
     def _surviving_rows(self, folders: list[str]) -> DataFrame:
         rows = self._scan(folders)
@@ -123,6 +132,10 @@ class KeyedTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            # The limit tells the optimizer that the rows are empty, so that it drops joins with them.
+            # The limit tells the optimizer that there are no rows, so that it drops joins with them.
             return self.spark.createDataFrame([], self._stored).limit(0)
         return self.spark.read.schema(self._stored).parquet(*folders)
+
+
+def _newest_up_to(folders: dict[int, str], version: int) -> int:
+    return max((n for n in folders if n <= version), default=NO_VERSION)

@@ -5,9 +5,13 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from borrowdesk.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,7 +51,20 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a measured size. Spark therefore broadcasts it in a join exactly
     when it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _save(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_table`` that is removed after the block, so that a long-running job leaves none behind."""
+    own_folder = new_folder(rows.sparkSession, "temporary")
+    try:
+        yield _save(rows, own_folder)
+    finally:
+        system, location = locate(rows.sparkSession, own_folder)
+        system.delete(location, True)
+
+
+def _save(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

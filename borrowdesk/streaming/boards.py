@@ -7,7 +7,7 @@ cannot undo. So each job keeps the few columns that it needs of the first rows,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borrowdesk.functions.borrow import pool_remainder, utilization
+from borrowdesk.functions.borrow import date_if_reported, pool_remainder, utilization
 from borrowdesk.functions.dates import week_start
 from borrowdesk.functions.stats import finite_mean
 from borrowdesk.schemas import DATE, DOUBLE, LONG, PANEL_KEY, RAW_FEED, STRING, schema, subset
@@ -20,12 +20,21 @@ _BOARD = schema(subset(RAW_FEED, "symbol", "date", *_POOL), last_fee_bps=DOUBLE,
 _WEEKS = schema(sector=STRING, week_start=DATE, row_count=LONG, avg_utilization=DOUBLE, avg_fee_bps=DOUBLE)
 
 
-class LatestQuotes(StreamJob):
+class _QuoteSummary(StreamJob):
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.quotes = self._table("quotes", _QUOTES, PANEL_KEY)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Columns are pruned from the scan only here; what ``absorb`` selects comes too late.
+        return stream.selectExpr(*_QUOTES.names)
+
+
+class LatestQuotes(_QuoteSummary):
     """Each name's newest pool figures and last reported fee, with that fee's age."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.quotes = self._table("quotes", _QUOTES, PANEL_KEY)
         self.board = self._table("board", _BOARD, ["symbol"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,10 +47,10 @@ class LatestQuotes(StreamJob):
         if not lost_fee.isEmpty():
             standing = standing.join(lost_fee, "symbol", "left_anti")
             quotes = quotes.unionByName(self.quotes.read().join(lost_fee, "symbol", "left_semi"))
-        fresh = quotes.selectExpr(
-            "symbol", "date", *_POOL, "borrow_fee_bps", "if(borrow_fee_bps IS NULL, NULL, date)", "true"
-        )
-        entries = standing.withColumn("fresh", F.lit(False)).union(fresh)
+        fees = {"last_fee_bps": F.col("borrow_fee_bps"), "fee_date": date_if_reported("borrow_fee_bps")}
+        fresh = quotes.withColumns(fees).selectExpr(*_BOARD.names, "true AS fresh")
+        # On the same date, a fresh quote outranks the standing entry that it replaces.
+        entries = fresh.unionByName(standing.withColumn("fresh", F.lit(False)))
         newest = entries.groupBy("symbol").agg(
             F.max(F.struct("date", "fresh", *_POOL)).alias("pool"),
             F.max(F.struct("fee_date", "fresh", "last_fee_bps")).alias("fee"),
@@ -60,12 +69,11 @@ class LatestQuotes(StreamJob):
         )
 
 
-class WeeklySectorComponents(StreamJob):
+class WeeklySectorComponents(_QuoteSummary):
     """Each sector's weekly means of reported utilization and fee. Only weeks that a batch touches are redone."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.quotes = self._table("quotes", _QUOTES, PANEL_KEY)
         self.weeks = self._table("weeks", _WEEKS, ["week_start", "sector"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from borrowdesk.functions.numeric import finite
 from borrowdesk.operators.skew import spread_lookup
 from borrowdesk.panel.revisions import stored_matches
 from borrowdesk.schemas import DOUBLE, INPUT_TABLES, LONG, PANEL_KEY, RAW_FEED, schema, subset
-from borrowdesk.sources.scratch import scratch_table
+from borrowdesk.sources.scratch import temporary_table
 from borrowdesk.streaming.job import StreamJob
 from borrowdesk.streaming.panel import keep_first_rows
 
@@ -39,17 +39,17 @@ class CorrectionMatches(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         keep_first_rows(self.originals, batch.where("update_id IS NULL"), batch_id)
-        outdated = stored_matches(self.matches.read(batch_id - 1), self.originals.changed_keys(after=batch_id - 1))
-        arrived = batch.where("update_id IS NOT NULL")
-        due = scratch_table(
-            outdated.selectExpr(*_UPDATES.names).union(arrived.selectExpr(*_UPDATES.names)).distinct()
-        )
-        originals = stored_matches(self.originals.read(), due.select(*PANEL_KEY).distinct()).withColumnsRenamed(
-            {"received_at": "original_at", "borrow_fee_bps": "old_fee_bps"}
-        )
-        delay = F.expr("(unix_micros(received_at) - unix_micros(original_at)) / 1e6")
-        matched = spread_lookup(due, originals, PANEL_KEY, spread_by=["update_id"])
-        self.matches.upsert(batch_id, matched.withColumn("delay_seconds", delay))
+        matches, changed = self.matches.read(batch_id - 1), self.originals.changed_keys(after=batch_id - 1)
+        outdated = stored_matches(matches, changed).selectExpr(*_UPDATES.names)
+        arrived = batch.where("update_id IS NOT NULL").selectExpr(*_UPDATES.names)
+        with temporary_table(outdated.unionByName(arrived).distinct()) as due:
+            self.matches.upsert(batch_id, self._match(due))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("received_at")
+
+    def _match(self, updates: DataFrame) -> DataFrame:
+        originals = stored_matches(self.originals.read(), updates.select(*PANEL_KEY).distinct())
+        renamed = originals.withColumnsRenamed({"received_at": "original_at", "borrow_fee_bps": "old_fee_bps"})
+        delay = F.expr("(unix_micros(received_at) - unix_micros(original_at)) / 1e6")
+        return spread_lookup(updates, renamed, PANEL_KEY, spread_by=["update_id"]).withColumn("delay_seconds", delay)

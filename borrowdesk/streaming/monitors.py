@@ -14,7 +14,7 @@ from borrowdesk.panel.cleaning import HAS_KEY, null_non_finite
 from borrowdesk.panel.eligibility import short_eligibility
 from borrowdesk.panel.metrics import with_levels
 from borrowdesk.schemas import INT, LONG, PANEL_KEY, RAW_FEED, STRING, TIMESTAMP, schema, subset
-from borrowdesk.sources.scratch import scratch_table
+from borrowdesk.sources.scratch import temporary_table
 from borrowdesk.streaming.job import StreamJob
 
 _ALERTS = schema(subset(RAW_FEED, "symbol", "date", "ingest_seq", "received_at", "borrow_fee_bps"), axes_held=INT)
@@ -57,8 +57,8 @@ class HtbAlerts(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Saving the batch first commits its state, even if the lists are empty and Spark skips the join.
-        tripped = scratch_table(batch)
-        self.alerts.upsert(batch_id, short_eligibility(tripped, self.lists).where("short_eligible"))
+        with temporary_table(batch) as tripped:
+            self.alerts.upsert(batch_id, short_eligibility(tripped, self.lists).where("short_eligible"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -110,10 +110,29 @@ class ResendBursts(StreamJob):
         self.max_pause = max_pause
         self.min_rows = min_rows
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("symbol", "received_at", "data_quality_note")
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        pause = F.lit(self.max_pause)
+        totals = (F.sum(count).alias(count) for count in ("row_count", "noted_duplicates"))
+        with temporary_table(self._pieces(batch)) as pieces:
+            reachable = (
+                self.runs.read(batch_id - 1)
+                .where(F.col("burst_end") >= pieces.agg(F.min("burst_start") - pause).scalar())
+                .join(pieces.select("symbol").distinct(), "symbol", "left_semi")
+            )
+            parts = reachable.unionByName(pieces)
+            merged = merge_intervals(parts, ["symbol"], "burst_start", "burst_end", pause, *totals)
+            self.runs.replace(batch_id, reachable, merged)
+
+    def result(self) -> DataFrame:
+        return self.runs.read().where(F.col("row_count") >= self.min_rows)
+
+    def _pieces(self, batch: DataFrame) -> DataFrame:
         # A slot is as long as the longest pause, so all of its rows belong to the same run.
         slot = F.floor(F.unix_micros("received_at") / (self.max_pause // datetime.timedelta(microseconds=1)))
-        pieces = scratch_table(
+        return (
             batch.where("symbol IS NOT NULL")
             .groupBy("symbol", slot.alias("slot"))
             .agg(
@@ -124,15 +143,3 @@ class ResendBursts(StreamJob):
             )
             .drop("slot")
         )
-        pause = F.lit(self.max_pause)
-        reachable = (
-            self.runs.read(batch_id - 1)
-            .where(F.col("burst_end") >= pieces.agg(F.min("burst_start") - pause).scalar())
-            .join(pieces.select("symbol").distinct(), "symbol", "left_semi")
-        )
-        totals = (F.sum(count).alias(count) for count in ("row_count", "noted_duplicates"))
-        merged = merge_intervals(reachable.unionByName(pieces), ["symbol"], "burst_start", "burst_end", pause, *totals)
-        self.runs.replace(batch_id, reachable, merged)
-
-    def result(self) -> DataFrame:
-        return self.runs.read().where(F.col("row_count") >= self.min_rows)

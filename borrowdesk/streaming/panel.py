@@ -12,18 +12,20 @@ from borrowdesk.panel.revisions import refresh_metrics, stored_matches
 from borrowdesk.schemas import METRICS, PANEL_KEY, RAW_FEED
 from borrowdesk.session import run_together
 from borrowdesk.sources.keyed_table import KeyedTable
-from borrowdesk.sources.scratch import scratch_table
+from borrowdesk.sources.scratch import temporary_table
 from borrowdesk.streaming.job import StreamJob
 
 
 def keep_first_rows(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's rows that are new for their name and day, or earlier than the one stored."""
-    arrivals = first_rows(batch.selectExpr(*table.columns))
-    if batch_id > 0:
-        arrivals = scratch_table(arrivals)
+    firsts = first_rows(batch.selectExpr(*table.columns))
+    if batch_id == 0:
+        table.upsert(batch_id, firsts)
+        return
+    with temporary_table(firsts) as arrivals:
         stored = stored_matches(table.read(batch_id - 1), arrivals).selectExpr(*PANEL_KEY, "ingest_seq AS stored_seq")
-        arrivals = arrivals.join(stored, PANEL_KEY, "left").where("stored_seq IS NULL OR ingest_seq < stored_seq")
-    table.upsert(batch_id, arrivals)
+        winners = arrivals.join(stored, PANEL_KEY, "left").where("stored_seq IS NULL OR ingest_seq < stored_seq")
+        table.upsert(batch_id, winners)
 
 
 class FirstRows(StreamJob):

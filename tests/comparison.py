@@ -32,7 +32,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for index, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert _close(got, wanted, tolerance), f"{name} is not {wanted!r} in {actual.slice(index, 1).to_pylist()}"
+                assert _close(got, wanted, tolerance), f"{name} in {actual.slice(index, 1).to_pylist()}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

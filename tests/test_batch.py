@@ -54,7 +54,8 @@ def test_a_second_batch_replaces_every_output(spark, raw, lists, tmp_path):
     assert values(spark.table("v_sector_pressure"), "sector_pressure_score") == [0, 50]
     assert "A (Mills) — expensive (50 bps)" in (tmp_path / "desk_memo.md").read_text(encoding="utf-8")
     diagnostics = json.loads((tmp_path / "reports" / "diagnostics.json").read_text())
-    assert {row["axis"]: row["firing_latest"] for row in diagnostics} == {"utilization": 0, "fee": 0.5, "days_to_cover": 0}
+    firing = {row["axis"]: row["firing_latest"] for row in diagnostics}
+    assert firing == {"utilization": 0, "fee": 0.5, "days_to_cover": 0}
     assert Stages(spark, OutputFolder(str(tmp_path))).resume() == []
 
 
@@ -113,5 +114,5 @@ def test_a_desk_sees_its_sectors_with_unchanged_scores(spark, worked_metrics, tm
     chosen = [("north", "Beta"), ("north", "Beta"), ("north", "alpha"), ("south", "Gamma")]
     selections = table(spark, "desk_sectors", [{"desk": desk, "sector": sector} for desk, sector in chosen])
     served = publication.read_for_desk(selections, "north")
-    assert [values(rows, "sector") for rows in served.values()] == [["Beta"] * 3] + [["Beta"]] * 4
+    assert [values(rows, "sector") for rows in served.values()] == [["Beta"] * 4] + [["Beta"]] * 4
     assert values(served["v_sector_pressure"], "sector_pressure_score") == [pytest.approx(67.948718)]

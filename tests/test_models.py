@@ -19,7 +19,8 @@ CUTOFF = datetime.date(2026, 3, 2)
 
 def test_onset_model_beats_the_base_rate_on_held_out_dates(sample_metrics):
     predictions = predict_htb_onset(sample_metrics, CUTOFF)
-    assert predictions.count() == sample_metrics.where((F.col("date") >= CUTOFF) & ~F.col("hard_to_borrow_flag")).count()
+    cases = sample_metrics.where((F.col("date") >= CUTOFF) & ~F.col("hard_to_borrow_flag"))
+    assert predictions.count() == cases.count()
     known = predictions.dropna().toPandas()
     chances, outcomes = known["probability"].to_numpy(), known["becomes_htb"].to_numpy()
     roc_area = (chances[outcomes][:, None] > chances[~outcomes]).mean()
@@ -33,7 +34,8 @@ def test_fee_forecast_beats_no_change_on_held_out_dates(sample_metrics):
     forecasts = forecast_next_fee(sample_metrics, CUTOFF)
     assert forecasts.count() == sample_metrics.where(F.col("date") >= CUTOFF).count()
     known = forecasts.dropna().toPandas()
-    errors = [np.sqrt(((known[guess] - known["next_fee_bps"]) ** 2).mean()) for guess in ("forecast_fee_bps", "borrow_fee_bps")]
+    guesses = (known["forecast_fee_bps"], known["borrow_fee_bps"])
+    errors = [np.sqrt(((guess - known["next_fee_bps"]) ** 2).mean()) for guess in guesses]
     assert errors[0] <= 0.98 * errors[1]
     assert list(forecast_quality(forecasts).first()) == pytest.approx([len(known), *errors, errors[0] / errors[1]])
 

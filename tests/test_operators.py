@@ -50,7 +50,8 @@ def test_weighted_quantiles_are_exact(frame):
     ranked = with_cumulative_counts(frame(rows, "one int, x double, copies long"), ["x"], ["one"], weight="copies")
     fractions = [0, 0.33, 0.5, 0.9, 1]
     expected = np.quantile([x for _, x, copies in rows for _ in range(copies)], fractions)
-    assert list(ranked.agg(*(interpolated_quantile("x", part) for part in fractions)).first()) == pytest.approx(expected)
+    found = ranked.agg(*(interpolated_quantile("x", fraction) for fraction in fractions)).first()
+    assert list(found) == pytest.approx(expected)
 
 
 def test_a_hot_group_gets_its_summary_in_several_tasks(spark):

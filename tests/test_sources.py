@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -123,6 +124,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_temporary_table_is_removed_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), scratch.temporary_table(spark.range(0)) as rows:
+        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
+        assert folder.exists()
+        raise InterruptedError
+    assert not folder.exists() and folder.parent.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

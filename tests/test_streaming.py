@@ -58,27 +58,30 @@ def test_a_running_job_takes_files_as_they_arrive(spark, tmp_path):
         running.stop()
 
 
-def after_each_batch(spark, folder, query, batches, *columns):
-    results = []
-    for rows in batches:
-        data = write_tables(folder / "data", lending_feed=rows)
-        results.append(values(query(spark, data, folder / "out"), *columns))
-    return results
+@pytest.fixture
+def after_each_batch(spark, tmp_path):
+    """Feed a streaming query batch by batch, and give some columns of its result after each."""
 
+    def run(query, batches: list[list[dict]], *columns: str) -> list[list]:
+        folders = (write_tables(tmp_path / "data", lending_feed=rows) for rows in batches)
+        return [values(query(spark, data, tmp_path / "out"), *columns) for data in folders]
 
-def test_an_earlier_repeat_can_take_the_last_fee_away(spark, tmp_path):
+    return run
+
+
+def test_an_earlier_repeat_can_take_the_last_fee_away(after_each_batch):
     first = in_order([quote("A", 0, borrow_fee_bps=10.0), quote("A", 3, borrow_fee_bps=20.0)])
     second = [quote("A", 3, ingest_seq=0, borrow_fee_bps=math.nan)]
-    boards = after_each_batch(spark, tmp_path, queries.stream_latest_quotes, [first, second], "last_fee_bps", "fee_age_days")
+    boards = after_each_batch(queries.stream_latest_quotes, [first, second], "last_fee_bps", "fee_age_days")
     assert boards == [[(20, 0)], [(10, 3)]]
 
 
-def test_an_earlier_repeat_can_empty_a_sector_week(spark, tmp_path):
-    batches = [[quote("A", 0, ingest_seq=2)], [quote("A", 0, ingest_seq=3)], [quote("A", 0, ingest_seq=1, sector="Inns")]]
-    weeks = after_each_batch(spark, tmp_path, queries.stream_sector_components, batches, "sector")
-    assert weeks == [["Mills"], ["Mills"], ["Inns"]]
+def test_an_earlier_repeat_can_empty_a_sector_week(after_each_batch):
+    repeats = [(2, "Mills"), (3, "Farms"), (1, "Inns")]
+    batches = [[quote("A", 0, ingest_seq=seq, sector=sector)] for seq, sector in repeats]
+    assert after_each_batch(queries.stream_sector_components, batches, "sector") == [["Mills"], ["Mills"], ["Inns"]]
 
 
-def test_a_late_row_bridges_two_bursts(spark, tmp_path):
+def test_a_late_row_bridges_two_bursts(after_each_batch):
     rows = in_order([quote("A", 0, received_at=instant(day(0), minutes=minute)) for minute in (0, 20, 30.001, 10)])
-    assert after_each_batch(spark, tmp_path, queries.stream_resend_bursts, [rows[:3], rows[3:]], "row_count") == [[], [3]]
+    assert after_each_batch(queries.stream_resend_bursts, [rows[:3], rows[3:]], "row_count") == [[], [3]]
