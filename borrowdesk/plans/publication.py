@@ -8,7 +8,7 @@ from borrowdesk.dashboard.dimensions import sector_slice
 from borrowdesk.desk.views import METRICS_TABLE, VIEW_NAMES, view_definitions
 from borrowdesk.operators.reshape import union_labelled
 from borrowdesk.schemas import METRICS
-from borrowdesk.sources.files import replacing_writer
+from borrowdesk.sources.files import qualified, replacing_writer
 
 
 def publish(metrics: DataFrame, folder: str, weights: SectorWeights = EQUAL_WEIGHTS) -> None:
@@ -21,7 +21,9 @@ def publish_table(metrics: DataFrame, folder: str) -> None:
     """Replace the table. It is partitioned by date and sorted by sector, which is how dashboards filter."""
     # Rebalancing gives each date few files, and still splits a large date over many tasks.
     laid_out = metrics.hint("rebalance", "date").sortWithinPartitions("date", "sector", "symbol")
-    replacing_writer(laid_out, folder).partitionBy("date").saveAsTable(METRICS_TABLE, format="parquet", path=folder)
+    # The catalog would resolve a relative path against its warehouse.
+    path = qualified(metrics.sparkSession, folder)
+    replacing_writer(laid_out, path).partitionBy("date").saveAsTable(METRICS_TABLE, format="parquet", path=path)
 
 
 def register_views(spark: SparkSession, weights: SectorWeights = EQUAL_WEIGHTS) -> None:

@@ -4,7 +4,7 @@ import datetime
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,14 +38,16 @@ class Stages:
 
     def save_cleaned(self, raw: DataFrame) -> tuple[int, int]:
         """Clean the raw feed into the cleaned stage. Returns the rows read and the rows kept."""
-        read, kept = run_together(self.spark, raw.count, lambda: write_csv(clean(raw), self.out.cleaned))
+        written = Observation()
+        write_csv(clean(raw).observe(written, F.count("*").alias("rows")), self.out.cleaned)
+        read, kept = raw.count(), written.get["rows"]
         log.info("Cleaning read %d rows and kept %d", read, kept)
         return read, kept
 
     def save_metrics(self, lists: DataFrame, cleaned: DataFrame | None = None) -> None:
         """Write the metrics stage, from the saved cleaned stage unless other rows are given."""
         metrics = compute_metrics(self.cleaned() if cleaned is None else cleaned, lists, self.thresholds)
-        log.info("Saved %d metrics rows", write_csv(metrics, self.out.metrics))
+        write_csv(metrics, self.out.metrics)
 
     def save_sector_pressure(self, metrics: DataFrame, on_date: datetime.date | None = None) -> None:
         """Write the sector table of one date, by default the latest, with the highest score first."""

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borrowdesk.functions.dates import is_weekday, weekday_from_number, weekday_number
-from borrowdesk.operators.intervals import merge_day_ranges
+from borrowdesk.panel.universe import home_markets, listed_weekdays
 from borrowdesk.session import shuffle_width
 
 
 def panel_spine(universe: DataFrame, panel: DataFrame) -> DataFrame:
     """The expected grid: each ``symbol`` on every weekday ``date`` of the panel's period while it is listed."""
     # Each listing becomes many rows, so the few listings must not be coalesced into one task.
-    listings = _expected_weekdays(universe, panel).repartition(shuffle_width(panel.sparkSession), "symbol")
+    listings = listed_weekdays(universe, panel).repartition(shuffle_width(panel.sparkSession), "symbol")
     days = listings.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     return days.select("symbol", weekday_from_number("day").alias("date"))
 
@@ -21,7 +21,7 @@ def panel_gaps(panel: DataFrame, universe: DataFrame) -> DataFrame:
 
     A gap is the space between two neighbouring reports, so the grid itself is never built.
     """
-    expected = _expected_weekdays(universe, panel)
+    expected = listed_weekdays(universe, panel)
     reports = panel.where(is_weekday("date")).select("symbol", weekday_number("date").alias("day"))
     inside = reports.join(expected, "symbol").where("day BETWEEN first_day AND last_day")
     # A mark just past each listing closes its final gap, and the only gap of a name that never reports.
@@ -36,21 +36,6 @@ def panel_gaps(panel: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-def _expected_weekdays(universe: DataFrame, panel: DataFrame) -> DataFrame:
-    """Each name's disjoint listed periods within the panel's, as weekday numbers with both ends included."""
-    opens = F.greatest("listed_on", panel.agg(F.min("date")).scalar())
-    closes = F.least("delisted_on", panel.agg(F.date_add(F.max("date"), 1)).scalar())
-    listings = universe.where(panel.agg(F.count("date") > 0).scalar()).select(
-        "symbol", weekday_number(opens).alias("first_day"), (weekday_number(closes) - 1).alias("last_day")
-    )
-    return merge_day_ranges(listings, ["symbol"], "first_day", "last_day")
-
-
-def home_markets(universe: DataFrame) -> DataFrame:
-    """Each ``symbol``'s ``market``: the least one, should its rows disagree."""
-    return universe.groupBy("symbol").agg(F.min("market").alias("market"))
-
-
 def market_coverage(panel: DataFrame, universe: DataFrame) -> DataFrame:
     """Per market and weekday, how many of the expected names reported. An outage or holiday shows as 0."""
     reports = panel.selectExpr("symbol", "date", "true AS reported")

@@ -8,7 +8,7 @@ from borrowdesk.operators.correlation import correlated_pairs
 from borrowdesk.operators.graphs import connected_components
 from borrowdesk.operators.skew import with_group_summary
 from borrowdesk.panel.snapshots import latest_snapshot
-from borrowdesk.quality.coverage import home_markets
+from borrowdesk.panel.universe import home_markets
 from borrowdesk.sources.scratch import checkpoint
 
 

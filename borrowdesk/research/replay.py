@@ -62,7 +62,9 @@ def watchlist_as_known(raw: DataFrame, thresholds: Thresholds = STANDARD_THRESHO
     known = with_levels(_evening_rows(versions)).select(*PANEL_KEY, flag.alias("known"))
     final = with_levels(repair(versions.where("superseded_on IS NULL"))).select(*PANEL_KEY, flag.alias("final"))
     days = (
-        known.join(final, PANEL_KEY, "full")
+        known.unionByName(final, allowMissingColumns=True)
+        .groupBy(*PANEL_KEY)
+        .agg(F.max("known").alias("known"), F.max("final").alias("final"))
         .groupBy("date")
         .agg(
             F.expr("count(known) AS known_names"),

@@ -2,8 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from borrowdesk.operators.numbering import number_scanned_rows
@@ -21,6 +20,9 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark knows Java's spellings of NaN and infinity anyway; these are Python's.
+_RAW_FEED_FORMAT = {"header": True, "escape": '"', "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 # Text may hold line breaks, so a file cannot be split between tasks. This keeps each to about 200 MB.
 _ROWS_PER_FILE = 1_000_000
 
@@ -28,12 +30,9 @@ _ROWS_PER_FILE = 1_000_000
 _UNUSED_NULL_SPELLING = uuid.uuid4().hex
 
 
-def write_csv(rows: DataFrame, folder: str) -> int:
-    """Replace the stage in ``folder`` and return its row count. Null is an empty field, empty text ``""``."""
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    replacing_writer(counted, folder).options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
-    return written.get["rows"]
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Replace the stage in ``folder``. Null is written as an empty field, and empty text as two quotes."""
+    replacing_writer(rows, folder).options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
 def read_stage(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
@@ -47,7 +46,7 @@ def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
     Records may not span lines, so that large files can be split, and an empty field is null. For files that
     may hold unreadable lines or differing headers, use ``borrowdesk.plans.ingest`` instead.
     """
-    return number_scanned_rows(_read_by_name(spark, path, FEED, header=True, escape='"'), "ingest_seq")
+    return number_scanned_rows(_read_by_name(spark, path, FEED, **_RAW_FEED_FORMAT), "ingest_seq")
 
 
 def _read_by_name(spark: SparkSession, path: str, declared: StructType, **options) -> DataFrame:

@@ -21,6 +21,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder and not a file. It must exist."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When the file was last written, in epoch milliseconds; None if it does not exist."""
     system, location = locate(spark, path)
@@ -37,11 +45,10 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def local_path(spark: SparkSession, path: str) -> str | None:
-    """The absolute path on this machine; None if ``path`` is on another file system."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, such as ``file:/data/out``."""
     system, location = locate(spark, path)
-    address = system.makeQualified(location).toUri()
-    return address.getPath() if address.getScheme() == "file" else None
+    return system.makeQualified(location).toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from borrowdesk.schemas import INPUT_TABLES
+from borrowdesk.sources.files import is_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,7 +14,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 2**36) -> DataFrame:
     """The table as a stream of its files, present and future, in batches of about the given size."""
-    # A file stream refuses a plain file, but takes a pattern that matches a file or a folder.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(pattern)
+    table = f"{name}.parquet"
+    # A file stream refuses a plain file, but takes a pattern that matches it.
+    pattern = table if is_folder(spark, f"{data_dir}/{table}") else "{" + table + "}"
+    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+    # By default a file stamped a week before the newest one would be skipped, but no row is too late.
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(INPUT_TABLES[name]).parquet(f"{literal_dir}/{pattern}")

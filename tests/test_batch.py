@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+import os
 from pathlib import Path
 
 import pytest
@@ -109,6 +110,11 @@ def test_views_agree_with_the_functions_and_follow_the_table(spark, awkward_metr
         assert_same_rows(published, expected[name])
 
 
+def test_the_table_is_stored_in_the_folder_named_even_by_a_relative_path(worked_metrics, tmp_path):
+    publication.publish_table(worked_metrics, os.path.relpath(tmp_path / "my table"))
+    assert len(list(tmp_path.glob("my table/date=*"))) == 3
+
+
 def test_a_desk_sees_its_sectors_with_unchanged_scores(spark, worked_metrics, tmp_path):
     publication.publish(worked_metrics, str(tmp_path))
     chosen = [("north", "Beta"), ("north", "Beta"), ("north", "alpha"), ("south", "Gamma")]

@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
+from borrowdesk.panel.cleaning import first_rows
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.plans.ingest import ingest_folder
 from borrowdesk.schemas import DOUBLE, LONG, RAW_FEED, STRING, schema
@@ -38,7 +39,7 @@ def test_csv_keeps_any_text_and_every_bit_of_a_double(spark, tmp_path):
     special = [None, math.inf, -math.inf, 5e-324, 1.7976931348623157e308, 0.1 + 0.2]
     numbers = special + [chance.uniform(-1, 1) * 10 ** chance.randrange(-30, 30) for _ in texts[len(special) :]]
     rows = spark.createDataFrame(pa.table({"first": texts, "number": numbers, "last": texts[::-1]}))
-    assert write_csv(rows, str(tmp_path)) == len(texts)
+    write_csv(rows, str(tmp_path))
     assert_same_rows(read_stage(spark, str(tmp_path), rows.schema), rows, tolerance=0)
 
 
@@ -67,6 +68,14 @@ def test_a_raw_csv_feed_keeps_its_row_order_and_refuses_a_bad_date(spark, tmp_pa
         read_raw_feed(spark, str(tmp_path))
 
 
+def test_a_raw_csv_feed_may_spell_non_finite_numbers_either_way(spark, tmp_path):
+    fees = ("nan", "NaN", "inf", "-inf", "Infinity")
+    # Made-up rows with unusable fees.
+    rows = [f"2026-01-05,S{fee},Mills,1,2,1,{fee},0.3,105,10,100,clean" for fee in fees]
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *rows]))
+    assert values(first_rows(read_raw_feed(spark, str(tmp_path))), "borrow_fee_bps") == [None] * len(fees)
+
+
 def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):

@@ -69,6 +69,15 @@ def test_a_delivery_adds_rows_revises_successors_and_can_be_repeated(spark, stor
     assert store.metrics.changed_keys(after=1).isEmpty()
 
 
+def test_a_name_that_returns_after_months_is_filled_from_its_old_rows(spark, store, lists):
+    returning = [update(1, "A", 200, borrow_fee_bps=None), update(2, "B", 200, borrow_fee_bps=70.0)]
+    store.merge_updates(table(spark, "feed_updates", returning))
+    store.refresh_metrics(lists)
+    written = store.metrics.changed_rows(after=0)
+    assert values(written, "symbol", "borrow_fee_bps", "daily_fee_change_bps") == [("A", 50, 0), ("B", 70, 20)]
+    assert store.metrics.read().count() == 9
+
+
 def test_only_the_tail_of_a_history_is_recomputed(spark, store):
     changed = feed(spark, quote("A", 4), quote("A", 7), quote("B", 0))
     assert values(disturbed_tails(store.reported(), changed), "symbol", "changed_from", "read_from") == [

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer after every batch, in any order, across stops and crashes."""
 
 import math
+import os
 import random
 
 import pytest
@@ -11,6 +12,7 @@ from borrowdesk.sources.keyed_table import KeyedTable
 from borrowdesk.sources.tables import stream_table
 from borrowdesk.streaming import queries
 from borrowdesk.streaming.monitors import FeedHealth
+from borrowdesk.streaming.panel import FirstRows
 from tests.awkward_market import awkward_tables
 from tests.comparison import assert_same_rows, defined_result
 from tests.tables import day, in_order, instant, quote, values, write_tables
@@ -58,6 +60,21 @@ def test_a_running_job_takes_files_as_they_arrive(spark, tmp_path):
         running.stop()
 
 
+def test_keyless_rows_are_quarantined_even_from_a_file_with_an_old_timestamp(spark, tmp_path):
+    rows = in_order([quote("A", 0), quote(None, 0), quote("B", 0, date=None)])
+    job, data = FirstRows(spark, str(tmp_path / "job")), tmp_path / "data"
+    job.catch_up(stream_table(spark, write_tables(data, lending_feed=rows[:2]), "lending_feed"))
+    write_tables(data, lending_feed=rows[2:])
+    os.utime(max(data.glob("lending_feed.parquet/*"), key=os.path.getmtime), (1e9, 1e9))
+    assert values(job.catch_up(stream_table(spark, str(data), "lending_feed")), "ingest_seq") == [1]
+    assert values(job.quarantine.read(), "ingest_seq") == [2, 3]
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "lending_feed")
+
+
 @pytest.fixture
 def after_each_batch(spark, tmp_path):
     """Feed a streaming query batch by batch, and give some columns of its result after each."""
