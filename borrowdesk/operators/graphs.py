@@ -17,19 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge list with its ``component``, the least node it can reach.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), after contracting whatever each task can see on its own. Loops are ignored.
+    Beyond" (2014), after merging whatever each task can see on its own. Loops are ignored.
     """
-    links = scratch_table(_contract_locally(edges.toDF("node", "parent")))
+    links = scratch_table(_merge_locally(edges.toDF("node", "parent")))
     while not _is_star_forest(links):
         links = scratch_table(_small_star(scratch_table(_large_star(links))))
     roots = links.selectExpr("parent AS node", "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
-def _contract_locally(edges: DataFrame) -> DataFrame:
+def _merge_locally(edges: DataFrame) -> DataFrame:
     """Replace each Arrow batch of edges by links from its nodes to the least node they reach within it."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def root(parents: dict, node):
             while (parent := parents.setdefault(node, node)) != node:
                 parents[node] = parents[parent]
@@ -44,7 +44,7 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
             links = [(node, root(parents, node)) for node, parent in parents.items() if parent != node]
             yield pd.DataFrame(links, columns=["node", "parent"])
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.mapInPandas(merge, edges.schema)
 
 
 def _with_least_parent(links: DataFrame) -> DataFrame:

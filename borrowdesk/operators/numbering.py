@@ -56,7 +56,7 @@ def with_cumulative_counts(
     """
     banded = _with_bands(rows, columns).withColumn("_weight", F.col(weight) if weight else F.lit(1))
     offsets = scratch_table(_band_offsets(banded, columns, by))
-    spread = salt(rows, rows.columns)
+    spread = salt(rows.columns, shuffle_width(rows.sparkSession))
     for column in columns:
         band = f"_{column}_band"
         tied = F.col(band) % 2 == 0

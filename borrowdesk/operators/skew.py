@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from borrowdesk.session import shuffle_width
 
+# Every task reports the salts that it saw in a hot group to one place, so that list has to stay short.
+_MAX_REPORTED_SALTS = 512
 
-def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
-    """A number that spreads rows over all shuffle tasks. A hash, unlike ``rand``, is the same on a retry."""
-    return F.pmod(F.xxhash64(*spread_by), shuffle_width(rows.sparkSession)).cast("int")
+
+def salt(spread_by: Sequence[str], ways: int) -> Column:
+    """A number that splits rows into ``ways`` even parts. A hash, unlike ``rand``, is the same on a retry."""
+    return F.pmod(F.xxhash64(*spread_by), ways).cast("int")
 
 
 def with_group_summary(
@@ -26,7 +29,7 @@ def with_group_summary(
     rows use, so a hot group joins in many tasks and a small one costs nothing extra. Rows with a null key,
     and groups that fail the ``having`` condition, are left out. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    salted = rows.withColumn("_salt", salt(spread_by, min(shuffle_width(rows.sparkSession), _MAX_REPORTED_SALTS)))
     groups = salted.groupBy(*keys).agg(*summary, F.collect_set("_salt").alias("_salt")).where(having)
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
@@ -36,6 +39,6 @@ def spread_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sprea
 
     As in ``with_group_summary``, a lookup row is copied only for the salts in use. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    salted = rows.withColumn("_salt", salt(spread_by, shuffle_width(rows.sparkSession)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -10,6 +10,7 @@ from borrowdesk.functions.borrow import availability_dropping
 from borrowdesk.functions.numeric import finite
 from borrowdesk.operators.numbering import with_cumulative_counts
 from borrowdesk.operators.reshape import as_rows
+from borrowdesk.session import shuffle_width
 
 _AXES = STANDARD_THRESHOLDS.axes
 
@@ -83,7 +84,9 @@ def heavy_symbols(raw: DataFrame, min_share: float = 0.005) -> DataFrame:
     those, so the long tail of names is never shuffled.
     """
     symbols = raw.select("symbol").dropna()
-    candidates = symbols.freqItems(["symbol"], support=min_share / 2).first()[0]
+    # All sketches are merged in one place, so let each cover many file splits.
+    sketched = symbols.coalesce(shuffle_width(raw.sparkSession))
+    candidates = sketched.freqItems(["symbol"], support=min_share / 2).first()[0]
     candidate = F.when(F.col("symbol").isin(candidates), F.col("symbol"))
     counts = symbols.groupBy(candidate.alias("symbol")).agg(F.count("*").alias("estimated_rows"))
     shares = counts.agg(

@@ -16,6 +16,8 @@ class OutputFolder:
     """The layout of an output folder. Jobs replace these entries and leave anything else in it alone."""
 
     def __init__(self, root: str) -> None:
+        if not root:
+            raise ValueError("the output folder must not be an empty path")
         self.root = root
         self.raw = f"{root}/raw"
         self.cleaned = f"{root}/cleaned"
@@ -38,7 +40,10 @@ class OutputFolder:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Self:
         """The folder given, else a new one in the cluster's shared folder."""
-        return cls(str(root) if root else new_folder(spark, "output"))
+        if root is None:
+            root = new_folder(spark, "output")
+            log.info("Writing to %s", root)
+        return cls(str(root))
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:

@@ -46,12 +46,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them as Parquet.
+    """Compute the rows now and keep them as Parquet until the application ends.
 
     Unlike a checkpoint, the result has a measured size. Spark therefore broadcasts it in a join exactly
     when it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
     """
-    return _save(rows, new_folder(rows.sparkSession, "scratch"))
+    own_folder = new_folder(rows.sparkSession, "scratch")
+    saved = _save(rows, own_folder)
+    system, location = locate(rows.sparkSession, own_folder)
+    system.deleteOnExit(location)
+    return saved
 
 
 @contextmanager
