@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from borrowdesk.config import EQUAL_WEIGHTS, STANDARD_THRESHOLDS, SectorWeights, Thresholds
 from borrowdesk.desk import memo
+from borrowdesk.panel.deliveries import read_delivered_lines
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.plans import database_load, ingest, publication
 from borrowdesk.plans.daily_batch import run_daily_batch
@@ -154,12 +155,10 @@ def append_delivered_days(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Add new deliveries to the stored panel and metrics, and return the metrics rows that this run added."""
-    inputs, out = Inputs(spark, data_dir), OutputFolder.at(spark, out_dir)
-    store, delivered = run_together(
-        spark, lambda: _current_store(inputs, out), lambda: ingest_feed_files(spark, data_dir, out.root, csv_folder)
-    )
+    inputs = Inputs(spark, data_dir)
+    store = _current_store(inputs, OutputFolder.at(spark, out_dir))
     before = store.metrics.version()
-    store.append_deliveries(delivered)
+    store.append_lines(inputs.table("feed_lines") if csv_folder is None else read_delivered_lines(spark, csv_folder))
     store.refresh_metrics(inputs.lists())
     return store.metrics_added_since(before)
 

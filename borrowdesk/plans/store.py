@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
 from borrowdesk.panel.cleaning import HAS_KEY, first_rows
-from borrowdesk.panel.deliveries import DELIVERY_ORDER
+from borrowdesk.panel.deliveries import DELIVERY_ORDER, accepted_rows, judge_lines, rejected_lines
 from borrowdesk.panel.revisions import newest_updates, refresh_metrics, stored_matches
 from borrowdesk.schemas import BOOLEAN, FEED, INPUT_TABLES, LONG, METRICS, PANEL_KEY, STRING, schema
 from borrowdesk.session import run_together
@@ -13,14 +13,16 @@ from borrowdesk.sources.keyed_table import NO_VERSION, KeyedTable
 from borrowdesk.sources.scratch import temporary_table
 
 _PANEL = schema(FEED, origin=STRING, update_id=LONG, withdrawn=BOOLEAN)
+_REJECTED_LINES = schema(file_name=STRING, line_no=LONG, line_text=STRING, reason=STRING)
 
 
 class PanelStore:
-    """Three tables in one folder. Any operation that was stopped, or has finished, can safely be run again.
+    """Four tables in one folder. Any operation that was stopped, or has finished, can safely be run again.
 
     ``panel`` holds each name and day as reported, never filled or repaired, so a filled value cannot later
     pass for a reported one. A withdrawn row stays as a marker, which keeps an older update that arrives later
-    from bringing it back. ``metrics`` follows the panel, and ``keyless_updates`` is the quarantine.
+    from bringing it back. ``metrics`` follows the panel. ``keyless_updates`` and ``rejected_lines`` are the
+    quarantines, and keep what earlier runs put there.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -30,6 +32,7 @@ class PanelStore:
         self.keyless_updates = KeyedTable(
             spark, f"{folder}/keyless_updates", INPUT_TABLES["feed_updates"], ["update_id"]
         )
+        self.rejected_lines = KeyedTable(spark, f"{folder}/rejected_lines", _REJECTED_LINES, DELIVERY_ORDER)
 
     def initialize(self, raw: DataFrame) -> None:
         """Start the panel from the feed's first rows, unless it has been started already."""
@@ -49,6 +52,15 @@ class PanelStore:
             lambda: self._apply(updates),
         )
 
+    def append_lines(self, lines: DataFrame) -> None:
+        """Append the delivered CSV lines that can be read, and quarantine the others."""
+        with temporary_table(judge_lines(lines)) as judged:
+            run_together(
+                self.spark,
+                lambda: self.rejected_lines.upsert(self.rejected_lines.version() + 1, rejected_lines(judged)),
+                lambda: self.append_deliveries(accepted_rows(judged)),
+            )
+
     def append_deliveries(self, delivered: DataFrame) -> None:
         """Add the delivered rows of names and days that are new. A delivery never overrides a stored row."""
         with temporary_table(first_rows(delivered, DELIVERY_ORDER)) as arrivals:

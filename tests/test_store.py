@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.panel.revisions import disturbed_tails
+from borrowdesk.plans.queries import append_delivered_days
 from borrowdesk.plans.store import PanelStore
+from tests.awkward_market import HEADER
 from tests.comparison import assert_same_rows, defined_result
-from tests.tables import day, feed, quote, table, update, values
+from tests.tables import day, feed, in_order, quote, table, update, values, write_tables
 
 
 @pytest.fixture
@@ -69,6 +71,20 @@ def test_a_delivery_adds_rows_revises_successors_and_can_be_repeated(spark, stor
     assert store.metrics.changed_keys(after=1).isEmpty()
 
 
+def test_daily_increments_from_an_inbox_keep_earlier_rejects(spark, tmp_path):
+    data = write_tables(tmp_path / "data", lending_feed=in_order([quote("A", 0)]))
+    for offset in (1, 2):
+        inbox = tmp_path / f"inbox{offset}"
+        inbox.mkdir()
+        # A made-up delivery: one row without a fee, and one line that is cut short.
+        lines = [HEADER, f"{day(offset)},A,Mills,1,2,1,,,105,10,100,missing_fee", "cut,short"]
+        (inbox / f"day{offset}.csv").write_text("\n".join(lines))
+        added = append_delivered_days(spark, data, tmp_path / "out", str(inbox))
+        assert values(added, "date", "borrow_fee_bps") == [(day(offset), 50)]
+    quarantined = PanelStore(spark, str(tmp_path / "out" / "store")).rejected_lines.read()
+    assert values(quarantined, "file_name", "line_no", "reason") == [("day1.csv", 3, "shape"), ("day2.csv", 3, "shape")]
+
+
 def test_a_name_that_returns_after_months_is_filled_from_its_old_rows(spark, store, lists):
     returning = [update(1, "A", 200, borrow_fee_bps=None), update(2, "B", 200, borrow_fee_bps=70.0)]
     store.merge_updates(table(spark, "feed_updates", returning))
