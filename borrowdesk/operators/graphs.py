@@ -3,9 +3,6 @@
 Every pass is written to the shared folder, which cuts the lineage and survives lost executors.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,36 +14,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge list with its ``component``, the least node it can reach.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), after merging whatever each task can see on its own. Loops are ignored.
+    Beyond" (2014). Loops are ignored.
     """
-    links = scratch_table(_merge_locally(edges.toDF("node", "parent")))
+    downward = edges.toDF("one", "other").selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
+    links = scratch_table(downward.where("node != parent").distinct())
     while not _is_star_forest(links):
         links = scratch_table(_small_star(scratch_table(_large_star(links))))
     roots = links.selectExpr("parent AS node", "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
-def _merge_locally(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by links from its nodes to the least node they reach within it."""
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def root(parents: dict, node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            parents = {}
-            for one, other in zip(batch["node"], batch["parent"]):
-                lesser, greater = sorted((root(parents, one), root(parents, other)))
-                parents[greater] = lesser
-            links = [(node, root(parents, node)) for node, parent in parents.items() if parent != node]
-            yield pd.DataFrame(links, columns=["node", "parent"])
-
-    return edges.mapInPandas(merge, edges.schema)
-
-
 def _with_least_parent(links: DataFrame) -> DataFrame:
     return with_group_summary(links, ["node"], [F.min("parent").alias("least_parent")], spread_by=["parent"])
 

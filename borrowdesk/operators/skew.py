@@ -10,6 +10,9 @@ from borrowdesk.session import shuffle_width
 # Every task reports the salts that it saw in a hot group to one place, so that list has to stay short.
 _MAX_REPORTED_SALTS = 512
 
+# Some tens of megabytes, for rows of a few numbers or short keys.
+_MAX_BROADCAST_ROWS = 500_000
+
 
 def salt(spread_by: Sequence[str], ways: int) -> Column:
     """A number that splits rows into ``ways`` even parts. A hash, unlike ``rand``, is the same on a retry."""
@@ -34,11 +37,26 @@ def with_group_summary(
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def spread_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join ``lookup``, unique by ``keys``, to rows of which many may share a key or have a null one.
+def spread_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``lookup`` to rows of which many may share a key or have a null one.
 
     As in ``with_group_summary``, a lookup row is copied only for the salts in use. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", salt(spread_by, shuffle_width(rows.sparkSession)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def counted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``spread_lookup`` that leaves ``rows`` in place when a count shows that ``lookup`` can be broadcast.
+
+    ``lookup`` must be a stored table of short rows. A session with broadcasts turned off is respected.
+    """
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if allowed and lookup.count() <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return spread_lookup(rows, lookup, keys, spread_by, how)
