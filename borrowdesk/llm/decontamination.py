@@ -1,0 +1,192 @@
+"""Benchmark passages in training documents, found with spaced seeds so that a few changed words do not hide them.
+
+A seed hashes the words under the ones of a mask and ignores those under its zeros. The seeds of the documents are
+joined with those of the benchmark items, and each hit is verified word by word along its alignment. A bitmap of fixed
+size drops nearly all seeds before the join, so the corpus is scanned once and only suspect documents are shuffled.
+"""
+
+import re
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from borrowdesk.llm.batches import map_texts
+from borrowdesk.llm.columns import document_key, packed, text_key, unpacked
+from borrowdesk.llm.hashing import window_hashes, word_hashes
+from borrowdesk.operators.skew import counted_lookup, spread_lookup
+from borrowdesk.sources.scratch import scratch_table
+
+_WORD = re.compile(r"\w+")
+_SPANS = "array<struct<start: long, end: long, words: long, substituted: long>>"
+
+
+@dataclass(frozen=True)
+class OverlapRule:
+    """An overlap is a run of ``window`` words of an item found in a document with at most ``substitutions`` changed.
+
+    Case and punctuation are ignored. An item shorter than the window must appear whole and unchanged, and one of
+    fewer than ``least_item_words`` words is no evidence. The ``masks`` must leave no overlap without a seed, which is
+    checked here. The bitmap has 2 ** ``filter_bits`` bits; its size changes the cost and never the result.
+    """
+
+    window: int = 13
+    substitutions: int = 2
+    least_item_words: int = 8
+    masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
+    filter_bits: int = 28
+
+    def __post_init__(self) -> None:
+        if not 6 <= self.filter_bits <= 30:
+            raise ValueError("filter_bits must be from 6 to 30")
+        if not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
+            raise ValueError("a mask consists of ones and zeros, and begins and ends with a one")
+        cases = [(self.window, changed) for changed in combinations(range(self.window), self.substitutions)]
+        for length, changed in [(self.least_item_words, ()), *cases]:
+            placements = ([at + offset for offset in mask] for mask in self.offsets for at in range(length - mask[-1]))
+            if not any(map(set(changed).isdisjoint, placements)):
+                raise ValueError(f"the masks miss an overlap of {length} words with changes at {changed}")
+
+    @property
+    def offsets(self) -> list[list[int]]:
+        """For each mask, the positions that it reads."""
+        return [[at for at, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+
+
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row per stretch of a document that overlaps an item of ``benchmark`` (``item_id``, ``text``).
+
+    Returns ``doc_id``, ``item_id``, the stretch's ``start`` and exclusive ``end`` in code points, its length in
+    ``words`` and how many of them are ``substituted``. Null and empty texts overlap nothing, ids may be null, a row
+    repeated on either side counts once, and other columns are ignored.
+    """
+    return _overlaps(_keyed(docs, doc_id, text), benchmark, rule).drop("key", "item_key")
+
+
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row per input row: ``doc_id``, whether it is ``contaminated``, and a summary of ``find_overlaps``.
+
+    ``n_items`` counts the items that it overlaps and ``first_item_id`` is the least of them. ``longest_words`` is its
+    longest stretch and ``substituted_words`` the changed words in all of them. A clean row has zeros and no item.
+    """
+    rows = _keyed(docs, doc_id, text)
+    summary = _overlaps(rows, benchmark, rule).groupBy("key").agg(
+        F.count_distinct("item_key").alias("n_items"),
+        F.max("words").alias("longest_words"),
+        F.sum("substituted").alias("substituted_words"),
+        F.min("item_id").alias("first_item_id"),
+    )
+    counts = [F.coalesce(count, F.lit(0)).alias(count) for count in ("n_items", "longest_words", "substituted_words")]
+    flagged = counted_lookup(rows.select("key", "doc_id"), scratch_table(summary), ["key"], ["doc_id"])
+    return flagged.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), *counts, "first_item_id")
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows without any overlap, with all of their columns. Clean rows that repeat all stay."""
+    rows = _keyed(docs, doc_id, text)
+    contaminated = scratch_table(_overlaps(rows, benchmark, rule).select("key").distinct())
+    return unpacked(counted_lookup(rows, contaminated, ["key"], ["doc_id"], "left_anti"))
+
+
+def _keyed(rows: DataFrame, row_id: str, text: str) -> DataFrame:
+    return packed(rows, key=document_key(F.col(row_id), text_key(text)), doc_id=F.col(row_id), text=F.col(text))
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    items = _keyed(benchmark, "item_id", "text").drop("row").toDF("item_key", "item_id", "item_text").distinct()
+    items = scratch_table(_with_seeds(items, "item_text", rule))
+    item_seeds = items.select("item_key", F.explode("seeds").alias("seed"))
+
+    first_copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
+    hit = _with_seeds(docs.drop("row"), "text", rule, _bitmap(item_seeds, rule.filter_bits)).where("size(seeds) > 0")
+    suspects = scratch_table(hit.withColumn("first", first_copy).where("first"))
+
+    doc_seeds = suspects.select("key", F.explode("seeds").alias("seed"))
+    hits = spread_lookup(doc_seeds, item_seeds, ["seed"], ["key"], "inner").select("key", "item_key")
+    pairs = spread_lookup(scratch_table(hits.distinct()), items.drop("seeds"), ["item_key"], ["key"], "inner")
+
+    def verify(texts: list[str], item_texts: list[str]) -> list[list[tuple]]:
+        return [_verified_spans(text, item_text, rule) for text, item_text in zip(texts, item_texts)]
+
+    ids = ("key", "item_key", "doc_id", "item_id")
+    verified = pairs.join(suspects, "key").select(*ids, map_texts(verify, _SPANS, "text", "item_text").alias("spans"))
+    return verified.select(*ids, F.inline("spans"))
+
+
+def _bitmap(seeds: DataFrame, bits: int) -> np.ndarray:
+    """A bit for every value that the seeds take in their highest ``bits`` bits. At most one row per word is fetched."""
+    slots = seeds.selectExpr(f"shiftrightunsigned(seed, {64 - bits}) AS slot")
+    words = slots.groupBy(F.expr("slot div 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS ones"))
+    used = words.toArrow()
+    bitmap = np.zeros(1 << (bits - 6), np.int64)
+    bitmap[used["word"].to_numpy()] = used["ones"].to_numpy()
+    return bitmap
+
+
+def _with_seeds(rows: DataFrame, text: str, rule: OverlapRule, bitmap: np.ndarray | None = None) -> DataFrame:
+    """Add the distinct ``seeds`` of each text under all masks; with a bitmap, only those whose bit is set."""
+    wanted = rows.sparkSession.sparkContext.broadcast(bitmap)
+    offsets, shift = rule.offsets, np.uint64(64 - rule.filter_bits)
+
+    def seeds_of(one: str) -> np.ndarray:
+        words = word_hashes(" ".join(_WORD.findall(_folded(one))).encode().split())
+        seeds = np.concatenate([window_hashes(words, mask) for mask in offsets])
+        if wanted.value is not None:
+            slots = (seeds >> shift).view(np.int64)
+            seeds = seeds[wanted.value.take(slots >> 6) >> (slots & 63) & 1 == 1]
+        return (np.unique(seeds) if len(seeds) else seeds).view(np.int64)
+
+    return rows.withColumn("seeds", map_texts(lambda texts: [seeds_of(one) for one in texts], "array<long>", text))
+
+
+def _verified_spans(text: str, item_text: str, rule: OverlapRule) -> list[tuple[int, int, int, int]]:
+    """Compare the words themselves along every alignment that has a seed hit, and merge the windows that pass."""
+    found, item_words = list(_WORD.finditer(_folded(text))), _WORD.findall(_folded(item_text))
+    if len(item_words) < rule.least_item_words:
+        return []
+    window, allowed = (rule.window, rule.substitutions) if len(item_words) >= rule.window else (len(item_words), 0)
+    numbers = {word: number for number, word in enumerate(item_words, 1)}
+    item = np.array([numbers[word] for word in item_words], np.uint64)
+    doc = np.array([numbers.get(match[0], 0) for match in found], np.uint64)
+
+    covered, matched = np.zeros(len(doc), bool), np.zeros(len(doc), bool)
+    ones = np.ones(window, int)
+    for shift in _alignments(doc, item, rule):
+        start, stop = max(shift, 0), min(shift + len(item), len(doc))
+        if stop - start >= window:
+            equal = doc[start:stop] == item[start - shift : stop - shift]
+            inside = np.convolve(np.convolve(equal, ones, "valid") >= window - allowed, ones) > 0
+            covered[start:stop] |= inside
+            matched[start:stop] |= inside & equal
+
+    spans = []
+    for start, stop in np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2):
+        same = start + np.flatnonzero(matched[start:stop])
+        length = same[-1] - same[0] + 1
+        spans.append((found[same[0]].start(), found[same[-1]].end(), length, length - len(same)))
+    return spans
+
+
+def _alignments(doc: np.ndarray, item: np.ndarray, rule: OverlapRule) -> np.ndarray:
+    """The positions in the document, possibly negative, at which some seed hit puts the item's first word."""
+    hit = np.zeros(len(doc) + len(item), bool)
+    for mask in rule.offsets:
+        doc_seeds, item_seeds = window_hashes(doc, mask), window_hashes(item, mask)
+        order = np.argsort(doc_seeds)
+        firsts, ends = (np.searchsorted(doc_seeds, item_seeds, side, order) for side in ("left", "right"))
+        for at in np.flatnonzero(firsts < ends):
+            hit[order[firsts[at] : ends[at]] + len(item) - at] = True
+    return np.flatnonzero(hit) - len(item)
+
+
+def _folded(text: str) -> str:
+    """Lower case with every code point left in its place. Only the dotted capital I would grow."""
+    return text.replace("İ", "I").lower()

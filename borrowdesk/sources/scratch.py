@@ -39,6 +39,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    own_folder = new_folder(spark, label)
+    system, location = locate(spark, own_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return own_folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, for plans that read them more than once."""
     shared_folder(rows.sparkSession)
@@ -51,11 +60,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a measured size. Spark therefore broadcasts it in a join exactly
     when it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
     """
-    own_folder = new_folder(rows.sparkSession, "scratch")
-    saved = _save(rows, own_folder)
-    system, location = locate(rows.sparkSession, own_folder)
-    system.deleteOnExit(location)
-    return saved
+    return _save(rows, f"{scratch_folder(rows.sparkSession, 'scratch')}/rows")
 
 
 @contextmanager
