@@ -1,5 +1,5 @@
 """Securities-lending analytics on Apache Spark: from a raw borrow feed to what a desk acts on."""
 
-from borrowdesk.config import FaultRates, SectorWeights, Thresholds
+from borrowdesk.config import FaultRates, SectorWeights, Settings, Thresholds
 
-__all__ = ["FaultRates", "SectorWeights", "Thresholds"]
+__all__ = ["FaultRates", "SectorWeights", "Settings", "Thresholds"]

@@ -8,11 +8,13 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
 from types import NoneType
 
 from pyspark.sql import DataFrame
 
+from borrowdesk.config import from_mapping
 from borrowdesk.session import build_session
 
 _PACKAGES = ("plans", "panel", "desk", "dashboard", "quality", "research", "models", "streaming")
@@ -62,8 +64,11 @@ def _option_format(parameter: inspect.Parameter) -> dict:
     if NoneType in typing.get_args(kind):
         kind = typing.get_args(kind)[0]
     if dataclasses.is_dataclass(kind):
-        about = f"default: {json.dumps(dataclasses.asdict(default))}"
+        about = f"default: {json.dumps(dataclasses.asdict(default or kind()))}"
         return {"type": lambda text: _settings(kind, text), "metavar": "JSON", "help": about}
+    if typing.get_origin(kind) is Mapping:
+        # From a file, so that a password shows in no process list or shell history.
+        return {"type": lambda path: json.loads(Path(path).read_text(encoding="utf-8")), "metavar": "JSON_FILE"}
     if typing.get_origin(kind) is Sequence:
         return {"nargs": "+"}
     read = datetime.date.fromisoformat if kind is datetime.date else kind
@@ -72,6 +77,6 @@ def _option_format(parameter: inspect.Parameter) -> dict:
 
 def _settings(kind: type, text: str):
     try:
-        return kind(**json.loads(text))
+        return from_mapping(kind, json.loads(text))
     except (TypeError, ValueError) as refusal:
         raise argparse.ArgumentTypeError(str(refusal)) from refusal

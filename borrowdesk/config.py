@@ -1,7 +1,8 @@
 """Business settings: when a name counts as hard to borrow and how sectors are scored."""
 
 import math
-from dataclasses import astuple, dataclass
+from collections.abc import Mapping
+from dataclasses import astuple, dataclass, fields, is_dataclass
 from typing import NamedTuple
 
 WEIGHT_SUM_TOLERANCE = 1e-9
@@ -58,6 +59,14 @@ class SectorWeights:
             raise ValueError(f"weights must be non-negative and sum to 1: {self}")
 
 
+@dataclass(frozen=True)
+class Settings:
+    """One rule for every output: what makes a name hard to borrow, and how sectors are scored."""
+
+    thresholds: Thresholds = Thresholds()
+    weights: SectorWeights = SectorWeights()
+
+
 @dataclass(frozen=True)
 class FaultRates:
     """The share of rows that each kind of rehearsal fault is applied to."""
@@ -71,6 +80,13 @@ class FaultRates:
             raise ValueError(f"fault rates must lie between 0 and 1: {self}")
 
 
+def from_mapping[Kind](kind: type[Kind], values: Mapping) -> Kind:
+    """Any of these settings from nested plain values, as JSON gives them. What is left out keeps its default."""
+    parts = {field.name: field.type for field in fields(kind) if is_dataclass(field.type)}
+    return kind(**{**values, **{name: from_mapping(part, values.get(name, {})) for name, part in parts.items()}})
+
+
+STANDARD_SETTINGS = Settings()
 STANDARD_THRESHOLDS = Thresholds()
 EQUAL_WEIGHTS = SectorWeights()
 STANDARD_FAULT_RATES = FaultRates()

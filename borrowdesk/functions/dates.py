@@ -1,5 +1,8 @@
 """Calendar arithmetic that does not depend on the session's time zone."""
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +25,11 @@ def week_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "week")
 
 
+def is_among(day: ColumnOrName, days: Iterable[datetime.date]) -> Column:
+    """A filter that reaches the scan. The days go by their text, since Python and Java differ on very old dates."""
+    return as_column(day).isin([F.expr(f"DATE '{one}'") for one in sorted(days)])
+
+
 def is_weekday(day: ColumnOrName) -> Column:
     return F.weekday(day) < 5
 

@@ -95,6 +95,7 @@ INPUT_TABLES = {
         symbol=STRING, sector=STRING, market=STRING, listed_on=DATE, delisted_on=DATE, merged_into=STRING
     ),
     "eligibility_lists": schema(list_name=STRING, symbol=STRING, valid_from=DATE, valid_to=DATE),
+    "market_holidays": schema(market=STRING, date=DATE, holiday_name=STRING, closure=STRING),
     "rule_sets": schema(
         rule_set=STRING,
         min_utilization_pct=DOUBLE,
@@ -106,4 +107,5 @@ INPUT_TABLES = {
         weight_htb=DOUBLE,
     ),
     "desk_sectors": schema(desk=STRING, sector=STRING),
+    "locate_requests": schema(request_id=LONG, symbol=STRING, request_date=DATE, requested_qty=LONG),
 }

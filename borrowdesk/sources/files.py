@@ -1,10 +1,14 @@
 """The few file operations that Spark has no API for, on whatever file system a path names."""
 
+import re
+import uuid
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # How the entries of a folder written by one of these jobs begin.
-_OUTPUT_PREFIXES = ("part-", ".part-", "date=", "_", "._", ".spark-staging-")
+_OUTPUT_PREFIXES = ("part-", ".part-", "date=", "desk_key=", "_", "._", ".spark-staging-")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -21,6 +25,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def filled_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The ``plain_path`` of every file in the folder or below it that is not empty, hidden ones included."""
+    system, location = locate(spark, folder)
+    unlisted = [location]
+    while unlisted:
+        for entry in system.listStatus(unlisted.pop()):
+            if entry.isDirectory():
+                unlisted.append(entry.getPath())
+            elif entry.getLen():
+                yield entry.getPath().toUri().getPath()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder and not a file. It must exist."""
     system, location = locate(spark, path)
@@ -40,9 +56,9 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return modified_at(spark, f"{folder}/_SUCCESS")
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    system, location = locate(spark, folder)
-    return system.getContentSummary(location).getLength()
+def mark_completed(spark: SparkSession, folder: str) -> None:
+    """Make this moment the folder's ``completed_at``."""
+    write_text(spark, f"{folder}/_SUCCESS", "")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -51,6 +67,38 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme, host or escapes."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
+def literal_pattern(path: str) -> str:
+    """The path for Spark's readers, which would take brackets and the like in it for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small UTF-8 file; None if it does not exist."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small, new UTF-8 file so that it appears whole or not at all."""
+    system, location = locate(spark, path)
+    unfinished = f"{location.getParent()}/.{uuid.uuid4().hex}.open"
+    write_text(spark, unfinished, text)
+    if system.exists(location) or not system.rename(locate(spark, unfinished)[1], location):
+        raise FileExistsError(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file under exactly this name."""
     system, location = locate(spark, path)

@@ -2,11 +2,13 @@
 
 import json
 import logging
+from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from borrowdesk.sources.files import replacing_writer, write_text
+from borrowdesk.config import STANDARD_SETTINGS, Settings, from_mapping
+from borrowdesk.sources.files import modified_at, read_text, replacing_writer, write_text
 from borrowdesk.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,7 @@ class OutputFolder:
         if not root:
             raise ValueError("the output folder must not be an empty path")
         self.root = root
+        self.settings = f"{root}/settings.json"
         self.raw = f"{root}/raw"
         self.cleaned = f"{root}/cleaned"
         self.metrics = f"{root}/metrics"
@@ -28,6 +31,8 @@ class OutputFolder:
         self.memo_archive = f"{root}/memo_archive"
         self.sorted_panel = f"{root}/sorted_panel"
         self.metrics_table = f"{root}/tables/daily_metrics"
+        self.desk_selections = f"{root}/tables/desk_selections"
+        self.dashboards = f"{root}/dashboards"
         self.sector_dimension = f"{root}/tables/dim_sector"
         self.calendar_dimension = f"{root}/tables/dim_calendar"
         self.delivered_rows = f"{root}/tables/delivered_rows"
@@ -46,6 +51,29 @@ class OutputFolder:
         return cls(str(root))
 
 
+def settings_in_force(spark: SparkSession, out: OutputFolder, requested: Settings | None = None) -> Settings:
+    """The settings saved in the folder, which refuses any others. Without them, the requested or standard ones."""
+    text = read_text(spark, out.settings)
+    if text is None:
+        return requested or STANDARD_SETTINGS
+    saved = from_mapping(Settings, json.loads(text))
+    if requested not in (None, saved):
+        raise ValueError(f"{out.root} keeps to {saved}; run apply_new_settings to change that, or use another folder")
+    return saved
+
+
+def adopt_settings(spark: SparkSession, out: OutputFolder, requested: Settings | None = None) -> Settings:
+    """``settings_in_force`` for a job that is about to write under them, and so binds the folder to them."""
+    settings = settings_in_force(spark, out, requested)
+    if modified_at(spark, out.settings) is None:
+        save_settings(spark, out, settings)
+    return settings
+
+
+def save_settings(spark: SparkSession, out: OutputFolder, settings: Settings) -> None:
+    write_text(spark, out.settings, json.dumps(asdict(settings), indent=2))
+
+
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table in ``folder`` and return it as stored."""
     replacing_writer(rows, folder).parquet(folder)
@@ -58,3 +86,8 @@ def write_report(summary: DataFrame, out: OutputFolder, name: str) -> None:
     for row in rows:
         log.info("%s: %s", name, json.dumps(row, default=str))
     write_text(summary.sparkSession, f"{out.reports}/{name}.json", json.dumps(rows, indent=2, default=str))
+
+
+def read_report(spark: SparkSession, out: OutputFolder, name: str, columns: str) -> DataFrame:
+    """Some ``columns``, given with their types, of a summary that ``write_report`` saved."""
+    return spark.read.schema(columns).json(f"{out.reports}/{name}.json", multiLine=True, mode="FAILFAST")

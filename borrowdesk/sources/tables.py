@@ -1,11 +1,9 @@
 """The input tables, each stored as ``<name>.parquet`` (a file or a folder) in one data folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from borrowdesk.schemas import INPUT_TABLES
-from borrowdesk.sources.files import is_folder
+from borrowdesk.sources.files import is_folder, literal_pattern
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,7 +15,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     table = f"{name}.parquet"
     # A file stream refuses a plain file, but takes a pattern that matches it.
     pattern = table if is_folder(spark, f"{data_dir}/{table}") else "{" + table + "}"
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     # By default a file stamped a week before the newest one would be skipped, but no row is too late.
     reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-    return reader.schema(INPUT_TABLES[name]).parquet(f"{literal_dir}/{pattern}")
+    return reader.schema(INPUT_TABLES[name]).parquet(f"{literal_pattern(data_dir)}/{pattern}")
