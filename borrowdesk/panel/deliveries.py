@@ -5,6 +5,10 @@ a scan by position and cannot say why it refused a line. So the lines are read a
 the header of its own file.
 """
 
+import logging
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -13,10 +17,15 @@ from borrowdesk.functions.numeric import finite
 from borrowdesk.operators.numbering import number_scanned_rows
 from borrowdesk.operators.skew import with_group_summary
 from borrowdesk.schemas import DOUBLE, FEED, LONG
+from borrowdesk.sources import files
+
+log = logging.getLogger(__name__)
 
 DELIVERY_ORDER = ("file_name", "line_no")
 REJECT_REASONS = ("header", "shape", "date", "number")
 
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -27,10 +36,26 @@ _FOREIGN_TO_A_NUMBER = "[^0-9eE.+-]"
 
 
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV files as ``file_name``, ``line_no`` and ``line_text``. Large files are split."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder).select(name.alias("file_name"), F.col("value").alias("line_text"))
-    return number_scanned_rows(lines, "line_no", by=["file_name"])
+    """The CSV files in a folder and below it as ``file_name``, ``line_no`` and ``line_text``. Large files are split.
+
+    A file's name is its path from the folder. Spark cannot open a file or subfolder whose name begins with a dot or
+    an underscore. Such a file, unless it is empty, is logged and appears as one line 0 with a null text.
+    """
+    scan = spark.read.option("recursiveFileLookup", True).text(files.literal_pattern(folder))
+    root = files.plain_path(spark, folder)
+    start = len(root.rstrip("/")) + 1 if files.is_folder(spark, folder) else root.rindex("/") + 1
+    escaped = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    name = F.substr(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), F.lit(start + 1))
+    lines = scan.select(name.alias("file_name"), F.col("value").alias("line_text"))
+
+    readable = {unquote(urlsplit(address).path) for address in scan.inputFiles()}
+    hidden = [path[start:] for path in files.filled_files(spark, folder) if path not in readable]
+    for file_name in hidden:
+        log.warning("The delivery %r has a hidden name and is not read", file_name)
+    unread = spark.createDataFrame(pa.table({"file_name": pa.array(hidden, pa.string())}))
+    return number_scanned_rows(lines, "line_no", by=["file_name"]).unionByName(
+        unread.selectExpr("file_name", "0L AS line_no", "string(NULL) AS line_text")
+    )
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -38,7 +63,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     The verdict is 'skipped' for a file's header and for empty lines. Otherwise it is the first that applies of
     'header' (the header does not name each feed column exactly once), 'shape' (broken quoting or the wrong
-    number of fields), 'date', 'number' and 'accepted'.
+    number of fields), 'date', 'number' and 'accepted'. The stand-in for a file that was not read is 'hidden_file'.
     """
     first_line = F.min(F.struct("line_no", "line_text"))
     header = _split_fields(first_line["line_text"])
@@ -64,7 +89,7 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines to quarantine, each with its file, number, text and reason."""
-    rejected = judged.where(F.col("verdict").isin(*REJECT_REASONS))
+    rejected = judged.where(F.col("verdict").isin(*REJECT_REASONS, "hidden_file"))
     return rejected.selectExpr(*DELIVERY_ORDER, "line_text", "verdict AS reason")
 
 
@@ -111,7 +136,8 @@ def _verdict() -> Column:
     uncast_number = F.expr(" OR ".join(f"({name}_text != '' AND {name} IS NULL)" for name in numbers))
     real_date = F.col("date_text").rlike(_DATE_SPELLING) & F.isnotnull("date")
     return (
-        F.when(F.expr("line_no = header_no OR line_text = ''"), "skipped")
+        F.when(F.isnull("line_text"), "hidden_file")
+        .when(F.expr("line_no = header_no OR line_text = ''"), "skipped")
         .when(F.isnull("positions"), "header")
         .when(~F.col("well_shaped"), "shape")
         .when((F.col("date_text") != "") & ~real_date, "date")
