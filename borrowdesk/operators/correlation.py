@@ -1,21 +1,22 @@
 """An exact join of series on high correlation."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.operators.skew import with_group_summary
 from borrowdesk.session import shuffle_width
 
-_PAIRS = "cohort string, name_a string, name_b string, common_points int, correlation double"
+_BLOCKS = "cohort string, blocks int, block int, names array<string>, points array<long>, readings binary"
+_PAIRS = "cohort string, one string, other string, common_points int, correlation double"
 _SCREENING_SLACK = 1e-6
 _PAIRS_PER_CHECK = 8192
 _TESTED_DECIMALS = 9
 
 
 def correlated_pairs(
-    series: DataFrame, min_correlation: float, min_common_points: int, block_size: int = 1024
+    series: DataFrame, min_correlation: float, min_common_points: int, block_size: int = 2048
 ) -> DataFrame:
     """Every pair of series in one cohort that correlates strongly enough on the points they share.
 
@@ -23,31 +24,50 @@ def correlated_pairs(
     ``readings``; it is read twice. Returns ``cohort``, ``name_a`` < ``name_b``, ``common_points`` and
     ``correlation``, which is tested after rounding to nine decimals. A constant side disqualifies a pair.
 
-    A cohort is hashed into blocks of about ``block_size`` series, and two blocks at a time are compared by
-    matrix products. So a task's memory is bounded however large the cohort, and only matches become rows.
+    A cohort is hashed into blocks of about ``block_size`` series. Each block is packed into one matrix, and two
+    at a time are compared by matrix products. So a task's memory is bounded however large the cohort, and only
+    matches become rows. The arithmetic, and the number of block copies, grow with the square of a cohort's size.
     """
-    block_count = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
     tiles = (
-        with_group_summary(series, ["cohort"], [block_count], spread_by=["name"])
-        .selectExpr("*", "pmod(hash(name), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
+        _packed_blocks(series, block_size)
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .select("cohort", "low", "high", "block", "name", "points", "readings")
     )
     # A tile costs far more than its bytes suggest, so the partitions must not be coalesced by size.
     spread = tiles.repartition(shuffle_width(series.sparkSession), "cohort", "low", "high")
     search = _tile_search(min_correlation, min_common_points)
-    return spread.groupBy("cohort", "low", "high").applyInPandas(search, _PAIRS)
+    return spread.groupBy("cohort", "low", "high").applyInArrow(search, _PAIRS).selectExpr(
+        "cohort", "least(one, other) AS name_a", "greatest(one, other) AS name_b", "common_points", "correlation"
+    )
+
+
+def _packed_blocks(series: DataFrame, block_size: int) -> DataFrame:
+    """A row per block. Its ``readings`` are a matrix of ``names`` by ``points``, NaN where a series has none."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        own_points, own_readings = (block[name].combine_chunks() for name in ("points", "readings"))
+        points, column = np.unique(own_points.flatten().to_numpy().astype(np.int64), return_inverse=True)
+        readings = np.full((len(block), len(points)), np.nan)
+        readings[own_points.value_parent_indices().to_numpy(), column] = own_readings.flatten().to_numpy()
+        place = {name: block[name][:1] for name in ("cohort", "blocks", "block")}
+        matrix = {"names": [block["name"].to_pylist()], "points": [points], "readings": [readings.tobytes()]}
+        return pa.table(place | matrix)
+
+    block_count = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
+    placed = with_group_summary(series, ["cohort"], [block_count], spread_by=["name"]).selectExpr(
+        "cohort", "blocks", "pmod(hash(name), blocks) AS block", "name", "points", "readings"
+    )
+    return placed.groupBy("cohort", "block").applyInArrow(pack, _BLOCKS)
 
 
 def _tile_search(min_correlation: float, min_common_points: int):
     """The function that searches one tile. It is a closure so that executors need not import this package."""
 
-    def dense(tile: pd.DataFrame) -> np.ndarray:
-        """One row per series and one column per point, NaN where a series has no reading."""
-        points, column = np.unique(np.concatenate(tile["points"].tolist()), return_inverse=True)
-        readings = np.full((len(tile), len(points)), np.nan)
-        row = np.repeat(np.arange(len(tile)), tile["points"].map(len))
-        readings[row, column] = np.concatenate(tile["readings"].tolist())
+    def unpack(block: dict, points: np.ndarray) -> np.ndarray:
+        """The block's matrix, widened to a column for each of the ``points``."""
+        readings = np.full((len(block["names"]), len(points)), np.nan)
+        own = np.frombuffer(block["readings"]).reshape(len(readings), len(block["points"]))
+        readings[:, points.searchsorted(block["points"])] = own
         return readings
 
     def screen(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,21 +95,25 @@ def _tile_search(min_correlation: float, min_common_points: int):
         x, y = centred(x), centred(y)
         return common, (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("name", ignore_index=True)
-        readings, names = dense(tile), tile["name"].to_numpy()
-        cohort, low, high = tile.loc[0, ["cohort", "low", "high"]]
-        left, right = np.flatnonzero(tile["block"] == low), np.flatnonzero(tile["block"] == high)
+    def search(tile: pa.Table) -> pa.Table:
+        blocks = tile.to_pylist()
+        one, other = blocks[0], blocks[-1]
+        points = np.union1d(one["points"], other["points"])
+        left, right = unpack(one, points), unpack(other, points)
         with np.errstate(divide="ignore", invalid="ignore"):
-            possible = screen(readings[left], readings[right])
-            row, column = np.nonzero(np.triu(possible, 1) if low == high else possible)
-            a, b = np.sort([left[row], right[column]], axis=0)
+            possible = screen(left, right)
+            a, b = np.nonzero(np.triu(possible, 1) if one is other else possible)
             common, correlation = np.zeros(len(a), dtype="int32"), np.zeros(len(a))
             for start in range(0, len(a), _PAIRS_PER_CHECK):
                 part = slice(start, start + _PAIRS_PER_CHECK)
-                common[part], correlation[part] = measure(readings[a[part]], readings[b[part]])
-        pairs = {"name_a": names[a], "name_b": names[b], "common_points": common, "correlation": correlation}
-        strong = correlation.round(_TESTED_DECIMALS) >= min_correlation
-        return pd.DataFrame({"cohort": cohort, **pairs})[strong]
+                common[part], correlation[part] = measure(left[a[part]], right[b[part]])
+        pairs = {
+            "cohort": pa.repeat(one["cohort"], len(a)),
+            "one": pa.array(one["names"]).take(a),
+            "other": pa.array(other["names"]).take(b),
+            "common_points": common,
+            "correlation": correlation,
+        }
+        return pa.table(pairs).filter(correlation.round(_TESTED_DECIMALS) >= min_correlation)
 
     return search

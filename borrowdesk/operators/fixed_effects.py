@@ -5,28 +5,23 @@ where a name seen on ``n`` dates adds ``1 / n`` to the overlap of every two of t
 that grows with the names. What is left to solve has the size of the calendar.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.sources.scratch import checkpoint
 
-type Product = Callable[[np.ndarray], np.ndarray]
 
-_NAMES_PER_PRODUCT = 1024
-_RELATIVE_TOLERANCE = 1e-14
-
-
-def date_effects(observations: DataFrame, max_dense_dates: int = 1500) -> DataFrame:
+def date_effects(observations: DataFrame, dates_per_tile: int = 512) -> DataFrame:
     """Fit ``value = name effect + date effect`` to rows of ``name``, ``date`` and ``value``, one per key.
 
     Returns per ``date`` its ``observations``, ``mean_value`` and ``effect``. The earliest date's effect is 0;
-    a date that no chain of shared names connects to it has a null effect. Up to ``max_dense_dates`` dates the
-    overlap matrix is built in a single pass. Beyond that it is never formed, and each solver step is a pass.
+    a date that no chain of shared names connects to it has a null effect. The overlap takes one pass for any
+    number of dates, and a task holds one square tile of it at a time.
     """
     names = checkpoint(
         observations.groupBy("name").agg(
@@ -46,9 +41,7 @@ def date_effects(observations: DataFrame, max_dense_dates: int = 1500) -> DataFr
     )
     effects = np.zeros(0)
     if dates.num_rows:
-        overlap = _overlap_product(names.selectExpr("seen.day AS days"), dates["day"].to_numpy())
-        if dates.num_rows <= max_dense_dates:
-            overlap = overlap(np.eye(dates.num_rows)).dot
+        overlap = _overlap(names.selectExpr("seen.day AS days"), dates["day"].to_numpy(), dates_per_tile)
         effects = _solve(overlap, dates["observations"].to_numpy(), dates["residual"].to_numpy())
     solved = dates.append_column("effect", pa.array(effects, mask=np.isnan(effects)))
     return observations.sparkSession.createDataFrame(solved).selectExpr(
@@ -56,50 +49,35 @@ def date_effects(observations: DataFrame, max_dense_dates: int = 1500) -> DataFr
     )
 
 
-def _overlap_product(names: DataFrame, calendar: np.ndarray) -> Product:
-    """Multiplication of a vector or matrix by the overlap matrix, as a pass over the names."""
-
-    def multiply(operand: np.ndarray) -> np.ndarray:
-        def partial_product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros(operand.shape)
-            for batch in batches:
-                for start in range(0, len(batch), _NAMES_PER_PRODUCT):
-                    days = batch["days"].iloc[start : start + _NAMES_PER_PRODUCT]
-                    lengths = days.map(len).to_numpy()
-                    present = np.zeros((len(days), len(calendar)))
-                    row = np.repeat(np.arange(len(days)), lengths)
-                    present[row, calendar.searchsorted(np.concatenate(days.tolist()))] = 1
-                    total += (present.T / lengths) @ (present @ operand)
-            cells = np.flatnonzero(total)
-            yield pd.DataFrame({"cell": cells, "amount": total.ravel()[cells]})
-
-        parts = names.mapInPandas(partial_product, "cell long, amount double")
-        sums = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-        product = np.zeros(operand.size)
-        product[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
-        return product.reshape(operand.shape)
-
-    return multiply
-
-
-def _connected_to_first(overlap: Product, size: int) -> np.ndarray:
-    reached, reached_before = np.arange(size) == 0, 0
-    while reached_before < reached.sum() < size:
-        reached, reached_before = overlap(reached.astype(float)) > 0, reached.sum()
-    return reached
-
-
-def _solve(overlap: Product, counts: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Conjugate gradients scaled by the counts, with the first effect held at 0."""
-    connected = _connected_to_first(overlap, len(counts))
-    free = connected & (np.arange(len(counts)) > 0)
-    effects, error = np.zeros(len(counts)), residuals * free
-    direction = error / counts
-    size = first_size = error @ direction
-    while size > _RELATIVE_TOLERANCE**2 * first_size:
-        response = (counts * direction - overlap(direction)) * free
-        step = size / (direction @ response)
-        effects, error = effects + step * direction, error - step * response
-        size, size_before = error @ (error / counts), size
-        direction = error / counts + size / size_before * direction
-    return np.where(connected, effects, np.nan)
+def _overlap(names: DataFrame, calendar: np.ndarray, tile: int) -> np.ndarray:
+    """The symmetric overlap matrix. Only its upper tiles are computed and shuffled."""
+    size = len(calendar)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, days = batch["days"].value_lengths().to_numpy(), batch["days"].flatten().to_numpy()
+            present = np.zeros((size, len(batch)), bool)
+            present[calendar.searchsorted(days), np.repeat(np.arange(len(batch)), lengths)] = True
+            for top, left in combinations_with_replacement(range(0, size, tile), 2):
+                sums = (present[top : top + tile] / lengths) @ present[left : left + tile].T.astype(float)
+                rows, columns = np.nonzero(sums)
+                yield pa.record_batch({"row": top + rows, "column": left + columns, "amount": sums[rows, columns]})
+
+    parts = names.mapInArrow(partial_sums, "row long, column long, amount double")
+    cells = parts.where("row <= column").groupBy("row", "column").agg(F.sum("amount")).toArrow()
+    rows, columns, amounts = (column.to_numpy() for column in cells.columns)
+    overlap = np.zeros((size, size))
+    overlap[rows, columns] = overlap[columns, rows] = amounts
+    return overlap
+
+
+def _solve(overlap: np.ndarray, counts: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """The effects with the first held at 0, which makes the equations of the dates connected to it regular."""
+    connected = frontier = np.arange(len(counts)) == 0
+    while frontier.any():
+        frontier = overlap[frontier].any(axis=0) & ~connected
+        connected = connected | frontier
+    free = np.flatnonzero(connected)[1:]
+    effects = np.where(connected, 0.0, np.nan)
+    effects[free] = np.linalg.solve(np.diag(counts[free]) - overlap[np.ix_(free, free)], residuals[free])
+    return effects

@@ -1,4 +1,4 @@
-"""Exact row numbers and ranks for groups too large for one task.
+"""Exact row numbers, running totals and ranks for groups too large for one task.
 
 A plain window sorts each group in a single task. Here a group is cut into ordered pieces, each piece is
 counted on its own, and a small table of piece sizes supplies the offsets.
@@ -17,6 +17,7 @@ from borrowdesk.session import shuffle_width
 from borrowdesk.sources.scratch import checkpoint, scratch_table
 
 _MAX_BANDS = 4096
+_TIED = "_band % 2 = 0"
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -42,6 +43,19 @@ def _number_pieces(rows: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     return numbered.drop("_piece", "_id", "_shift")
 
 
+def running_total(rows: DataFrame, value: Column, order: Sequence[str], name: str, by: Sequence[str]) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the non-null ``by`` group up to and including this one in ``order``."""
+    pieces = rows.withColumn(name, value).repartitionByRange(*by, *order).withColumn("_piece", F.spark_partition_id())
+    placed = scratch_table(pieces)
+    totals = placed.groupBy(*by, "_piece").agg(F.sum(name).alias(name))
+    earlier = Window.partitionBy(*by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a group that runs on from the piece before carries anything in, so this has at most a row per piece.
+    carried = scratch_table(totals.select(*by, "_piece", F.sum(name).over(earlier).alias("_carried")).dropna())
+    so_far = Window.partitionBy(*by, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.coalesce("_carried", F.lit(0)) + F.sum(name).over(so_far)
+    return placed.join(carried, [*by, "_piece"], "left").withColumn(name, total).drop("_piece", "_carried")
+
+
 def with_cumulative_counts(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str], weight: str | None = None
 ) -> DataFrame:
@@ -54,21 +68,21 @@ def with_cumulative_counts(
     A value more common than that is itself a cut and gets a band of ties, which needs no sorting and is
     spread over all tasks. ``rows`` is read three times, so pass stored or checkpointed rows.
     """
-    banded = _with_bands(rows, columns).withColumn("_weight", F.col(weight) if weight else F.lit(1))
-    offsets = scratch_table(_band_offsets(banded, columns, by))
     spread = salt(rows.columns, shuffle_width(rows.sparkSession))
+    banded = _with_bands(rows, columns).withColumns({"_weight": F.col(weight) if weight else F.lit(1), "_salt": spread})
+    offsets = scratch_table(_band_offsets(banded, columns, by))
+    piece = [*by, "_band", "_tie_salt"]
     for column in columns:
-        band = f"_{column}_band"
-        tied = F.col(band) % 2 == 0
-        piece = Window.partitionBy(*by, band, F.when(tied, spread)).orderBy(column)
-        within = F.when(tied, F.col("_rows")).otherwise(F.sum("_weight").over(piece))
-        own = offsets.where(F.col("_column") == column).drop("_column")
+        sorted_so_far = F.sum("_weight").over(Window.partitionBy(*piece).orderBy(column))
+        within = F.when(F.expr(_TIED), F.col("_rows")).otherwise(sorted_so_far)
+        own = offsets.where(F.col("_column") == column).drop("_column").withColumnRenamed("_total", f"{column}_total")
         banded = (
-            banded.join(own.withColumnsRenamed({"_band": band, "_total": f"{column}_total"}), [*by, band], "left")
+            _with_tie_salt(banded.withColumnRenamed(f"_{column}_band", "_band"))
+            .join(own, piece, "left")
             .withColumn(f"{column}_upto", F.col("_below") + within)
-            .drop(band, "_rows", "_below")
+            .drop("_band", "_tie_salt", "_rows", "_below")
         )
-    return banded.drop("_weight")
+    return banded.drop("_weight", "_salt")
 
 
 def interpolated_quantile(column: str, fraction: float) -> Column:
@@ -101,15 +115,22 @@ def _with_bands(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
+def _with_tie_salt(banded: DataFrame) -> DataFrame:
+    return banded.withColumn("_tie_salt", F.expr(f"if({_TIED}, _salt, 0)"))
+
+
 def _band_offsets(banded: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group, column and band: the weight inside the band, below it and in all."""
+    """Per group, column, band and salt in use: the weight inside the whole band, below it and in all."""
     bands = [F.col(f"_{column}_band").alias(column) for column in columns]
     sizes = (
-        banded.unpivot([*by, "_weight"], bands, "_column", "_band")
+        _with_tie_salt(banded.unpivot([*by, "_weight", "_salt"], bands, "_column", "_band"))
         .where("_band >= 0")
-        .groupBy(*by, "_column", "_band")
+        .groupBy(*by, "_column", "_band", "_tie_salt")
         .agg(F.sum("_weight").alias("_rows"))
+        .groupBy(*by, "_column", "_band")
+        .agg(F.sum("_rows").alias("_rows"), F.collect_list("_tie_salt").alias("_tie_salt"))
     )
     group = Window.partitionBy(*by, "_column")
     below = F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows")
-    return sizes.withColumns({"_below": below, "_total": F.sum("_rows").over(group)})
+    placed = sizes.withColumns({"_below": below, "_total": F.sum("_rows").over(group)})
+    return placed.withColumn("_tie_salt", F.explode("_tie_salt"))

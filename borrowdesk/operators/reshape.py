@@ -18,3 +18,13 @@ def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All the parts in one result, with each part's name in the leading column ``label``."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
     return reduce(DataFrame.unionByName, labelled)
+
+
+def beside_each(rows: DataFrame, choices: DataFrame, most_choices: int = 100_000) -> DataFrame:
+    """Each row once with the columns of each of a few ``choices``, such as settings to try. Nothing is shuffled.
+
+    The choices travel to every task as one value, so more than ``most_choices`` of them are an error.
+    """
+    gathered = F.collect_list(F.struct(*choices.columns))
+    checked = F.when(F.count("*") > most_choices, F.raise_error(f"over {most_choices} choices")).otherwise(gathered)
+    return rows.select("*", F.inline(choices.limit(most_choices + 1).agg(checked).scalar()))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from borrowdesk.functions.borrow import history
 from borrowdesk.operators.graphs import follow_chains
 from borrowdesk.operators.intervals import number_runs
+from borrowdesk.operators.skew import spread_lookup
 from borrowdesk.panel.eligibility import eligible_periods, join_periods
 
 
@@ -49,7 +50,8 @@ def surviving_symbols(universe: DataFrame) -> DataFrame:
         "symbol", "symbol AS final_symbol", "0 AS hop_count", "'unchanged' AS status"
     )
     ends = follow_chains(names.where("successor IS NOT NULL"))
-    taken_over = ends.join(names.selectExpr("symbol AS final", "true AS known"), "final", "left").selectExpr(
+    known = names.selectExpr("symbol AS final", "true AS known")
+    taken_over = spread_lookup(ends, known, ["final"], spread_by=["node"]).selectExpr(
         "node AS symbol",
         "final AS final_symbol",
         "int(hops) AS hop_count",

@@ -1,16 +1,14 @@
 """How much the watchlist and the sector ranking owe to the settings chosen for them."""
 
 import operator
-from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.config import WEIGHT_SUM_TOLERANCE
 from borrowdesk.desk.sectors import pressure_score, sector_place
-from borrowdesk.sources.scratch import checkpoint
+from borrowdesk.operators.reshape import beside_each
 
 _RULE_THRESHOLDS = {
     "utilization_pct": "min_utilization_pct",
@@ -18,50 +16,35 @@ _RULE_THRESHOLDS = {
     "days_to_cover_proxy": "min_days_to_cover",
 }
 _RULE_WEIGHTS = ("weight_utilization", "weight_fee", "weight_htb")
-_REPLAY = "rule_set string, date date, caught_names long, added_names long, dropped_names long"
 
 
-def threshold_sensitivity(metrics: DataFrame, rule_sets: DataFrame, rules_per_pass: int = 32) -> DataFrame:
+def threshold_sensitivity(metrics: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Per rule set and date: the names it would catch, add to the flagged ones and drop from them.
 
-    The rule sets are settings. They become columns of one aggregation, ``rules_per_pass`` at a time, so the
-    panel is never multiplied by them.
+    Every task tries all rule sets on its own rows and shuffles only counts, so any number of them takes one pass.
     """
-    passes = list(batched(rule_sets.toLocalIterator(), rules_per_pass))
-    if not passes:
-        return metrics.sparkSession.createDataFrame([], _REPLAY)
-    if len(passes) > 1:
-        metrics = checkpoint(metrics.select("date", "hard_to_borrow_flag", *_RULE_THRESHOLDS))
-    return reduce(DataFrame.unionByName, (_replay(metrics, rules) for rules in passes))
-
-
-def _replay(metrics: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    def outcome(rule: Row) -> Column:
-        # A NaN threshold never holds, because Spark sorts NaN above every other value.
-        axes = (f"int(({name} >= double('{rule[limit]}')) IS TRUE)" for name, limit in _RULE_THRESHOLDS.items())
-        caught = f"{' + '.join(axes)} >= {rule.axes_required}"
-        return F.struct(
-            F.lit(rule.rule_set).alias("rule_set"),
-            F.expr(f"count_if({caught}) AS caught_names"),
-            F.expr(f"count_if(hard_to_borrow_flag AND {caught}) AS kept"),
-        )
-
-    days = metrics.groupBy("date").agg(
-        F.count_if("hard_to_borrow_flag").alias("flagged"), F.inline(F.array(*map(outcome, rules)))
+    # A NaN threshold never holds, because Spark sorts NaN above every other value.
+    axes_held = " + ".join(f"int(({name} >= {limit}) IS TRUE)" for name, limit in _RULE_THRESHOLDS.items())
+    tried = beside_each(
+        metrics.select("date", "hard_to_borrow_flag", *_RULE_THRESHOLDS),
+        rule_sets.select("rule_set", "axes_required", *_RULE_THRESHOLDS.values()),
     )
-    return days.selectExpr(
-        "rule_set", "date", "caught_names", "caught_names - kept AS added_names", "flagged - kept AS dropped_names"
+    return (
+        tried.withColumn("caught", F.expr(f"{axes_held} >= axes_required"))
+        .groupBy("rule_set", "date")
+        .agg(
+            F.expr("count_if(caught) AS caught_names"),
+            F.expr("count_if(caught AND NOT hard_to_borrow_flag) AS added_names"),
+            F.expr("count_if(hard_to_borrow_flag AND NOT caught) AS dropped_names"),
+        )
     )
 
 
 def sector_weight_sensitivity(pressure: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Rescore one date's ``sector_pressure`` under the weights of every usable rule set."""
     standard = pressure.withColumn("standard_place", sector_place("sector_pressure_score", "date"))
-    # The sectors are a fixed classification, few enough to travel with every rule set as one value.
-    sectors = standard.agg(F.expr("collect_list(struct(sector, n_util, n_fee, n_htb, standard_place))")).scalar()
     return (
-        rule_sets.where(_weight_refusal().isNull())
-        .select("*", F.inline(sectors))
+        beside_each(standard, rule_sets.where(_weight_refusal().isNull()).select("rule_set", *_RULE_WEIGHTS))
         .withColumn("weighted_score", pressure_score(*map(F.col, _RULE_WEIGHTS)))
         .withColumn("place", sector_place("weighted_score", "rule_set"))
         .select("rule_set", "sector", "weighted_score", "place", "standard_place")

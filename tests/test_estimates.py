@@ -81,9 +81,12 @@ def test_fee_index_of_constant_fees_is_flat(awkward_metrics):
     assert all(level == pytest.approx(100) for level in values(fee_level_index(constant), "fee_index"))
 
 
-def test_rule_sets_can_be_replayed_in_several_passes(spark, awkward_dir, awkward_metrics):
-    replayed = threshold_sensitivity(awkward_metrics, Inputs(spark, awkward_dir).table("rule_sets"), rules_per_pass=2)
-    assert_same_rows(replayed, defined_result("threshold_sensitivity", awkward_dir))
+def test_hundreds_of_rule_sets_are_replayed_like_a_few(spark, awkward_dir, awkward_metrics):
+    copies = F.expr("explode(transform(sequence(100, 199), copy -> copy || rule_set))")
+    rule_sets = Inputs(spark, awkward_dir).table("rule_sets").withColumn("rule_set", copies)
+    replayed = threshold_sensitivity(awkward_metrics, rule_sets).withColumn("rule_set", F.expr("substr(rule_set, 4)"))
+    alike = replayed.groupBy(*replayed.columns).count().where("count = 100").drop("count")
+    assert_same_rows(alike, defined_result("threshold_sensitivity", awkward_dir))
 
 
 def test_refused_rule_sets_say_why(spark, awkward_dir):

@@ -8,13 +8,15 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from borrowdesk.operators.correlation import correlated_pairs
 from borrowdesk.operators.fixed_effects import date_effects
 from borrowdesk.operators.graphs import connected_components, follow_chains
 from borrowdesk.operators.neighbours import nearest_neighbours
-from borrowdesk.operators.numbering import interpolated_quantile, number_rows, with_cumulative_counts
+from borrowdesk.operators.numbering import interpolated_quantile, number_rows, running_total, with_cumulative_counts
+from borrowdesk.operators.reshape import beside_each
 from borrowdesk.operators.skew import with_group_summary
 from borrowdesk.sources.scratch import checkpoint
 from tests.tables import day, values
@@ -33,6 +35,19 @@ def test_row_numbers_run_on_across_tasks(spark):
     assert (numbered["place"] == numbered.groupby("large")["id"].rank(ascending=False)).all()
 
 
+def test_running_totals_carry_over_from_task_to_task(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 100, -1) AS key", "id % 7 - 2 AS amount")
+    found = running_total(rows, F.col("amount"), ["id"], "total", by=["key"]).toPandas().sort_values("id")
+    assert (found["total"] == found.groupby("key")["amount"].cumsum()).all() and len(found) == 3000
+
+
+def test_too_many_choices_are_an_error_and_never_cut_short(spark):
+    rows, choices = spark.range(2), spark.range(3).toDF("choice")
+    assert len(beside_each(rows, choices, most_choices=3).collect()) == 6
+    with pytest.raises(Py4JJavaError, match="over 2 choices"):
+        beside_each(rows, choices, most_choices=2).collect()
+
+
 def test_cumulative_counts_with_piles_of_ties(frame):
     chance = random.Random(1)
     piles = [15.0] * 6 + [None, math.inf, math.inf, -math.inf, 0.0, -0.0]
@@ -124,13 +139,25 @@ def test_few_points_get_all_the_others(frame, size):
     assert nearest_neighbours(points, 5).count() == size * (size - 1)
 
 
-@pytest.mark.parametrize("max_dense_dates", [0, 100])
-def test_date_effects_match_a_dense_regression(frame, max_dense_dates):
+@pytest.mark.parametrize("dates_per_tile", [3, 100])
+def test_date_effects_match_a_dense_regression(frame, dates_per_tile):
     chance = random.Random(5)
     # Each name overlaps only its neighbours, and the last two dates share no name with the rest.
     linked = [(name, name % 4 + step, chance.gauss(name, 1)) for name in range(12) for step in range(3)]
     rows = [(name, day(offset), value) for name, offset, value in [*linked, (99, 8, 1.0), (99, 9, 2.0)]]
     design = [[name == n for n in range(12)] + [offset == d for d in range(1, 6)] for name, offset, _ in linked]
     fit = np.linalg.lstsq(np.array(design, dtype=float), [value for *_, value in linked])[0]
-    found = date_effects(frame(rows, "name int, date date, value double"), max_dense_dates)
+    found = date_effects(frame(rows, "name int, date date, value double"), dates_per_tile)
     assert [effect for _, effect in values(found, "date", "effect")] == pytest.approx([0, *fit[12:], None, None])
+
+
+def test_date_effects_take_the_same_jobs_for_any_number_of_dates(spark):
+    def jobs(dates: int) -> int:
+        rows = spark.range(3 * dates).selectExpr("id % 3 AS name", "date_from_unix_date(int(id div 3)) AS date")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"effects of {dates} dates")
+        found = date_effects(rows.withColumn("value", F.expr("name + unix_date(date) / 8")))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert values(found, "effect") == pytest.approx(np.arange(dates) / 8)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"effects of {dates} dates"))
+
+    assert jobs(30) == jobs(1500) == jobs(1501)
