@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from borrowdesk.functions.numeric import ColumnOrName, as_column
 
+# The greatest double has 36 groups of 29 bits, and 35 of nine decimal digits. A product of two groups fits a long.
+_BINARY_GROUPS, _BINARY_BASE = 36, 2**29
+_DECIMAL_GROUPS, _DECIMAL_DIGITS = 35, 9
+
 
 def fixed_point(value: ColumnOrName, decimals: int = 0) -> Column:
     """The exact binary value rounded half to even, without grouping; infinity prints as ``inf``.
@@ -15,12 +19,12 @@ def fixed_point(value: ColumnOrName, decimals: int = 0) -> Column:
     """
     value = as_column(value)
     fraction = "." + "0" * decimals if decimals else ""
-    # Beyond 2**53 the formatter pads with zeros, while a cast still gives the true digits.
-    true_digits = F.when(F.abs(value) >= 2.0**53, F.concat(value.try_cast("long"), F.lit(fraction)))
+    sign = F.when(value < 0, "-").otherwise("")
     return (
-        F.when(value == math.inf, "inf")
-        .when(value == -math.inf, "-inf")
-        .otherwise(F.coalesce(true_digits, F.call_function("format_number", value, F.lit("0" + fraction))))
+        F.when(F.abs(value) < 2.0**53, F.call_function("format_number", value, F.lit("0" + fraction)))
+        # From here on every double is a whole number, which the formatter would pad with zeros.
+        .when(F.abs(value) < math.inf, F.concat(sign, _all_digits(F.abs(value)), F.lit(fraction)))
+        .when(F.abs(value) == math.inf, F.concat(sign, F.lit("inf")))
     )
 
 
@@ -28,3 +32,23 @@ def signed_whole(value: ColumnOrName) -> Column:
     """A move as a whole number that always carries its sign."""
     value = as_column(value)
     return F.concat(F.when(value < 0, "-").otherwise("+"), fixed_point(F.abs(value)))
+
+
+def _all_digits(whole: Column) -> Column:
+    """A positive whole double in decimal, by Horner's rule over its groups of bits. Decimal groups run low to high."""
+    base = F.lit(10**_DECIMAL_DIGITS)
+
+    def carry_on(done: Column, group: Column) -> Column:
+        """``done`` holds the finished groups, and before them the carry."""
+        total = group * _BINARY_BASE + done[0]
+        carry = F.call_function("div", total, base)
+        return F.concat(F.array(carry), F.slice(done, 2, _DECIMAL_GROUPS), F.array(total % base))
+
+    def shift_in(groups: Column, place: Column) -> Column:
+        bits = (whole / F.pow(float(_BINARY_BASE), place) % _BINARY_BASE).cast("long")
+        return F.slice(F.aggregate(groups, F.array(bits), carry_on), 2, _DECIMAL_GROUPS)
+
+    zero = F.array_repeat(F.lit(0).cast("long"), _DECIMAL_GROUPS)
+    groups = F.aggregate(F.sequence(F.lit(_BINARY_GROUPS - 1), F.lit(0)), zero, shift_in)
+    padded = F.transform(F.reverse(groups), lambda group: F.lpad(group.cast("string"), _DECIMAL_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))

@@ -40,11 +40,6 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({field.name: _finite(field.name) for field in rows.schema if field.dataType == DOUBLE})
 
 
-def forward_fill(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill each null with the name's latest earlier value. Unlike ``fill_gaps``, it never looks ahead."""
-    return panel.withColumns({column: _latest_known(column) for column in columns})
-
-
 def fill_gaps(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill each null with the name's latest earlier value, else its earliest later one."""
     return panel.withColumns({name: F.coalesce(_latest_known(name), _earliest_known(name)) for name in columns})
@@ -55,14 +50,8 @@ def drop_unfillable(filled: DataFrame) -> DataFrame:
     return filled.dropna(subset=FILLED_COLUMNS)
 
 
-def repair_negative_qty(panel: DataFrame) -> DataFrame:
-    """Recompute only negative availability, for feeds whose other figures are to stand as reported."""
-    reported = F.col("available_borrow_qty")
-    return panel.withColumn("available_borrow_qty", F.when(reported < 0, pool_remainder()).otherwise(reported))
-
-
 def enforce_pool_identity(panel: DataFrame) -> DataFrame:
-    """Recompute availability on every row from the pool and the shares on loan."""
+    """Recompute availability on every row from the pool and the shares on loan, which also mends a negative one."""
     return panel.withColumn("available_borrow_qty", pool_remainder())
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from borrowdesk import FaultRates, SectorWeights, Thresholds
 from borrowdesk.functions.dates import weekday_from_number, weekday_number
 from borrowdesk.functions.text import fixed_point, signed_whole
-from borrowdesk.panel.cleaning import clean, forward_fill, repair_negative_qty
+from borrowdesk.panel.cleaning import clean, fill_gaps
 from borrowdesk.panel.eligibility import short_eligibility
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.panel.metrics import borrow_metrics
@@ -78,16 +79,16 @@ def test_extreme_quantities_do_not_overflow(spark):
     assert values(borrow_metrics(clean(raw)), "available_borrow_qty", "utilization_pct") == [(0, -100.0)]
 
 
-def test_forward_fill_never_looks_ahead_or_at_another_name(spark):
-    fees = [("A", None), ("A", 5.0), ("A", None), ("B", None)]
+def test_a_gap_takes_the_earlier_fee_before_the_later_and_never_that_of_another_name(spark):
+    fees = [("A", None), ("A", 5.0), ("A", None), ("A", 7.0), ("B", None)]
     raw = feed(spark, *(quote(symbol, offset, borrow_fee_bps=fee) for offset, (symbol, fee) in enumerate(fees)))
-    filled = values(forward_fill(raw, ["borrow_fee_bps"]), "date", "borrow_fee_bps")
-    assert [fee for _, fee in filled] == [None, 5.0, 5.0, None]
+    filled = values(fill_gaps(raw, ["borrow_fee_bps"]), "date", "borrow_fee_bps")
+    assert [fee for _, fee in filled] == [5.0, 5.0, 5.0, 7.0, None]
 
 
-def test_repairing_negative_quantities_leaves_other_rows_alone(spark):
+def test_negative_and_inconsistent_availability_is_recomputed(spark):
     raw = feed(spark, quote("A", 0, available_borrow_qty=-1), quote("B", 0, available_borrow_qty=7))
-    assert values(repair_negative_qty(raw), "symbol", "available_borrow_qty") == [("A", 500), ("B", 7)]
+    assert values(clean(raw), "symbol", "available_borrow_qty") == [("A", 500), ("B", 500)]
 
 
 def test_thresholds_are_parameters(spark):
@@ -111,6 +112,7 @@ def test_eligibility_follows_periods_and_repeats_no_row(spark):
 def test_numbers_print_as_their_exact_binary_value(spark):
     chance = random.Random(1)
     numbers = [0.5, 2.15, 2.25, 2.45, 86.5, 1234567.5, 2.0**62 + 1024, -72.5, math.inf, -math.inf]
+    numbers += [2.0**53, 2.0**70, -1e23, sys.float_info.max, *(10 ** chance.uniform(15, 308) for _ in range(20))]
     numbers += [chance.randrange(40_000) / 20 for _ in range(2000)]
     rows = spark.createDataFrame([(number,) for number in numbers], "x double")
     for x, *texts in rows.select("x", fixed_point("x"), fixed_point("x", 1), signed_whole("x")).collect():
