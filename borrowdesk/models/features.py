@@ -1,6 +1,7 @@
 """Pieces shared by the forecasting models."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,18 @@ from borrowdesk.functions.borrow import history
 from borrowdesk.functions.numeric import ColumnOrName, finite
 
 
+class Predictions(NamedTuple):
+    """A model's predictions, with the ``method`` that made them and the number of rows that it learned from."""
+
+    rows: DataFrame
+    method: str
+    training_rows: int
+
+    def described(self, quality: DataFrame) -> DataFrame:
+        """A report on the predictions that also says how they were made."""
+        return quality.select(F.lit(self.method).alias("method"), F.lit(self.training_rows).alias("training_rows"), "*")
+
+
 def mean_so_far(value: ColumnOrName) -> Column:
     """The name's mean up to and including this row: its usual level, without a look at the future."""
     return F.avg(value).over(history().rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -22,8 +35,9 @@ def feature_array(features: Sequence[ColumnOrName]) -> Column:
     return F.array(*(F.coalesce(finite(feature), F.lit(0.0)) for feature in features)).alias("features")
 
 
-def training_set(rows: DataFrame, label: Column) -> DataFrame:
-    return rows.select(array_to_vector(F.col("features")).alias("features"), label.cast("double").alias("label"))
+def training_set(rows: DataFrame, label: Column, weight: Column | float = 1.0) -> DataFrame:
+    features = array_to_vector(F.col("features")).alias("features")
+    return rows.select(features, label.cast("double").alias("label"), F.lit(weight).alias("weight"))
 
 
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:

@@ -1,7 +1,10 @@
 """Each name's next borrow fee.
 
-Fees are pulled back towards a name's usual level and pushed by unusually tight supply. A linear regression
+Fees are pulled back towards a name's usual level and pushed by unusually tight supply. A ridge regression
 across all names learns the strength of both from the change to the next fee.
+
+A mistyped fee must spoil neither the fit nor its name's later forecasts. So the usual level is a mean on a
+logarithmic scale, and every row trains with a weight that caps its influence at that of a large but real move.
 """
 
 import datetime
@@ -12,37 +15,37 @@ from pyspark.sql import functions as F
 
 from borrowdesk.functions.borrow import history
 from borrowdesk.functions.numeric import finite
-from borrowdesk.models.features import feature_array, linear_score, mean_so_far, training_set
+from borrowdesk.models.features import Predictions, feature_array, linear_score, mean_so_far, training_set
 from borrowdesk.sources.scratch import checkpoint
 
-_MIN_TRAINING_CHANGES = 30
+# The share of the changing rows that keep their full weight.
+_ORDINARY_SHARE = 0.99
 
 
-def forecast_next_fee(metrics: DataFrame, cutoff: datetime.date) -> DataFrame:
-    """Learn from the rows before ``cutoff``, targets included, and forecast for every row from then on.
+def forecast_next_fee(metrics: DataFrame, cutoff: datetime.date) -> Predictions:
+    """Learn from all rows before ``cutoff``, targets included, and forecast for every row from then on.
 
-    Returns ``symbol``, ``date``, ``borrow_fee_bps``, the actual ``next_fee_bps`` where there is one, and
-    ``forecast_fee_bps``. With too little history to learn from, the forecast is no change.
+    The rows have ``symbol``, ``date``, ``borrow_fee_bps``, the actual ``next_fee_bps`` where there is one, and
+    ``forecast_fee_bps``. The fewer the changes seen, the more the fit shrinks towards no change. If no fee has
+    ever changed, that is the forecast, and the method is named 'no_change'.
     """
+    rows = checkpoint(_cases(metrics))
     fee = F.col("borrow_fee_bps")
-    utilization = F.expr("if(utilization_pct BETWEEN 0 AND 100, utilization_pct, NULL)")
-    features = {
-        "excess_fee": fee - mean_so_far(fee),
-        "excess_utilization": utilization - mean_so_far(utilization),
-        "utilization_move": utilization - F.lag(utilization).over(history()),
-    }
-    targets = {"next_fee_bps": F.lead(fee).over(history()), "decided_on": F.lead("date").over(history())}
-    inputs = feature_array([*features, "daily_fee_change_bps"])
-    rows = checkpoint(metrics.withColumns(features | targets).select("symbol", "date", fee, *targets, inputs))
-
-    training, change = rows.where(F.col("decided_on") < cutoff), F.col("next_fee_bps") - fee
-    forecast = fee
-    if training.where(change != 0).count() >= _MIN_TRAINING_CHANGES:
-        # The slight penalty keeps the normal equations solvable when two features coincide.
-        model = LinearRegression(solver="normal", regParam=1e-6).fit(training_set(training, change))
-        forecast = F.coalesce(finite(fee + linear_score(model)), fee)
+    training, change = rows.where(F.col("decided_on") < cutoff), finite(F.col("next_fee_bps") - fee)
+    reach = F.greatest(F.abs(change), F.array_max("features"), -F.array_min("features"))
+    row_count, changes, cap = training.agg(
+        F.count("*"), F.count_if(change != 0), F.percentile_approx(F.when(change != 0, reach), _ORDINARY_SHARE)
+    ).first()
+
+    method, forecast = "no_change", fee
+    if changes:
+        weight = (cap / F.greatest(reach, F.lit(cap))) ** 2
+        learner = LinearRegression(solver="normal", regParam=1 / changes, weightCol="weight")
+        model = learner.fit(training_set(training.where(change.isNotNull()), change / cap, weight))
+        method, forecast = "ridge_regression", F.coalesce(finite(fee + cap * linear_score(model)), fee)
     held_out = rows.where(F.col("date") >= cutoff)
-    return held_out.select("symbol", "date", fee, "next_fee_bps", forecast.alias("forecast_fee_bps"))
+    forecasts = held_out.select("symbol", "date", fee, "next_fee_bps", forecast.alias("forecast_fee_bps"))
+    return Predictions(forecasts, method, row_count)
 
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:
@@ -53,3 +56,19 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
         F.expr("sqrt(avg(pow(borrow_fee_bps - next_fee_bps, 2))) AS no_change_rmse_bps"),
     )
     return errors.withColumn("error_ratio", F.try_divide("rmse_bps", "no_change_rmse_bps"))
+
+
+def _cases(metrics: DataFrame) -> DataFrame:
+    fee = F.col("borrow_fee_bps")
+    utilization = F.expr("if(utilization_pct BETWEEN 0 AND 100, utilization_pct, NULL)")
+    levels = {
+        # The inverse hyperbolic sine is a logarithm that also takes zero and negative fees.
+        "usual_fee": F.sinh(mean_so_far(F.asinh(fee))),
+        "excess_utilization": utilization - mean_so_far(utilization),
+        "utilization_move": utilization - F.lag(utilization).over(history()),
+    }
+    targets = {"next_fee_bps": F.lead(fee).over(history()), "decided_on": F.lead("date").over(history())}
+    # The fall back from a mistyped fee counts as no more than a fall from a few times the usual one.
+    last_change = F.expr("greatest(coalesce(daily_fee_change_bps, 0), -4 * abs(usual_fee))")
+    features = feature_array([*levels, fee - F.col("usual_fee"), last_change])
+    return metrics.withColumns(levels | targets).select("symbol", "date", fee, *targets, features)

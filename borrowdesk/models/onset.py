@@ -8,57 +8,61 @@ import datetime
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
 from borrowdesk.functions.borrow import flagged_within, history
 from borrowdesk.functions.numeric import clip, logistic_pct, logit_pct
-from borrowdesk.models.features import feature_array, linear_score, mean_so_far, training_set
+from borrowdesk.models.features import Predictions, feature_array, linear_score, mean_so_far, training_set
+from borrowdesk.operators.numbering import with_cumulative_counts
 from borrowdesk.sources.scratch import checkpoint
 
 # Margins are logarithms. Beyond this distance from a threshold, further distance tells nothing.
 _MAX_MARGIN = 4.0
-_ROC_DECIMALS = 5
+_MAX_STEPS = 10_000
 
 
 def predict_htb_onset(
     metrics: DataFrame, cutoff: datetime.date, thresholds: Thresholds = STANDARD_THRESHOLDS, horizon: int = 5
-) -> DataFrame:
+) -> Predictions:
     """Learn from the rows before ``cutoff`` and score every unflagged row from then on.
 
-    Returns ``symbol``, ``date``, the ``probability`` of a flag within ``horizon`` rows, and ``becomes_htb``,
-    the outcome where it is known. A training case's whole horizon lies before the cutoff.
+    The rows have ``symbol``, ``date``, the ``probability`` of a flag within ``horizon`` rows, and ``becomes_htb``,
+    the outcome where it is known. A training case's whole horizon lies before the cutoff. Unless both outcomes
+    occur among those cases there is nothing to separate, and the method is 'base_rate', by Laplace's rule.
     """
     cases = checkpoint(_cases(metrics, thresholds, horizon))
     training = cases.where(F.col("decided_on") < cutoff)
     onsets, calm = training.selectExpr("count_if(becomes_htb)", "count_if(NOT becomes_htb)").first()
+    method, log_odds = "base_rate", F.lit(math.log((onsets + 1) / (calm + 1)))
     if onsets and calm:
-        learner = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=25)
-        log_odds = linear_score(learner.fit(training_set(training, F.col("becomes_htb"))))
-    else:
-        # With one outcome or none there is nothing to separate; Laplace's rule gives the base rate.
-        log_odds = F.lit(math.log((onsets + 1) / (calm + 1)))
+        learner = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=_MAX_STEPS)
+        model = learner.fit(training_set(training, F.col("becomes_htb")))
+        if model.summary.totalIterations >= _MAX_STEPS:
+            raise ArithmeticError(f"the onset model did not settle in {_MAX_STEPS} steps")
+        method, log_odds = "logistic_regression", linear_score(model)
     probability = (logistic_pct(log_odds) / 100).alias("probability")
-    return cases.where(F.col("date") >= cutoff).select("symbol", "date", probability, "becomes_htb")
+    scored = cases.where(F.col("date") >= cutoff).select("symbol", "date", probability, "becomes_htb")
+    return Predictions(scored, method, onsets + calm)
 
 
 def onset_quality(predictions: DataFrame) -> DataFrame:
-    """One row on the cases with a known outcome: their number, onsets, ``roc_area`` and ``brier_score``.
+    """One row on the cases with a known outcome: their number, onsets, exact ``roc_area`` and ``brier_score``.
 
-    ``constant_brier_score`` is that of the best constant prediction. For the ROC curve, probabilities are
-    grouped at five decimals, which bounds its size however many cases there are.
+    ``constant_brier_score`` is that of the best constant prediction.
     """
-    levels = (
+    ties = (
         predictions.where("becomes_htb IS NOT NULL")
-        .groupBy(F.round("probability", _ROC_DECIMALS).alias("level"))
+        .groupBy("probability")
         .agg(
             F.expr("count_if(becomes_htb) AS onsets"),
             F.expr("count_if(NOT becomes_htb) AS calm"),
             F.expr("sum(pow(probability - int(becomes_htb), 2)) AS error"),
         )
-        .withColumn("calm_upto", F.sum("calm").over(Window.orderBy("level")))
     )
+    ranked = with_cumulative_counts(checkpoint(ties), ["probability"], by=[], weight="calm")
+    levels = ranked.withColumnRenamed("probability_upto", "calm_upto")
     return levels.agg(
         F.expr("coalesce(sum(onsets + calm), 0) AS case_count"),
         F.expr("coalesce(sum(onsets), 0) AS onset_count"),

@@ -1,8 +1,12 @@
 """Borrow profiles: a name's typical level on each axis, where 1 is the hard-to-borrow threshold."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from collections.abc import Sequence
+from operator import itemgetter
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
@@ -12,7 +16,11 @@ from borrowdesk.operators.neighbours import nearest_neighbours
 
 LEVELS = ("utilization_level", "fee_level", "cover_level")
 
-_MAX_FITS = 5
+type Centres = Sequence[Sequence[float]]
+
+_BY_FEE = itemgetter(1, 0, 2)
+_MAX_STEPS = 1000
+_TOLERANCE = 1e-6
 
 
 def borrow_profiles(metrics: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
@@ -35,11 +43,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     possible = profiles.select(*LEVELS).distinct().limit(clusters).count()
     if possible < 2:
         return profiles.withColumn("cluster_no", F.lit(1))
-    assigned = _fit_all_clusters(points, possible, seed).transform(points)
-    fees = assigned.groupBy("prediction").agg(F.avg("fee_level").alias("fee")).collect()
-    by_fee = [row.prediction for row in sorted(fees, key=lambda row: (row.fee, row.prediction))]
-    cluster_no = F.array_position(F.lit(by_fee), F.col("prediction")).cast("int")
-    return assigned.select(*profiles.columns, cluster_no.alias("cluster_no"))
+    rough = KMeans(k=possible, seed=seed, maxIter=_MAX_STEPS, tol=_TOLERANCE).fit(points).clusterCenters()
+    centres = settle_centres(profiles, [centre.tolist() for centre in rough], possible)
+    return profiles.withColumn("cluster_no", _nearest(centres)["cluster_no"])
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
@@ -48,10 +54,37 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster_no").agg(F.count("*").alias("symbol_count"), *means)
 
 
-def _fit_all_clusters(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """A fit that leaves no cluster empty. Extreme outliers can starve the seeding, which then gets longer."""
-    for attempt in range(1, _MAX_FITS + 1):
-        model = KMeans(k=clusters, seed=seed + attempt, initSteps=2 * attempt, maxIter=100, tol=1e-5).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+def settle_centres(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
+    """Continue k-means until ``clusters`` centres, in order of fee, are each the mean of the profiles nearest to them.
+
+    Extreme outliers can starve the seeding. A centre that is missing, or that no profile is nearest to, starts again
+    from the profile farthest from its own centre. The profiles must have that many distinct values.
+    """
+    for _ in range(_MAX_STEPS):
+        centres = sorted(centres, key=_BY_FEE)
+        groups = (
+            profiles.withColumn("nearest", _nearest(centres))
+            .groupBy("nearest.cluster_no")
+            .agg(
+                F.array(*map(F.avg, LEVELS)).alias("mean"),
+                F.max(F.array("nearest.distance", *LEVELS)).alias("farthest"),
+            )
+            .collect()
+        )
+        means = [group.mean for group in sorted(groups)]
+        if len(means) < clusters:
+            means.append(max(group.farthest for group in groups)[1:])
+        elif np.allclose(means, centres, rtol=_TOLERANCE, atol=_TOLERANCE):
+            return centres
+        centres = means
+    raise ArithmeticError(f"the borrow regimes did not settle in {_MAX_STEPS} steps")
+
+
+def _nearest(centres: Centres) -> Column:
+    """A struct of the profile's ``distance`` from its nearest centre and that centre's ``cluster_no``."""
+
+    def offer(number: int, centre: Sequence[float]) -> Column:
+        utilization, fee, cover = (F.col(level) - value for level, value in zip(LEVELS, centre))
+        return F.struct(F.hypot(F.hypot(utilization, fee), cover).alias("distance"), F.lit(number).alias("cluster_no"))
+
+    return F.array_min(F.array(*(offer(number, centre) for number, centre in enumerate(centres, start=1))))

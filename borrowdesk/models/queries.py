@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from borrowdesk.config import STANDARD_SETTINGS, Settings
 from borrowdesk.models import anomalies, fee_forecast, onset, profiles, regressions
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.sources.outputs import OutputFolder, write_report
@@ -13,21 +14,27 @@ HELD_OUT_FROM = datetime.date(2026, 3, 1)
 
 
 def predict_htb_onset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime.date = HELD_OUT_FROM,
+    settings: Settings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Each unflagged name's chance of a flag within five observations. Reports the held-out quality."""
-    predictions = onset.predict_htb_onset(Inputs(spark, data_dir).metrics(), cutoff)
-    write_report(onset.onset_quality(predictions), OutputFolder.at(spark, out_dir), "onset_quality")
-    return predictions
+    predicted = onset.predict_htb_onset(Inputs(spark, data_dir, settings).metrics(), cutoff, settings.thresholds)
+    quality = predicted.described(onset.onset_quality(predicted.rows))
+    write_report(quality, OutputFolder.at(spark, out_dir), "onset_quality")
+    return predicted.rows
 
 
 def forecast_next_fee(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = HELD_OUT_FROM
 ) -> DataFrame:
     """Each name's next fee, forecast and actual. Reports the held-out quality."""
-    forecasts = fee_forecast.forecast_next_fee(Inputs(spark, data_dir).metrics(), cutoff)
-    write_report(fee_forecast.forecast_quality(forecasts), OutputFolder.at(spark, out_dir), "forecast_quality")
-    return forecasts
+    predicted = fee_forecast.forecast_next_fee(Inputs(spark, data_dir).metrics(), cutoff)
+    quality = predicted.described(fee_forecast.forecast_quality(predicted.rows))
+    write_report(quality, OutputFolder.at(spark, out_dir), "forecast_quality")
+    return predicted.rows
 
 
 def utilization_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:

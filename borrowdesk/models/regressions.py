@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from borrowdesk.functions.borrow import history, previous_fee, utilization_move
 from borrowdesk.functions.numeric import logistic_pct, logit_pct
 from borrowdesk.functions.stats import varies
+from borrowdesk.operators.skew import counted_lookup
 from borrowdesk.sources.scratch import checkpoint, scratch_table
 
 # Relative differences below this are rounding noise.
@@ -76,12 +77,9 @@ def fee_utilization_coupling(metrics: DataFrame, min_free_observations: int = 30
 def sector_factor_loadings(metrics: DataFrame, min_observations: int = 30) -> DataFrame:
     """Per name, its daily move in utilization regressed on the mean move of the others in its sector."""
     moves = checkpoint(metrics.select("symbol", "date", "sector", utilization_move().alias("move")).dropna())
-    totals = moves.groupBy("date", "sector").agg(F.sum("move").alias("total"), F.count("*").alias("names"))
-    observations = moves.join(scratch_table(totals.where("names > 1")), ["date", "sector"]).withColumn(
-        "peer_move", F.expr("(total - move) / (names - 1)")
-    )
-    # Taking a name's own move back out of the total leaves rounding noise on a constant peer move.
-    peers_vary = F.max("peer_move") - F.min("peer_move") > _NOISE * F.max(F.expr("abs(total) / (names - 1)"))
+    observations = _with_peer_moves(moves)
+    # Sums in different orders leave rounding noise on a constant peer move.
+    peers_vary = F.max("peer_move") - F.min("peer_move") > _NOISE * F.max("peer_scale")
     fits = observations.groupBy("symbol").agg(
         F.count("*").cast("int").alias("observation_count"),
         F.regr_slope("move", "peer_move").alias("loading"),
@@ -89,3 +87,35 @@ def sector_factor_loadings(metrics: DataFrame, min_observations: int = 30) -> Da
         (varies("move") & peers_vary).alias("determined"),
     )
     return fits.where(F.col("determined") & (F.col("observation_count") >= min_observations)).drop("determined")
+
+
+def _with_peer_moves(moves: DataFrame) -> DataFrame:
+    """Add ``peer_move``, the mean of the other moves of the date and sector, and ``peer_scale``, their magnitude.
+
+    A huge move would swallow its peers in a common total. So the greatest and least moves stay out of the total, and
+    are added for the other names only. Whatever is taken back out of it is then smaller than one of its peers.
+    """
+    group = ["date", "sector"]
+    ends = moves.groupBy(*group).agg(F.expr("count(*) - 1 AS peers"), F.expr("max(move) high"), F.expr("min(move) low"))
+    counts = (
+        counted_lookup(moves, scratch_table(ends.where("peers > 0")), group, ["symbol"], "inner")
+        .groupBy(*ends.columns)
+        .agg(
+            F.expr("count_if(move = high) AS highs"),
+            F.expr("count_if(move = low AND low < high) AS lows"),
+            F.expr("sum(if(move > low AND move < high, move, 0)) AS middle"),
+        )
+    )
+    parts = counted_lookup(moves, scratch_table(counts), group, ["symbol"], "inner").selectExpr(
+        "symbol",
+        "move",
+        "high * (highs - int(move = high)) / peers AS from_high",
+        "low * (lows - int(move = low AND low < high)) / peers AS from_low",
+        "(middle - if(move > low AND move < high, move, 0)) / peers AS from_middle",
+    )
+    return parts.selectExpr(
+        "symbol",
+        "move",
+        "from_high + from_low + from_middle AS peer_move",
+        "abs(from_high) + abs(from_low) + abs(from_middle) AS peer_scale",
+    )

@@ -1,24 +1,36 @@
 """Held-out accuracy of the models, and that they never look ahead."""
 
 import datetime
+import json
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from borrowdesk.models import queries
 from borrowdesk.models.anomalies import anomaly_scores
 from borrowdesk.models.fee_forecast import forecast_next_fee, forecast_quality
 from borrowdesk.models.onset import onset_quality, predict_htb_onset
-from borrowdesk.models.profiles import LEVELS, borrow_profiles, cluster_centres, cluster_profiles, similar_names
+from borrowdesk.models.profiles import (
+    LEVELS,
+    borrow_profiles,
+    cluster_centres,
+    cluster_profiles,
+    settle_centres,
+    similar_names,
+)
+from borrowdesk.models.regressions import sector_factor_loadings
+from borrowdesk.panel.inputs import Inputs
 from borrowdesk.sources.scratch import checkpoint
 from tests.comparison import assert_same_rows
-from tests.tables import day, feed, quote, values
+from tests.tables import day, feed, in_order, quote, values, write_tables
 
 CUTOFF = datetime.date(2026, 3, 2)
 
 
 def test_onset_model_beats_the_base_rate_on_held_out_dates(sample_metrics):
-    predictions = predict_htb_onset(sample_metrics, CUTOFF)
+    predictions = predict_htb_onset(sample_metrics, CUTOFF).rows
     cases = sample_metrics.where((F.col("date") >= CUTOFF) & ~F.col("hard_to_borrow_flag"))
     assert predictions.count() == cases.count()
     known = predictions.dropna().toPandas()
@@ -27,11 +39,11 @@ def test_onset_model_beats_the_base_rate_on_held_out_dates(sample_metrics):
     brier_score = ((chances - outcomes) ** 2).mean()
     assert roc_area >= 0.9 and brier_score <= 0.7 * outcomes.var()
     expected = [len(known), outcomes.sum(), roc_area, brier_score, outcomes.var()]
-    assert list(onset_quality(predictions).first()) == pytest.approx(expected, rel=1e-3)
+    assert list(onset_quality(predictions).first()) == pytest.approx(expected, rel=1e-9)
 
 
 def test_fee_forecast_beats_no_change_on_held_out_dates(sample_metrics):
-    forecasts = forecast_next_fee(sample_metrics, CUTOFF)
+    forecasts = forecast_next_fee(sample_metrics, CUTOFF).rows
     assert forecasts.count() == sample_metrics.where(F.col("date") >= CUTOFF).count()
     known = forecasts.dropna().toPandas()
     guesses = (known["forecast_fee_bps"], known["borrow_fee_bps"])
@@ -43,15 +55,79 @@ def test_fee_forecast_beats_no_change_on_held_out_dates(sample_metrics):
 @pytest.mark.parametrize("model, output", [(predict_htb_onset, "probability"), (forecast_next_fee, "forecast_fee_bps")])
 def test_later_rows_do_not_change_a_prediction(awkward_metrics, model, output):
     def on_cutoff(metrics):
-        return model(metrics, CUTOFF).where(F.col("date") == CUTOFF).select("symbol", output)
+        return model(metrics, CUTOFF).rows.where(F.col("date") == CUTOFF).select("symbol", output)
 
     assert_same_rows(on_cutoff(awkward_metrics.where(F.col("date") <= CUTOFF)), on_cutoff(awkward_metrics), 1e-6)
 
 
 @pytest.mark.parametrize("cutoff", [day(0), day(-500)], ids=["with history", "without history"])
 def test_predictions_are_finite_on_null_and_infinite_metrics(awkward_metrics, cutoff):
-    assert all(0 <= chance <= 1 for chance in values(predict_htb_onset(awkward_metrics, cutoff), "probability"))
-    assert np.isfinite(values(forecast_next_fee(awkward_metrics, cutoff), "forecast_fee_bps")).all()
+    assert all(0 <= chance <= 1 for chance in values(predict_htb_onset(awkward_metrics, cutoff).rows, "probability"))
+    assert np.isfinite(values(forecast_next_fee(awkward_metrics, cutoff).rows, "forecast_fee_bps")).all()
+
+
+def report(out_dir: Path, name: str) -> list[dict]:
+    return json.loads((out_dir / "reports" / f"{name}.json").read_text())
+
+
+@pytest.mark.parametrize("bad_fee, date", [(14_020, "2025-12-10"), (99_999, "2025-10-01"), (999_999, "2026-02-27")])
+def test_one_mistyped_training_fee_does_not_spoil_the_forecast(spark, sample_dir, tmp_path, bad_fee, date):
+    raw = Inputs(spark, sample_dir).feed()
+    victim = raw.where(f"date = '{date}' AND borrow_fee_bps BETWEEN 100 AND 200").agg(F.min("symbol")).first()[0]
+    # A made-up typing error in one name's fee on one day.
+    mistyped = F.when((F.col("symbol") == victim) & (F.col("date") == date), bad_fee).otherwise(F.col("borrow_fee_bps"))
+    raw.withColumn("borrow_fee_bps", mistyped).write.parquet(f"{tmp_path}/lending_feed.parquet")
+    queries.forecast_next_fee(spark, tmp_path, tmp_path)
+    [quality] = report(tmp_path, "forecast_quality")
+    assert victim and quality["method"] == "ridge_regression" and quality["forecast_count"] >= 1000
+    assert quality["error_ratio"] <= 0.98
+
+
+@pytest.mark.parametrize("fees, method", [([50, 50, 50], "no_change"), ([50, 60, 50], "ridge_regression")])
+def test_a_single_change_is_learned_from_and_a_fallback_is_reported(spark, tmp_path, fees, method):
+    rows = [quote("A", offset, borrow_fee_bps=fee) for offset, fee in enumerate(fees)]
+    forecasts = queries.forecast_next_fee(spark, write_tables(tmp_path, lending_feed=in_order(rows)), tmp_path, day(2))
+    assert [(row["method"], row["training_rows"]) for row in report(tmp_path, "forecast_quality")] == [(method, 1)]
+    assert 50 <= forecasts.first().forecast_fee_bps <= 60
+
+
+def test_the_onset_report_describes_the_returned_predictions(spark, sample_dir, tmp_path):
+    known = queries.predict_htb_onset(spark, sample_dir, tmp_path).dropna().toPandas()
+    [quality] = report(tmp_path, "onset_quality")
+    assert (quality["case_count"], quality["onset_count"]) == (len(known), known["becomes_htb"].sum())
+    assert quality["method"] == "logistic_regression" and quality["roc_area"] >= 0.9
+
+
+def test_the_regime_report_describes_the_returned_clusters(spark, sample_dir, tmp_path):
+    fees = queries.borrow_profile_clusters(spark, sample_dir, tmp_path).toPandas().groupby("cluster_no")["fee_level"]
+    regimes = report(tmp_path, "borrow_regimes")
+    assert [regime["symbol_count"] for regime in regimes] == fees.size().tolist()
+    assert [regime["fee_level"] for regime in regimes] == pytest.approx(fees.mean().tolist())
+
+
+def test_a_fit_that_does_not_settle_is_an_error(sample_metrics, monkeypatch):
+    monkeypatch.setattr("borrowdesk.models.onset._MAX_STEPS", 2)
+    monkeypatch.setattr("borrowdesk.models.profiles._MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="onset"):
+        predict_htb_onset(sample_metrics, CUTOFF)
+    with pytest.raises(ArithmeticError, match="regimes"):
+        settle_centres(borrow_profiles(sample_metrics), [[0.0, 0.0, 0.0]], 4)
+
+
+def test_a_centre_without_members_starts_again_from_the_farthest_profile(spark):
+    profiles = spark.createDataFrame([(0.0, fee, 0.0) for fee in (1.0, 2.0, 9.0)], list(LEVELS))
+    assert settle_centres(checkpoint(profiles), [[0.0, 4.0, 0.0], [0.0, -99.0, 0.0]], 2) == [[0, 1.5, 0], [0, 9, 0]]
+
+
+@pytest.mark.parametrize("huge", [1e12, 1e15, -1e17])
+def test_a_name_with_one_huge_move_matches_a_direct_leave_one_out_fit(spark, huge):
+    levels = np.random.default_rng(1).uniform(20, 80, size=(5, 40))
+    levels[0, 17] = huge
+    rows = [(f"S{name}", day(offset), "Mills", float(level)) for (name, offset), level in np.ndenumerate(levels)]
+    fits = sector_factor_loadings(spark.createDataFrame(rows, ["symbol", "date", "sector", "utilization_pct"]))
+    moves = np.diff(levels)
+    direct = [np.polyfit(np.delete(moves, name, axis=0).mean(axis=0), moves[name], 1)[0] for name in range(5)]
+    assert [loading for _, loading in values(fits, "symbol", "loading")] == pytest.approx(direct, rel=1e-9, abs=0)
 
 
 def test_profiles_and_comparables_match_brute_force(any_metrics):
