@@ -1,16 +1,12 @@
-"""Corrections to the reported panel, and the metrics that they disturb."""
+"""Corrections to the reported panel."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borrowdesk.config import Thresholds
-from borrowdesk.functions.borrow import date_if_reported
 from borrowdesk.operators.ranking import first_per_key
-from borrowdesk.panel.cleaning import HAS_KEY, null_non_finite, repair
-from borrowdesk.panel.metrics import borrow_metrics, compute_metrics, with_eligibility
+from borrowdesk.panel.cleaning import HAS_KEY, null_non_finite
 from borrowdesk.schemas import FEED, PANEL_KEY
-from borrowdesk.sources.keyed_table import NO_VERSION, KeyedTable
-from borrowdesk.sources.scratch import temporary_table
+from borrowdesk.sources.keyed_table import KeyedTable
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
@@ -25,54 +21,10 @@ def apply_updates(reported: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.selectExpr(*FEED.names).unionByName(standing.selectExpr(*FEED.names))
 
 
-def stored_matches(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows of a large stored panel that have the name and day of one of the ``arrivals``.
+def stored_matches(table: KeyedTable, arrivals: DataFrame, version: int | None = None) -> DataFrame:
+    """The rows of a stored panel, as of ``version``, that have the name and day of one of the ``arrivals``.
 
-    The date bound reaches the scan, so older history is skipped. Spark broadcasts the arrivals' keys if their
-    measured size allows it, and then nothing of the stored panel is shuffled but the matches.
+    Only the arrivals' days are read. Spark broadcasts the arrivals' keys if their measured size allows it, and then
+    nothing of the stored panel is shuffled but the matches.
     """
-    recent = stored.where(F.col("date") >= arrivals.agg(F.min("date")).scalar())
-    return recent.join(arrivals.select(*PANEL_KEY), PANEL_KEY, "left_semi")
-
-
-def refresh_metrics(metrics: KeyedTable, panel: KeyedTable, lists: DataFrame, thresholds: Thresholds) -> None:
-    """Bring the stored metrics up to the version of the stored panel, as a full rebuild would leave them.
-
-    The two tables share version numbers, so a refresh that was stopped is simply found to be still due. Only
-    the disturbed tail of each touched name is recomputed, and only rows that come out differently are written.
-    """
-    done, due = metrics.version(), panel.version()
-    if done == due:
-        return
-    reported = panel.read(due)
-    if "withdrawn" in reported.columns:
-        reported = reported.where("NOT withdrawn")
-    if done == NO_VERSION:
-        metrics.upsert(due, compute_metrics(repair(reported), lists, thresholds))
-        return
-    with temporary_table(disturbed_tails(reported, panel.changed_keys(done))) as tails:
-        context = reported.join(tails, "symbol").where("read_from IS NULL OR date >= read_from")
-        disturbed = "read_from IS NULL OR date >= changed_from"
-        fresh = with_eligibility(borrow_metrics(repair(context), thresholds).where(disturbed), lists)
-        metrics.replace(due, metrics.read(done).join(tails, "symbol").where(disturbed), fresh)
-
-
-def disturbed_tails(reported: DataFrame, changed_keys: DataFrame) -> DataFrame:
-    """Per touched ``symbol``: ``changed_from``, its earliest changed day, and ``read_from``.
-
-    If the name reported a fee and a rate before the change, its earlier metrics stand, and recomputing the
-    rest needs only the rows from ``read_from``, the older of those two last reports. Otherwise the change can
-    reach backwards through a filled value, and ``read_from`` is null: the whole history is due.
-    """
-    touched = changed_keys.groupBy("symbol").agg(F.min("date").alias("changed_from"))
-    last_reports = (
-        reported.join(touched, "symbol")
-        .where("date < changed_from")
-        .groupBy("symbol")
-        .agg(
-            F.max(date_if_reported("borrow_fee_bps")).alias("fee_date"),
-            F.max(date_if_reported("lending_rate_pct")).alias("rate_date"),
-        )
-    )
-    anchors = last_reports.dropna().selectExpr("symbol", "least(fee_date, rate_date) AS read_from")
-    return touched.join(anchors, "symbol", "left")
+    return table.read(version, table.days_of(arrivals)).join(arrivals.select(*PANEL_KEY), PANEL_KEY, "left_semi")

@@ -1,14 +1,20 @@
 """The stored panel and its metrics, kept current between full rebuilds."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
+from borrowdesk.config import SectorWeights
+from borrowdesk.functions.dates import utc_day
 from borrowdesk.panel.cleaning import HAS_KEY, first_rows
 from borrowdesk.panel.deliveries import DELIVERY_ORDER, accepted_rows, judge_lines, rejected_lines
-from borrowdesk.panel.revisions import newest_updates, refresh_metrics, stored_matches
-from borrowdesk.schemas import BOOLEAN, FEED, INPUT_TABLES, LONG, METRICS, PANEL_KEY, STRING, schema
+from borrowdesk.panel.revisions import newest_updates, stored_matches
+from borrowdesk.panel.stored_metrics import StoredMetrics
+from borrowdesk.plans import publication
+from borrowdesk.schemas import BOOLEAN, FEED, INPUT_TABLES, LONG, PANEL_KEY, STRING, schema
 from borrowdesk.session import run_together
+from borrowdesk.sources import files
 from borrowdesk.sources.keyed_table import NO_VERSION, KeyedTable
 from borrowdesk.sources.scratch import temporary_table
 
@@ -17,7 +23,7 @@ _REJECTED_LINES = schema(file_name=STRING, line_no=LONG, line_text=STRING, reaso
 
 
 class PanelStore:
-    """Four tables in one folder. Any operation that was stopped, or has finished, can safely be run again.
+    """The tables of one folder. Any operation that was stopped, or has finished, can safely be run again.
 
     ``panel`` holds each name and day as reported, never filled or repaired, so a filled value cannot later
     pass for a reported one. A withdrawn row stays as a marker, which keeps an older update that arrives later
@@ -27,12 +33,13 @@ class PanelStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.panel = KeyedTable(spark, f"{folder}/panel", _PANEL, PANEL_KEY)
-        self.metrics = KeyedTable(spark, f"{folder}/metrics", METRICS, PANEL_KEY)
+        self.panel = KeyedTable(spark, f"{folder}/panel", _PANEL, PANEL_KEY, day="date")
+        self.metrics = StoredMetrics(self.panel, folder)
         self.keyless_updates = KeyedTable(
-            spark, f"{folder}/keyless_updates", INPUT_TABLES["feed_updates"], ["update_id"]
+            spark, f"{folder}/keyless_updates", INPUT_TABLES["feed_updates"], ["update_id"], day=utc_day("received_at")
         )
         self.rejected_lines = KeyedTable(spark, f"{folder}/rejected_lines", _REJECTED_LINES, DELIVERY_ORDER)
+        self._publication = f"{folder}/published.json"
 
     def initialize(self, raw: DataFrame) -> None:
         """Start the panel from the feed's first rows, unless it has been started already."""
@@ -64,21 +71,35 @@ class PanelStore:
     def append_deliveries(self, delivered: DataFrame) -> None:
         """Add the delivered rows of names and days that are new. A delivery never overrides a stored row."""
         with temporary_table(first_rows(delivered, DELIVERY_ORDER)) as arrivals:
-            new = arrivals.join(stored_matches(self.panel.read(), arrivals), PANEL_KEY, "left_anti")
+            new = arrivals.join(stored_matches(self.panel, arrivals), PANEL_KEY, "left_anti")
             self.panel.upsert(self.panel.version() + 1, _as_feed_rows(new))
 
-    def refresh_metrics(self, lists: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> None:
-        """Recompute the metrics that the panel's changes have disturbed since the last refresh."""
-        refresh_metrics(self.metrics, self.panel, lists, thresholds)
-
     def metrics_added_since(self, version: int) -> DataFrame:
         """The stored metrics rows whose name and day were not in that version of the table."""
-        written = self.metrics.changed_rows(after=version)
-        return written.join(stored_matches(self.metrics.read(version), written), PANEL_KEY, "left_anti")
+        written = self.metrics.table.changed_rows(after=version)
+        return written.join(stored_matches(self.metrics.table, written, version), PANEL_KEY, "left_anti")
+
+    def publish(self, folder: str, weights: SectorWeights) -> None:
+        """Publish the stored metrics in ``folder``. Unless they were restated, only the changed days are written."""
+        table, before = self.metrics.table, self.published_as()
+
+        def state() -> dict:
+            return {"folder": folder, "written_at": files.completed_at(self.spark, folder), "basis": table.note()}
+
+        if before is not None and before["state"] == state():
+            days = table.days_of(table.changed_keys(after=before["version"]))
+            publication.republish_days(table.read(days=days), days, folder, weights)
+        else:
+            publication.publish(table.read(), folder, weights)
+        files.write_text(self.spark, self._publication, json.dumps({"version": table.version(), "state": state()}))
+
+    def published_as(self) -> dict | None:
+        """The ``version`` and ``state`` that the last ``publish`` left; None if there was none."""
+        return json.loads(files.read_text(self.spark, self._publication) or "null")
 
     def _apply(self, updates: DataFrame) -> None:
         with temporary_table(newest_updates(updates)) as newest:
-            stored = stored_matches(self.panel.read(), newest).selectExpr(
+            stored = stored_matches(self.panel, newest).selectExpr(
                 *PANEL_KEY, "origin AS stored_origin", "update_id AS stored_id"
             )
             winners = newest.join(stored, PANEL_KEY, "left").where("stored_id IS NULL OR update_id > stored_id")

@@ -1,69 +1,101 @@
 """Upserts on plain Parquet, for jobs that keep a large table current with small changes."""
 
-import re
+import datetime
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from borrowdesk.functions.dates import is_among, week_start
+from borrowdesk.functions.numeric import ColumnOrName, as_column
 from borrowdesk.operators.ranking import first_per_key
 from borrowdesk.schemas import BOOLEAN, LONG, schema
 from borrowdesk.sources import files
 
 NO_VERSION = -1
 
-_FOLDER_NAME = re.compile(r"(?P<kind>full|delta)-(?P<version>\d+)-\w+")
+_UNDATED = "none"
 
-# Rewriting a table pays once the changes on top of it have reached this share of its size.
-_COMPACTION_SHARE = 0.25
+type Days = Collection[datetime.date]
+
+
+class _Commit(NamedTuple):
+    """A version: the folders that it changed and those that make up the table, each by week, and the owner's note."""
+
+    version: int
+    changed: Mapping[str, str]
+    layers: Mapping[str, list[str]]
+    note: dict | None
+
+
+_NOTHING = _Commit(NO_VERSION, {}, {}, None)
 
 
 class KeyedTable:
-    """A table with one row per key, changed by one writer in numbered versions.
+    """A table with one row per key, partitioned by the week of each row's ``day``, which a key must never change.
 
-    A version is a new folder of changed rows, and counts once its write has finished. So a change costs its
-    own size, a stopped write is invisible, and writing a version again after a restart is harmless. Every
-    ``compact_after`` versions, a table whose changes have grown large is saved afresh in full.
+    One writer changes it in numbered versions. A version writes only its changed rows, as a layer on the weeks
+    that they fall in, and counts once a small commit file names them. So a stopped write is invisible, and writing
+    a version again after a restart is harmless. A week with over ``most_layers`` layers is merged into one; other
+    weeks are never rewritten, and a read of some days opens only their weeks.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        keys: Sequence[str],
+        day: ColumnOrName | None = None,
+        most_layers: int = 8,
     ) -> None:
         self.spark = spark
         self.path = path
         self.columns = columns.names
         self.keys = list(keys)
+        self._day = F.lit(None).cast("date") if day is None else as_column(day)
         self._stored = schema(columns, _deleted=BOOLEAN, _version=LONG)
-        self._compact_after = compact_after
-        self._finished: set[str] = set()
+        self._most_layers = most_layers
+        self._commits_seen = sum(name.endswith(".json") for name in files.list_names(spark, f"{path}/commits"))
 
     def version(self) -> int:
         """The newest version; ``NO_VERSION`` for a table never written."""
-        fulls, deltas = self._folders()
-        return max(fulls | deltas, default=NO_VERSION)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the newest."""
-        full, deltas = self._live_folders(self.version() if version is None else version)
-        rows = self._scan(full)
-        if deltas:
-            untouched = rows.join(self._scan(deltas), self.keys, "left_anti")
-            rows = untouched.unionByName(self._surviving_rows(deltas))
-        return rows.selectExpr(*self.columns)
+        return self._as_of(None).version
+
+    def note(self) -> dict | None:
+        """What the last ``overwrite`` said about the table."""
+        return self._as_of(None).note
+
+    def read(self, version: int | None = None, days: Days | None = None) -> DataFrame:
+        """The table as of ``version``, by default the newest; with ``days``, only the rows of those."""
+        layers = self._as_of(version).layers
+        if days is None:
+            return self._merged(layers.values())
+        weeks = {f"_week={day - datetime.timedelta(day.weekday())}" for day in days}
+        return self._merged(layers[week] for week in weeks & layers.keys()).where(is_among(self._day, days))
+
+    def days_of(self, rows: DataFrame) -> Days:
+        """The days on which such rows would lie. The calendar bounds this list."""
+        return rows.agg(F.collect_set(self._day)).first()[0]
 
     def changed_keys(self, after: int) -> DataFrame:
         """The keys written or deleted since version ``after``, once for each version that did so."""
-        return self._scan(self._written_since(after)).select(*self.keys)
+        return self._scan(folder for folders in self._written_since(after) for folder in folders).select(*self.keys)
 
     def changed_rows(self, after: int) -> DataFrame:
         """The current rows that were written since version ``after``."""
-        return self._surviving_rows(self._written_since(after)).selectExpr(*self.columns)
+        written = self._written_since(after)
+        rows = self._scan(folder for folders in written for folder in folders)
+        return self._without_deleted(self._newest(rows) if len(written) > 1 else rows)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Add or overwrite ``rows``, which must be unique by key."""
-        self._commit(version, rows.withColumn("_deleted", F.lit(False)))
+        self._commit(version, rows.withColumn("_deleted", F.lit(False)), self._as_of(version - 1))
 
     def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in place of ``old``, a part of the table. Only the differences are written."""
@@ -72,70 +104,83 @@ class KeyedTable:
         before = old.selectExpr(*self.keys, f"{packed} AS before")
         after = new.selectExpr(*self.keys, f"{packed} AS after")
         changes = after.join(before, self.keys, "full").where("NOT after <=> before")
-        self._commit(version, changes.selectExpr(*self.keys, "after.*", "after IS NULL AS _deleted"))
+        marked = changes.selectExpr(*self.keys, "after.*", "after IS NULL AS _deleted")
+        self._commit(version, marked, self._as_of(version - 1))
+
+    def overwrite(self, version: int, rows: DataFrame, note: dict | None = None) -> None:
+        """Make ``rows`` the whole table. The ``note`` is saved in the same step and stays with later versions."""
+        self._commit(version, rows.withColumn("_deleted", F.lit(False)), _NOTHING._replace(note=note))
 
     def superseded_folders(self, oldest_needed: int) -> list[str]:
         """The folders that no read of ``oldest_needed`` or later uses. Expiring them is left to the owner."""
-        fulls, deltas = self._folders()
-        start = _newest_up_to(fulls, oldest_needed)
-        return [fulls[n] for n in fulls if n < start] + [deltas[n] for n in deltas if n <= start]
-
-    def _commit(self, version: int, changes: DataFrame) -> None:
+        needed_from = self._as_of(oldest_needed).version
+        old, needed = set(), set()
+        for commit in self._commits():
+            folders = needed if commit.version >= needed_from else old
+            folders.update(commit.changed.values(), *commit.layers.values())
+        return [f"{self.path}/{folder}" for folder in sorted(old - needed)]
+
+    def _commit(self, version: int, changes: DataFrame, base: _Commit) -> None:
         if version < self.version():
             raise ValueError(f"{self.path} is already past version {version}")
-        earlier, _ = self._live_folders(version - 1)
-        self._write("delta" if earlier else "full", version, changes)
-        if self._compaction_pays(version):
-            clustered = self.read(version).repartitionByRange(*self.keys)
-            self._write("full", version, clustered.withColumn("_deleted", F.lit(False)))
-
-    def _compaction_pays(self, version: int) -> bool:
-        full, deltas = self._live_folders(version)
-        if not deltas or len(deltas) % self._compact_after:
-            return False
-        changed_bytes = sum(files.size_in_bytes(self.spark, folder) for folder in deltas)
-        return changed_bytes >= _COMPACTION_SHARE * files.size_in_bytes(self.spark, full[0])
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        stored = rows.selectExpr(*self.columns, "_deleted", f"{version}L AS _version")
-        # Sorted files let a filter on the leading key skip most row groups and pages.
-        writer = files.marking_writer(stored.sortWithinPartitions(*self.keys))
-        writer.parquet(f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}")
-
-    def _folders(self) -> tuple[dict[int, str], dict[int, str]]:
-        """The finished full copies and the finished deltas, each by version."""
-        found = {"full": {}, "delta": {}}
-        for name in files.list_names(self.spark, self.path):
-            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if parts and (folder in self._finished or files.completed_at(self.spark, folder) is not None):
-                self._finished.add(folder)
-                found[parts["kind"]][int(parts["version"])] = folder
-        return found["full"], found["delta"]
-
-    def _live_folders(self, version: int) -> tuple[list[str], list[str]]:
-        """The newest full copy up to ``version``, if there is one, and the deltas on top of it."""
-        fulls, deltas = self._folders()
-        start = _newest_up_to(fulls, version)
-        if start == NO_VERSION:
-            return [], []
-        return [fulls[start]], [deltas[n] for n in deltas if start < n <= version]
-
-    def _written_since(self, after: int) -> list[str]:
-        fulls, deltas = self._folders()
-        # A version with both kinds of folder was compacted; its delta is what changed.
-        return [folder for n, folder in (fulls | deltas).items() if n > after]
-
-    def _surviving_rows(self, folders: list[str]) -> DataFrame:
-        rows = self._scan(folders)
-        newest = first_per_key(rows, self.keys, F.desc("_version")) if len(folders) > 1 else rows
-        return newest.where("NOT _deleted")
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so that it drops joins with them.
-            return self.spark.createDataFrame([], self._stored).limit(0)
-        return self.spark.read.schema(self._stored).parquet(*folders)
-
-
-def _newest_up_to(folders: dict[int, str], version: int) -> int:
-    return max((n for n in folders if n <= version), default=NO_VERSION)
+        number, changed = self._commits_seen, self._write(version, changes)
+        layers = base.layers | {week: [*base.layers.get(week, []), folder] for week, folder in changed.items()}
+        if piled_up := [layers.pop(week) for week in changed if len(layers[week]) > self._most_layers]:
+            merged = self._write(version, self._merged(piled_up).withColumn("_deleted", F.lit(False)))
+            layers |= {week: [folder] for week, folder in merged.items()}
+        commit = _Commit(version, changed, layers, base.note)
+        files.create_text(self.spark, self._commit_file(number), json.dumps(commit._asdict()))
+
+    def _write(self, version: int, rows: DataFrame) -> dict[str, str]:
+        """Save the rows in a new folder, and return its subfolder for each week."""
+        folder = f"{version:010d}-{uuid.uuid4().hex}"
+        week = F.coalesce(week_start(self._day).cast("string"), F.lit(_UNDATED)).alias("_week")
+        stored = rows.select(*self.columns, "_deleted", F.lit(version).cast(LONG).alias("_version"), week)
+        # Rebalancing gives each week few files and still splits a large one. Sorting lets a filter skip other days.
+        laid_out = stored.hint("rebalance", "_week").sortWithinPartitions("_week", *self.keys)
+        laid_out.write.partitionBy("_week").parquet(f"{self.path}/{folder}")
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return {name: f"{folder}/{name}" for name in names if name.startswith("_week=")}
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
+
+    def _commits(self) -> Iterator[_Commit]:
+        """From the newest back, each read only when it is asked for."""
+        while files.modified_at(self.spark, self._commit_file(count := self._commits_seen)) is not None:
+            self._commits_seen = count + 1
+        for number in reversed(range(count)):
+            yield _Commit(**json.loads(files.read_text(self.spark, self._commit_file(number))))
+
+    def _as_of(self, version: int | None) -> _Commit:
+        return next((commit for commit in self._commits() if version is None or commit.version <= version), _NOTHING)
+
+    def _written_since(self, after: int) -> list[Iterable[str]]:
+        """The folders of each later version. Of one that was written again, only the last attempt counts."""
+        later = list(takewhile(lambda commit: commit.version > after, self._commits()))
+        return list({commit.version: commit.changed.values() for commit in reversed(later)}.values())
+
+    def _merged(self, weeks: Iterable[list[str]]) -> DataFrame:
+        """The rows in the layers of some weeks. A week with a single layer takes no part in any join."""
+        plain, covered, covering = [], [], []
+        for lowest, *upper in weeks:
+            (covered if upper else plain).append(lowest)
+            covering += upper
+        rows = self._scan(plain)
+        if covering:
+            changes = self._scan(covering)
+            untouched = self._scan(covered).join(changes, self.keys, "left_anti")
+            rows = rows.unionByName(untouched).unionByName(self._newest(changes))
+        return self._without_deleted(rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, F.desc("_version"))
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").selectExpr(*self.columns)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if paths := [files.literal_pattern(f"{self.path}/{folder}") for folder in folders]:
+            return self.spark.read.schema(self._stored).parquet(*paths)
+        # The limit tells the optimizer that there are no rows, so that it drops joins with them.
+        return self.spark.createDataFrame([], self._stored).limit(0)

@@ -4,11 +4,13 @@ A repeat with a lesser ``ingest_seq`` takes back a row that was already counted,
 cannot undo. So each job keeps the few columns that it needs of the first rows, and recomputes from them.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowdesk.functions.borrow import date_if_reported, pool_remainder, utilization
-from borrowdesk.functions.dates import week_start
+from borrowdesk.functions.dates import is_among, week_start
 from borrowdesk.functions.stats import finite_mean
 from borrowdesk.schemas import DATE, DOUBLE, LONG, PANEL_KEY, RAW_FEED, STRING, schema, subset
 from borrowdesk.streaming.job import StreamJob
@@ -23,7 +25,7 @@ _WEEKS = schema(sector=STRING, week_start=DATE, row_count=LONG, avg_utilization=
 class _QuoteSummary(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.quotes = self._table("quotes", _QUOTES, PANEL_KEY)
+        self.quotes = self._table("quotes", _QUOTES, PANEL_KEY, day="date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Columns are pruned from the scan only here; what ``absorb`` selects comes too late.
@@ -35,7 +37,7 @@ class LatestQuotes(_QuoteSummary):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.board = self._table("board", _BOARD, ["symbol"])
+        self.board = self._table("board", _BOARD, ["symbol"], day=None)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         keep_first_rows(self.quotes, batch, batch_id)
@@ -74,7 +76,7 @@ class WeeklySectorComponents(_QuoteSummary):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.weeks = self._table("weeks", _WEEKS, ["week_start", "sector"])
+        self.weeks = self._table("weeks", _WEEKS, ["week_start", "sector"], day=None)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         keep_first_rows(self.quotes, batch, batch_id)
@@ -82,20 +84,17 @@ class WeeklySectorComponents(_QuoteSummary):
         touched = self.quotes.changed_keys(after=batch_id - 1).agg(F.collect_set(week_start("date"))).first()[0]
         if not touched:
             return
-        is_touched = F.col("week_start").isin(touched)
         means = (
-            self.quotes.read()
-            .where(F.isnotnull("sector") & (F.col("date") >= min(touched)))
-            .withColumn("week_start", week_start("date"))
-            .where(is_touched)
-            .groupBy("sector", "week_start")
+            self.quotes.read(days=[monday + datetime.timedelta(later) for monday in touched for later in range(7)])
+            .where("sector IS NOT NULL")
+            .groupBy("sector", week_start("date").alias("week_start"))
             .agg(
                 F.count("*").alias("row_count"),
                 finite_mean(utilization()).alias("avg_utilization"),
                 F.avg("borrow_fee_bps").alias("avg_fee_bps"),
             )
         )
-        self.weeks.replace(batch_id, self.weeks.read(batch_id - 1).where(is_touched), means)
+        self.weeks.replace(batch_id, self.weeks.read(batch_id - 1).where(is_among("week_start", touched)), means)
 
     def result(self) -> DataFrame:
         return self.weeks.read()

@@ -34,13 +34,13 @@ class CorrectionMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.originals = self._table("originals", _ORIGINALS, PANEL_KEY)
-        self.matches = self._table("matches", _MATCHES, ["update_id"])
+        self.originals = self._table("originals", _ORIGINALS, PANEL_KEY, day="date")
+        self.matches = self._table("matches", _MATCHES, ["update_id"], day="date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         keep_first_rows(self.originals, batch.where("update_id IS NULL"), batch_id)
-        matches, changed = self.matches.read(batch_id - 1), self.originals.changed_keys(after=batch_id - 1)
-        outdated = stored_matches(matches, changed).selectExpr(*_UPDATES.names)
+        changed = self.originals.changed_keys(after=batch_id - 1)
+        outdated = stored_matches(self.matches, changed, batch_id - 1).selectExpr(*_UPDATES.names)
         arrived = batch.where("update_id IS NOT NULL").selectExpr(*_UPDATES.names)
         with temporary_table(outdated.unionByName(arrived).distinct()) as due:
             self.matches.upsert(batch_id, self._match(due))
@@ -49,7 +49,7 @@ class CorrectionMatches(StreamJob):
         return self.matches.read().drop("received_at")
 
     def _match(self, updates: DataFrame) -> DataFrame:
-        originals = stored_matches(self.originals.read(), updates.select(*PANEL_KEY).distinct())
+        originals = stored_matches(self.originals, updates.select(*PANEL_KEY).distinct())
         renamed = originals.withColumnsRenamed({"received_at": "original_at", "borrow_fee_bps": "old_fee_bps"})
         delay = F.expr("(unix_micros(received_at) - unix_micros(original_at)) / 1e6")
         return spread_lookup(updates, renamed, PANEL_KEY, spread_by=["update_id"]).withColumn("delay_seconds", delay)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from borrowdesk.functions.numeric import ColumnOrName
 from borrowdesk.sources.keyed_table import KeyedTable
 
 
@@ -43,5 +44,5 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, keys)
+    def _table(self, name: str, columns: StructType, keys: Sequence[str], day: ColumnOrName | None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, keys, day)

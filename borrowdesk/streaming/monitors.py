@@ -40,7 +40,7 @@ class HtbAlerts(StreamJob):
         self, spark: SparkSession, folder: str, lists: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS
     ) -> None:
         super().__init__(spark, folder)
-        self.alerts = self._table("alerts", _ALERTS, PANEL_KEY)
+        self.alerts = self._table("alerts", _ALERTS, PANEL_KEY, day="date")
         self.lists = lists
         self.thresholds = thresholds
 
@@ -69,7 +69,7 @@ class FeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.hours = self._table("hours", _HOURS, ["hour_start"])
+        self.hours = self._table("hours", _HOURS, ["hour_start"], day=None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.datediff(utc_day("received_at"), "date")
@@ -94,8 +94,9 @@ class ResendBursts(StreamJob):
     """Runs of at least ``min_rows`` rows for one name with no pause longer than ``max_pause``.
 
     Session windows would need a watermark or a full rewrite on every batch. Instead each batch is reduced to
-    one piece per name and time slot, and the pieces are merged into the stored runs that they can reach.
-    Short runs are stored too, since a late row may extend them or bridge two.
+    one piece per name and time slot, and the pieces are merged into the stored runs of their name and day.
+    Runs are stored cut at midnight, so a batch reads no other day, and short ones are stored too, since a late
+    row may extend them or bridge two.
     """
 
     def __init__(
@@ -106,7 +107,7 @@ class ResendBursts(StreamJob):
         min_rows: int = 3,
     ) -> None:
         super().__init__(spark, folder)
-        self.runs = self._table("runs", _BURSTS, ["burst_start", "symbol"])
+        self.runs = self._table("runs", _BURSTS, ["burst_start", "symbol"], day=utc_day("burst_start"))
         self.max_pause = max_pause
         self.min_rows = min_rows
 
@@ -114,32 +115,33 @@ class ResendBursts(StreamJob):
         return stream.select("symbol", "received_at", "data_quality_note")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        pause = F.lit(self.max_pause)
-        totals = (F.sum(count).alias(count) for count in ("row_count", "noted_duplicates"))
         with temporary_table(self._pieces(batch)) as pieces:
-            reachable = (
-                self.runs.read(batch_id - 1)
-                .where(F.col("burst_end") >= pieces.agg(F.min("burst_start") - pause).scalar())
-                .join(pieces.select("symbol").distinct(), "symbol", "left_semi")
-            )
-            parts = reachable.unionByName(pieces)
-            merged = merge_intervals(parts, ["symbol"], "burst_start", "burst_end", pause, *totals)
-            self.runs.replace(batch_id, reachable, merged)
+            stored = self.runs.read(batch_id - 1, self.runs.days_of(pieces))
+            reachable = stored.join(pieces.select("symbol").distinct(), "symbol", "left_semi")
+            parts = reachable.unionByName(pieces).withColumn("day", utc_day("burst_start"))
+            self.runs.replace(batch_id, reachable, self._merged(parts, "symbol", "day"))
 
     def result(self) -> DataFrame:
-        return self.runs.read().where(F.col("row_count") >= self.min_rows)
+        runs, pause = self.runs.read(), F.lit(self.max_pause)
+        near_midnight = utc_day(F.col("burst_start") - pause) != utc_day(F.col("burst_end") + pause)
+        whole = runs.where(~near_midnight).unionByName(self._merged(runs.where(near_midnight), "symbol"))
+        return whole.where(F.col("row_count") >= self.min_rows)
+
+    def _merged(self, runs: DataFrame, *by: str) -> DataFrame:
+        totals = (F.sum(count).alias(count) for count in ("row_count", "noted_duplicates"))
+        return merge_intervals(runs, by, "burst_start", "burst_end", F.lit(self.max_pause), *totals)
 
     def _pieces(self, batch: DataFrame) -> DataFrame:
         # A slot is as long as the longest pause, so all of its rows belong to the same run.
         slot = F.floor(F.unix_micros("received_at") / (self.max_pause // datetime.timedelta(microseconds=1)))
         return (
             batch.where("symbol IS NOT NULL")
-            .groupBy("symbol", slot.alias("slot"))
+            .groupBy("symbol", utc_day("received_at").alias("day"), slot.alias("slot"))
             .agg(
                 F.expr("min(received_at) AS burst_start"),
                 F.expr("max(received_at) AS burst_end"),
                 F.expr("count(*) AS row_count"),
                 F.expr("count_if(data_quality_note = 'duplicate') AS noted_duplicates"),
             )
-            .drop("slot")
+            .drop("day", "slot")
         )

@@ -7,9 +7,11 @@ the storage and make the whole history part of each checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 
 from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
+from borrowdesk.functions.dates import utc_day
 from borrowdesk.panel.cleaning import HAS_KEY, first_rows
-from borrowdesk.panel.revisions import refresh_metrics, stored_matches
-from borrowdesk.schemas import METRICS, PANEL_KEY, RAW_FEED
+from borrowdesk.panel.revisions import stored_matches
+from borrowdesk.panel.stored_metrics import StoredMetrics
+from borrowdesk.schemas import PANEL_KEY, RAW_FEED
 from borrowdesk.session import run_together
 from borrowdesk.sources.keyed_table import KeyedTable
 from borrowdesk.sources.scratch import temporary_table
@@ -23,7 +25,7 @@ def keep_first_rows(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, firsts)
         return
     with temporary_table(firsts) as arrivals:
-        stored = stored_matches(table.read(batch_id - 1), arrivals).selectExpr(*PANEL_KEY, "ingest_seq AS stored_seq")
+        stored = stored_matches(table, arrivals, batch_id - 1).selectExpr(*PANEL_KEY, "ingest_seq AS stored_seq")
         winners = arrivals.join(stored, PANEL_KEY, "left").where("stored_seq IS NULL OR ingest_seq < stored_seq")
         table.upsert(batch_id, winners)
 
@@ -33,8 +35,8 @@ class FirstRows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.panel = self._table("first_rows", RAW_FEED, PANEL_KEY)
-        self.quarantine = self._table("keyless_rows", RAW_FEED, ["ingest_seq"])
+        self.panel = self._table("first_rows", RAW_FEED, PANEL_KEY, day="date")
+        self.quarantine = self._table("keyless_rows", RAW_FEED, ["ingest_seq"], day=utc_day("received_at"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
@@ -54,13 +56,13 @@ class DailyMetrics(FirstRows):
         self, spark: SparkSession, folder: str, lists: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS
     ) -> None:
         super().__init__(spark, folder)
-        self.metrics = self._table("metrics", METRICS, PANEL_KEY)
+        self.metrics = StoredMetrics(self.panel, folder)
         self.lists = lists
         self.thresholds = thresholds
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         super().absorb(batch, batch_id)
-        refresh_metrics(self.metrics, self.panel, self.lists, self.thresholds)
+        self.metrics.refresh(self.lists, self.thresholds)
 
     def result(self) -> DataFrame:
-        return self.metrics.read()
+        return self.metrics.table.read()

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from borrowdesk.sources.outputs import OutputFolder
+from borrowdesk.config import Settings
+from borrowdesk.sources.outputs import OutputFolder, adopt_settings
 from borrowdesk.sources.tables import read_table, stream_table
 from borrowdesk.streaming.boards import LatestQuotes, WeeklySectorComponents
 from borrowdesk.streaming.corrections import CorrectionMatches, unite
@@ -15,10 +16,13 @@ def stream_first_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     return FirstRows(spark, _folder(spark, out_dir, "first_rows")).catch_up(_feed(spark, data_dir))
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """The full metrics table, revised as late and repeated rows come in."""
-    lists = read_table(spark, data_dir, "eligibility_lists")
-    return DailyMetrics(spark, _folder(spark, out_dir, "daily_metrics"), lists).catch_up(_feed(spark, data_dir))
+    out, lists = OutputFolder.at(spark, out_dir), read_table(spark, data_dir, "eligibility_lists")
+    job = DailyMetrics(spark, f"{out.streams}/daily_metrics", lists, adopt_settings(spark, out, settings).thresholds)
+    return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,10 +36,13 @@ def stream_sector_components(spark: SparkSession, data_dir: str, out_dir: str |
     return job.catch_up(_feed(spark, data_dir))
 
 
-def stream_htb_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_htb_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """The first quote of each day that made a short-eligible name look hard to borrow."""
-    lists = read_table(spark, data_dir, "eligibility_lists")
-    return HtbAlerts(spark, _folder(spark, out_dir, "htb_alerts"), lists).catch_up(_feed(spark, data_dir))
+    out, lists = OutputFolder.at(spark, out_dir), read_table(spark, data_dir, "eligibility_lists")
+    job = HtbAlerts(spark, f"{out.streams}/htb_alerts", lists, adopt_settings(spark, out, settings).thresholds)
+    return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from borrowdesk.panel.cleaning import first_rows
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.plans.ingest import ingest_folder
-from borrowdesk.schemas import DOUBLE, LONG, RAW_FEED, STRING, schema
+from borrowdesk.schemas import DATE, DOUBLE, LONG, RAW_FEED, STRING, schema
 from borrowdesk.sources import scratch
 from borrowdesk.sources.csv_stage import read_raw_feed, read_stage, write_csv
 from borrowdesk.sources.keyed_table import NO_VERSION, KeyedTable
@@ -21,7 +21,7 @@ from borrowdesk.sources.outputs import OutputFolder
 from tests.awkward_market import HEADER
 from tests.comparison import assert_same_rows
 from tests.sessions import settings
-from tests.tables import values
+from tests.tables import day, values
 
 PAIR = schema(key=LONG, text=STRING)
 
@@ -84,7 +84,7 @@ def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
 
 
 def test_keyed_table_versions_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], most_layers=2)
     assert table.version() == NO_VERSION and table.read().isEmpty()
     table.upsert(0, pairs(spark, a=1, b=2, c=3))
     table.replace(1, table.read().where("key > 1"), pairs(spark, b=2, d=4))
@@ -93,7 +93,7 @@ def test_keyed_table_versions_survive_compaction(spark, tmp_path):
     assert ["".join(values(table.read(version), "text")) for version in range(4)] == ["abc", "abd", "bde", "bdef"]
     assert values(table.changed_keys(after=0), "key") == [1, 3, 3, 4]
     assert values(table.changed_rows(after=1), "text") == ["e", "f"]
-    assert (len(table.superseded_folders(oldest_needed=1)), len(table.superseded_folders(oldest_needed=2))) == (0, 3)
+    assert (len(table.superseded_folders(oldest_needed=1)), len(table.superseded_folders(oldest_needed=3))) == (0, 3)
 
 
 def test_keyed_table_ignores_a_half_written_version_and_allows_a_replay(spark, tmp_path):
@@ -102,7 +102,7 @@ def test_keyed_table_ignores_a_half_written_version_and_allows_a_replay(spark, t
 
     reopened().upsert(0, pairs(spark, a=1))
     reopened().upsert(1, pairs(spark, b=2))
-    next(tmp_path.glob("delta-*/_SUCCESS")).unlink()
+    max(tmp_path.glob("commits/*.json")).unlink()
     assert values(reopened().read(), "text") == ["a"]
     for _ in range(2):
         reopened().upsert(1, pairs(spark, b=2))
@@ -111,6 +111,33 @@ def test_keyed_table_ignores_a_half_written_version_and_allows_a_replay(spark, t
         reopened().upsert(0, pairs(spark, c=3))
 
 
+def test_forty_small_changes_leave_few_layers_and_rewrite_no_other_week(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schema(date=DATE, key=LONG), ["date", "key"], day="date")
+    table.upsert(0, spark.range(7).selectExpr(f"DATE '{day(0)}' + int(id) AS date", "id AS key"))
+    first_week = table.read().inputFiles()
+    for version in range(1, 41):
+        table.upsert(version, spark.sql(f"SELECT DATE '{day(8)}' AS date, {version}L AS key"))
+    assert values(table.read(days=[day(8)]), "key") == list(range(1, 41))
+    assert len(table.read(days=[day(8)]).inputFiles()) <= 8
+    assert table.read(days=[day(3)]).inputFiles() == first_week and values(table.read(days=[day(3)]), "key") == [3]
+
+
+def test_every_delivery_is_read_under_its_own_header_or_reported(spark, tmp_path):
+    # Made-up deliveries of one row each, with the columns in either order.
+    lines = [HEADER, "2026-01-05,A,Mills,1,2,1,50,0.3,105,10,100,clean"]
+    usual, turned = "\n".join(lines), "\n".join(",".join(line.split(",")[::-1]) for line in lines)
+    readable = {"day.csv": usual, "late/deep/day.csv": usual, "market=X/day.csv": usual, "market=Y/day.csv": turned}
+    hidden = {".day.csv": usual, "_day.csv": usual, "_resent/day.csv": usual}
+    folder, out = tmp_path / "in box [é+1]", OutputFolder(str(tmp_path / "out"))
+    for name, text in (readable | hidden | {"_SUCCESS": ""}).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    accepted = values(ingest_folder(spark, str(folder), out), "file_name", "line_no", "borrow_fee_bps", "close_price")
+    assert accepted == [(name, 2, 50, 10) for name in readable]
+    quarantined = values(spark.read.parquet(out.rejected_lines), "file_name", "reason")
+    assert quarantined == [(name, "hidden_file") for name in hidden]
+
+
 def test_a_folder_of_deliveries_keeps_line_numbers_across_file_splits(spark, tmp_path):
     # Made-up deliveries: a long file with Windows line ends and one bad line, and one with reversed columns.
     lines = [HEADER] + [f"2026-01-05,S{number},Mills,1,2,1,50,0.3,105,10,100,clean" for number in range(2, 400)]

@@ -1,16 +1,25 @@
 """Incremental upkeep ends where a full rebuild does, however it is batched, stopped or repeated."""
 
+import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from borrowdesk import SectorWeights, Thresholds
+from borrowdesk.panel.cleaning import repair
 from borrowdesk.panel.inputs import Inputs
-from borrowdesk.panel.revisions import disturbed_tails
+from borrowdesk.panel.metrics import compute_metrics
 from borrowdesk.plans.queries import append_delivered_days
 from borrowdesk.plans.store import PanelStore
+from borrowdesk.sources.keyed_table import KeyedTable
 from tests.awkward_market import HEADER
 from tests.comparison import assert_same_rows, defined_result
 from tests.tables import day, feed, in_order, quote, table, update, values, write_tables
 
+RULE = Thresholds()
+
 
 @pytest.fixture
 def lists(spark):
@@ -24,7 +33,7 @@ def store(spark, lists, tmp_path) -> PanelStore:
     rows = [quote("A", offset, borrow_fee_bps=fee) for offset, fee in enumerate(fees)]
     started = PanelStore(spark, str(tmp_path))
     started.initialize(feed(spark, *rows, quote("A", 7), quote("B", 0)))
-    started.refresh_metrics(lists)
+    started.metrics.refresh(lists, RULE)
     return started
 
 
@@ -34,11 +43,11 @@ def test_updates_in_shuffled_batches_with_a_skipped_refresh(spark, awkward_dir,
     store.initialize(inputs.feed())
     for part in (2, 0, 1):
         if part != 1:
-            store.refresh_metrics(inputs.lists())
+            store.metrics.refresh(inputs.lists(), RULE)
         store.merge_updates(updates.where(F.col("update_id") % 3 == part))
-    PanelStore(spark, str(tmp_path)).refresh_metrics(inputs.lists())
+    PanelStore(spark, str(tmp_path)).metrics.refresh(inputs.lists(), RULE)
     assert_same_rows(store.reported(), defined_result("merge_feed_updates", awkward_dir))
-    assert_same_rows(store.metrics.read(), defined_result("refresh_metrics_after_updates", awkward_dir))
+    assert_same_rows(store.metrics.table.read(), defined_result("refresh_metrics_after_updates", awkward_dir))
 
     merged = store.panel.version()
     store.initialize(inputs.feed())
@@ -50,8 +59,8 @@ def test_updates_in_shuffled_batches_with_a_skipped_refresh(spark, awkward_dir,
 
 def test_a_corrected_fee_rewrites_exactly_the_rows_that_it_reaches(spark, store, lists):
     store.merge_updates(table(spark, "feed_updates", [update(1, "A", 1, borrow_fee_bps=None)]))
-    store.refresh_metrics(lists)
-    assert values(store.metrics.changed_rows(after=0), "date", "borrow_fee_bps", "daily_fee_change_bps") == [
+    store.metrics.refresh(lists, RULE)
+    assert values(store.metrics.table.changed_rows(after=0), "date", "borrow_fee_bps", "daily_fee_change_bps") == [
         (day(1), 10, 0),
         (day(2), 10, 0),
         (day(3), 10, 0),
@@ -64,11 +73,11 @@ def test_a_delivery_adds_rows_revises_successors_and_can_be_repeated(spark, stor
     delivered = rows.withColumnRenamed("ingest_seq", "line_no")
     for file_name in ("first.csv", "again.csv"):
         store.append_deliveries(delivered.withColumn("file_name", F.lit(file_name)))
-        store.refresh_metrics(lists)
+        store.metrics.refresh(lists, RULE)
     assert values(store.metrics_added_since(0), "date") == [day(5)]
-    rewritten = store.metrics.changed_rows(after=0)
+    rewritten = store.metrics.table.changed_rows(after=0)
     assert values(rewritten, "date", "daily_fee_change_bps") == [(day(5), 30), (day(7), -30)]
-    assert store.metrics.changed_keys(after=1).isEmpty()
+    assert store.metrics.table.changed_keys(after=1).isEmpty()
 
 
 def test_daily_increments_from_an_inbox_keep_earlier_rejects(spark, tmp_path):
@@ -88,15 +97,74 @@ def test_daily_increments_from_an_inbox_keep_earlier_rejects(spark, tmp_path):
 def test_a_name_that_returns_after_months_is_filled_from_its_old_rows(spark, store, lists):
     returning = [update(1, "A", 200, borrow_fee_bps=None), update(2, "B", 200, borrow_fee_bps=70.0)]
     store.merge_updates(table(spark, "feed_updates", returning))
-    store.refresh_metrics(lists)
-    written = store.metrics.changed_rows(after=0)
+    store.metrics.refresh(lists, RULE)
+    written = store.metrics.table.changed_rows(after=0)
     assert values(written, "symbol", "borrow_fee_bps", "daily_fee_change_bps") == [("A", 50, 0), ("B", 70, 20)]
-    assert store.metrics.read().count() == 9
-
-
-def test_only_the_tail_of_a_history_is_recomputed(spark, store):
-    changed = feed(spark, quote("A", 4), quote("A", 7), quote("B", 0))
-    assert values(disturbed_tails(store.reported(), changed), "symbol", "changed_from", "read_from") == [
-        ("A", day(4), day(1)),
-        ("B", day(0), None),
-    ]
+    assert store.metrics.table.read().count() == 9
+
+
+def test_sparse_changes_to_sparse_histories_equal_a_rebuild_after_every_refresh(spark, lists, tmp_path):
+    chance = random.Random(3)
+
+    def row(name: int, offset: int) -> dict:
+        # Names differ in how seldom they report a fee or a rate, down to never.
+        fee, rate = (chance.uniform(1, 400) if chance.random() < (name % 5 / 5) ** 2 else None for _ in range(2))
+        return quote(f"S{name}", offset, borrow_fee_bps=fee, lending_rate_pct=rate, borrowed_qty=chance.randrange(999))
+
+    history = [row(name, offset) for name in range(90) for offset in chance.sample(range(0, 120, 5), name % 9)]
+    store = PanelStore(spark, str(tmp_path))
+    store.initialize(feed(spark, *history))
+    store.metrics.refresh(lists, RULE)
+    for batch in range(3):
+        keys = [(chance.randrange(99), chance.randrange(-10, 150 + 20 * batch, 5)) for _ in range(150)]
+        updates = [
+            row(chance.choice([name, 4]), offset)
+            | {"symbol": f"S{name}", "update_id": 1000 * batch + number, "withdrawn": chance.random() < 0.3}
+            for number, (name, offset) in enumerate(keys)
+        ]
+        store.merge_updates(table(spark, "feed_updates", updates))
+        store.metrics.refresh(lists, RULE)
+        assert_same_rows(store.metrics.table.read(), compute_metrics(repair(store.reported()), lists))
+
+
+def test_an_increment_opens_as_many_rows_on_a_tenfold_history(spark, lists, tmp_path, monkeypatch):
+    scan, opened = KeyedTable._scan, set()
+
+    def watched_scan(table, folders):
+        rows = scan(table, folders)
+        opened.update(rows.inputFiles())
+        return rows
+
+    def rows_opened(store: PanelStore, updates: list[dict]) -> int:
+        opened.clear()
+        store.merge_updates(table(spark, "feed_updates", updates))
+        store.metrics.refresh(lists, RULE)
+        return sum(pq.read_metadata(path.removeprefix("file:")).num_rows for path in opened)
+
+    def costs(days: int) -> tuple[int, int]:
+        store = PanelStore(spark, str(tmp_path / str(days)))
+        store.initialize(feed(spark, *(quote(symbol, offset) for symbol in "ABCDE" for offset in range(days))))
+        store.metrics.refresh(lists, RULE)
+        new_day = [update(number, symbol, days, borrow_fee_bps=None) for number, symbol in enumerate("ABCDE")]
+        return rows_opened(store, new_day), rows_opened(store, [update(9, "A", 9, borrow_fee_bps=75.0)])
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
+    short, tenfold = costs(28), costs(280)
+    # A new day opens its own five rows and the five ends.
+    assert short == tenfold and short[0] == 10
+
+
+def test_publishing_again_rewrites_only_the_changed_days(spark, store, lists, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("it's published")
+
+    def publish() -> set[Path]:
+        store.publish(str(folder), SectorWeights())
+        assert_same_rows(spark.table("daily_metrics").select(store.metrics.table.columns), store.metrics.table.read())
+        return set(folder.glob("*/*.parquet"))
+
+    before = publish()
+    changes = [update(1, "A", 4, borrow_fee_bps=55.0), update(2, "A", 7, withdrawn=True)]
+    store.merge_updates(table(spark, "feed_updates", changes))
+    store.metrics.refresh(lists, RULE)
+    assert {path.parent.name for path in before - publish()} == {f"date={day(4)}", f"date={day(7)}"}
+    assert values(spark.table("v_latest_snapshot"), "date", "borrow_fee_bps") == [(day(4), 55)]

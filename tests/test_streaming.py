@@ -32,7 +32,7 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, tmp_path, monkeypatch
     assert_same_rows(run(spark, data, out), defined_result(name, data))
 
     # The second batch dies just after its first table is written, so Spark replays it before the third.
-    write = KeyedTable._write
+    write = KeyedTable._commit
 
     def write_and_crash(*arguments):
         write(*arguments)
@@ -40,7 +40,7 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, tmp_path, monkeypatch
 
     write_tables(data, lending_feed=feed[1::3], feed_updates=updates[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(KeyedTable, "_write", write_and_crash)
+        patch.setattr(KeyedTable, "_commit", write_and_crash)
         run(spark, data, out)
 
     write_tables(data, lending_feed=feed[2::3], feed_updates=updates[2::3])
@@ -102,3 +102,8 @@ def test_an_earlier_repeat_can_empty_a_sector_week(after_each_batch):
 def test_a_late_row_bridges_two_bursts(after_each_batch):
     rows = in_order([quote("A", 0, received_at=instant(day(0), minutes=minute)) for minute in (0, 20, 30.001, 10)])
     assert after_each_batch(queries.stream_resend_bursts, [rows[:3], rows[3:]], "row_count") == [[], [3]]
+
+
+def test_a_burst_runs_on_across_midnight(after_each_batch):
+    rows = in_order([quote("A", 0, received_at=instant(day(7), minutes=minute)) for minute in (-19, -9, 11, 1)])
+    assert after_each_batch(queries.stream_resend_bursts, [rows[:3], rows[3:]], "row_count") == [[], [4]]
