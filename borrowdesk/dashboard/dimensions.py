@@ -1,14 +1,10 @@
-"""The star model: sector and calendar dimensions, and how they filter the facts."""
+"""The star model: the sector and calendar dimensions, and the facts laid over the calendar."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from borrowdesk.config import EQUAL_WEIGHTS, SectorWeights
-from borrowdesk.desk.sectors import score_sectors, sector_components
 from borrowdesk.functions.borrow import history
 from borrowdesk.functions.dates import is_weekday, year_month
-from borrowdesk.panel.snapshots import latest_snapshot
-from borrowdesk.sources.scratch import checkpoint
 
 
 def dim_sector(panel: DataFrame) -> DataFrame:
@@ -54,26 +50,3 @@ def calendar_join(activity: DataFrame, calendar: DataFrame) -> DataFrame:
     return days.select(
         "date", "is_weekday", "name_count", "available_borrow_value", month_to_date.alias("htb_names_month_to_date")
     )
-
-
-def sector_slice(facts: DataFrame, selection: DataFrame) -> DataFrame:
-    """The facts of the selected sectors. Apply it to finished results, so that no score or date moves."""
-    return facts.join(selection.select("sector").distinct(), "sector", "left_semi").selectExpr(*facts.columns)
-
-
-def desk_sector_slices(
-    metrics: DataFrame, desk_sectors: DataFrame, weights: SectorWeights = EQUAL_WEIGHTS
-) -> DataFrame:
-    """Per desk and selected sector: its rows in the table, the snapshot and the watchlist, and its score."""
-    components = checkpoint(sector_components(metrics))
-    totals = components.groupBy("sector").agg(F.sum("name_count").alias("table_rows"))
-    sectors = totals.join(score_sectors(latest_snapshot(components), weights), "sector", "left")
-    return sectors.join(desk_sectors.distinct(), "sector").selectExpr(
-        "desk",
-        "sector",
-        "table_rows",
-        "coalesce(name_count, 0) AS snapshot_rows",
-        "coalesce(htb_names, 0) AS watchlist_rows",
-        "avg_utilization",
-        "sector_pressure_score",
-    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
@@ -41,8 +41,10 @@ def market_kpis(
     )
 
 
-def kpis_by_grain(metrics: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
-    """``market_kpis`` in total, per month, per sector and per both. An unused filter reads 'ALL'."""
+def kpis_by_grain(
+    metrics: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``by`` group's ``market_kpis`` in total, per month, per sector and per both. No filter reads 'ALL'."""
     month, sector = F.col("own_month"), F.col("own_sector")
     grains = [
         {"grain": "total", "year_month": "ALL", "sector": "ALL"},
@@ -52,7 +54,7 @@ def kpis_by_grain(metrics: DataFrame, thresholds: Thresholds = STANDARD_THRESHOL
     ]
     labelled = metrics.withColumn("own_month", year_month("date")).withColumnRenamed("sector", "own_sector")
     filtered = labelled.select("*", as_rows(grains)).where("sector IS NOT NULL")
-    return market_kpis(filtered, ["grain", "year_month", "sector"], thresholds)
+    return market_kpis(filtered, [*by, "grain", "year_month", "sector"], thresholds)
 
 
 def htb_colour(metrics: DataFrame, by: Sequence[str], thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
@@ -65,16 +67,24 @@ def htb_colour(metrics: DataFrame, by: Sequence[str], thresholds: Thresholds = S
     )
 
 
-def colours_by_period(metrics: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
-    """Each name's colour over 'all' its history, in each month and on the 'latest' date."""
-    latest = F.when(F.col("date") == latest_date(metrics), "latest")
+def colours_by_period(
+    metrics: DataFrame,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
+    by: Sequence[str] = (),
+    today: Column | None = None,
+) -> DataFrame:
+    """Per ``by`` group, each name's colour over 'all' its history, in each month and on the 'latest' date.
+
+    ``today`` sets that date where the rows are only a part of the market.
+    """
+    latest = F.when(F.col("date") == (latest_date(metrics) if today is None else today), "latest")
     periods = metrics.withColumn("period_name", F.explode(F.array(F.lit("all"), year_month("date"), latest)))
-    return htb_colour(periods.where("period_name IS NOT NULL"), ["symbol", "period_name"], thresholds)
+    return htb_colour(periods.where("period_name IS NOT NULL"), [*by, "symbol", "period_name"], thresholds)
 
 
-def htb_trend(metrics: DataFrame) -> DataFrame:
-    """Per date: how many names reported, were flagged, and were flagged and could be shorted."""
-    return metrics.groupBy("date").agg(
+def htb_trend(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` group and date: how many names reported, were flagged, and were flagged and could be shorted."""
+    return metrics.groupBy(*by, "date").agg(
         F.expr("count(*) AS name_count"),
         F.expr("count_if(hard_to_borrow_flag) AS htb_names"),
         F.expr("count_if(hard_to_borrow_flag AND short_eligible) AS actionable_names"),

@@ -1,35 +1,39 @@
 """The contents of the overview and stock detail pages."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from borrowdesk.config import EQUAL_WEIGHTS, SectorWeights
-from borrowdesk.desk.sectors import sector_pressure
-from borrowdesk.functions.borrow import history
 from borrowdesk.operators.ranking import first_per_key
-from borrowdesk.panel.snapshots import latest_date, latest_snapshot
+from borrowdesk.panel.snapshots import latest_date
 
 _AXIS_COLUMNS = ("utilization_pct", "borrow_fee_bps", "days_to_cover_proxy")
 _STATUS_COLUMNS = ("hard_to_borrow_flag", "short_eligible")
-_CARD_COLUMNS = (*_AXIS_COLUMNS, "collateral_requirement_pct", *_STATUS_COLUMNS, "hard_to_borrow_reason")
+OVERVIEW_COLUMNS = ("symbol", "sector", *_AXIS_COLUMNS, *_STATUS_COLUMNS)
+CARD_COLUMNS = (*_AXIS_COLUMNS, "collateral_requirement_pct", *_STATUS_COLUMNS, "hard_to_borrow_reason")
 CHART_COLUMNS = ("available_borrow_qty", "borrow_fee_bps", "utilization_pct", "days_to_cover_proxy")
 
 
-def market_overview(metrics: DataFrame, weights: SectorWeights = EQUAL_WEIGHTS) -> DataFrame:
-    """The latest date's names with their axes, flag and eligibility, beside their sector's score."""
-    scores = sector_pressure(metrics, weights=weights).select("sector", "sector_pressure_score")
-    names = latest_snapshot(metrics).join(scores, "sector", "left")
-    return names.select("symbol", "sector", *_AXIS_COLUMNS, *_STATUS_COLUMNS, "sector_pressure_score")
+def market_overview(snapshot: DataFrame, pressure: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The snapshot's names with their axes, flag and eligibility, beside their sector's score in ``pressure``."""
+    names = snapshot.join(pressure.select("sector", "sector_pressure_score"), "sector", "left")
+    return names.select(*by, *OVERVIEW_COLUMNS, "sector_pressure_score")
+
 
+def stock_cards(metrics: DataFrame, by: Sequence[str] = (), today: Column | None = None) -> DataFrame:
+    """A card for every name of each ``by`` group.
 
-def stock_cards(metrics: DataFrame) -> DataFrame:
-    """A card for every name. It is blank for a name absent on the latest date: old values never stand in."""
-    last_rows = first_per_key(metrics, ["symbol"], F.desc("date"))
-    return last_rows.withColumn("in_snapshot", F.col("date") == latest_date(metrics)).selectExpr(
+    It is blank for a name absent ``today``, by default on the latest date: old values never stand in.
+    """
+    last_rows = first_per_key(metrics, [*by, "symbol"], F.desc("date"))
+    in_snapshot = F.col("date") == (latest_date(metrics) if today is None else today)
+    return last_rows.withColumn("in_snapshot", in_snapshot).selectExpr(
+        *by,
         "symbol",
         "date AS last_date",
         "in_snapshot",
-        *(f"if(in_snapshot, {name}, NULL) AS {name}" for name in _CARD_COLUMNS),
+        *(f"if(in_snapshot, {name}, NULL) AS {name}" for name in CARD_COLUMNS),
     )
 
 
@@ -39,6 +43,11 @@ def stock_card(metrics: DataFrame, symbol: str) -> DataFrame:
 
 
 def stock_histories(metrics: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The four charted series of each ``symbol`` in ``chosen``, with its points numbered by date."""
-    rows = metrics.join(chosen.select("symbol"), "symbol", "left_semi")
-    return rows.select("symbol", "date", F.row_number().over(history()).alias("point_no"), *CHART_COLUMNS)
+    """The ``chart_points`` of each ``symbol`` in ``chosen``."""
+    return chart_points(metrics.join(chosen.select("symbol"), "symbol", "left_semi"))
+
+
+def chart_points(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The four charted series of every name of each ``by`` group, with its points numbered by date."""
+    point_no = F.row_number().over(Window.partitionBy(*by, "symbol").orderBy("date"))
+    return metrics.select(*by, "symbol", "date", point_no.alias("point_no"), *CHART_COLUMNS)

@@ -1,33 +1,48 @@
-"""Dashboard tables, computed from a folder of input tables."""
+"""Dashboard tables, from a folder of input tables or from the table that was ``published`` to a folder."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from borrowdesk.config import Settings
 from borrowdesk.dashboard import dimensions, measures, pages
-from borrowdesk.panel.inputs import Inputs
-from borrowdesk.panel.metrics import with_eligibility
+from borrowdesk.desk.sectors import sector_pressure
+from borrowdesk.panel.inputs import open_inputs
 from borrowdesk.panel.snapshots import latest_snapshot
 from borrowdesk.sources.outputs import OutputFolder, write_parquet
 from borrowdesk.sources.scratch import checkpoint
 
 
-def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_overview(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """The overview page: today's names beside their sector's pressure."""
-    inputs = Inputs(spark, data_dir)
-    return pages.market_overview(checkpoint(with_eligibility(inputs.last_metrics(), inputs.lists())))
-
-
-def stock_cards(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+    inputs = open_inputs(spark, data_dir, settings, published)
+    snapshot = inputs.snapshot(*pages.OVERVIEW_COLUMNS)
+    return pages.market_overview(snapshot, sector_pressure(snapshot, inputs.weights))
+
+
+def stock_cards(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str | None = None,
+    settings: Settings | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """The detail card of every name, or of the one asked for."""
-    inputs = Inputs(spark, data_dir)
-    last_rows = with_eligibility(inputs.last_metrics(), inputs.lists())
+    last_rows = open_inputs(spark, data_dir, settings, published).last_metrics(*pages.CARD_COLUMNS)
     return pages.stock_cards(last_rows) if symbol is None else pages.stock_card(last_rows, symbol)
 
 
-def stock_histories(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def stock_histories(
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None = None,
+    settings: Settings | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """The history charts of the given names, by default those on the current watchlist."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir, settings, published)
     if symbols is not None:
         chosen = spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string")
         return pages.stock_histories(inputs.metrics(), chosen)
@@ -35,36 +50,46 @@ def stock_histories(spark: SparkSession, data_dir: str, symbols: Sequence[str] |
     return pages.stock_histories(metrics, latest_snapshot(metrics).where("hard_to_borrow_flag"))
 
 
-def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_kpis(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """The five headline measures overall and under every month and sector filter."""
-    return measures.kpis_by_grain(Inputs(spark, data_dir).metrics())
+    inputs = open_inputs(spark, data_dir, settings, published)
+    return measures.kpis_by_grain(inputs.metrics(), inputs.thresholds)
 
 
-def htb_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+def htb_colours(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """Each name's monitor colour for the latest date, each month and its whole history."""
+    inputs = open_inputs(spark, data_dir, settings, published)
     needed = ("date", "symbol", "utilization_pct", "borrow_fee_bps", "hard_to_borrow_flag")
-    return measures.colours_by_period(Inputs(spark, data_dir).saved_metrics(*needed))
+    return measures.colours_by_period(inputs.saved_metrics(*needed), inputs.thresholds)
 
 
-def htb_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def htb_trend(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """The number of hard-to-borrow names on each trading date."""
-    return measures.htb_trend(Inputs(spark, data_dir).full_metrics())
+    return measures.htb_trend(open_inputs(spark, data_dir, settings, published).full_metrics())
 
 
-def sector_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sector_dimension(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, published: str | None = None
+) -> DataFrame:
     """Replace the stored sector dimension and return it."""
-    dimension = dimensions.dim_sector(Inputs(spark, data_dir).cleaned())
+    dimension = dimensions.dim_sector(open_inputs(spark, data_dir, published=published).cleaned())
     return write_parquet(dimension, OutputFolder.at(spark, out_dir).sector_dimension)
 
 
-def calendar_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def calendar_activity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """Replace the stored calendar dimension and return the activity on each of its days."""
-    activity = checkpoint(dimensions.daily_activity(Inputs(spark, data_dir).metrics()))
+    activity = checkpoint(dimensions.daily_activity(open_inputs(spark, data_dir, settings, published).metrics()))
     calendar = write_parquet(dimensions.dim_calendar(activity), OutputFolder.at(spark, out_dir).calendar_dimension)
     return dimensions.calendar_join(activity, calendar)
-
-
-def desk_sector_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each desk's sector selection leaves of the metrics table and its views."""
-    inputs = Inputs(spark, data_dir)
-    return dimensions.desk_sector_slices(inputs.metrics(), inputs.table("desk_sectors"))

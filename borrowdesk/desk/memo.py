@@ -12,6 +12,16 @@ from borrowdesk.session import shuffle_width
 from borrowdesk.sources import files
 from borrowdesk.sources.scratch import checkpoint
 
+# The metrics that a memo is made from.
+SOURCE_COLUMNS = (
+    "sector",
+    "utilization_pct",
+    "borrow_fee_bps",
+    "daily_available_change_pct",
+    "daily_fee_change_bps",
+    "hard_to_borrow_flag",
+    "hard_to_borrow_reason",
+)
 DISCLAIMER = "Disclaimer: indicative figures from the lending feed. Not a quote, a locate or investment advice."
 
 _TEMPLATE = """\

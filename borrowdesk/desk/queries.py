@@ -1,43 +1,69 @@
-"""The desk's daily reports, computed from a folder of input tables."""
+"""The desk's daily reports, from a folder of input tables or from the table that was ``published`` to a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from borrowdesk.desk import diagnostics, sectors, watchlist
-from borrowdesk.panel.inputs import Inputs
+from borrowdesk.config import Settings
+from borrowdesk.desk import diagnostics, locates, sectors, watchlist
+from borrowdesk.panel.inputs import open_inputs
 
 
-def sector_pressure_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_pressure_inputs(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """Each sector's mean utilization, mean fee and share of flagged names on the latest date."""
-    return sectors.sector_pressure_inputs(Inputs(spark, data_dir).last_metrics())
+    inputs = open_inputs(spark, data_dir, settings, published)
+    return sectors.sector_pressure_inputs(inputs.snapshot(*sectors.SOURCE_COLUMNS))
 
 
-def top_sectors_by_date(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def top_sectors_by_date(
+    spark: SparkSession, data_dir: str, count: int = 3, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """The sectors under the most borrow pressure on every trading date."""
-    return sectors.top_sectors(sectors.sector_components(Inputs(spark, data_dir).metrics()), count)
+    inputs = open_inputs(spark, data_dir, settings, published)
+    return sectors.top_sectors(sectors.sector_components(inputs.metrics()), count, inputs.weights)
 
 
-def sector_component_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_component_trend(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Each sector's mean utilization and fee over time."""
-    return sectors.sector_component_trend(Inputs(spark, data_dir).metrics())
+    return sectors.sector_component_trend(open_inputs(spark, data_dir, published=published).metrics())
 
 
-def htb_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def htb_watchlist(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """The latest date's hard-to-borrow names, tightest first, marked by whether they can be shorted."""
-    return watchlist.htb_watchlist(Inputs(spark, data_dir).full_snapshot())
+    inputs = open_inputs(spark, data_dir, settings, published)
+    return watchlist.htb_watchlist(inputs.snapshot(*watchlist.WATCHLIST_COLUMNS, "hard_to_borrow_flag"))
 
 
-def monitor_rankings(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def monitor_rankings(
+    spark: SparkSession, data_dir: str, count: int = 10, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """The latest date's leaders in utilization, fee increase, availability decline and days-to-cover."""
-    return watchlist.monitor_rankings(Inputs(spark, data_dir).snapshot(), count)
+    ranked = (ranking.column for ranking in watchlist.MONITOR_RANKINGS)
+    snapshot = open_inputs(spark, data_dir, settings, published).snapshot("sector", "hard_to_borrow_flag", *ranked)
+    return watchlist.monitor_rankings(snapshot, count)
 
 
-def top_htb_names_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_htb_names_by_sector(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """The tightest hard-to-borrow name of each sector on each date."""
-    return watchlist.top_htb_names_by_sector(Inputs(spark, data_dir).full_metrics())
+    return watchlist.top_htb_names_by_sector(open_inputs(spark, data_dir, settings, published).full_metrics())
 
 
-def htb_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def htb_diagnostics(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """How strongly the three axes correlate and how often each fires."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir, settings, published)
     axes = (axis.column for axis in inputs.thresholds.axes)
-    return diagnostics.htb_diagnostics(inputs.saved_metrics("date", *axes))
+    return diagnostics.htb_diagnostics(inputs.saved_metrics("date", *axes), inputs.thresholds)
+
+
+def screen_locate_requests(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
+    """Whether each of the ``locate_requests`` may go ahead, and how much of the last known availability it gets."""
+    inputs = open_inputs(spark, data_dir, settings, published)
+    return locates.screen_requests(inputs.table("locate_requests"), inputs.metrics(), inputs.lists())

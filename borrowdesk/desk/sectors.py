@@ -4,7 +4,6 @@ The score ranks the sectors of one date against each other. It is not comparable
 means the tightest that day. For trends, use the unscaled components.
 """
 
-import datetime
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 
 from borrowdesk.config import EQUAL_WEIGHTS, SectorWeights
 from borrowdesk.functions.stats import finite_mean, share
-from borrowdesk.panel.snapshots import snapshot_on
 from borrowdesk.schemas import SECTOR_PRESSURE
 
+# The metrics that the components are made from.
+SOURCE_COLUMNS = ("sector", "utilization_pct", "borrow_fee_bps", "hard_to_borrow_flag")
 SCALED_COMPONENTS = {"n_util": "avg_utilization", "n_fee": "avg_fee_bps", "n_htb": "htb_ratio"}
 COMPONENTS = tuple(SCALED_COMPONENTS.values())
 
@@ -69,18 +69,14 @@ def score_sectors(components: DataFrame, weights: SectorWeights = EQUAL_WEIGHTS)
     return scaled.withColumn("sector_pressure_score", score)
 
 
-def sector_pressure_inputs(metrics: DataFrame, on_date: datetime.date | None = None) -> DataFrame:
-    """Each sector's three unscaled components on one date, by default the latest."""
-    components = sector_components(snapshot_on(metrics, on_date))
-    return components.where("sector IS NOT NULL").select("sector", *COMPONENTS)
+def sector_pressure_inputs(snapshot: DataFrame) -> DataFrame:
+    """Each sector's three unscaled components in the metrics of one date."""
+    return sector_components(snapshot).where("sector IS NOT NULL").select("sector", *COMPONENTS)
 
 
-def sector_pressure(
-    metrics: DataFrame, on_date: datetime.date | None = None, weights: SectorWeights = EQUAL_WEIGHTS
-) -> DataFrame:
-    """Each sector's components, scaled components and score on one date, by default the latest."""
-    components = sector_components(snapshot_on(metrics, on_date))
-    return score_sectors(components, weights).selectExpr(*SECTOR_PRESSURE.names)
+def sector_pressure(snapshot: DataFrame, weights: SectorWeights = EQUAL_WEIGHTS) -> DataFrame:
+    """Each sector's components, scaled components and score. Given several dates, each is scored on its own."""
+    return score_sectors(sector_components(snapshot), weights).selectExpr(*SECTOR_PRESSURE.names)
 
 
 def top_sectors(components: DataFrame, count: int = 3, weights: SectorWeights = EQUAL_WEIGHTS) -> DataFrame:

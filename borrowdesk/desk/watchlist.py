@@ -1,13 +1,14 @@
 """The names that need attention. In every ranking nulls come last and ties go to the least symbol."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.operators.numbering import number_rows
 from borrowdesk.operators.ranking import top_per_group
+from borrowdesk.operators.reshape import as_rows
 
 WATCHLIST_COLUMNS = (
     "date",
@@ -32,10 +33,13 @@ class Ranking:
     column: str
     descending: bool = True
 
+    def sort_key(self) -> Column:
+        """The metric, signed so that the least comes first."""
+        return -F.col(self.column) if self.descending else F.col(self.column)
+
     def order(self) -> list[Column]:
         """Ascending sort keys, which therefore serve both a sort and a ``min`` over a struct."""
-        value = F.col(self.column)
-        return [value.isNull(), -value if self.descending else value, F.col("symbol")]
+        return [F.isnull(self.column), self.sort_key(), F.col("symbol")]
 
     def leader(self, *columns: str, among: Column | None = None) -> Column:
         """An aggregate: a struct with ``symbol`` and ``columns`` of the first row that satisfies ``among``.
@@ -53,10 +57,10 @@ DAYS_TO_COVER = Ranking("days_to_cover", "days_to_cover_proxy")
 MONITOR_RANKINGS = (UTILIZATION, FEE_INCREASE, AVAILABILITY_DECLINE, DAYS_TO_COVER)
 
 
-def htb_watchlist(snapshot: DataFrame) -> DataFrame:
-    """The snapshot's flagged names with their ``place``, tightest first, and their ``actionability``."""
-    flagged = snapshot.where("hard_to_borrow_flag").selectExpr(*WATCHLIST_COLUMNS)
-    return htb_actionability(number_rows(flagged, UTILIZATION.order(), "place"))
+def htb_watchlist(snapshot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The snapshot's flagged names with their ``place`` in each ``by`` group, tightest first, and ``actionability``."""
+    flagged = snapshot.where("hard_to_borrow_flag").selectExpr(*by, *WATCHLIST_COLUMNS)
+    return htb_actionability(number_rows(flagged, UTILIZATION.order(), "place", by))
 
 
 def htb_actionability(flagged: DataFrame) -> DataFrame:
@@ -64,26 +68,15 @@ def htb_actionability(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("actionability", F.expr("if(short_eligible, 'actionable', 'informational')"))
 
 
-def top_names(snapshot: DataFrame, ranking: Ranking, count: int = 1) -> DataFrame:
-    """The snapshot's first rows in one ranking."""
-    return snapshot.orderBy(*ranking.order()).limit(count)
-
-
-def top_htb_name(snapshot: DataFrame, count: int = 1) -> DataFrame:
-    """The flagged names with the highest utilization, eligible or not."""
-    return top_names(snapshot.where("hard_to_borrow_flag"), UTILIZATION, count)
-
-
-def monitor_rankings(snapshot: DataFrame, count: int = 10) -> DataFrame:
-    """The snapshot's first ``count`` names in each of the four monitor rankings."""
-
-    def board(ranking: Ranking) -> DataFrame:
-        leaders = top_names(snapshot, ranking, count).withColumn("ranking", F.lit(ranking.name))
-        return top_per_group(leaders, ["date"], ranking.order(), count).selectExpr(
-            "ranking", "place", "symbol", "sector", f"{ranking.column} AS ranked_value", "hard_to_borrow_flag"
-        )
-
-    return reduce(DataFrame.unionByName, map(board, MONITOR_RANKINGS))
+def monitor_rankings(snapshot: DataFrame, count: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``count`` names of each ``by`` group of the snapshot in the four monitor rankings, from one pass."""
+    boards = as_rows(
+        {"ranking": ranking.name, "ranked_value": F.col(ranking.column), "sort_key": ranking.sort_key()}
+        for ranking in MONITOR_RANKINGS
+    )
+    entries = snapshot.select(*by, "symbol", "sector", "hard_to_borrow_flag", boards)
+    leaders = top_per_group(entries, [*by, "ranking"], [F.asc_nulls_last("sort_key"), "symbol"], count)
+    return leaders.select(*by, "ranking", "place", "symbol", "sector", "ranked_value", "hard_to_borrow_flag")
 
 
 def top_htb_names_by_sector(metrics: DataFrame) -> DataFrame:

@@ -1,13 +1,19 @@
-"""The panels that most queries start from, derived from a folder of input tables."""
+"""The panels that most queries start from: derived from a folder of input tables, or read from a publication."""
 
-from dataclasses import dataclass
+import datetime
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
+from borrowdesk.config import STANDARD_SETTINGS, SectorWeights, Settings, Thresholds
+from borrowdesk.operators.ranking import first_per_key
 from borrowdesk.panel import metrics
 from borrowdesk.panel.cleaning import clean
-from borrowdesk.panel.snapshots import last_observation, latest_snapshot
+from borrowdesk.panel.eligibility import short_eligibility
+from borrowdesk.panel.snapshots import last_observation, snapshot_on
+from borrowdesk.schemas import FEED, METRICS, PANEL_KEY
+from borrowdesk.sources.outputs import OutputFolder, settings_in_force
 from borrowdesk.sources.scratch import checkpoint
 from borrowdesk.sources.tables import read_table
 
@@ -18,7 +24,15 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
-    thresholds: Thresholds = STANDARD_THRESHOLDS
+    settings: Settings = STANDARD_SETTINGS
+
+    @property
+    def thresholds(self) -> Thresholds:
+        return self.settings.thresholds
+
+    @property
+    def weights(self) -> SectorWeights:
+        return self.settings.weights
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -44,19 +58,64 @@ class Inputs:
         """Some metrics columns, computed once for a query that reads them several times."""
         return checkpoint(self.metrics().selectExpr(*columns))
 
-    def last_metrics(self) -> DataFrame:
-        """Each name's latest metrics row, computed once.
+    def last_metrics(self, *columns: str) -> DataFrame:
+        """The key and some other columns of each name's latest metrics row, computed once.
 
-        These rows hold the whole latest snapshot, so finding and then filtering by the latest date takes
-        one pass over the feed, not two.
+        Only the feed columns behind them are read. These rows hold the whole latest snapshot, so finding and then
+        filtering by the latest date takes one pass over the feed, not two.
         """
         last_rows = last_observation(metrics.with_daily_changes(self.cleaned()))
-        return checkpoint(metrics.with_htb_flag(metrics.with_levels(last_rows), self.thresholds))
+        last_rows = metrics.with_htb_flag(metrics.with_levels(last_rows), self.thresholds)
+        if "short_eligible" in columns:
+            last_rows = short_eligibility(last_rows, self.lists())
+        return checkpoint(_with_key(last_rows, columns))
+
+    def snapshot(self, *columns: str, on_date: datetime.date | None = None) -> DataFrame:
+        """The key and some other metrics columns on one date, by default the latest."""
+        if on_date is None:
+            return snapshot_on(self.last_metrics(*columns), None)
+        rows = self.full_metrics() if "short_eligible" in columns else self.metrics()
+        return snapshot_on(_with_key(rows, columns), on_date)
+
+
+@dataclass(frozen=True)
+class PublishedInputs(Inputs):
+    """The same panels from the metrics table in ``folder``. The feed is not read, and a snapshot is one partition."""
+
+    folder: str = field(kw_only=True)
+
+    def cleaned(self) -> DataFrame:
+        return self.full_metrics().selectExpr(*FEED.names)
+
+    def metrics(self) -> DataFrame:
+        return self.full_metrics().drop("short_eligible")
+
+    def full_metrics(self) -> DataFrame:
+        return self.spark.read.schema(METRICS).parquet(self.folder).selectExpr(*METRICS.names)
+
+    def saved_metrics(self, *columns: str) -> DataFrame:
+        return self.full_metrics().selectExpr(*columns)
+
+    def last_metrics(self, *columns: str) -> DataFrame:
+        return checkpoint(first_per_key(_with_key(self.full_metrics(), columns), ["symbol"], F.desc("date")))
+
+    def snapshot(self, *columns: str, on_date: datetime.date | None = None) -> DataFrame:
+        return snapshot_on(_with_key(self.full_metrics(), columns), on_date)
+
+
+def open_inputs(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> Inputs:
+    """The data folder under ``settings``, by default the standard ones.
+
+    With ``published``, the output folder of an earlier publication, the metrics come from its table instead. Its
+    saved settings then apply, and others are refused.
+    """
+    if published is None:
+        return Inputs(spark, data_dir, settings or STANDARD_SETTINGS)
+    out = OutputFolder(str(published))
+    return PublishedInputs(spark, data_dir, settings_in_force(spark, out, settings), folder=out.metrics_table)
 
-    def snapshot(self) -> DataFrame:
-        """The metrics of the latest date, without ``short_eligible``."""
-        return latest_snapshot(self.last_metrics())
 
-    def full_snapshot(self) -> DataFrame:
-        """All 23 metrics columns on the latest date."""
-        return metrics.with_eligibility(self.snapshot(), self.lists())
+def _with_key(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return rows.selectExpr(*dict.fromkeys([*PANEL_KEY, *columns]))

@@ -1,28 +1,40 @@
-"""Views of the metrics panel, computed from a folder of input tables."""
+"""Views of the panel, from a folder of input tables or from the table that was ``published`` to a folder."""
 
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from borrowdesk.config import Settings
 from borrowdesk.panel import deliveries, snapshots
-from borrowdesk.panel.inputs import Inputs
+from borrowdesk.panel.inputs import Inputs, open_inputs
+from borrowdesk.schemas import METRICS
 
 YEAR_END = datetime.date(2025, 12, 31)
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """Every metric of every name present on the latest trading date."""
-    return Inputs(spark, data_dir).full_snapshot()
+    return open_inputs(spark, data_dir, settings, published).snapshot(*METRICS.names)
 
 
-def snapshot_on_date(spark: SparkSession, data_dir: str, on_date: datetime.date = YEAR_END) -> DataFrame:
+def snapshot_on_date(
+    spark: SparkSession,
+    data_dir: str,
+    on_date: datetime.date = YEAR_END,
+    settings: Settings | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """Every metric on one past date, with eligibility as it stood then."""
-    return snapshots.snapshot_on(Inputs(spark, data_dir).full_metrics(), on_date)
+    return open_inputs(spark, data_dir, settings, published).snapshot(*METRICS.names, on_date=on_date)
 
 
-def first_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_observations(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, published: str | None = None
+) -> DataFrame:
     """How each name looked on the day it entered the feed."""
-    return snapshots.first_observation(Inputs(spark, data_dir).metrics()).select(
+    return snapshots.first_observation(open_inputs(spark, data_dir, settings, published).metrics()).select(
         "symbol",
         "date",
         "sector",

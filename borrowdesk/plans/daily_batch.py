@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from borrowdesk.config import EQUAL_WEIGHTS, STANDARD_THRESHOLDS, SectorWeights, Thresholds
+from borrowdesk.config import Settings
 from borrowdesk.desk.diagnostics import htb_diagnostics
 from borrowdesk.desk.views import METRICS_TABLE
 from borrowdesk.panel.cleaning import clean
@@ -13,29 +13,26 @@ from borrowdesk.quality.audit import stage_row_counts
 from borrowdesk.schemas import FEED
 from borrowdesk.session import run_together
 from borrowdesk.sources.csv_stage import read_stage, write_csv
-from borrowdesk.sources.outputs import OutputFolder, write_report
+from borrowdesk.sources.files import mark_completed
+from borrowdesk.sources.outputs import OutputFolder, adopt_settings, write_report
 from borrowdesk.sources.scratch import checkpoint, temporary_table
 
 
-def run_daily_batch(
-    raw: DataFrame,
-    lists: DataFrame,
-    out_dir: str,
-    thresholds: Thresholds = STANDARD_THRESHOLDS,
-    weights: SectorWeights = EQUAL_WEIGHTS,
-) -> DataFrame:
+def run_daily_batch(raw: DataFrame, lists: DataFrame, out_dir: str, settings: Settings | None = None) -> DataFrame:
     """Replace the CSV stages, memo, diagnostics, published table and views, and return their row counts.
 
     The metrics are computed once, and every output is then written from them side by side. The counts are
     measured on what was saved. Weights that do not sum to 1 never get here: ``SectorWeights`` refuses them.
     """
     spark, out = raw.sparkSession, OutputFolder(out_dir)
-    stages = Stages(spark, out, thresholds, weights)
+    stages = Stages(spark, out, adopt_settings(spark, out, settings))
+    thresholds, weights = stages.settings.thresholds, stages.settings.weights
 
     def save_panels(metrics: DataFrame) -> None:
-        # In this order, so that a later resume finds each stage newer than the one before.
-        write_csv(metrics.selectExpr(*FEED.names), out.cleaned)
-        write_csv(metrics, out.metrics)
+        cleaned = metrics.selectExpr(*FEED.names)
+        run_together(spark, lambda: write_csv(cleaned, out.cleaned), lambda: write_csv(metrics, out.metrics))
+        # Whichever finished first, a later resume must find each stage newer than the one before.
+        mark_completed(spark, out.metrics)
         stages.save_reports(metrics)
 
     def save_derived() -> None:

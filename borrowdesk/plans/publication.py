@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowdesk.config import EQUAL_WEIGHTS, SectorWeights
-from borrowdesk.dashboard.dimensions import sector_slice
-from borrowdesk.desk.views import METRICS_TABLE, VIEW_NAMES, view_definitions
+from borrowdesk.desk.views import (
+    DESK_VIEWS,
+    METRICS_TABLE,
+    SELECTIONS_TABLE,
+    VIEW_NAMES,
+    desk_view_definitions,
+    view_definitions,
+)
 from borrowdesk.operators.reshape import union_labelled
 from borrowdesk.schemas import METRICS
-from borrowdesk.sources.files import qualified, replacing_writer
+from borrowdesk.sources.files import marking_writer, qualified, replacing_writer
+from borrowdesk.sources.keyed_table import Days
 
 
 def publish(metrics: DataFrame, folder: str, weights: SectorWeights = EQUAL_WEIGHTS) -> None:
@@ -19,17 +26,43 @@ def publish(metrics: DataFrame, folder: str, weights: SectorWeights = EQUAL_WEIG
 
 def publish_table(metrics: DataFrame, folder: str) -> None:
     """Replace the table. It is partitioned by date and sorted by sector, which is how dashboards filter."""
-    # Rebalancing gives each date few files, and still splits a large date over many tasks.
-    laid_out = metrics.hint("rebalance", "date").sortWithinPartitions("date", "sector", "symbol")
     # The catalog would resolve a relative path against its warehouse.
     path = qualified(metrics.sparkSession, folder)
-    replacing_writer(laid_out, path).partitionBy("date").saveAsTable(METRICS_TABLE, format="parquet", path=path)
+    writer = replacing_writer(_laid_out(metrics), path).partitionBy("date")
+    writer.saveAsTable(METRICS_TABLE, format="parquet", path=path)
+
+
+def republish_days(metrics: DataFrame, days: Days, folder: str, weights: SectorWeights = EQUAL_WEIGHTS) -> None:
+    """Make ``metrics`` the published rows of these ``days``, and leave the files of all other days as they are."""
+    writer = marking_writer(_laid_out(metrics)).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy="date")
+    for emptied in set(days).difference(metrics.agg(F.collect_set("date")).first()[0]):
+        partition = f"{folder}/date={emptied}"
+        replacing_writer(metrics.drop("date").limit(0), partition).parquet(partition)
+    attach(metrics.sparkSession, folder, weights)
+
+
+def attach(spark: SparkSession, folder: str, weights: SectorWeights = EQUAL_WEIGHTS) -> None:
+    """Enter a table that was published to ``folder`` earlier, perhaps by another session, and its views."""
+    stored = spark.read.schema(METRICS).parquet(folder).schema.toDDL()
+    location = qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS {METRICS_TABLE}")
+    spark.sql(f"CREATE TABLE {METRICS_TABLE} ({stored}) USING parquet PARTITIONED BY (date) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(METRICS_TABLE)
+    register_views(spark, weights)
 
 
 def register_views(spark: SparkSession, weights: SectorWeights = EQUAL_WEIGHTS) -> None:
     """Create or replace the views. They hold no rows, so they follow the table's current content."""
-    for view, query in view_definitions(weights).items():
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    _create_views(spark, view_definitions(weights))
+
+
+def serve_desks(desk_sectors: DataFrame, folder: str) -> None:
+    """Replace the desks' selections, stored in ``folder``, and the ``_by_desk`` views of the table and its views."""
+    path = qualified(desk_sectors.sparkSession, folder)
+    selections = desk_sectors.select("desk", "sector").distinct()
+    replacing_writer(selections, path).saveAsTable(SELECTIONS_TABLE, format="parquet", path=path)
+    _create_views(desk_sectors.sparkSession, desk_view_definitions())
 
 
 def read_published(spark: SparkSession) -> dict[str, DataFrame]:
@@ -38,10 +71,10 @@ def read_published(spark: SparkSession) -> dict[str, DataFrame]:
     return {METRICS_TABLE: table} | {view: spark.table(view) for view in VIEW_NAMES}
 
 
-def read_for_desk(desk_sectors: DataFrame, desk: str) -> dict[str, DataFrame]:
-    """The table and its views by name, cut to one desk's sectors. Scores and the latest date stay the same."""
-    selection = desk_sectors.where(F.col("desk") == desk)
-    return {name: sector_slice(rows, selection) for name, rows in read_published(selection.sparkSession).items()}
+def read_for_desks(spark: SparkSession, desk: str | None = None) -> dict[str, DataFrame]:
+    """The table and its views by name, as each served ``desk`` sees them, or only the one asked for."""
+    wanted = F.lit(True) if desk is None else F.col("desk") == desk
+    return {name: spark.table(view).where(wanted) for name, view in DESK_VIEWS.items()}
 
 
 def publication_summary(spark: SparkSession) -> DataFrame:
@@ -57,3 +90,13 @@ def publication_summary(spark: SparkSession) -> DataFrame:
         )
 
     return union_labelled({name: measure(rows) for name, rows in read_published(spark).items()}, "object_name")
+
+
+def _laid_out(metrics: DataFrame) -> DataFrame:
+    # Rebalancing gives each date few files, and still splits a large date over many tasks.
+    return metrics.hint("rebalance", "date").sortWithinPartitions("date", "sector", "symbol")
+
+
+def _create_views(spark: SparkSession, definitions: dict[str, str]) -> None:
+    for view, query in definitions.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

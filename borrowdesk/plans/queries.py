@@ -1,37 +1,53 @@
-"""Jobs run from a folder of input tables. Without ``out_dir``, each writes to a new shared folder."""
+"""Jobs run from a folder of input tables. Without ``out_dir``, each writes to a new shared folder.
+
+An output folder keeps to one set of ``settings``: those of the first job that wrote metrics to it, until
+``apply_new_settings`` changes them. ``published`` names the output folder of an earlier publication, whose table a
+job then reads in place of the feed.
+"""
 
 import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from borrowdesk.config import EQUAL_WEIGHTS, STANDARD_THRESHOLDS, SectorWeights, Thresholds
-from borrowdesk.desk import memo
+from borrowdesk.config import SectorWeights, Settings, Thresholds
+from borrowdesk.dashboard import desks
+from borrowdesk.desk import memo, sectors
+from borrowdesk.desk.views import METRICS_TABLE
+from borrowdesk.operators.reshape import union_labelled
 from borrowdesk.panel.deliveries import read_delivered_lines
-from borrowdesk.panel.inputs import Inputs
+from borrowdesk.panel.inputs import Inputs, open_inputs
+from borrowdesk.panel.snapshots import latest_snapshot
 from borrowdesk.plans import database_load, ingest, publication
 from borrowdesk.plans.daily_batch import run_daily_batch
+from borrowdesk.plans.serving import change_settings, control_totals, serve_store
 from borrowdesk.plans.stages import Stages, export_sorted
 from borrowdesk.plans.store import PanelStore
 from borrowdesk.quality.reconciliation import score_parity
 from borrowdesk.session import run_together
 from borrowdesk.sources.csv_stage import read_raw_feed
 from borrowdesk.sources.jdbc import Database
-from borrowdesk.sources.outputs import OutputFolder
-from borrowdesk.sources.scratch import checkpoint
+from borrowdesk.sources.outputs import OutputFolder, adopt_settings
+from borrowdesk.sources.scratch import checkpoint, scratch_table
+
+# A rule that looks harder at supply than at cost and crowding, and warns earlier.
+SUPPLY_LED_SETTINGS = Settings(
+    Thresholds(utilization_pct=80.0, fee_bps=400.0, days_to_cover=3.0, availability_drop_pct=-10.0, fee_jump_bps=50.0),
+    SectorWeights(utilization=0.6, fee=0.2, htb=0.2),
+)
 
 
 def daily_batch_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    thresholds: Thresholds = STANDARD_THRESHOLDS,
-    weights: SectorWeights = EQUAL_WEIGHTS,
+    settings: Settings | None = None,
     feed_csv: str | None = None,
 ) -> DataFrame:
     """Run the whole daily batch, on ``lending_feed`` or a raw feed in CSV, and return the size of each stage."""
     inputs = Inputs(spark, data_dir)
     raw = inputs.feed() if feed_csv is None else read_raw_feed(spark, feed_csv)
-    return run_daily_batch(raw, inputs.lists(), OutputFolder.at(spark, out_dir).root, thresholds, weights)
+    return run_daily_batch(raw, inputs.lists(), OutputFolder.at(spark, out_dir).root, settings)
 
 
 def ingest_feed_files(
@@ -52,10 +68,11 @@ def clean_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def daily_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, thresholds: Thresholds = STANDARD_THRESHOLDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Compute the metrics of every cleaned row, save them as CSV and return them."""
-    inputs, stages = Inputs(spark, data_dir), Stages(spark, OutputFolder.at(spark, out_dir), thresholds)
+    inputs, out = _open(spark, data_dir, out_dir, settings)
+    stages = Stages(spark, out, inputs.settings)
     stages.save_metrics(inputs.lists(), inputs.cleaned())
     return stages.metrics()
 
@@ -65,35 +82,53 @@ def sector_pressure(
     data_dir: str,
     out_dir: str | None = None,
     on_date: datetime.date | None = None,
-    weights: SectorWeights = EQUAL_WEIGHTS,
+    settings: Settings | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Score the sectors on one date, by default the latest, save the table as CSV and return it."""
-    inputs, stages = Inputs(spark, data_dir), Stages(spark, OutputFolder.at(spark, out_dir), weights=weights)
-    stages.save_sector_pressure(inputs.last_metrics() if on_date is None else inputs.metrics(), on_date)
+    inputs, out = _open(spark, data_dir, out_dir, settings, published)
+    stages = Stages(spark, out, inputs.settings)
+    stages.save_sector_pressure(inputs.snapshot(*sectors.SOURCE_COLUMNS, on_date=on_date))
     return stages.sector_pressure()
 
 
-def desk_memo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def desk_memo(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """Write the latest date's memo as Markdown and return its facts and text."""
-    return Stages(spark, OutputFolder.at(spark, out_dir)).save_memo(Inputs(spark, data_dir).snapshot())
+    inputs, out = _open(spark, data_dir, out_dir, settings, published)
+    return Stages(spark, out, inputs.settings).save_memo(inputs.snapshot(*memo.SOURCE_COLUMNS))
 
 
-def memo_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def memo_archive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """Write the memo of every trading date and return their facts."""
-    memos = checkpoint(memo.desk_memo(Inputs(spark, data_dir).metrics()))
-    memo.write_memo_archive(memos, OutputFolder.at(spark, out_dir).memo_archive)
+    inputs, out = _open(spark, data_dir, out_dir, settings, published)
+    memos = checkpoint(memo.desk_memo(inputs.metrics(), inputs.thresholds, inputs.weights))
+    memo.write_memo_archive(memos, out.memo_archive)
     return memos.drop("memo")
 
 
-def resume_from_saved_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_from_saved_stage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Complete the batch in three separate runs, each given only what it needs, and return the saved metrics.
 
     Stages that an earlier call completed in ``out_dir`` are reused.
     """
-    inputs, out = Inputs(spark, data_dir), OutputFolder.at(spark, out_dir)
+    inputs, out = _open(spark, data_dir, out_dir, settings)
     Stages(spark, out).resume(raw=inputs.feed(), until="cleaned")
-    Stages(spark, out).resume(lists=inputs.lists(), until="metrics")
-    Stages(spark, out).resume()
+    Stages(spark, out, inputs.settings).resume(lists=inputs.lists(), until="metrics")
+    Stages(spark, out, inputs.settings).resume()
     return Stages(spark, out).metrics()
 
 
@@ -103,34 +138,100 @@ def export_sorted_panel(spark: SparkSession, data_dir: str, out_dir: str | None
     return exported.select("row_no", "symbol", "date", "available_borrow_qty", "borrow_fee_bps")
 
 
-def publish_table_and_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_table_and_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Replace the catalog's metrics table and views, and return control totals read back from them."""
-    publication.publish(Inputs(spark, data_dir).full_metrics(), OutputFolder.at(spark, out_dir).metrics_table)
+    inputs, out = _open(spark, data_dir, out_dir, settings)
+    publication.publish(inputs.full_metrics(), out.metrics_table, inputs.weights)
     return checkpoint(publication.publication_summary(spark))
 
 
-def sector_pressure_parity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def desk_sector_slices(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    desk: str | None = None,
+    settings: Settings | None = None,
+    published: str | None = None,
+) -> DataFrame:
+    """Serve the table and its four views cut to each desk's sectors, and return what they hold for a desk or for all.
+
+    The served views are named like the originals with ``_by_desk`` appended, and are filtered by their column ``desk``.
+    """
+    _serve_from_catalog(*_open(spark, data_dir, out_dir, settings, published), published)
+    return checkpoint(desks.slice_summary(publication.read_for_desks(spark, desk)))
+
+
+def build_desk_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings | None = None,
+    published: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: Mapping[str, str] | None = None,
+    connections: int = Database.max_connections,
+) -> DataFrame:
+    """Save every desk's dashboard datasets and the market's memo from a publication, and return control totals.
+
+    The metrics are published first, in the catalog or at ``jdbc_url``, unless ``published`` names the output folder
+    of a run that did so. Of the input tables, only ``desk_sectors`` is then read.
+    """
+    inputs, out = _open(spark, data_dir, out_dir, settings, published)
+    selections = inputs.table("desk_sectors")
+    if jdbc_url is None:
+        _serve_from_catalog(inputs, out, published)
+        metrics = spark.table(METRICS_TABLE)
+    else:
+        database = Database(spark, jdbc_url, jdbc_properties or {}, connections)
+        if published is None:
+            database_load.load_metrics(inputs.full_metrics(), database, out.rejected_database_rows, inputs.weights)
+        database_load.serve_desks(selections, database)
+        metrics = scratch_table(database_load.read_loaded_metrics(database))
+    datasets = desks.desk_datasets(metrics, selections, inputs.settings)
+    totals, _ = run_together(
+        spark,
+        lambda: checkpoint(desks.save_dashboards(datasets, selections, out.dashboards)),
+        lambda: Stages(spark, out, inputs.settings).save_memo(latest_snapshot(metrics)),
+    )
+    return totals
+
+
+def sector_pressure_parity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Save the sector table, publish the views, and compare the two sets of scores."""
-    metrics = checkpoint(Inputs(spark, data_dir).full_metrics())
-    stages = Stages(spark, OutputFolder.at(spark, out_dir))
+    inputs, out = _open(spark, data_dir, out_dir, settings)
+    metrics, stages = checkpoint(inputs.full_metrics()), Stages(spark, out, inputs.settings)
     run_together(
         spark,
-        lambda: stages.save_sector_pressure(metrics),
-        lambda: publication.publish(metrics, stages.out.metrics_table),
+        lambda: stages.save_sector_pressure(latest_snapshot(metrics)),
+        lambda: publication.publish(metrics, out.metrics_table, inputs.weights),
     )
     return checkpoint(score_parity(stages.sector_pressure(), spark.sql("SELECT * FROM v_sector_pressure")))
 
 
 def load_metrics_database(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, jdbc_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: Mapping[str, str] | None = None,
+    connections: int = Database.max_connections,
+    settings: Settings | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Refresh a database's metrics table and views, and return daily control totals read back from it.
 
-    Without ``jdbc_url``, the database is an embedded one in the output folder, which a cluster cannot use.
+    ``jdbc_properties`` such as ``user`` and ``password`` stay out of the address, and ``connections`` is the number
+    of tasks that write or read at once. Without ``jdbc_url``, the database is an embedded one in the output folder,
+    which a cluster cannot use.
     """
-    out = OutputFolder.at(spark, out_dir)
-    database = Database(spark, jdbc_url) if jdbc_url else Database.embedded(spark, out.database)
-    rejected = database_load.load_metrics(Inputs(spark, data_dir).full_metrics(), database, out.rejected_database_rows)
+    inputs, out = _open(spark, data_dir, out_dir, settings, published)
+    address = jdbc_url or Database.embedded(spark, out.database).url
+    database = Database(spark, address, jdbc_properties or {}, connections)
+    rejected = database_load.load_metrics(inputs.full_metrics(), database, out.rejected_database_rows, inputs.weights)
     return checkpoint(database_load.load_summary(database_load.read_loaded_metrics(database), rejected))
 
 
@@ -142,30 +243,84 @@ def merge_feed_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.reported()
 
 
-def refresh_metrics_after_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_metrics_after_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Merge the updates, recompute the metrics that they disturb and return the stored metrics."""
-    inputs = Inputs(spark, data_dir)
-    store = _current_store(inputs, OutputFolder.at(spark, out_dir))
+    inputs, out = _open(spark, data_dir, out_dir, settings)
+    store = _current_store(inputs, out)
     store.merge_updates(inputs.table("feed_updates"))
-    store.refresh_metrics(inputs.lists())
-    return store.metrics.read()
+    _refresh(store, inputs, out)
+    return store.metrics.table.read()
 
 
 def append_delivered_days(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_folder: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Add new deliveries to the stored panel and metrics, and return the metrics rows that this run added."""
-    inputs = Inputs(spark, data_dir)
-    store = _current_store(inputs, OutputFolder.at(spark, out_dir))
-    before = store.metrics.version()
+    inputs, out = _open(spark, data_dir, out_dir, settings)
+    store = _current_store(inputs, out)
+    before = store.metrics.table.version()
     store.append_lines(inputs.table("feed_lines") if csv_folder is None else read_delivered_lines(spark, csv_folder))
-    store.refresh_metrics(inputs.lists())
+    _refresh(store, inputs, out)
     return store.metrics_added_since(before)
 
 
+def apply_new_settings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = SUPPLY_LED_SETTINGS
+) -> DataFrame:
+    """Put new settings, and the current lists, into force for the stored metrics and everything served from them.
+
+    Returns control totals of the table, views, memo and diagnostics after each ``phase``: 'standard' as they were,
+    'changed', and 'refreshed' by an ordinary later run that applies ``feed_updates`` and is given no settings.
+    """
+    inputs, out = _open(spark, data_dir, out_dir, None)
+    store = PanelStore(spark, out.store)
+    if store.metrics.table.note() is None:
+        store = _current_store(inputs, out)
+    serve_store(out, store)
+    phases = {"standard": control_totals(spark, out)}
+    change_settings(out, inputs.lists(), settings)
+    phases["changed"] = control_totals(spark, out)
+    refresh_metrics_after_updates(spark, data_dir, out.root)
+    phases["refreshed"] = control_totals(spark, out)
+    return union_labelled(phases, "phase")
+
+
+def _open(
+    spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings | None, published: str | None = None
+) -> tuple[Inputs, OutputFolder]:
+    """A job's inputs and output folder, which must agree on the settings."""
+    out = OutputFolder.at(spark, out_dir)
+    if published is None:
+        return Inputs(spark, data_dir, adopt_settings(spark, out, settings)), out
+    inputs = open_inputs(spark, data_dir, settings, published)
+    adopt_settings(spark, out, inputs.settings)
+    return inputs, out
+
+
+def _serve_from_catalog(inputs: Inputs, out: OutputFolder, published: str | None) -> None:
+    if published is None:
+        publication.publish(inputs.full_metrics(), out.metrics_table, inputs.weights)
+    else:
+        publication.attach(inputs.spark, OutputFolder(published).metrics_table, inputs.weights)
+    publication.serve_desks(inputs.table("desk_sectors"), out.desk_selections)
+
+
 def _current_store(inputs: Inputs, out: OutputFolder) -> PanelStore:
     """The store in the output folder, built from the feed if it is new, with its metrics up to date."""
     store = PanelStore(inputs.spark, out.store)
     store.initialize(inputs.feed())
-    store.refresh_metrics(inputs.lists())
+    store.metrics.refresh(inputs.lists(), inputs.thresholds)
     return store
+
+
+def _refresh(store: PanelStore, inputs: Inputs, out: OutputFolder) -> None:
+    """Bring the stored metrics up to date, and also what is served from them, once they have been published."""
+    store.metrics.refresh(inputs.lists(), inputs.thresholds)
+    if store.published_as() is not None:
+        serve_store(out, store)

@@ -1,6 +1,5 @@
 """The stages of the batch. Each saves its result, so that any later one can be started alone."""
 
-import datetime
 import logging
 from dataclasses import dataclass
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from borrowdesk.config import EQUAL_WEIGHTS, STANDARD_THRESHOLDS, SectorWeights, Thresholds
+from borrowdesk.config import STANDARD_SETTINGS, Settings
 from borrowdesk.desk.memo import desk_memo, write_memo
 from borrowdesk.desk.sectors import sector_pressure
 from borrowdesk.operators.numbering import number_scanned_rows
@@ -33,8 +32,7 @@ class Stages:
 
     spark: SparkSession
     out: OutputFolder
-    thresholds: Thresholds = STANDARD_THRESHOLDS
-    weights: SectorWeights = EQUAL_WEIGHTS
+    settings: Settings = STANDARD_SETTINGS
 
     def save_cleaned(self, raw: DataFrame) -> tuple[int, int]:
         """Clean the raw feed into the cleaned stage. Returns the rows read and the rows kept."""
@@ -46,17 +44,17 @@ class Stages:
 
     def save_metrics(self, lists: DataFrame, cleaned: DataFrame | None = None) -> None:
         """Write the metrics stage, from the saved cleaned stage unless other rows are given."""
-        metrics = compute_metrics(self.cleaned() if cleaned is None else cleaned, lists, self.thresholds)
+        metrics = compute_metrics(self.cleaned() if cleaned is None else cleaned, lists, self.settings.thresholds)
         write_csv(metrics, self.out.metrics)
 
-    def save_sector_pressure(self, metrics: DataFrame, on_date: datetime.date | None = None) -> None:
-        """Write the sector table of one date, by default the latest, with the highest score first."""
-        scores = sector_pressure(metrics, on_date, self.weights)
+    def save_sector_pressure(self, snapshot: DataFrame) -> None:
+        """Write the snapshot's sector table, with the highest score first."""
+        scores = sector_pressure(snapshot, self.settings.weights)
         write_csv(scores.orderBy(F.desc("sector_pressure_score"), "sector"), self.out.sector_pressure)
 
     def save_memo(self, snapshot: DataFrame) -> DataFrame:
         """Write the snapshot's memo, and return its facts and text."""
-        memo = checkpoint(desk_memo(snapshot, self.thresholds, self.weights))
+        memo = checkpoint(desk_memo(snapshot, self.settings.thresholds, self.settings.weights))
         write_memo(memo, self.out.memo)
         return memo
 

@@ -36,15 +36,23 @@ def panel_gaps(panel: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-def market_coverage(panel: DataFrame, universe: DataFrame) -> DataFrame:
-    """Per market and weekday, how many of the expected names reported. An outage or holiday shows as 0."""
+def market_coverage(panel: DataFrame, universe: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per market and weekday, how many of the expected names reported, and what the holiday calendar makes of that.
+
+    A day without reports has the ``status`` 'closed' if the calendar lists a full closure, and is an 'outage' if not.
+    A day with reports is 'trading', or 'open_on_holiday' where the calendar contradicts them.
+    """
     reports = panel.selectExpr("symbol", "date", "true AS reported")
     grid = panel_spine(universe, panel).join(home_markets(universe), "symbol")
+    closures = holidays.where("closure = 'full_day'").selectExpr("market", "date", "true AS shut").distinct()
+    status = "if(reported_names = 0, if(shut, 'closed', 'outage'), if(shut, 'open_on_holiday', 'trading'))"
     return (
         grid.join(reports, ["symbol", "date"], "left")
         .groupBy("market", "date")
         .agg(F.count("*").alias("expected_names"), F.count("reported").alias("reported_names"))
-        .withColumn("coverage", F.expr("reported_names / expected_names"))
+        .join(closures, ["market", "date"], "left")
+        .withColumns({"coverage": F.expr("reported_names / expected_names"), "status": F.expr(status)})
+        .drop("shut")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from borrowdesk.config import STANDARD_FAULT_RATES, FaultRates
+from borrowdesk.config import STANDARD_FAULT_RATES, STANDARD_SETTINGS, FaultRates, Settings
 from borrowdesk.operators.reshape import union_labelled
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.quality import audit, checks, coverage, faults, reconciliation
@@ -16,17 +16,17 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({stage: checks.check_constraints(rows) for stage, rows in stages.items()}, "stage")
 
 
-def check_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_invariants(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Violations of the rules that every metrics row should keep."""
-    return checks.check_invariants(Inputs(spark, data_dir).metrics())
+    return checks.check_invariants(Inputs(spark, data_dir, settings).metrics(), settings.thresholds)
 
 
-def check_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_signals(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Whether the axes are still distinct signals and the sector scores sound."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     axes = (axis.column for axis in inputs.thresholds.axes)
     metrics = inputs.saved_metrics("date", "sector", "hard_to_borrow_flag", *axes)
-    return checks.check_signals(metrics, inputs.table("stock_universe"))
+    return checks.check_signals(metrics, inputs.table("stock_universe"), settings.weights)
 
 
 def check_eligibility_lists(spark: SparkSession, data_dir: str, expected_size: int = 100) -> DataFrame:
@@ -48,9 +48,10 @@ def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each market's listed names that reported on each weekday."""
+    """The share of each market's listed names that reported on each weekday, with outages told from holidays."""
     inputs = Inputs(spark, data_dir)
-    return coverage.market_coverage(_cleaned_keys(inputs), inputs.table("stock_universe"))
+    universe, holidays = inputs.table("stock_universe"), inputs.table("market_holidays")
+    return coverage.market_coverage(_cleaned_keys(inputs), universe, holidays)
 
 
 def universe_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_conflicts(Inputs(spark, data_dir).feed())
 
 
-def carried_fee_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def carried_fee_spells(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Where cleaning carried a fee over days without one, and the flags that rest on it."""
-    return audit.carried_fee_spells(Inputs(spark, data_dir).feed())
+    return audit.carried_fee_spells(Inputs(spark, data_dir).feed(), settings.thresholds)
 
 
 def inject_feed_faults(

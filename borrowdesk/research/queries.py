@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from borrowdesk.desk.sectors import sector_pressure
+from borrowdesk.config import STANDARD_SETTINGS, Settings
+from borrowdesk.desk.sectors import SOURCE_COLUMNS, sector_pressure
 from borrowdesk.panel.cleaning import first_rows
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.research import (
@@ -24,20 +25,20 @@ from borrowdesk.sources.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 
-def htb_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def htb_episodes(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Every spell in which a name was hard to borrow, with its length and peak fee."""
-    return episodes.htb_episodes(Inputs(spark, data_dir).metrics())
+    return episodes.htb_episodes(Inputs(spark, data_dir, settings).metrics())
 
 
-def htb_episode_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def htb_episode_survival(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """How long names stay hard to borrow in each sector."""
-    return episodes.episode_survival(htb_episodes(spark, data_dir))
+    return episodes.episode_survival(htb_episodes(spark, data_dir, settings))
 
 
-def watchlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_changes(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """The names that joined or left the watchlist on each trading date."""
     needed = (*PANEL_KEY, "sector", "hard_to_borrow_flag", "hard_to_borrow_reason")
-    return episodes.watchlist_changes(Inputs(spark, data_dir).saved_metrics(*needed))
+    return episodes.watchlist_changes(Inputs(spark, data_dir, settings).saved_metrics(*needed))
 
 
 def sector_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def sector_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.sector_membership_history(Inputs(spark, data_dir).cleaned())
 
 
-def eligibility_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligibility_spells(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Each name's unbroken spells of short-sale eligibility, and its hard-to-borrow days in them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return membership.eligibility_spells(inputs.lists(), inputs.metrics())
 
 
@@ -56,51 +57,52 @@ def surviving_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.surviving_symbols(Inputs(spark, data_dir).table("stock_universe"))
 
 
-def restated_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_flags(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """The past hard-to-borrow flags that the corrections overturn."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     reported = checkpoint(first_rows(inputs.feed()).selectExpr(*FEED.names))
-    return replay.restated_flags(reported, inputs.table("feed_updates"))
+    return replay.restated_flags(reported, inputs.table("feed_updates"), settings.thresholds)
 
 
-def watchlist_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_as_known(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """What late data hid from, or wrongly put on, each evening's watchlist."""
-    return replay.watchlist_as_known(Inputs(spark, data_dir).feed())
+    return replay.watchlist_as_known(Inputs(spark, data_dir).feed(), settings.thresholds)
 
 
-def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """How each day's watchlist would differ under each alternative rule."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return sensitivity.threshold_sensitivity(inputs.metrics(), inputs.table("rule_sets"))
 
 
-def sector_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_weight_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """The latest sector ranking under each alternative weighting. Refused weightings are logged."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     rule_sets = inputs.table("rule_sets")
     for refused in sensitivity.refused_rule_sets(rule_sets).toLocalIterator():
         log.warning("Rule set %r is refused: %s", refused.rule_set, refused.refusal)
-    return sensitivity.sector_weight_sensitivity(sector_pressure(inputs.last_metrics()), rule_sets)
+    pressure = sector_pressure(inputs.snapshot(*SOURCE_COLUMNS), settings.weights)
+    return sensitivity.sector_weight_sensitivity(pressure, rule_sets)
 
 
-def axis_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def axis_overlap(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """How often each combination of tight supply, high cost and crowding occurs."""
-    return signals.axis_overlap(Inputs(spark, data_dir).metrics())
+    return signals.axis_overlap(Inputs(spark, data_dir, settings).metrics(), settings.thresholds)
 
 
-def escalator_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def escalator_hit_rates(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Whether dropping availability and spiking fees warn of a coming flag."""
-    return signals.escalator_hit_rates(Inputs(spark, data_dir).metrics())
+    return signals.escalator_hit_rates(Inputs(spark, data_dir, settings).metrics(), settings.thresholds)
 
 
-def colour_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def colour_outlook(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """The chance of each monitor colour 1, 5 and 20 observations ahead, per sector."""
-    return signals.colour_outlook(Inputs(spark, data_dir).metrics())
+    return signals.colour_outlook(Inputs(spark, data_dir, settings).metrics(), settings.thresholds)
 
 
-def fee_spike_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_spike_decay(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """How quickly fee spikes fade in each sector."""
-    return fees.fee_spike_decay(Inputs(spark, data_dir).metrics())
+    return fees.fee_spike_decay(Inputs(spark, data_dir, settings).metrics(), settings.thresholds)
 
 
 def utilization_fee_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +110,9 @@ def utilization_fee_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.utilization_fee_lead_lag(Inputs(spark, data_dir).metrics())
 
 
-def fee_curve_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_curve_by_utilization(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """What borrowing typically costs at each level of utilization, per sector."""
-    return fees.fee_curve_by_utilization(Inputs(spark, data_dir).metrics())
+    return fees.fee_curve_by_utilization(Inputs(spark, data_dir, settings).metrics(), settings.thresholds)
 
 
 def rolling_borrow_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +130,9 @@ def monthly_spread_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.monthly_spread_revenue(Inputs(spark, data_dir).metrics())
 
 
-def loan_book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_book_exposure(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """The size, collateral, cost and concentration of each sector's daily loan book."""
-    return exposure.loan_book_exposure(Inputs(spark, data_dir).metrics())
+    return exposure.loan_book_exposure(Inputs(spark, data_dir, settings).metrics())
 
 
 def daily_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +147,9 @@ def approx_axis_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.approx_axis_quantiles(Inputs(spark, data_dir).metrics())
 
 
-def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_names(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """About how many different names were flagged, or sharply declining, over each trailing four weeks."""
-    return distributions.approx_distinct_names(Inputs(spark, data_dir).metrics())
+    return distributions.approx_distinct_names(Inputs(spark, data_dir, settings).metrics(), settings.thresholds)
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,9 +163,9 @@ def comoving_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.comoving_pairs(inputs.metrics(), inputs.table("stock_universe"))
 
 
-def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def comovement_groups(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """The groups of names that chains of co-moving pairs connect."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     metrics = inputs.saved_metrics(*PANEL_KEY, "utilization_pct", "hard_to_borrow_flag")
     pairs = comovement.comoving_pairs(metrics, inputs.table("stock_universe"))
     return comovement.comovement_groups(pairs, metrics)

@@ -14,6 +14,7 @@ SYMBOLS = ["AB", "AB ", "ab", "", "NULL", "1E5", 'Q"T,1', "ﬁX", "😀" * 16, "
 SECTORS = ["Mills", "Mills ", "Cafés, Inns & Bars", "", "ALL", "x" * 65]
 NOTES = ["clean", "clean", "missing_fee", "negative_qty", "duplicate", "", ' said "hold",\r\nthen left \\']
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf]
+CLOSURES = ["full_day", "full_day", "early_close", None]
 HEADER = ",".join(FEED.names)
 
 
@@ -29,6 +30,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "eligibility_lists": _lists(),
         "rule_sets": _rule_sets(),
         "desk_sectors": _records("desk_sectors", [("north", "Mills")] * 2 + [("north", ""), ("south", "mills")]),
+        "market_holidays": _records("market_holidays", [("west", day(3), None, closure) for closure in CLOSURES]),
+        "locate_requests": _requests(chance),
     }
 
 
@@ -127,6 +130,17 @@ def _statements(chance: random.Random, feed: list[dict]) -> list[dict]:
     ]
 
 
+def _requests(chance: random.Random) -> list[dict]:
+    """A third of the requests queue for one quote, and some ask for more than a sum of longs can hold."""
+    quantities = [1, 1, 2, 50, 400, 0, -5, None, 2**63 - 1]
+    queued = [(number, "AB", day(5 + number % 3), number % 4) for number in range(0, 600, 3)]
+    spread = [
+        (number, chance.choice([*SYMBOLS, "SILENT", None]), day(chance.choice(DAYS)), chance.choice(quantities))
+        for number in range(600, 1000)
+    ]
+    return _records("locate_requests", [*queued, *spread, *spread[:5], (None, "AB", day(7), 3), (1, "AB", None, 3)])
+
+
 def _universe() -> list[dict]:
     listed = [(symbol, SECTORS[rank % 3], "west", None, None, None) for rank, symbol in enumerate(SYMBOLS[:-1])]
     listings = [

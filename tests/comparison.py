@@ -10,6 +10,17 @@ from pyspark.sql import DataFrame
 from borrowdesk import sql
 from borrowdesk.schemas import INPUT_TABLES
 
+# These queries replace the same catalog or database table, so they must not overlap.
+PUBLISHING = {
+    "apply_new_settings",
+    "build_desk_dashboards",
+    "daily_batch_run",
+    "desk_sector_slices",
+    "load_metrics_database",
+    "publish_table_and_views",
+    "sector_pressure_parity",
+}
+
 
 def defined_result(name: str, data_dir: str | Path) -> pa.Table:
     """The result of a plain SQL definition over a folder of input tables."""
@@ -17,7 +28,8 @@ def defined_result(name: str, data_dir: str | Path) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             path = Path(data_dir) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            if path.exists():
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return database.sql(sql.definition(name)).to_arrow_table()
 
 

@@ -12,6 +12,7 @@ from borrowdesk.sources.scratch import scratch_table
 from tests.awkward_market import awkward_tables
 from tests.sessions import settings
 from tests.tables import feed, quote, write_tables
+from tests.worked_market import nine_weeks, one_week
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,8 @@ def many_tasks(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About two hundred names over six months."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,6 +60,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def one_week_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("one_week"), **one_week())
+
+
+@pytest.fixture(scope="session")
+def nine_weeks_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("nine_weeks"), **nine_weeks())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -72,9 +72,10 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns as tuples, sorted with nulls first; a single column as plain values."""
-    found = [tuple(row) for row in rows.select(*columns).collect()]
+    selected = rows.select(*columns)
+    found = [tuple(row) for row in selected.collect()]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
-    return [row[0] for row in found] if len(columns) == 1 else found
+    return [row[0] for row in found] if len(selected.columns) == 1 else found
 
 
 def _arrow(name: str, rows: list[dict]) -> pa.Table:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from borrowdesk import SectorWeights, Thresholds
+from borrowdesk import SectorWeights, Settings, Thresholds
 from borrowdesk.desk.sectors import COMPONENTS, sector_pressure, sector_pressure_inputs
 from borrowdesk.desk.watchlist import WATCHLIST_COLUMNS
 from borrowdesk.panel.snapshots import latest_snapshot
@@ -44,10 +44,10 @@ def csv_rows(folder: str | Path) -> list[dict]:
 
 
 def test_a_second_batch_replaces_every_output(spark, raw, lists, tmp_path):
-    run_daily_batch(feed(spark, quote("OLD", 9, sector="Gone")), lists, str(tmp_path))
+    rule = Settings(Thresholds(fee_bps=40, axes_required=1), SectorWeights(0.5, 0.5, 0))
+    run_daily_batch(feed(spark, quote("OLD", 9, sector="Gone")), lists, str(tmp_path), rule)
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rule = Thresholds(fee_bps=40, axes_required=1)
-        counts = run_daily_batch(raw, lists, str(tmp_path), rule, SectorWeights(0.5, 0.5, 0))
+        counts = run_daily_batch(raw, lists, str(tmp_path), rule)
     expected = {"raw": 4, "cleaned": 3, "metrics": 3, "table": 3, "sector_pressure": 2, "watchlist": 1}
     assert dict(values(counts, "stage", "row_count")) == expected
     scores = [(row["sector"], row["sector_pressure_score"]) for row in csv_rows(tmp_path / "sector_pressure")]
@@ -98,11 +98,11 @@ def test_views_agree_with_the_functions_and_follow_the_table(spark, awkward_metr
     columns = spark.table("daily_metrics").columns
     metrics.where(F.col("date") == day(3)).select(*columns).write.insertInto("daily_metrics")
 
-    scores = sector_pressure(metrics, weights=weights)
+    scores = sector_pressure(latest_snapshot(metrics), weights)
     expected = {
         "daily_metrics": metrics,
         "v_latest_snapshot": latest_snapshot(metrics),
-        "v_sector_pressure_inputs": sector_pressure_inputs(metrics),
+        "v_sector_pressure_inputs": sector_pressure_inputs(latest_snapshot(metrics)),
         "v_sector_pressure": scores.select("sector", *COMPONENTS, "sector_pressure_score"),
         "v_hard_to_borrow": latest_snapshot(metrics).where("hard_to_borrow_flag").select(*WATCHLIST_COLUMNS),
     }
@@ -116,9 +116,10 @@ def test_the_table_is_stored_in_the_folder_named_even_by_a_relative_path(worked_
 
 
 def test_a_desk_sees_its_sectors_with_unchanged_scores(spark, worked_metrics, tmp_path):
-    publication.publish(worked_metrics, str(tmp_path))
+    publication.publish(worked_metrics, str(tmp_path / "metrics"))
     chosen = [("north", "Beta"), ("north", "Beta"), ("north", "alpha"), ("south", "Gamma")]
     selections = table(spark, "desk_sectors", [{"desk": desk, "sector": sector} for desk, sector in chosen])
-    served = publication.read_for_desk(selections, "north")
+    publication.serve_desks(selections, str(tmp_path / "selections"))
+    served = publication.read_for_desks(spark, "north")
     assert [values(rows, "sector") for rows in served.values()] == [["Beta"] * 4] + [["Beta"]] * 4
     assert values(served["v_sector_pressure"], "sector_pressure_score") == [pytest.approx(67.948718)]

@@ -12,7 +12,7 @@ def shared_session(spark, monkeypatch):
 
 
 def test_options_reach_the_query(spark, awkward_dir, tmp_path):
-    options = ["--on-date", "2026-01-07", "--weights", '{"utilization": 0, "fee": 1, "htb": 0}']
+    options = ["--on-date", "2026-01-07", "--settings", '{"weights": {"utilization": 0, "fee": 1, "htb": 0}}']
     cli.main(["sector_pressure", awkward_dir, *options, "--out-dir", str(tmp_path), "--save", f"{tmp_path}/result"])
     scores = values(spark.read.parquet(f"{tmp_path}/result"), "date", "n_fee", "sector_pressure_score")
     assert scores and all(date == day(2) and score == 100 * n_fee for date, n_fee, score in scores)
@@ -24,7 +24,16 @@ def test_a_result_is_printed_by_default(awkward_dir, capsys):
     assert capsys.readouterr().out.count("2026-01-0") == 3
 
 
-def test_the_batch_refuses_weights_that_do_not_sum_to_one(awkward_dir, capsys):
+@pytest.mark.parametrize("job", ["daily_batch_run", "apply_new_settings"])
+def test_weights_that_do_not_sum_to_one_are_refused_before_anything_is_written(awkward_dir, tmp_path, capsys, job):
     with pytest.raises(SystemExit):
-        cli.main(["daily_batch_run", awkward_dir, "--weights", '{"fee": 0.5}'])
+        cli.main([job, awkward_dir, "--out-dir", str(tmp_path), "--settings", '{"weights": {"fee": 0.5}}'])
     assert "sum to 1" in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_a_database_login_is_read_from_a_file(tmp_path):
+    # A made-up login.
+    (tmp_path / "login.json").write_text('{"user": "lender", "password": "made-up"}')
+    options = cli._parser().parse_args(["load_metrics_database", "data", "--jdbc-properties", f"{tmp_path}/login.json"])
+    assert options.jdbc_properties == {"user": "lender", "password": "made-up"}

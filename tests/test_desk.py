@@ -13,17 +13,18 @@ from tests.tables import day, values
 
 
 def test_sector_scores_of_the_worked_example(worked_metrics):
-    scores = dict(values(sectors.sector_pressure(worked_metrics), "sector", "sector_pressure_score"))
+    scores = dict(values(sectors.sector_pressure(latest_snapshot(worked_metrics)), "sector", "sector_pressure_score"))
     assert scores == pytest.approx({"Alpha": 76.190476, "Beta": 67.948718, "Gamma": 0})
 
 
 def test_date_and_weights_are_parameters(worked_metrics):
-    scores = sectors.sector_pressure(worked_metrics, day(-3), SectorWeights(0, 0, 1))
+    scores = sectors.sector_pressure(snapshot_on(worked_metrics, day(-3)), SectorWeights(0, 0, 1))
     assert values(scores, "sector", "sector_pressure_score") == [("Alpha", 0), ("Beta", 100), ("Gamma", 0)]
 
 
 def test_a_lone_sector_scores_zero(worked_metrics):
-    assert values(sectors.sector_pressure(worked_metrics.where("symbol = 'AAA'")), "sector_pressure_score") == [0]
+    alone = latest_snapshot(worked_metrics).where("symbol = 'AAA'")
+    assert values(sectors.sector_pressure(alone), "sector_pressure_score") == [0]
 
 
 def test_rounding_noise_is_not_scaled_up(spark):
@@ -37,7 +38,6 @@ def test_watchlist_of_the_worked_example(worked_metrics):
         (1, "CCC", "informational"),
         (2, "AAA", "actionable"),
     ]
-    assert values(watchlist.top_htb_name(snapshot), "symbol") == ["CCC"]
 
 
 def test_memo_states_every_fact(worked_metrics):

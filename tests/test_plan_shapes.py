@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from borrowdesk.cli import all_queries
+from borrowdesk.panel import inputs
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.plans.publication import publish
+from borrowdesk.sources.scratch import checkpoint
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -62,3 +64,33 @@ def test_a_narrow_query_reads_only_its_columns(spark, sample_dir):
 def test_the_latest_snapshot_reads_one_partition(spark, worked_metrics, tmp_path):
     publish(worked_metrics, str(tmp_path))
     assert re.search(r"PartitionFilters: .*date = Subquery", plan(spark.table("v_latest_snapshot"), "formatted"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sector_pressure",
+        "sector_pressure_inputs",
+        "desk_memo",
+        "htb_watchlist",
+        "monitor_rankings",
+        "market_overview",
+        "stock_cards",
+        "sector_weight_sensitivity",
+    ],
+)
+def test_a_report_on_the_latest_date_scans_the_feed_once_and_without_the_notes(spark, one_week_dir, monkeypatch, name):
+    saved = []
+    monkeypatch.setattr(inputs, "checkpoint", lambda rows: saved.append(plan(rows, "formatted")) or checkpoint(rows))
+    all_queries()[name](spark, one_week_dir)
+    [scan] = re.findall(r"ReadSchema: struct<ingest_seq.*", "".join(saved))
+    assert "data_quality_note" not in scan and ("collateral" in scan) == (name == "stock_cards")
+
+
+@pytest.mark.parametrize(
+    "name, hot_key, salt",
+    [("daily_percentile_ranks", "date, _band", "_tie_salt"), ("surviving_symbols", "final", "_salt")],
+)
+def test_a_hot_key_is_split_in_the_last_shuffle(spark, one_week_dir, name, hot_key, salt):
+    keys = shuffle_keys(all_queries()[name](spark, one_week_dir))
+    assert next(key for key in keys if key.startswith(hot_key)) == f"{hot_key}, {salt}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from borrowdesk import FaultRates
 from borrowdesk.desk.sectors import sector_pressure
 from borrowdesk.panel.cleaning import clean
+from borrowdesk.panel.snapshots import latest_snapshot
 from borrowdesk.quality import checks
 from borrowdesk.quality.faults import inject_faults
 from borrowdesk.quality.reconciliation import reconcile, score_parity
@@ -47,7 +48,7 @@ def test_undecided_eligibility_is_an_error(spark, worked_metrics):
 
 
 def test_parity_notices_a_drifted_score_and_a_missing_sector(worked_metrics):
-    batch = sector_pressure(worked_metrics)
+    batch = sector_pressure(latest_snapshot(worked_metrics))
     drift = F.expr("sector_pressure_score + if(sector = 'Beta', 1e-5, 1e-7)")
     view = batch.where("sector != 'Gamma'").withColumn("sector_pressure_score", drift)
     assert values(score_parity(batch, view), "sector", "view_place", "agrees") == [
