@@ -10,19 +10,24 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
-from types import NoneType
+from types import ModuleType, NoneType
 
 from pyspark.sql import DataFrame
 
 from borrowdesk.config import from_mapping
 from borrowdesk.session import build_session
 
+type Queries = dict[str, Callable[..., DataFrame]]
+
 _PACKAGES = ("plans", "panel", "desk", "dashboard", "quality", "research", "models", "streaming")
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries() -> Queries:
     """The public functions of the ``queries`` modules by name. Each takes a session and a data folder."""
-    modules = (importlib.import_module(f"borrowdesk.{package}.queries") for package in _PACKAGES)
+    return queries_of(*(importlib.import_module(f"borrowdesk.{package}.queries") for package in _PACKAGES))
+
+
+def queries_of(*modules: ModuleType) -> Queries:
     return {
         name: function
         for module in modules
@@ -31,22 +36,27 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    queries: Queries | None = None,
+    description: str = "Securities-lending analytics on Spark.",
+) -> None:
+    queries = queries or all_queries()
+    options = vars(_parser(queries, description).parse_args(arguments))
     query, save_to, shown_rows = options.pop("query"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("borrowdesk").setLevel(logging.INFO)
-    result = all_queries()[query](build_session(), **options)
+    result = queries[query](build_session(), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(shown_rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="borrowdesk", description="Securities-lending analytics on Spark.")
+def _parser(queries: Queries, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="borrowdesk", description=description)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")

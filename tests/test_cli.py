@@ -35,5 +35,6 @@ def test_weights_that_do_not_sum_to_one_are_refused_before_anything_is_written(a
 def test_a_database_login_is_read_from_a_file(tmp_path):
     # A made-up login.
     (tmp_path / "login.json").write_text('{"user": "lender", "password": "made-up"}')
-    options = cli._parser().parse_args(["load_metrics_database", "data", "--jdbc-properties", f"{tmp_path}/login.json"])
+    parser = cli._parser(cli.all_queries(), "")
+    options = parser.parse_args(["load_metrics_database", "data", "--jdbc-properties", f"{tmp_path}/login.json"])
     assert options.jdbc_properties == {"user": "lender", "password": "made-up"}
