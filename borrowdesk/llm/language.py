@@ -2,6 +2,9 @@
 
 Fitting counts the n-grams of every labelled text, and only each task's sums are shuffled. Scoring shuffles nothing:
 the matrix of log-probabilities is broadcast, and its size depends on the number of languages alone.
+
+Naive Bayes is sure of one of its classes even on a text that resembles none. So the learned languages also compete
+with a class for all others, under which every bucket is equally likely.
 """
 
 from collections import defaultdict
@@ -21,6 +24,8 @@ from borrowdesk.llm.columns import packed, unpacked
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+# The prior odds that a text is in none of the learned languages.
+_FOREIGN_ODDS = 1e-3
 _LONGEST_NGRAM = 4
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
@@ -42,9 +47,12 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from every row that has a label and a non-empty text. Repeated rows count each time.
 
-    Without such rows the model knows no language. More than ``MAX_LANGUAGES`` labels are refused, which keeps the
-    matrix under 130 MiB.
+    ``smoothing`` is the share of each language's probability that is spread evenly over the buckets, so an unseen
+    n-gram costs the same however large the corpus. Without labelled text the model knows no language. More than
+    ``MAX_LANGUAGES`` labels are refused, which keeps the matrix under 130 MiB.
     """
+    if not 0 < smoothing < 1:
+        raise ValueError("smoothing must lie between 0 and 1")
     examples = labelled.select(F.col(label).cast("string").alias("lang"), whole_text(text).alias("text"))
     examples = examples.where("lang IS NOT NULL AND text != ''")
     sizes = dict(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1))
@@ -54,29 +62,35 @@ def fit_languages(
 
     partial = map_batches(examples, _count_ngrams, "lang string, bucket long, ngrams long")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
-    counts = np.full((len(languages), _BUCKETS), float(smoothing))
+    counts = np.zeros((len(languages), _BUCKETS))
     language_index = pc.index_in(totals["lang"], pa.array(languages, totals["lang"].type)).to_numpy()
-    counts[language_index, totals["bucket"].to_numpy()] += totals["ngrams"].to_numpy()
+    counts[language_index, totals["bucket"].to_numpy()] = totals["ngrams"].to_numpy()
     log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(tuple(languages), log_priors, np.log(counts / counts.sum(axis=1, keepdims=True)))
+    probabilities = (1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / _BUCKETS
+    return LanguageModel(tuple(languages), log_priors, np.log(probabilities))
 
 
 def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add or replace ``lang_pred``, the likeliest language of each whole text, and ``score``, its posterior.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no
-    language. A tie goes to the first language in order. Every row stays, repeated ones too.
+    A text unlike all learned languages, as one in another script is, scores near 0. A text that is null or has no
+    letter is ``und`` with score 0, and so is every text if the model knows no language. A tie goes to the first
+    language in order. Every row stays, repeated ones too.
     """
+    # Each n-gram counts by how much likelier it is than under the foreign class, and the spare bucket not at all.
+    evidence = np.pad(model.log_probabilities + np.log(_BUCKETS), ((0, 0), (0, 1)))
+    matrix = rows.sparkSession.sparkContext.broadcast(evidence)
     languages, log_priors = model.languages, model.log_priors
-    matrix = rows.sparkSession.sparkContext.broadcast(np.pad(model.log_probabilities, ((0, 0), (0, 1))))
 
     def identify(texts: list[str]) -> list[tuple[str, float]]:
         if not languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        # The texts form a sparse matrix of ones, row by row; this is its product with the dense one.
-        buckets, row_starts = _ngram_matrix(texts)
-        scores = np.stack([np.add.reduceat(row.take(buckets), row_starts) for row in matrix.value], axis=1) + log_priors
-        posteriors = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        # The texts form sparse matrices of ones, row by row; these are their products with the dense one.
+        scores = log_priors + sum(
+            np.stack([np.add.reduceat(row.take(buckets), row_starts) for row in matrix.value], axis=1)
+            for buckets, row_starts in _ngram_matrices(texts)
+        )
+        posteriors = np.exp(scores.max(axis=1) - np.logaddexp.reduce(scores, axis=1, initial=np.log(_FOREIGN_ODDS)))
         return [
             (languages[best], posterior) if _LETTER.search(one) else (UNDETERMINED, 0.0)
             for one, best, posterior in zip(texts, scores.argmax(axis=1), posteriors)
@@ -92,15 +106,15 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in slices(texts):
-                buckets, _ = _ngram_matrix(texts[rows].to_pylist())
-                counts[language.as_py()] += np.bincount(buckets, minlength=_BUCKETS + 1)
+                for buckets, _ in _ngram_matrices(texts[rows].to_pylist()):
+                    counts[language.as_py()] += np.bincount(buckets, minlength=_BUCKETS + 1)
     for language, ngrams in counts.items():
         seen = np.flatnonzero(ngrams[:_BUCKETS])
         yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "ngrams": ngrams[seen]})
 
 
-def _ngram_matrix(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all n-grams, text after text, and the index at which each text's begin.
+def _ngram_matrices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of n-gram: the buckets of all, text after text, and the index at which each text's begin.
 
     Texts are lower-cased, and each run of ASCII characters other than letters becomes one blank. An n-gram that
     would run past the end of its text falls in the spare bucket ``_BUCKETS``.
@@ -116,11 +130,10 @@ def _ngram_matrix(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.add.reduceat(kept, firsts, dtype=np.int64)
     ends = np.cumsum(lengths)
 
-    buckets = np.empty((len(codes), _LONGEST_NGRAM), np.intp)
-    hashes = np.zeros(len(codes), np.uint32)
+    hashes, overrunning = np.zeros(len(codes), np.uint32), np.zeros(0, np.int64)
     for further in range(_LONGEST_NGRAM):
         hashes = (hashes + np.roll(codes, -further)) * _ODD_MULTIPLIER
-        buckets[:, further] = hashes >> np.uint32(32 - _BUCKET_BITS)
-    for from_end in range(1, _LONGEST_NGRAM):
-        buckets[(ends - from_end)[lengths >= from_end], from_end:] = _BUCKETS
-    return buckets.ravel(), (ends - lengths) * _LONGEST_NGRAM
+        buckets = (hashes >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp)
+        buckets[overrunning] = _BUCKETS
+        yield buckets, ends - lengths
+        overrunning = np.append(overrunning, (ends - further - 1)[lengths > further])

@@ -20,15 +20,17 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop the texts that have no letter or in which no language prevails.
+    """Learn the languages from ``lang``, and drop the texts in which none of them prevails.
 
-    If no document has a ``lang``, nothing can be learned, and only the texts without a letter go.
+    Those are null texts, texts without a letter or in an unlearned script, and toss-ups. A kept document without a
+    ``lang`` gets the predicted one. If none has a ``lang``, nothing can be learned, and only letterless texts go.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(packed(docs, text=F.col("text")), model)
-    return unpacked(identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE))
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return unpacked(identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).withColumn("row", labelled))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

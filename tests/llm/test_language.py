@@ -34,10 +34,11 @@ def test_scores_are_the_posteriors_of_plain_naive_bayes(spark, model):
         for language in ("de", "en", "ru"):
             own = [example for example, label in EXAMPLES if label == language]
             counts = Counter(ngram for example in own for ngram in ngrams(example))
-            chances = [(counts[ngram] + 0.1) / (counts.total() + 0.1 * 2**16) for ngram in ngrams(text)]
-            joint[language] = len(own) * math.prod(chances)
+            chances = [0.9 * counts[ngram] / counts.total() + 0.1 / 2**16 for ngram in ngrams(text)]
+            joint[language] = len(own) / len(EXAMPLES) * math.prod(chances)
         assert row.lang_pred == max(joint, key=joint.get)
-        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()))
+        foreign = 1e-3 * 2 ** (-16 * len(ngrams(text)))
+        assert row.score == pytest.approx(max(joint.values()) / (sum(joint.values()) + foreign))
 
 
 def test_odd_texts_and_clashing_columns(spark, model):
@@ -55,7 +56,7 @@ def test_odd_texts_and_clashing_columns(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     tied = fit_languages(table(spark, LABELLED, [("same", "b"), ("same", "a")]))
-    assert identify_languages(documents(spark, ["same"]), tied).first()[2:] == ("a", 0.5)
+    assert identify_languages(documents(spark, ["same"]), tied).first()[2:] == ("a", pytest.approx(0.5))
 
 
 def test_without_labels_nothing_is_determined_and_too_many_are_refused(spark):
@@ -70,3 +71,13 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = held_out.join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id").collect()
     assert 200 < len(rows) < 300
     assert sum(row.lang == row.lang_pred for row in rows) >= 0.98 * len(rows)
+
+
+def test_an_unlearned_script_scores_near_zero_while_the_corpus_and_a_quotation_pass(spark, sample_dir):
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    model = fit_languages(sample)
+    foreign = ["Это язык, которого модель не видела.", "这是一种模型从未见过的语言", "Αυτή είναι μια άλλη γλώσσα."]
+    quoting = f"{EXAMPLES[0][0]} {foreign[0]} {EXAMPLES[1][0]}"
+    scores = [row.score for row in identify_languages(documents(spark, [*foreign, quoting]), model).collect()]
+    assert max(scores[:-1]) < 1e-6 and scores[-1] > 0.99
+    assert identify_languages(sample, model).where("score < 0.5").isEmpty()

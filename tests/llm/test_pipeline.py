@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from borrowdesk.llm.inputs import read_vocabulary
 from tests.llm.corpus import edited, table, words
@@ -23,16 +25,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         6: None,
         7: "",
         8: " ".join(words(60_000, "long")),
+        9: "Этого языка никто не учил.",
         None: "this one has no id",
     }
-    rows = [(doc_id, text, "xx" if doc_id == 1 else None, None, None, "mine") for doc_id, text in texts.items()]
+    languages = dict.fromkeys([1, 3, None], "xx")
+    rows = [(doc_id, text, languages.get(doc_id), None, None, "mine") for doc_id, text in texts.items()]
     data_dir = write_inputs(spark, tmp_path, [*rows, rows[0]], [item])
     result = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").collect()
 
     saved = [spark.read.parquet(f"{tmp_path}/out/{name}").collect() for name, _ in corpus_pipeline.STAGES[:-1]]
     kept = [sorted(row.doc_id or 0 for row in stage) for stage in saved]
     assert kept == [[0, 1, 1, 2, 3, 4, 8], [0, 1, 3, 4, 8], [0, 1, 4, 8], [0, 1, 4, 8]]
-    assert (4, "write to <EMAIL> today", None, None, 22, "mine") in saved[-1]
+    assert (4, "write to <EMAIL> today", "xx", None, 22, "mine") in saved[-1]
 
     tokens = {rank: token for token, rank in read_vocabulary().items()}
     decoded = {row.doc_id: b"".join(map(tokens.get, row.token_ids)).decode() for row in result}
@@ -47,3 +51,23 @@ def test_empty_tables(spark, tmp_path):
 def test_without_language_labels_only_letterless_texts_go(spark):
     rows = table(spark, "doc_id long, text string, lang string", [(1, "é", None), (2, "42", None), (3, None, None)])
     assert corpus_pipeline.keep_known_languages(spark, rows, "").collect() == [(1, "é", None)]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [0, 3, 3]),
+        ("near_dedup", [0, 0, 1, 2, 3]),
+        ("decontamination", [0, 0, 1, 2, 3, 3]),
+        ("pii", [0, 0, 1, 2, 3, 3]),
+        ("bpe", [0, 0, 1, 2, 3, 3]),
+    ],
+)
+def test_a_stage_on_its_own_takes_nulls_repeats_and_columns_named_like_its_own(spark, tmp_path, name, kept):
+    rows = [(None,) * 6, (1, None, "xx"), (2, "", "xx"), *[(3, "plain words", "xx")] * 2, (None, "more words", "xx")]
+    data_dir = write_inputs(spark, tmp_path, rows, [None, ""])
+    clashing = ("row", "key", "text_key", "lang_pred", "spans", "masked", "offset", "token_ids", "decoded", "a.b")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").selectExpr("*", *(f"map(1, 2) `{n}`" for n in clashing))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    assert sorted(row.doc_id or 0 for row in result.collect()) == kept
+    assert name == "bpe" or result.dtypes == docs.dtypes
