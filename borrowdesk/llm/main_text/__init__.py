@@ -1,7 +1,7 @@
 """The main text of web pages, after Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (2010).
 
 A page is flattened into text blocks. A decision tree keeps or drops each by its own and its neighbours' word counts
-and link densities, and by what the surrounding markup says about it.
+and link densities, by what the surrounding markup says about it, and by whether it lies with most of the page's prose.
 """
 
 from borrowdesk.llm.main_text.classifier import extract_main_text, fit_block_tree, sample_pages

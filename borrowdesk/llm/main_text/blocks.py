@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 # What the enclosing markup says about a block, from worst to best.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# The container of blocks that no element groups.
+WHOLE_PAGE = 0
 
 # Elements that do not interrupt a block, that have no end tag, and whose end tag may be left out before a sibling.
 _INLINE = frozenset(
@@ -17,6 +19,9 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 
+# Elements that group the blocks inside them.
+_CONTAINERS = frozenset("article aside div footer form header main nav section td".split())
+
 # Elements, and words in a class, id or role, that mark everything around an article and the article itself.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 _FURNITURE_WORDS = frozenset(
@@ -44,25 +49,30 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 
 
 class Block(NamedTuple):
+    """``heading`` is the level of a heading, else 0. ``container`` tells apart the elements that group blocks."""
+
     text: str
     words: int
     link_density: float
-    heading: bool
+    heading: int
     zone: int
+    container: int
 
 
 class _Element(NamedTuple):
-    """An open element, with what it passes on to the text inside it."""
+    """An open element, with what it passes on: ``container`` to its own text, and ``inner`` to its children's."""
 
     tag: str = ""
     zone: int = UNMARKED
     link: bool = False
-    heading: bool = False
+    heading: int = 0
     hidden: bool = False
+    container: int = WHOLE_PAGE
+    inner: int = WHOLE_PAGE
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -74,7 +84,7 @@ def text_blocks(html: str) -> list[Block]:
             linked = sum(length for length, element in filled if element.link)
             _, chief = max(filled, key=lambda run: run[0])
             density = linked / sum(length for length, _ in filled)
-            blocks.append(Block(" ".join(words), len(words), density, chief.heading, chief.zone))
+            blocks.append(Block(" ".join(words), len(words), density, chief.heading, chief.zone, chief.container))
     return blocks
 
 
@@ -105,7 +115,7 @@ def _runs_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
         if tag and not markup["end"] and tag not in _VOID:
             if stack[-1].tag == "p" and tag not in _INLINE:
                 close("p")
-            stack.append(_opened(tag, markup["attributes"], stack[-1]))
+            stack.append(_opened(tag, markup["attributes"], stack[-1], markup.end()))
             still_open[tag] += 1
     yield runs if stack[-1].hidden else [*runs, (_decoded(html[done:]), stack[-1])]
 
@@ -115,7 +125,7 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
-def _opened(tag: str, markup: str, parent: _Element) -> _Element:
+def _opened(tag: str, markup: str, parent: _Element, position: int) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return _Element(
@@ -123,8 +133,10 @@ def _opened(tag: str, markup: str, parent: _Element) -> _Element:
         _zone(tag, attributes, parent.zone),
         # A link that was never closed must not swallow the paragraphs after it.
         (tag == "a" and "href" in attributes) or (parent.link and tag != "p"),
-        tag in _HEADINGS or (parent.heading and tag in _INLINE),
+        parent.heading if tag in _INLINE else _HEADING_LEVELS.get(tag, 0),
         hidden or parent.hidden,
+        parent.container if tag in _INLINE else parent.inner,
+        position if tag in _CONTAINERS else parent.inner,
     )
 
 
@@ -134,7 +146,7 @@ def _zone(tag: str, attributes: dict[str, str], around: int) -> int:
         return UNMARKED
     if tag == "main" or attributes.get("role") == "main":
         return max(around, MAIN)
-    names = [name for key in ("class", "id", "role", "itemprop") if key in attributes for name in attributes[key].split()]
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     words = {word.lower() for name in names if not name.startswith(_MODIFIERS) for word in _NAME_WORD.findall(name)}
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
     # An article's own header holds its headline.

@@ -1,5 +1,6 @@
 """The decision tree over text blocks: fitted by MLlib, applied as an expression inside each page's row."""
 
+from collections import Counter
 from importlib.resources import files
 
 import pyarrow as pa
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from borrowdesk.llm.batches import map_texts
 from borrowdesk.llm.columns import packed, unpacked
-from borrowdesk.llm.main_text.blocks import UNMARKED, Block, text_blocks
+from borrowdesk.llm.main_text.blocks import UNMARKED, WHOLE_PAGE, Block, text_blocks
 from borrowdesk.llm.trees import tree_column
 from borrowdesk.sources.scratch import scratch_table
 
-_BLOCK = "struct<text: string, words: int, link_density: double, heading: boolean, zone: int>"
+_BLOCK = "struct<text: string, words: int, link_density: double, heading: int, zone: int, container: long>"
+_PAGE = f"struct<blocks: array<{_BLOCK}>, best_zone: int, body: long>"
+_HEADLINE_WEIGHT = 5
 
 
 def sample_pages(spark: SparkSession) -> DataFrame:
@@ -37,7 +40,7 @@ def fit_block_tree(labelled: DataFrame, depth: int = 7) -> DecisionTreeClassific
     examples = scratch_table(examples.dropna().withColumn("features", array_to_vector("features")).hint("rebalance"))
     if examples.isEmpty():
         raise ValueError("the labelled pages hold no text")
-    return DecisionTreeClassifier(maxDepth=depth, maxBins=128, seed=0).fit(examples)
+    return DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=0).fit(examples)
 
 
 def extract_main_text(pages: DataFrame, tree: DecisionTreeClassificationModel, html: str = "html") -> DataFrame:
@@ -52,9 +55,9 @@ def extract_main_text(pages: DataFrame, tree: DecisionTreeClassificationModel, h
 
 def _parsed(html: str) -> Column:
     def parse(pages: list[str]) -> list[tuple]:
-        return [(blocks, _best_zone(blocks)) for blocks in map(text_blocks, pages)]
+        return [(blocks, _best_zone(blocks), _likeliest_body(blocks)) for blocks in map(text_blocks, pages)]
 
-    return map_texts(parse, f"struct<blocks: array<{_BLOCK}>, best_zone: int>", html).alias("page")
+    return map_texts(parse, _PAGE, html).alias("page")
 
 
 def _best_zone(blocks: list[Block]) -> int:
@@ -68,9 +71,29 @@ def _best_zone(blocks: list[Block]) -> int:
     return UNMARKED
 
 
+def _likeliest_body(blocks: list[Block]) -> int:
+    """The container with the most unlinked words, where that of the prose after a top heading counts several times."""
+    prose, after_headline, headlined = Counter(), False, set()
+    for block in blocks:
+        if block.heading:
+            after_headline = block.heading == 1 and block.zone >= UNMARKED
+        elif block.zone >= UNMARKED and block.link_density < 1:
+            prose[block.container] += block.words * (1 - block.link_density)
+            if after_headline:
+                headlined.add(block.container)
+            after_headline = False
+    return max(prose, key=lambda one: prose[one] * (_HEADLINE_WEIGHT if one in headlined else 1), default=WHOLE_PAGE)
+
+
 def _features(block: Column, index: Column) -> list[Column]:
     """Beyond the ends of the page, a neighbour counts as an empty link."""
-    features = [block["zone"], block["zone"] - F.col("page.best_zone"), block["heading"]]
-    for near in (block, F.get("page.blocks", index - 1), F.get("page.blocks", index + 1)):
+    before, after = F.get("page.blocks", index - 1), F.get("page.blocks", index + 1)
+    # Where the markup names no main part, the likeliest container stands in for it. A headline goes with what follows.
+    container = F.coalesce(F.when(block["heading"] == 1, after["container"]), block["container"])
+    marked = block["zone"] > UNMARKED
+    in_body = (block["zone"] >= F.col("page.best_zone")) & (marked | (container == F.col("page.body")))
+    enclosed = in_body & (marked | (container != WHOLE_PAGE))
+    features = [in_body, enclosed, block["heading"]]
+    for near in (block, before, after):
         features += [F.coalesce(near["words"], F.lit(0)), F.coalesce(near["link_density"], F.lit(1.0))]
     return [feature.cast("double") for feature in features]

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -21,6 +22,11 @@ UNSEEN_LAYOUTS = [
     f"<form><main>{ARTICLE}<div class='advert'>{NOISE}</div><form>{NOISE}</form></main>{LINKS}</form>",
     f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{LINKS}</div><div>All rights reserved</div>",
     f"<p>{NOISE}</p><article>{ARTICLE}<p hidden>{NOISE}<section class='comments'>{NOISE}</section></article><p>{NOISE}",
+    f"<div class=q><p>{NOISE}</div><div class=r>{LINKS}</div><div class=s>{ARTICLE}</div><div class=t><p>{NOISE}</div>",
+    f"<div>{NOISE}</div><section>{ARTICLE}</section><div><h3>Replies</h3>" + f"<div><b>Reader</b><p>{NOISE}</div>" * 9,
+    f"<table><tr><td>{LINKS}<p>{NOISE}</td><td>{ARTICLE}</td></tr></table><p>{NOISE}",
+    f"<nav>{LINKS}</nav><article><h1><a href=x>A title</a></h1><p>{ONE}<p><a href=y>Short.</a><p>{TWO}</article>",
+    f"<article><h1>A title</h1><section><p>{ONE}</section><div><p>Short.</div><section><p>{TWO}</section></article>",
 ]
 
 
@@ -37,6 +43,39 @@ def test_unseen_layouts(spark, tree):
     assert extracted(spark, tree, UNSEEN_LAYOUTS) == [f"A title {ONE} Short. {TWO}"] * len(UNSEEN_LAYOUTS)
 
 
+def random_page(seed: int) -> tuple[str, list[str]]:
+    """A page and its article's words. By the seed, its parts are named by elements, by classes or not at all."""
+    draw, article = random.Random(seed), []
+
+    def prose(least: int, most: int, into: list[str] | None = None) -> str:
+        drawn = words(draw.randint(least, most), draw.random())
+        if into is not None:
+            into += drawn
+        return " ".join(drawn)
+
+    def wrapped(tag: str, name: str, content: str) -> str:
+        return [f"<{tag}>{content}</{tag}>", f"<div class={name}>{content}</div>", f"<div>{content}</div>"][seed % 3]
+
+    body = f"<h1>{prose(2, 12, article)}</h1><p>{prose(15, 90, article)}"
+    body += "".join(f"<p>{prose(1, draw.choice([4, 30, 90]), article)}" for _ in range(draw.randint(0, 6)))
+    others = [
+        wrapped("nav", "menu", LINKS),
+        wrapped("aside", "sidebar", f"<h3>{prose(1, 3)}</h3><p>{prose(5, 40)}</p>{LINKS}"),
+        wrapped("dialog", "cookie-notice", f"<p>{prose(10, 40)}"),
+        wrapped("aside", "comments", "".join(f"<div><p>{prose(2, 60)}</div>" for _ in range(draw.randint(1, 6)))),
+        wrapped("footer", "footer", prose(3, 20)),
+    ]
+    return "".join(draw.sample([wrapped("article", "post", body), *draw.sample(others, 3)], 4)), article
+
+
+def test_word_precision_and_recall_on_random_layouts(spark, tree):
+    pages, articles = zip(*map(random_page, range(300)))
+    found = [text.split() for text in extracted(spark, tree, pages)]
+    right = sum(len(set(ours) & set(article)) for ours, article in zip(found, articles))
+    assert right >= 0.98 * sum(map(len, found)) and right >= 0.98 * sum(map(len, articles))
+    assert all(ours == article for seed, (ours, article) in enumerate(zip(found, articles)) if seed % 3 != 2)
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -51,7 +90,9 @@ def test_blocks(markup, blocks):
     assert [block.text for block in text_blocks(markup)] == blocks
 
 
-@pytest.mark.parametrize("unit", ["<div>", "</b>", "<", "<a ", "<a b='", "<!--", "<script>", "<svg ", "&", "&#" + "9" * 50])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "</b>", "<", "<a ", "<a b='", "<!--", "<script>", "<svg ", "&", "&#" + "9" * 50]
+)
 def test_hostile_markup_takes_linear_time(unit):
     assert len(text_blocks(unit * 100_000 + "&#" + "1" * 5000)) <= 1
 
