@@ -73,14 +73,17 @@ def fit_url_model(labelled: DataFrame, trees: int = 12, depth: int = 3, sample_r
     the labels are all the same, that is the verdict on every URL; without any, every URL is allowed.
     """
     examples = scratch_table(labelled.select("url", F.col("blocked").cast("double")).dropna().distinct())
-    block_rate = examples.agg(F.avg("blocked")).first()[0] or 0.0
+    example_count, block_rate = examples.agg(F.count("*"), F.coalesce(F.avg("blocked"), F.lit(0.0))).first()
     shrunk_rate = (F.sum("blocked") + _SUFFIX_PRIOR_URLS * block_rate) / (F.count("*") + _SUFFIX_PRIOR_URLS)
     statistics = [shrunk_rate.alias("suffix_block_rate"), F.count("*").alias("suffix_urls")]
     suffixes = scratch_table(_parsed(examples).groupBy("suffix").agg(*statistics))
     if block_rate in (0, 1):
         return UrlModel(F.lit(float("inf") if block_rate else float("-inf")), suffixes, block_rate)
 
-    sample = _with_features(examples.orderBy(F.xxhash64("url"), "blocked").limit(sample_rows), suffixes, block_rate)
+    # Thinning first keeps every task from sending a whole sample's worth of rows to the one that picks the sample.
+    lot = F.pmod(F.xxhash64("url"), example_count)
+    drawn = examples.where(lot < 2 * sample_rows).orderBy(lot, "url", "blocked").limit(sample_rows)
+    sample = _with_features(drawn, suffixes, block_rate)
     names = list(_features(block_rate))
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample).select("features", "blocked")
     boosting = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3)

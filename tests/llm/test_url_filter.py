@@ -66,7 +66,8 @@ def test_tied_rules_block_and_one_class_decides_everything(spark, untaught):
 
 def test_only_whole_words_of_the_host_label_a_url(spark):
     urls = [("http://Best-Casino7.example/",), ("http://roads.example/casino",), (None,)]
-    assert [row.blocked for row in label_by_host_words(table(spark, "url string", urls)).collect()] == [True, False, False]
+    labelled = label_by_host_words(table(spark, "url string", urls))
+    assert [row.blocked for row in labelled.collect()] == [True, False, False]
 
 
 def test_the_query_learns_the_abusive_hosts_of_the_sample(spark, sample_dir):
