@@ -64,7 +64,7 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def merge_in_step(pieces: Sequence[bytes], vocabulary: Vocabulary) -> list[bytes]:
-    """``merge_piece`` for many pieces at once: each has a tree in one row of an array, and a step merges in them all."""
+    """``merge_piece`` for many pieces at once: each has a tree in a row of an array, and a step merges in all."""
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     size = 1 << _height(int(lengths.max()))
     positions = np.arange(size)

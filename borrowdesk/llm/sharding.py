@@ -68,7 +68,7 @@ def deal(heap: list[tuple[int, int]], size: int, groups: int) -> Iterator[tuple[
 
 
 def _quotas(groups: DataFrame, shards: int) -> DataFrame:
-    """The schedule as a stored table: of the groups of a ``size``, those from ``after`` + 1 ``upto`` go to ``shard``."""
+    """The stored schedule: of the groups of a ``size``, those from ``after`` + 1 ``upto`` go to ``shard``."""
     histogram = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     heap = [(0, shard) for shard in range(shards)]
 

@@ -77,9 +77,11 @@ def test_a_preference_picks_the_original_and_a_rerun_changes_no_byte(spark, craw
         return {file.name: file.read_bytes() for file in tmp_path.iterdir()}
 
     files = convert(crawl)
-    assert convert(crawl.union(crawl).union(table(spark, "path string", [(None,)])).withColumn("offset", F.lit(1))) == files
+    untidy = crawl.union(crawl).union(table(spark, "path string", [(None,)])).withColumn("offset", F.lit(1))
+    assert convert(untidy) == files
     revisits = read_warc(archive_files(spark, str(tmp_path))).where("record_type = 'revisit'").collect()
-    assert {row.url for row in revisits} == {"http://a.example/a%20b", "http://a.example/small", "http://b.example/copy"}
+    copies = {"http://a.example/a%20b", "http://a.example/small", "http://b.example/copy"}
+    assert {row.url for row in revisits} == copies
     for content in files.values():
         first_member = zlib.decompressobj(31).decompress(content)
         assert first_member.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") and first_member.count(b"WARC/1.1") == 1

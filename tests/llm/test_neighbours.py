@@ -34,7 +34,8 @@ def test_many_blocks_with_uneven_lengths_copies_and_near_ties(spark, many_tasks)
 
 def test_odd_vectors_take_no_part(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 1]), (3, [3]), (4, [3, 0, 7])]
-    unusable = [(None, [9, 9]), (5, None), (6, []), (7, [0, 0]), (8, [9, None]), (9, [9, math.nan]), (10, [math.inf, 1])]
+    unusable = [(None, [9, 9]), (5, None), (6, []), (7, [0, 0]), (8, [9, None])]
+    unusable += [(9, [9, math.nan]), (10, [math.inf, 1])]
     rows = table(spark, VECTORS, usable + unusable).selectExpr("*", "0 AS id", "0 AS vector", "0 AS score")
     found = nearest_neighbours(rows.where("vec_id IS NULL OR vec_id NOT IN (2, 3, 4)"), rows).collect()
     assert sorted(found) == [(1, 1, 3, 3.0), (1, 2, 4, 3.0), (1, 3, 2, -2.0)]

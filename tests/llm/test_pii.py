@@ -44,7 +44,9 @@ def spans_by_the_plain_patterns(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, passes in rules for hit in re.finditer(pattern, text) if passes(hit[0])]
+    return [
+        (kind, *hit.span()) for kind, pattern, passes in rules for hit in re.finditer(pattern, text) if passes(hit[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +55,7 @@ def classifier(spark):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(["a", "@", "@b.c", ".", "_", "-", " ", "+", "(", "0", "25", "256", "1.2.", "000000", "é"])))
+@given(st.lists(st.sampled_from([*"aé@._- +(0", "@b.c", "25", "256", "1.2.", "000000"])))
 def test_the_linear_searches_equal_the_plain_patterns(parts):
     assert list(base_spans("".join(parts))) == spans_by_the_plain_patterns("".join(parts))
 
@@ -73,7 +75,8 @@ def test_personal_data_is_masked_and_look_alikes_stay(spark, classifier):
 
 
 def test_very_long_runs_are_searched_to_the_end(spark, classifier):
-    texts = [unit * 200_000 + " , a@b.c" for unit in ("a", "1", "a-", "@", "1 ", "+1")] + ["9" * 5000 + ".1.1.1 , a@b.c"]
+    texts = [unit * 200_000 + " , a@b.c" for unit in ("a", "1", "a-", "@", "1 ", "+1")]
+    texts += ["9" * 5000 + ".1.1.1 , a@b.c"]
     found = pii.find_personal_data(documents(spark, texts), classifier).collect()
     assert [row.spans for row in found] == [[("email", len(text) - 5, len(text))] for text in texts]
 

@@ -43,7 +43,8 @@ def assigned(spark, rows, shards: int):
 def test_dealing_whole_turns_equals_dealing_singly(loads, size, groups):
     heap = sorted((load, shard) for shard, load in enumerate(loads))
     assert sum(taken for _, taken in deal(heap, size, groups)) == groups
-    assert [load for load, _ in sorted(heap, key=lambda entry: entry[1])] == loads_one_group_at_a_time([size] * groups, loads)
+    by_shard = [load for load, _ in sorted(heap, key=lambda entry: entry[1])]
+    assert by_shard == loads_one_group_at_a_time([size] * groups, loads)
 
 
 def test_a_hot_group_ties_nulls_and_repeats(spark, many_tasks, tmp_path):
