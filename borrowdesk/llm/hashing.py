@@ -12,6 +12,16 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each span of the code points, from prefix sums and so without a loop over the spans."""
+    powers = np.cumprod(np.full(len(codes), _ODD_MULTIPLIER))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers, out=sums[1:])
+    # An odd number has an inverse modulo 2 ** 64, which moves every span back to position 0.
+    inverse_powers = powers[::-1][starts] * np.uint64(pow(int(_ODD_MULTIPLIER), -len(codes), 2**64))
+    return (sums[ends] - sums[starts]) * inverse_powers
+
+
 def window_hashes(words: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     """At each position where they fit, one hash of the word hashes at the ascending ``offsets`` from it."""
     windows = np.zeros(max(len(words) - offsets[-1], 0), np.uint64)

@@ -28,7 +28,7 @@ def test_flags_equal_those_of_comparing_all_windows(spark, many_tasks):
     assert [row.contaminated for row in flags] == [overlaps_by_comparing_all_windows(text, ITEM) for text in texts]
 
 
-def test_spans_are_in_code_points_and_a_full_bitmap_changes_nothing(spark):
+def test_spans_are_in_code_points_and_a_full_filter_changes_nothing(spark):
     passage = ", ".join(edited(ITEM, [10, 30], 0)).upper()
     text = f"İ🙂 says: {passage}! And again, much later on: {' '.join(ITEM[:13])}"
     benchmark = table(spark, BENCHMARK, [(7, " ".join(ITEM))] * 2)
@@ -71,3 +71,15 @@ def test_the_query_finds_every_whole_item_in_the_sample(spark, sample_dir):
     leaked = {doc_id for doc_id, text in plain("documents") if any(item in text for item in items)}
     flagged = {row.doc_id for row in queries.benchmark_contamination(spark, sample_dir).collect() if row.contaminated}
     assert leaked and leaked <= flagged and len(flagged) <= 1.2 * len(leaked)
+
+
+def test_a_document_that_quotes_the_whole_benchmark_gets_each_item_in_its_place(spark):
+    items = [" ".join(words(15, number)) for number in range(300)]
+    dump = " 🙂 ".join(items)
+    found = find_overlaps(documents(spark, [dump]), table(spark, BENCHMARK, enumerate(items))).collect()
+    assert sorted((row.item_id, dump[row.start : row.end]) for row in found) == list(enumerate(items))
+
+
+def test_no_overlap_runs_from_one_document_into_the_next(spark):
+    halves = documents(spark, [" ".join(ITEM[:12]), "", " ".join(ITEM[12:24])]).coalesce(1)
+    assert find_overlaps(halves, table(spark, BENCHMARK, [(7, " ".join(ITEM))])).collect() == []
