@@ -12,7 +12,7 @@ Labeler = Callable[[Column], Column]
 
 
 def usual_format(span: Column) -> Column:
-    """Regex: the value is written the way its kind usually is."""
+    """Regex: the value is written the way its kind usually is, and is not the fraction of a decimal number."""
     formats = {
         "email": r"\.[A-Za-z]{2,}$",
         "ip": r"^[1-9]",
@@ -24,7 +24,7 @@ def usual_format(span: Column) -> Column:
         "address": r"^[1-9]",
         "person": rf"^{_any_of(gazetteers.TITLES)}\.? ",
     }
-    return _vote(_matches_by_kind(span, "value", formats), 1)
+    return _vote(_matches_by_kind(span, "value", formats) & ~span["before"].rlike(r"\d\.\z"), 1)
 
 
 def check_digits(span: Column) -> Column:
