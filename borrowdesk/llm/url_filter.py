@@ -62,7 +62,7 @@ def label_by_host_words(rows: DataFrame, words: Sequence[str] = ABUSIVE_HOST_WOR
 
     The trees never see the words. They learn what such URLs look like, and so reach sites that the list does not.
     """
-    host_words = F.split(_host(F.col(url)), "[^a-z]+")
+    host_words = F.split(_host(F.coalesce(url, F.lit(""))), "[^a-z]+")
     return rows.select(F.col(url).alias("url"), F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
 
 
