@@ -9,7 +9,7 @@ A linked pair shares its head in ``sure_collisions`` trees. It is either seen in
 have that many hidden trees and so are crowded. No link is thus lost to the size of a leaf.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.llm.batches import map_texts
@@ -18,7 +18,8 @@ from borrowdesk.llm.near_duplicates import crowds
 from borrowdesk.llm.near_duplicates.components import link_components
 from borrowdesk.llm.near_duplicates.forest import Forest, neighbour_counts, signature
 from borrowdesk.llm.near_duplicates.shingles import Similarity
-from borrowdesk.operators.skew import counted_lookup, spread_lookup, with_group_summary
+from borrowdesk.operators.ranking import first_per_key
+from borrowdesk.operators.skew import counted_lookup, fits_broadcast, spread_lookup, with_group_summary
 from borrowdesk.sources.scratch import scratch_table
 
 
@@ -55,24 +56,27 @@ def drop_near_duplicates(
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     texts = _texts_with_leaders(plain, similarity, forest)
-    grouped = scratch_table(texts.where("in_group").select("text_key", "leader_id", "leads"))
+    grouped = scratch_table(texts.where("in_group").select("text_key", "leader_id", "leads", "repeated"))
     rows = packed(docs, doc_id=F.col(doc_id), text_key=text_key(text))
-    alone = counted_lookup(rows, grouped.select("text_key"), ["text_key"], ["doc_id"], "left_anti")
-    leading = grouped.where("leads").select(document_key(F.col("leader_id"), F.col("text_key")).alias("key"))
-    return unpacked(alone).unionByName(unpacked(_one_row_each(rows, leading)))
+    marked = counted_lookup(rows, grouped, ["text_key"], ["doc_id"])
+    # A filter settles every row, but for leaders that occur more than once with the same id and text.
+    settled = marked.where("leads IS NULL OR leads AND NOT repeated AND doc_id <=> leader_id")
+    repeated = grouped.where("leads AND repeated").select(document_key(grouped.leader_id, grouped.text_key))
+    return unpacked(settled).unionByName(unpacked(_one_row_each(rows, repeated.toDF("key"))))
 
 
 def _texts_with_leaders(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     """A stored row per distinct text: its size, the least id of its group, and whether it is that id's text."""
     nodes = _signed_nodes(docs, similarity, forest)
     components = _components(docs, nodes, similarity, forest)
-    linked = counted_lookup(nodes.select("node", "text_key", "doc_id"), components, ["node"], ["node"], "inner")
+    linked = counted_lookup(nodes.select("node", "text_key", "doc_id"), components, ["node"], how="inner")
     first = F.min(F.expr("struct(doc_id IS NULL AS unnamed, doc_id, text_key)")).alias("leader")
     leaders = with_group_summary(linked, ["component"], [first], ["node"]).select("node", "leader")
     return scratch_table(
         nodes.join(leaders, "node", "left").selectExpr(
             "text_key",
             "n_shingles",
+            "repeated",
             "coalesce(leader.doc_id, doc_id) AS leader_id",
             "coalesce(leader.text_key, text_key) = text_key AS leads",
             "n_shingles > 0 AND (copies > 1 OR leader IS NOT NULL) AS in_group",
@@ -81,13 +85,23 @@ def _texts_with_leaders(docs: DataFrame, similarity: Similarity, forest: Forest)
 
 
 def _signed_nodes(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
-    signed = docs.select("doc_id", text_key("text").alias("text_key"), signature("text", similarity, forest).alias("s"))
+    signed = docs.select(
+        "doc_id",
+        F.monotonically_increasing_id().alias("row_no"),
+        text_key("text").alias("text_key"),
+        signature("text", similarity, forest).alias("signature"),
+    )
+    # The first and the last row of a text's least id are the same row unless that id is repeated.
+    first, last = (F.expr(f"min(struct(doc_id IS NULL, doc_id, {way} * row_no AS place)).place") for way in (1, -1))
     distinct = signed.groupBy("text_key").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("s").alias("s")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        (first != -last).alias("repeated"),
+        F.first("signature").alias("signature"),
     )
     # Storing the table fixes the numbers, whatever happens to an executor afterwards.
-    numbered = distinct.select(F.monotonically_increasing_id().alias("node"), "text_key", "doc_id", "copies", "s.*")
-    return scratch_table(numbered)
+    numbered = distinct.select(F.monotonically_increasing_id().alias("node"), "*", "signature.*")
+    return scratch_table(numbered.drop("signature"))
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -99,12 +113,12 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, fores
     likeliest = scratch_table(closest.unionByName(crowds.hub_pairs(entries)).distinct())
     so_far = scratch_table(link_components(scratch_table(_confirmed(likeliest, texts, similarity))))
 
-    def with_component(rows: DataFrame, node: str, name: str, spread_by: str) -> DataFrame:
-        known = counted_lookup(rows, so_far.toDF(node, name), [node], [spread_by])
+    def with_component(rows: DataFrame, node: str, name: str) -> DataFrame:
+        known = counted_lookup(rows, so_far.toDF(node, name), [node])
         return known.withColumn(name, F.coalesce(name, node))
 
-    seen = with_component(with_component(candidates.where("seen > 0"), "a", "of_a", "b"), "b", "of_b", "a")
-    crossing = crowds.crossing_pairs(with_component(entries, "node", "component", "node"))
+    seen = with_component(with_component(candidates.where("seen > 0"), "a", "of_a"), "b", "of_b")
+    crossing = crowds.crossing_pairs(with_component(entries, "node", "component"))
     undecided = seen.where("of_a != of_b").select("a", "b").unionByName(crossing)
     untried = scratch_table(undecided.distinct().join(likeliest, ["a", "b"], "left_anti"))
     links = scratch_table(_confirmed(untried, texts, similarity).unionByName(so_far.toDF("b", "a")))
@@ -117,7 +131,7 @@ def _forest_candidates(nodes: DataFrame, sure_collisions: int, forest: Forest) -
     hidden = counts.where("a = b").select("a", "hidden")
     pairs = counts.where("a < b").drop("hidden")
     for end in ("a", "b"):
-        pairs = counted_lookup(pairs, hidden.toDF(end, f"hidden_{end}"), [end], [end])
+        pairs = counted_lookup(pairs, hidden.toDF(end, f"hidden_{end}"), [end])
     possible = pairs.fillna(0).where(f"seen + least(hidden_a, hidden_b) >= {sure_collisions}")
     crowded = hidden.where(f"hidden >= {sure_collisions}").selectExpr("a AS node")
     return scratch_table(possible.select("a", "b", "seen", "closeness")), crowded
@@ -134,10 +148,11 @@ def _texts_needed(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, crow
 
 
 def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join the stored table ``wanted`` to one of the rows that have its document ``key``."""
+    """Join the stored table ``wanted`` to one of the rows that have its document ``key``, in a single shuffle."""
     keyed = rows.withColumn("key", document_key(rows.doc_id, rows.text_key))
-    matches = counted_lookup(keyed, wanted, ["key"], rows.columns, "inner")
-    return matches.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
+    if fits_broadcast(wanted):
+        keyed = keyed.join(F.broadcast(wanted.select("key")), "key", "left_semi")
+    return first_per_key(keyed, ["key"], "key").join(wanted, "key")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
