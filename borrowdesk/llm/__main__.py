@@ -1,7 +1,9 @@
-"""The corpus queries as subcommands."""
+"""The corpus queries and the archive converter as subcommands."""
 
 from borrowdesk import cli
 from borrowdesk.llm import queries
+from borrowdesk.llm.archives import convert_archives
 
 if __name__ == "__main__":
-    cli.main(queries=cli.queries_of(queries), description="Preparing a text corpus for training, on Spark.")
+    commands = cli.queries_of(queries) | {"convert_archives": convert_archives}
+    cli.main(queries=commands, description="Preparing a text corpus for training, on Spark.")

@@ -1,5 +1,5 @@
 """Web archives: legacy ARC files converted to deduplicated WARC files, and WARC files read as rows."""
 
-from borrowdesk.llm.archives.jobs import archive_files, convert_arc, read_warc, resolve_revisits
+from borrowdesk.llm.archives.jobs import archive_files, convert_arc, convert_archives, read_warc, resolve_revisits
 
-__all__ = ["archive_files", "convert_arc", "read_warc", "resolve_revisits"]
+__all__ = ["archive_files", "convert_arc", "convert_archives", "read_warc", "resolve_revisits"]

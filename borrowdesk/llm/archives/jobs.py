@@ -25,6 +25,7 @@ from borrowdesk.llm.batches import map_rows
 from borrowdesk.operators.skew import spread_lookup, with_group_summary
 from borrowdesk.session import shuffle_width
 from borrowdesk.sources.files import qualified
+from borrowdesk.sources.outputs import OutputFolder
 from borrowdesk.sources.scratch import scratch_table
 
 _RESPONSES = """path string, offset long, record_id string, url string, date string,
@@ -74,6 +75,11 @@ def convert_arc(
     return scratch_table(map_rows(work, convert, "source string, path string, records long"))
 
 
+def convert_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert every ARC file in a folder and below it to WARC, and list the files written."""
+    return convert_arc(archive_files(spark, data_dir, "*.arc{,.gz}"), OutputFolder.at(spark, out_dir).root)
+
+
 def read_warc(files: DataFrame) -> DataFrame:
     """One row per record of the WARC files in the column ``path``, with block digests verified.
 

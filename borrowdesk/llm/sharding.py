@@ -3,7 +3,8 @@
 Groups go, largest first, to the shard that is lightest at that moment. Groups of one size are interchangeable, so the
 heap of shards needs only the number of groups of each size, and Spark then hands out the resulting quotas. The loads
 are exactly those of scheduling one group at a time. Whole sizes that sum to T take fewer than sqrt(2 T) + 1 distinct
-values, which bounds what the heap reads.
+values, which bounds what the heap reads. It writes a few quotas per size and shard, so shards should number in the
+hundreds at most; each can be any number of files.
 """
 
 import heapq

@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from borrowdesk.llm.archives import archive_files, convert_arc, read_warc, resolve_revisits
+from borrowdesk.llm.archives import archive_files, convert_arc, convert_archives, read_warc, resolve_revisits
 from borrowdesk.llm.archives.arc import arc_records
 from borrowdesk.llm.archives.warc import warc_record, warc_records
 from tests.llm.corpus import table
@@ -91,6 +91,12 @@ def test_no_files_give_no_records(spark, tmp_path):
     assert read_warc(convert_arc(archive_files(spark, str(tmp_path)), str(tmp_path / "out"))).collect() == []
 
 
+def test_a_folder_can_be_converted_into_itself_twice(spark, tmp_path):
+    (tmp_path / "old.arc").write_bytes(arc(1, ("http://a.example/", "19970102030405", HEAD + b"page")))
+    for _ in range(2):
+        assert [row.records for row in convert_archives(spark, str(tmp_path), str(tmp_path)).collect()] == [2]
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
