@@ -39,7 +39,8 @@ def map_texts(function: Callable[..., Sequence | pa.Array], returns: str, *texts
         for batch in batches:
             columns = batch.flatten()
             for rows in slices(*columns):
-                yield pa.array(function(*(column[rows].to_pylist() for column in columns)), arrow_type)
+                values = function(*(column[rows].to_pylist() for column in columns))
+                yield values if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return apply.asNondeterministic()(F.struct(*map(whole_text, texts)))

@@ -1,17 +1,18 @@
 """Texts to token ids and back. The vocabulary is broadcast, and nothing is shuffled."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowdesk.llm.batches import map_texts
 from borrowdesk.llm.bpe.merging import merge_pieces
 from borrowdesk.llm.bpe.vocabulary import Vocabulary, check_ranks
+from borrowdesk.llm.columns import packed, unpacked
 
 # The split pattern that the common 50,000-token byte vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,12 +26,39 @@ def encode(rows: DataFrame, ranks: Mapping[bytes, int], text: str = "text", patt
 
     A null or empty text gives no ids. Every row stays, repeated ones too.
     """
-    tables = rows.sparkSession.sparkContext.broadcast(tuple(Vocabulary.of(ranks)))
+    return rows.withColumn("token_ids", map_texts(_encoder(rows.sparkSession, ranks, pattern), "array<int>", text))
+
+
+def decode(rows: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_ids") -> DataFrame:
+    """Add or replace ``decoded``, the bytes that each list of ids stands for.
+
+    It is binary because a run of ids can end inside a character. It is null where the list is null or holds a null
+    or unknown id, and empty where the list is empty.
+    """
+    return rows.withColumn("decoded", F.arrow_udf(_decoder(rows.sparkSession, ranks), "binary")(token_ids))
+
+
+def round_trip(
+    rows: DataFrame, ranks: Mapping[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task where the two would take one each."""
+    encode_texts, decode_lists = _encoder(rows.sparkSession, ranks, pattern), _decoder(rows.sparkSession, ranks)
+
+    def there_and_back(texts: list[str]) -> pa.Array:
+        ids = encode_texts(texts)
+        return pa.StructArray.from_arrays([ids, decode_lists(ids)], ["token_ids", "decoded"])
+
+    coded = packed(rows, coded=map_texts(there_and_back, "struct<token_ids: array<int>, decoded: binary>", text))
+    return unpacked(coded.select("row", "coded.*"), "token_ids", "decoded")
+
+
+def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> Callable[[list[str]], pa.Array]:
+    tables = spark.sparkContext.broadcast(tuple(Vocabulary.of(ranks)))
     splitter = regex.compile(pattern)
     # Every task gets its own copy of these: the pieces that it has met lately, and their total length.
     known, known_chars = {}, 0
 
-    def encode_texts(texts: list[str]) -> list[np.ndarray]:
+    def encode_texts(texts: list[str]) -> pa.Array:
         nonlocal known, known_chars
         if known_chars > _REMEMBERED_CHARS:
             known, known_chars = {}, 0
@@ -38,21 +66,16 @@ def encode(rows: DataFrame, ranks: Mapping[bytes, int], text: str = "text", patt
         new = set().union(*split).difference(known)
         known.update(merge_pieces(new, Vocabulary(*tables.value)))
         known_chars += sum(map(len, new))
-        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
-
-    return rows.withColumn("token_ids", map_texts(encode_texts, "array<int>", text))
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
+        return pa.array(ids, pa.list_(pa.int32()))
 
+    return encode_texts
 
-def decode(rows: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_ids") -> DataFrame:
-    """Add or replace ``decoded``, the bytes that each list of ids stands for.
 
-    It is binary because a run of ids can end inside a character. It is null where the list is null or holds a null
-    or unknown id, and empty where the list is empty.
-    """
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     check_ranks(ranks)
     by_id = {rank: token for token, rank in ranks.items()}
-    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    vocabulary = rows.sparkSession.sparkContext.broadcast(table)
+    vocabulary = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
 
     def join_tokens(lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten()
@@ -61,9 +84,8 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_
         offsets = pc.subtract(lists.offsets, lists.offsets[0])
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
-    @F.arrow_udf("binary")
     def decode_lists(lists: pa.Array) -> pa.Array:
         starts = range(0, len(lists), _DECODED_ROWS)
         return pa.concat_arrays([join_tokens(lists.slice(start, _DECODED_ROWS)) for start in starts])
 
-    return rows.withColumn("decoded", decode_lists(token_ids))
+    return decode_lists

@@ -3,6 +3,7 @@
 import re
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column
 
@@ -13,6 +14,7 @@ from borrowdesk.llm.pii import gazetteers
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "account", "iban", "ssn", "local_phone", "birth_date", "address", "person", "secret")
 
+_CANDIDATE = "struct<kind string, start long, end long, value string, before string, after string, valid boolean>"
 _CONTEXT_CHARS = 32
 _VALUE_CHARS = 80
 
@@ -49,8 +51,16 @@ def candidates(text: str) -> Column:
     beginning of its ``value``, the text just ``before`` and ``after`` it, and whether its check digits are ``valid``,
     which is null if it has none.
     """
-    fields = "kind: string, start: long, end: long, value: string, before: string, after: string, valid: boolean"
-    return map_texts(lambda texts: [_described(one) for one in texts], f"array<struct<{fields}>>", text)
+    return map_texts(lambda texts: [_described(one) for one in texts], f"array<{_CANDIDATE}>", text)
+
+
+def candidate_pieces(text: str) -> Column:
+    """The text cut before each candidate that overlaps no earlier one; an empty array if it has no candidates.
+
+    Each piece has its ``offset``, ``text`` and ``candidates``, so that it can be rewritten without the rest.
+    """
+    pieces = f"array<struct<offset: long, text: string, candidates: array<{_CANDIDATE}>>>"
+    return map_texts(lambda texts: [_pieces(one) for one in texts], pieces, text)
 
 
 def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
@@ -76,6 +86,18 @@ def _described(text: str) -> list[tuple]:
     return described
 
 
+def _pieces(text: str) -> list[tuple]:
+    offsets, groups, reach = [], [], 0
+    for candidate in _described(text):
+        _, start, end, *_ = candidate
+        if start >= reach:
+            offsets.append(start if groups else 0)
+            groups.append([])
+        groups[-1].append(candidate)
+        reach = max(reach, end)
+    return [(start, text[start:end], group) for (start, end), group in zip(pairwise([*offsets, len(text)]), groups)]
+
+
 def _emails(text: str) -> Iterator[tuple[str, int, int]]:
     """Search from each @ backwards; a pattern that began with the mailbox would rescan every long word."""
     free_from = 0

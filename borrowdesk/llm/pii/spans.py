@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from borrowdesk.llm.batches import map_texts
 from borrowdesk.llm.columns import packed, unpacked
-from borrowdesk.llm.pii.candidates import BASE_KINDS, candidates
+from borrowdesk.llm.pii.candidates import BASE_KINDS, candidate_pieces, candidates
 from borrowdesk.llm.pii.model import SpanClassifier
 
 _THRESHOLD = 0.6
@@ -20,14 +19,11 @@ def find_personal_data(
     start and then by kind, and may overlap. A null or empty text has none. Every row stays, repeated ones too.
     """
 
-    def accepted(span: Column) -> Column:
-        return span["kind"].isin(*BASE_KINDS) | (classifier.probability(span) > threshold)
-
     def position(span: Column) -> Column:
         return F.struct(*(span[field].alias(field) for field in ("kind", "start", "end")))
 
-    proposed = packed(docs, spans=candidates(text))
-    return unpacked(proposed.withColumn("spans", F.transform(F.filter("spans", accepted), position)), "spans")
+    spans = F.transform(_accepted(F.col("candidates"), classifier, threshold), position)
+    return unpacked(packed(docs, candidates=candidates(text)).withColumn("spans", spans), "spans")
 
 
 def redact(docs: DataFrame, classifier: SpanClassifier, threshold: float = _THRESHOLD, text: str = "text") -> DataFrame:
@@ -36,16 +32,10 @@ def redact(docs: DataFrame, classifier: SpanClassifier, threshold: float = _THRE
     Spans that overlap become one mask, named after the first. A text without spans, null included, is left as it is,
     and so are all other columns.
     """
-    found = find_personal_data(packed(docs, text=F.col(text)), classifier, threshold)
-    listed = found.withColumn("spans", span_list(F.col("spans")))
-    has_spans = F.col("spans") != ""
-
-    def mask_all(texts: list[str], span_lists: list[str]) -> list[str]:
-        return list(map(_masked, texts, span_lists))
-
-    masked = listed.withColumn("masked", map_texts(mask_all, "string", F.when(has_spans, F.col("text")), "spans"))
-    result = F.when(has_spans, F.col("masked")).otherwise(F.col("text"))
-    return unpacked(masked.withColumn("row", F.col("row").withField(f"`{text}`", result)))
+    masked = F.transform("pieces", lambda piece: _masked(piece, _accepted(piece["candidates"], classifier, threshold)))
+    result = F.when(F.size("pieces") > 0, F.array_join(masked, "")).otherwise(F.col("row")[text])
+    cut = packed(docs, pieces=candidate_pieces(text))
+    return unpacked(cut.withColumn("row", F.col("row").withField(f"`{text}`", result)))
 
 
 def span_list(spans: Column) -> Column:
@@ -53,10 +43,23 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def _masked(text: str, listed: str) -> str:
-    parts, done = [], 0
-    for kind, start, end in (span.split(":") for span in listed.split(",") if span):
-        if int(start) >= done:
-            parts += [text[done : int(start)], f"<{kind.upper()}>"]
-        done = max(done, int(end))
-    return "".join([*parts, text[done:]])
+def _accepted(spans: Column, classifier: SpanClassifier, threshold: float) -> Column:
+    return F.filter(spans, lambda span: span["kind"].isin(*BASE_KINDS) | (classifier.probability(span) > threshold))
+
+
+def _masked(piece: Column, spans: Column) -> Column:
+    """The piece's text with the ordered spans replaced. The fold keeps the ``text`` written and what is ``done``."""
+
+    def progress(text: Column, done: Column) -> Column:
+        return F.struct(text.alias("text"), done.alias("done"))
+
+    def rest(so_far: Column) -> Column:
+        return F.substr(piece["text"], so_far["done"] - piece["offset"] + 1)
+
+    def mask(so_far: Column, span: Column) -> Column:
+        gap = span["start"] - so_far["done"]
+        longer = F.concat(so_far["text"], F.left(rest(so_far), gap), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        return progress(F.when(gap >= 0, longer).otherwise(so_far["text"]), F.greatest(so_far["done"], span["end"]))
+
+    start = progress(F.lit(""), piece["offset"])
+    return F.aggregate(spans, start, mask, lambda so_far: F.concat(so_far["text"], rest(so_far)))

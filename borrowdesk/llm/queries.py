@@ -30,9 +30,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
-    ranks = read_vocabulary(rank_file)
     documents = read_corpus_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(documents, ranks), ranks).selectExpr(
+    return bpe.round_trip(documents, read_vocabulary(rank_file)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

@@ -51,8 +51,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``token_ids`` and ``n_tokens`` per document, and whether they decode to its text. A null text has no tokens."""
-    ranks = read_vocabulary()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).selectExpr(
+    return bpe.round_trip(docs, read_vocabulary()).selectExpr(
         "doc_id",
         "lang",
         "source",

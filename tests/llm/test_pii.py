@@ -99,3 +99,9 @@ def test_the_query_keeps_every_base_span_of_the_sample(spark, sample_dir):
         assert set(listed) <= set(row.spans.split(","))
         assert row.spans.count("secret") == len(re.findall(r'token = "\w{20}', texts[row.doc_id]))
         assert not row.spans or re.search("[0-9]", texts[row.doc_id])
+
+
+def test_a_log_with_a_span_on_every_line_is_masked_throughout(spark, classifier):
+    # Made-up addresses. In the second, an IP address lies inside the e-mail address.
+    log = "é 10.0.0.1 wrote to a@10.0.0.2 🙂\n" * 10_000
+    assert pii.redact(documents(spark, [log]), classifier).first().text == "é <IP> wrote to <EMAIL> 🙂\n" * 10_000
