@@ -2,13 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.operators.skew import with_group_summary
 from borrowdesk.session import shuffle_width
 
-_BLOCKS = "cohort string, blocks int, block int, names array<string>, points array<long>, readings binary"
 _PAIRS = "cohort string, one string, other string, common_points int, correlation double"
 _SCREENING_SLACK = 1e-6
 _PAIRS_PER_CHECK = 8192
@@ -42,32 +42,33 @@ def correlated_pairs(
 
 
 def _packed_blocks(series: DataFrame, block_size: int) -> DataFrame:
-    """A row per block. Its ``readings`` are a matrix of ``names`` by ``points``, NaN where a series has none."""
-
-    def pack(block: pa.Table) -> pa.Table:
-        own_points, own_readings = (block[name].combine_chunks() for name in ("points", "readings"))
-        points, column = np.unique(own_points.flatten().to_numpy().astype(np.int64), return_inverse=True)
-        readings = np.full((len(block), len(points)), np.nan)
-        readings[own_points.value_parent_indices().to_numpy(), column] = own_readings.flatten().to_numpy()
-        place = {name: block[name][:1] for name in ("cohort", "blocks", "block")}
-        matrix = {"names": [block["name"].to_pylist()], "points": [points], "readings": [readings.tobytes()]}
-        return pa.table(place | matrix)
-
+    """A row per block: a sparse matrix whose rows, one for each of ``names``, have ``lengths`` entries."""
     block_count = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
-    placed = with_group_summary(series, ["cohort"], [block_count], spread_by=["name"]).selectExpr(
-        "cohort", "blocks", "pmod(hash(name), blocks) AS block", "name", "points", "readings"
+    return (
+        with_group_summary(series, ["cohort"], [block_count], spread_by=["name"])
+        .groupBy("cohort", "blocks", F.expr("pmod(hash(name), blocks) AS block"))
+        .agg(F.expr("collect_list(struct(name, size(points) AS length, points, readings)) AS members"))
+        .selectExpr(
+            "cohort",
+            "blocks",
+            "block",
+            "members.name AS names",
+            "members.length AS lengths",
+            "flatten(members.points) AS points",
+            "flatten(members.readings) AS readings",
+        )
     )
-    return placed.groupBy("cohort", "block").applyInArrow(pack, _BLOCKS)
 
 
 def _tile_search(min_correlation: float, min_common_points: int):
     """The function that searches one tile. It is a closure so that executors need not import this package."""
 
-    def unpack(block: dict, points: np.ndarray) -> np.ndarray:
-        """The block's matrix, widened to a column for each of the ``points``."""
-        readings = np.full((len(block["names"]), len(points)), np.nan)
-        own = np.frombuffer(block["readings"]).reshape(len(readings), len(block["points"]))
-        readings[:, points.searchsorted(block["points"])] = own
+    def dense(tile: pa.Table) -> np.ndarray:
+        """One row per series, block after block, and one column per point; NaN where a series has no reading."""
+        lengths, points, values = (pc.list_flatten(tile[name]).to_numpy() for name in ("lengths", "points", "readings"))
+        distinct_points, column = np.unique(points, return_inverse=True)
+        readings = np.full((len(lengths), len(distinct_points)), np.nan)
+        readings[np.repeat(np.arange(len(lengths)), lengths), column] = values
         return readings
 
     def screen(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -96,21 +97,22 @@ def _tile_search(min_correlation: float, min_common_points: int):
         return common, (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
     def search(tile: pa.Table) -> pa.Table:
-        blocks = tile.to_pylist()
-        one, other = blocks[0], blocks[-1]
-        points = np.union1d(one["points"], other["points"])
-        left, right = unpack(one, points), unpack(other, points)
+        readings, names = dense(tile), pc.list_flatten(tile["names"])
+        # A block on the diagonal meets itself. Elsewhere the second block may be empty, and so have no row.
+        diagonal, first_block = tile["low"][0] == tile["high"][0], len(tile["names"][0])
+        second_from = 0 if diagonal else first_block
+        left, right = readings[:first_block], readings[second_from:]
         with np.errstate(divide="ignore", invalid="ignore"):
             possible = screen(left, right)
-            a, b = np.nonzero(np.triu(possible, 1) if one is other else possible)
+            a, b = np.nonzero(np.triu(possible, 1) if diagonal else possible)
             common, correlation = np.zeros(len(a), dtype="int32"), np.zeros(len(a))
             for start in range(0, len(a), _PAIRS_PER_CHECK):
                 part = slice(start, start + _PAIRS_PER_CHECK)
                 common[part], correlation[part] = measure(left[a[part]], right[b[part]])
         pairs = {
-            "cohort": pa.repeat(one["cohort"], len(a)),
-            "one": pa.array(one["names"]).take(a),
-            "other": pa.array(other["names"]).take(b),
+            "cohort": pa.repeat(tile["cohort"][0], len(a)),
+            "one": names.take(a),
+            "other": names.take(second_from + b),
             "common_points": common,
             "correlation": correlation,
         }

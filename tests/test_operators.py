@@ -94,7 +94,7 @@ def test_chains_end_or_loop(frame):
     assert ends == [(step, 70, 70 - step) for step in range(70)] + [(n, None, None) for n in (100, 101, 102, 200)]
 
 
-@pytest.mark.parametrize("block_size", [7, 1024])
+@pytest.mark.parametrize("block_size", [1, 7, 1024])
 def test_correlated_pairs_match_brute_force(frame, block_size):
     chance = np.random.default_rng(3)
     readings = chance.normal(size=(4, 50))[np.arange(45) % 4] + chance.normal(size=(45, 50))
