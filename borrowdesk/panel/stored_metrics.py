@@ -42,21 +42,19 @@ class StoredMetrics:
         self.table = KeyedTable(panel.spark, f"{folder}/metrics", METRICS, PANEL_KEY, day="date")
         self.ends = KeyedTable(panel.spark, f"{folder}/ends", _ENDS, ["symbol"])
 
-    def refresh(self, lists: DataFrame, thresholds: Thresholds) -> None:
-        """Catch up with the panel, as a full rebuild would. Other lists or thresholds than before are refused."""
-        done, due = self.table.version(), self.panel.version()
-        if done == NO_VERSION:
-            self.restate(lists, thresholds)
-        elif self.table.note() != _basis(lists, thresholds):
+    def refresh(self, lists: DataFrame, thresholds: Thresholds, restate: bool = False) -> None:
+        """Catch up with the panel, as a full rebuild would.
+
+        Other lists or thresholds than before are refused, unless ``restate`` allows recomputing the whole history.
+        """
+        done, due, basis = self.table.version(), self.panel.version(), _basis(lists, thresholds)
+        same_basis = self.table.note() == basis
+        if not (same_basis or restate or done == NO_VERSION):
             raise ValueError(f"{self.table.path} rests on other thresholds or lists; run apply_new_settings first")
-        elif done < due:
+        if same_basis and done < due:
             with ExitStack() as scope:
                 self._revise(done, due, lists, thresholds, scope)
-
-    def restate(self, lists: DataFrame, thresholds: Thresholds) -> None:
-        """Recompute the whole history under these lists and thresholds, which later refreshes must then keep to."""
-        due, basis = self.panel.version(), _basis(lists, thresholds)
-        if due != NO_VERSION and (self.table.version(), self.table.note()) != (due, basis):
+        elif not same_basis and due != NO_VERSION:
             reported = _reported(self.panel.read())
             self.ends.overwrite(due, _ends(reported))
             self.table.overwrite(due, compute_metrics(repair(reported), lists, thresholds), basis)

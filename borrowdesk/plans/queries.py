@@ -280,6 +280,7 @@ def apply_new_settings(
     """
     inputs, out = _open(spark, data_dir, out_dir, None)
     store = PanelStore(spark, out.store)
+    # An existing store is not refreshed first: it might refuse the very lists or settings that are to be applied.
     if store.metrics.table.note() is None:
         store = _current_store(inputs, out)
     serve_store(out, store)

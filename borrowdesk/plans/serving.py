@@ -41,7 +41,7 @@ def change_settings(out: OutputFolder, lists: DataFrame, settings: Settings) ->
     save_settings(spark, out, settings)
     store = PanelStore(spark, out.store)
     for stored in (store.metrics, DailyMetrics(spark, f"{out.streams}/daily_metrics", lists).metrics):
-        stored.restate(lists, settings.thresholds)
+        stored.refresh(lists, settings.thresholds, restate=True)
     if files.completed_at(spark, out.metrics) is not None:
         stages = Stages(spark, out, settings)
         stages.save_metrics(lists, checkpoint(stages.metrics().selectExpr(*FEED.names)))

@@ -123,7 +123,7 @@ class KeyedTable:
     def _commit(self, version: int, changes: DataFrame, base: _Commit) -> None:
         if version < self.version():
             raise ValueError(f"{self.path} is already past version {version}")
-        number, changed = self._commits_seen, self._write(version, changes)
+        number, changed = self._commit_count(), self._write(version, changes)
         layers = base.layers | {week: [*base.layers.get(week, []), folder] for week, folder in changed.items()}
         if piled_up := [layers.pop(week) for week in changed if len(layers[week]) > self._most_layers]:
             merged = self._write(version, self._merged(piled_up).withColumn("_deleted", F.lit(False)))
@@ -145,11 +145,17 @@ class KeyedTable:
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}.json"
 
+    def _commit_count(self) -> int:
+        """Commits are numbered without gaps, so new ones are found without listing the folder."""
+        count = self._commits_seen
+        while files.modified_at(self.spark, self._commit_file(count)) is not None:
+            count += 1
+        self._commits_seen = count
+        return count
+
     def _commits(self) -> Iterator[_Commit]:
         """From the newest back, each read only when it is asked for."""
-        while files.modified_at(self.spark, self._commit_file(count := self._commits_seen)) is not None:
-            self._commits_seen = count + 1
-        for number in reversed(range(count)):
+        for number in reversed(range(self._commit_count())):
             yield _Commit(**json.loads(files.read_text(self.spark, self._commit_file(number))))
 
     def _as_of(self, version: int | None) -> _Commit:
