@@ -7,6 +7,7 @@ from borrowdesk.llm.batches import map_texts
 from borrowdesk.llm.columns import document_key, packed, text_key, unpacked
 from borrowdesk.llm.decontamination.alignment import verified_spans
 from borrowdesk.llm.decontamination.seeds import OverlapRule, bloom_filter, seeded_excerpts
+from borrowdesk.llm.prefilter import probably_among
 from borrowdesk.operators.intervals import merge_intervals
 from borrowdesk.operators.skew import counted_lookup, spread_lookup
 from borrowdesk.sources.scratch import scratch_table
@@ -53,7 +54,9 @@ def drop_contaminated(
     """The rows without any overlap, with all of their columns. Clean rows that repeat all stay."""
     rows = _keyed(docs, doc_id, text)
     contaminated = scratch_table(_overlaps(rows, benchmark, rule).select("key").distinct())
-    return unpacked(counted_lookup(rows, contaminated, ["key"], how="left_anti"))
+    marked = probably_among(rows, contaminated, "key", "suspect")
+    cleared = marked.where("suspect").join(contaminated, "key", "left_anti")
+    return unpacked(marked.where("NOT suspect")).unionByName(unpacked(cleared))
 
 
 def _keyed(rows: DataFrame, row_id: str, text: str) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from borrowdesk.llm.batches import map_texts
 from borrowdesk.llm.hashing import span_hashes, window_hashes
+from borrowdesk.llm.prefilter import PROBES, probed_bits
 
 _EXCERPTS = "array<struct<offset: long, excerpt: string, seeds: array<long>, starts: array<long>, ends: array<long>>>"
-# A seed's highest bits choose a word of the filter, and the six bits from each of these positions a bit in it.
-_PROBES = (0, 6, 12, 18)
 
 
 @dataclass(frozen=True)
@@ -49,10 +48,9 @@ class OverlapRule:
 
 
 def bloom_filter(seeds: DataFrame, bits: int) -> np.ndarray:
-    """A blocked Bloom filter of the column ``seed``. At most one row per 64 of its 2 ** ``bits`` bits is fetched."""
-    ones = " | ".join(f"shiftleft(1L, int(shiftright(seed, {probe}) & 63))" for probe in _PROBES)
+    """A Bloom filter of 2 ** ``bits`` bits, in which a ``seed``'s highest choose a word. A row per word is fetched."""
     word = F.expr(f"shiftrightunsigned(seed, {64 - bits}) div 64 AS word")
-    used = seeds.groupBy(word).agg(F.expr(f"bit_or({ones}) AS ones")).toArrow()
+    used = seeds.groupBy(word).agg(F.expr(f"bit_or({probed_bits('seed')}) AS ones")).toArrow()
     words = np.zeros(1 << (bits - 6), np.int64)
     words[used["word"].to_numpy()] = used["ones"].to_numpy()
     return words.view(np.uint64)
@@ -120,6 +118,6 @@ def _seeds(words: np.ndarray, rule: OverlapRule, wanted: np.ndarray | None) -> l
 def _passing(seeds: np.ndarray, bloom: np.ndarray, bits: int) -> np.ndarray:
     words = bloom.take((seeds >> (64 - bits) >> 6).view(np.int64))
     left = np.flatnonzero(words)
-    for probe in _PROBES:
+    for probe in PROBES:
         left = left[words[left] >> (seeds[left] >> probe & 63) & 1 == 1]
     return left

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.llm.batches import map_texts
-from borrowdesk.llm.columns import document_key, packed, text_key, unpacked
+from borrowdesk.llm.columns import packed, text_key, unpacked
 from borrowdesk.llm.near_duplicates import crowds
 from borrowdesk.llm.near_duplicates.components import link_components
 from borrowdesk.llm.near_duplicates.forest import Forest, neighbour_counts, signature
-from borrowdesk.llm.near_duplicates.shingles import Similarity
+from borrowdesk.llm.near_duplicates.shingles import Similarity, has_words
+from borrowdesk.llm.prefilter import probably_among
 from borrowdesk.operators.ranking import first_per_key
-from borrowdesk.operators.skew import counted_lookup, fits_broadcast, spread_lookup, with_group_summary
+from borrowdesk.operators.skew import counted_lookup, spread_lookup, with_group_summary
 from borrowdesk.sources.scratch import scratch_table
 
 
@@ -52,17 +53,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, that with the least id, with all of its columns.
 
-    Of a repeated row one copy stays. Rows whose text is null or has no words are in no group, and all stay.
+    Of a repeated row one copy stays. Rows whose text is null or has no words are in no group, and all stay. Only
+    the rows that a Bloom filter takes for members of a group are shuffled, at most one per text from each task.
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     texts = _texts_with_leaders(plain, similarity, forest)
-    grouped = scratch_table(texts.where("in_group").select("text_key", "leader_id", "leads", "repeated"))
-    rows = packed(docs, doc_id=F.col(doc_id), text_key=text_key(text))
-    marked = counted_lookup(rows, grouped, ["text_key"], ["doc_id"])
-    # A filter settles every row, but for leaders that occur more than once with the same id and text.
-    settled = marked.where("leads IS NULL OR leads AND NOT repeated AND doc_id <=> leader_id")
-    repeated = grouped.where("leads AND repeated").select(document_key(grouped.leader_id, grouped.text_key))
-    return unpacked(settled).unionByName(unpacked(_one_row_each(rows, repeated.toDF("key"))))
+    rows = packed(docs, doc_id=F.col(doc_id), text_key=text_key(text), has_words=has_words(text))
+    marked = probably_among(rows, texts.where("in_group"), "text_key", "suspect")
+    # A text with words that passes the filter by chance has one row and follows no other, so it stays.
+    firsts = first_per_key(marked.where("suspect AND has_words"), ["text_key"], F.asc_nulls_last("doc_id"))
+    leaders = firsts.join(texts.where("NOT leads").select("text_key"), "text_key", "left_anti")
+    return unpacked(marked.where("NOT (suspect AND has_words)")).unionByName(unpacked(leaders))
 
 
 def _texts_with_leaders(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -76,7 +77,6 @@ def _texts_with_leaders(docs: DataFrame, similarity: Similarity, forest: Forest)
         nodes.join(leaders, "node", "left").selectExpr(
             "text_key",
             "n_shingles",
-            "repeated",
             "coalesce(leader.doc_id, doc_id) AS leader_id",
             "coalesce(leader.text_key, text_key) = text_key AS leads",
             "n_shingles > 0 AND (copies > 1 OR leader IS NOT NULL) AS in_group",
@@ -85,23 +85,13 @@ def _texts_with_leaders(docs: DataFrame, similarity: Similarity, forest: Forest)
 
 
 def _signed_nodes(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
-    signed = docs.select(
-        "doc_id",
-        F.monotonically_increasing_id().alias("row_no"),
-        text_key("text").alias("text_key"),
-        signature("text", similarity, forest).alias("signature"),
-    )
-    # The first and the last row of a text's least id are the same row unless that id is repeated.
-    first, last = (F.expr(f"min(struct(doc_id IS NULL, doc_id, {way} * row_no AS place)).place") for way in (1, -1))
+    signed = docs.select("doc_id", text_key("text").alias("text_key"), signature("text", similarity, forest).alias("s"))
     distinct = signed.groupBy("text_key").agg(
-        F.min("doc_id").alias("doc_id"),
-        F.count("*").alias("copies"),
-        (first != -last).alias("repeated"),
-        F.first("signature").alias("signature"),
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("s").alias("s")
     )
     # Storing the table fixes the numbers, whatever happens to an executor afterwards.
-    numbered = distinct.select(F.monotonically_increasing_id().alias("node"), "*", "signature.*")
-    return scratch_table(numbered.drop("signature"))
+    numbered = distinct.select(F.monotonically_increasing_id().alias("node"), "text_key", "doc_id", "copies", "s.*")
+    return scratch_table(numbered)
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -142,19 +132,12 @@ def _texts_needed(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, crow
     roles = candidates.selectExpr("explode(array(a, b)) AS node", "false AS crowded")
     roles = roles.unionByName(crowded.withColumn("crowded", F.lit(True)))
     needed = nodes.join(roles.groupBy("node").agg(F.max("crowded").alias("crowded")), "node")
-    wanted = scratch_table(needed.select("node", "crowded", document_key(needed.doc_id, needed.text_key).alias("key")))
-    found = _one_row_each(docs.withColumn("text_key", text_key("text")), wanted)
+    wanted = scratch_table(needed.select("node", "crowded", "text_key"))
+    suspects = probably_among(docs.withColumn("text_key", text_key("text")), wanted, "text_key", "suspect")
+    found = first_per_key(suspects.where("suspect"), ["text_key"], "text_key").join(wanted, "text_key")
     return scratch_table(found.select("node", "crowded", "text"))
 
 
-def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join the stored table ``wanted`` to one of the rows that have its document ``key``, in a single shuffle."""
-    keyed = rows.withColumn("key", document_key(rows.doc_id, rows.text_key))
-    if fits_broadcast(wanted):
-        keyed = keyed.join(F.broadcast(wanted.select("key")), "key", "left_semi")
-    return first_per_key(keyed, ["key"], "key").join(wanted, "key")
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the stored, distinct pairs ``a``, ``b`` whose texts are linked."""
     ends = pairs.selectExpr("a", "b", "explode(array(a, b)) AS node")

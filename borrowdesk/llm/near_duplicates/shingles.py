@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from borrowdesk.llm.hashing import window_hashes, word_hashes
 
@@ -41,6 +43,10 @@ class Similarity:
         return set(zip(*(words[skipped:] for skipped in range(min(self.shingle_words, len(words))))))
 
 
+def has_words(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+
+
 def _words(text: str) -> list[bytes]:
     # On bytes, unlike on strings, ``lower`` and ``split`` know only ASCII.
     return text.encode().lower().split()

@@ -10,7 +10,7 @@ from borrowdesk.llm.near_duplicates import Forest, Similarity, drop_near_duplica
 from borrowdesk.llm.near_duplicates.components import link_components
 from borrowdesk.llm.near_duplicates.crowds import crossing_pairs, prefix_entries
 from borrowdesk.llm.near_duplicates.forest import region_neighbours
-from tests.llm.corpus import documents, edited, plan_of, table, words
+from tests.llm.corpus import documents, edited, table, words
 
 
 def links_of_all_pairs(texts: list[list[str]], percent: int) -> set[tuple[int, int]]:
@@ -97,11 +97,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 14]
 
 
-def test_without_broadcasts_the_rows_are_shuffled_once_to_be_filtered(spark, many_tasks):
-    rows = table(spark, "doc_id long, text string", [(number // 2, "the same words") for number in range(6, 300)])
-    kept = drop_near_duplicates(rows.selectExpr("*", "map(1, 2) AS tags"))
-    assert plan_of(kept).count("LeftOuter") == 1 and "LeftAnti" not in plan_of(kept)
-    assert kept.collect() == [(3, "the same words", {1: 2})]
+def test_a_filter_that_passes_every_row_changes_nothing(spark, many_tasks, monkeypatch):
+    def pass_all(rows, keys, key, name):
+        return rows.selectExpr("*", f"true AS {name}")
+
+    monkeypatch.setattr("borrowdesk.llm.near_duplicates.groups.probably_among", pass_all)
+    others = [(1, " \v"), (1, " \v"), (2, "other words")]
+    copies = [(number // 2, "the same words") for number in range(6, 300)]
+    rows = table(spark, "doc_id long, text string", copies + others).selectExpr("*", "map(1, 2) AS tags")
+    assert sorted(row[:2] for row in drop_near_duplicates(rows).collect()) == [*others, (3, "the same words")]
 
 
 def test_components_that_span_several_tasks(spark):
