@@ -52,16 +52,12 @@ def spread_lookup(
 def counted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
-    """A ``spread_lookup`` that leaves ``rows`` in place where ``lookup`` passes ``fits_broadcast``.
+    """A ``spread_lookup`` that leaves ``rows`` in place when a count shows that ``lookup`` can be broadcast.
 
-    Leave out ``spread_by`` if few rows can share a key.
+    ``lookup`` must be a stored table of short rows. A session with broadcasts turned off is respected. Leave out
+    ``spread_by`` if few rows can share a key.
     """
-    if fits_broadcast(lookup):
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if allowed and lookup.count() <= _MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return spread_lookup(rows, lookup, keys, spread_by, how) if spread_by else rows.join(lookup, list(keys), how)
-
-
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a count shows a stored table of short rows to be small, and the session has not turned broadcasts off."""
-    allowed = not lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return allowed and lookup.count() <= _MAX_BROADCAST_ROWS
