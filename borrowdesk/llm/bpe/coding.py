@@ -62,7 +62,8 @@ def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> C
         nonlocal known, known_chars
         if known_chars > _REMEMBERED_CHARS:
             known, known_chars = {}, 0
-        split = list(map(splitter.findall, texts))
+        # Left to itself, the splitter releases and retakes the interpreter lock for every match.
+        split = [splitter.findall(text, concurrent=False) for text in texts]
         new = set().union(*split).difference(known)
         known.update(merge_pieces(new, Vocabulary(*tables.value)))
         known_chars += sum(map(len, new))
