@@ -1,6 +1,7 @@
 """Byte-level byte-pair encoding with a ready-made rank file, and its inverse."""
 
-from borrowdesk.llm.bpe.coding import SPLIT_PATTERN, decode, encode, round_trip
+from borrowdesk.llm.bpe.coding import decode, encode, round_trip
+from borrowdesk.llm.bpe.splitting import SPLIT_PATTERN
 from borrowdesk.llm.bpe.vocabulary import read_ranks
 
 __all__ = ["SPLIT_PATTERN", "decode", "encode", "read_ranks", "round_trip"]

@@ -5,19 +5,16 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowdesk.llm.batches import map_texts
 from borrowdesk.llm.bpe.merging import merge_pieces
+from borrowdesk.llm.bpe.splitting import SPLIT_PATTERN, splitter
 from borrowdesk.llm.bpe.vocabulary import Vocabulary, check_ranks
 from borrowdesk.llm.columns import packed, unpacked
 
-# The split pattern that the common 50,000-token byte vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_REMEMBERED_CHARS = 3_000_000
+_REMEMBERED_BYTES = 3_000_000
 _DECODED_ROWS = 256
 
 
@@ -54,21 +51,23 @@ def round_trip(
 
 def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> Callable[[list[str]], pa.Array]:
     tables = spark.sparkContext.broadcast(tuple(Vocabulary.of(ranks)))
-    splitter = regex.compile(pattern)
+    split = splitter(pattern)
     # Every task gets its own copy of these: the pieces that it has met lately, and their total length.
-    known, known_chars = {}, 0
+    known, known_bytes = {}, 0
 
     def encode_texts(texts: list[str]) -> pa.Array:
-        nonlocal known, known_chars
-        if known_chars > _REMEMBERED_CHARS:
-            known, known_chars = {}, 0
-        # Left to itself, the splitter releases and retakes the interpreter lock for every match.
-        split = [splitter.findall(text, concurrent=False) for text in texts]
-        new = set().union(*split).difference(known)
+        nonlocal known, known_bytes
+        if known_bytes > _REMEMBERED_BYTES:
+            known, known_bytes = {}, 0
+        pieces = split(texts)
+        numbered = pieces.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [piece for piece in distinct if piece not in known]
         known.update(merge_pieces(new, Vocabulary(*tables.value)))
-        known_chars += sum(map(len, new))
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
-        return pa.array(ids, pa.list_(pa.int32()))
+        known_bytes += sum(map(len, new))
+        packed_ids = pa.array([known[piece] for piece in distinct], pa.binary()).take(numbered.indices)
+        per_text = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, packed_ids), b"")
+        return pa.array([np.frombuffer(ids, np.int32) for ids in per_text.to_pylist()], pa.list_(pa.int32()))
 
     return encode_texts
 

@@ -17,20 +17,19 @@ from borrowdesk.llm.bpe.vocabulary import NO_RANK, Vocabulary
 _LEAST_TREES_IN_STEP = 16
 
 
-def merge_pieces(pieces: Iterable[str], vocabulary: Vocabulary) -> Iterator[tuple[str, bytes]]:
+def merge_pieces(pieces: Iterable[bytes], vocabulary: Vocabulary) -> Iterator[tuple[bytes, bytes]]:
     """Each piece with its ids, packed as 32-bit integers. A piece that is itself a token is not taken apart."""
-    by_height = defaultdict(dict)
+    ranks, by_height = vocabulary.ranks, defaultdict(list)
     for piece in pieces:
-        raw = piece.encode()
-        if raw in vocabulary.ranks:
-            yield piece, np.int32(vocabulary.ranks[raw]).tobytes()
+        if piece in ranks:
+            yield piece, np.int32(ranks[piece]).tobytes()
         else:
-            by_height[_height(len(raw))][piece] = raw
+            by_height[_height(len(piece))].append(piece)
     for alike in by_height.values():
         if len(alike) >= _LEAST_TREES_IN_STEP:
-            yield from zip(alike, merge_in_step(list(alike.values()), vocabulary))
+            yield from zip(alike, merge_in_step(alike, vocabulary))
         else:
-            yield from ((piece, np.int32(merge_piece(raw, vocabulary.ranks)).tobytes()) for piece, raw in alike.items())
+            yield from ((piece, np.int32(merge_piece(piece, ranks)).tobytes()) for piece in alike)
 
 
 def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -3,12 +3,14 @@ import hashlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from borrowdesk.llm import bpe, queries
 from borrowdesk.llm.bpe.merging import merge_in_step, merge_piece
+from borrowdesk.llm.bpe.splitting import standard_pieces
 from borrowdesk.llm.bpe.vocabulary import Vocabulary
 from borrowdesk.llm.inputs import read_vocabulary
 from tests.llm.corpus import documents, plan_of, table
@@ -44,8 +46,36 @@ def test_the_trees_merge_the_leftmost_least_pair(pieces):
     assert [np.frombuffer(ids, np.int32).tolist() for ids in merge_in_step(pieces, Vocabulary.of(TOY))] == expected
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.text("'strevmldS7.  \n\x1c\xa0é½🙂", max_size=12), max_size=5))
+def test_the_pieces_are_the_matches_of_the_pattern(texts):
+    expected = [[piece.encode() for piece in regex.findall(bpe.SPLIT_PATTERN, text)] for text in texts]
+    assert standard_pieces(texts).to_pylist() == expected
+
+
+def test_a_contraction_ends_its_piece_and_never_spans_two_texts():
+    texts = ["we'llgo", "x 're", "''d", "a'r", "e", "'", "s", "a ", "b"]
+    expected = ["we|'ll|go", "x| '|re", "''|d", "a|'|r", "e", "'", "s", "a| ", "b"]
+    assert [b"|".join(pieces).decode() for pieces in standard_pieces(texts).to_pylist()] == expected
+
+
+@pytest.mark.parametrize("member, character_class", [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(member, character_class):
+    alphabet = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    sieve = tiktoken.Encoding("sieve", pat_str=character_class, mergeable_ranks=BYTES, special_tokens={})
+    expected = bytes(sieve.encode_ordinary("".join(alphabet))).decode()
+    counts = standard_pieces([member + character for character in alphabet]).value_lengths().to_numpy()
+    assert {alphabet[at] for at in np.flatnonzero(counts == 1)} == set(expected)
+
+
+def test_another_pattern_decides_what_is_encoded(spark):
+    coded = bpe.encode(documents(spark, ["aab-aab", None]), TOY, pattern="(a|b){0,2}")
+    assert [row.token_ids for row in sorted(coded.collect())] == [[257, 98, 257, 98], []]
+
+
 def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, ranks, library):
     texts = [None, "", " ", "it's  we'll\n\n x ", "same", "same", "<|endoftext|>", "漢字かな 🙂é\x00\x1c\x85\xa0 ٣½"]
+    texts += ["".join(f"{chr(code)}'s " for code in range(0x3D000, 0x3D020))]
     texts += ["a" * 100_001, " " * 5000 + "x", "word " * 150_000]
     rows = documents(spark, texts).selectExpr("*", "1 AS token_ids", "2 AS decoded")
     coded = bpe.decode(bpe.encode(rows, ranks), ranks)
