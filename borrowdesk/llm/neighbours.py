@@ -24,7 +24,7 @@ from borrowdesk.sources.scratch import scratch_table
 
 _QUERIES_PER_BLOCK = 512
 _CANDIDATES_PER_BLOCK = 2048
-_BLOCK = "struct<ids: binary, vectors: binary, codes: binary, scales: binary, errors: binary>"
+_BLOCK = "struct<ids: binary, vectors: binary, codes: binary, scales: binary, errors: binary, lengths: binary>"
 _HEAPS = "query_id long, ids array<long>, scores array<double>"
 # Widens every bound by far more than the rounding of double-precision sums.
 _ROUNDING_ALLOWANCE = 1e-9
@@ -70,13 +70,16 @@ class _Block:
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def quantise(cls, ids: np.ndarray, vectors: np.ndarray) -> "_Block":
-        scales = np.abs(vectors).max(axis=1) / 127
-        codes = np.rint(vectors / scales[:, None]).astype(np.int8)
-        errors = np.linalg.norm(vectors - codes * scales[:, None], axis=1)
-        return cls(ids, vectors, codes, scales, errors + _ROUNDING_ALLOWANCE * np.linalg.norm(vectors, axis=1))
+        scales = np.maximum(np.abs(vectors).max(axis=1) / 127, np.finfo(float).tiny)
+        steps = vectors / scales[:, None]
+        codes = np.rint(steps).astype(np.int8)
+        # Measured in steps of the scale, no square that matters can underflow or overflow.
+        errors, lengths = (scales * np.linalg.norm(part, axis=1) for part in (steps - codes, steps))
+        return cls(ids, vectors, codes, scales, errors + _ROUNDING_ALLOWANCE * lengths, lengths)
 
     @classmethod
     def unpack(cls, stored: pa.StructScalar) -> "_Block":
@@ -85,7 +88,7 @@ class _Block:
 
         ids = field("ids", np.int64)
         vectors, codes = field("vectors").reshape(len(ids), -1), field("codes", np.int8).reshape(len(ids), -1)
-        return cls(ids, vectors, codes, field("scales"), field("errors"))
+        return cls(ids, vectors, codes, field("scales"), field("errors"), field("lengths"))
 
     def pack(self) -> pa.StructArray:
         return pa.record_batch({name: [values.tobytes()] for name, values in vars(self).items()}).to_struct_array()
@@ -149,8 +152,7 @@ def _offer_tile(asked: _Block, offered: _Block, heaps: list[list], k: int) -> No
     estimates = product * np.outer(asked.scales, offered.scales)
     estimates[asked.ids[:, None] == offered.ids] = -np.inf
     # With q = q' + e and c = c' + f, the estimate q'.c' is off by e.c + q'.f; Cauchy-Schwarz bounds both terms.
-    query_lengths, candidate_lengths = (np.linalg.norm(block.vectors, axis=1) for block in (asked, offered))
-    slack = np.stack([asked.errors, query_lengths + asked.errors], 1) @ np.stack([candidate_lengths, offered.errors])
+    slack = np.stack([asked.errors, asked.lengths + asked.errors], 1) @ np.stack([offered.lengths, offered.errors])
 
     floors = np.array([heap[0][0] if len(heap) == k else np.finfo(float).min for heap in heaps])
     if len(offered.ids) >= k:

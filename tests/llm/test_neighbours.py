@@ -32,6 +32,15 @@ def test_many_blocks_with_uneven_lengths_copies_and_near_ties(spark, many_tasks)
     assert sorted(result.collect()) == nearest_by_brute_force(ids, vectors, 20, 5)
 
 
+def test_the_bounds_hold_where_squares_leave_the_range_of_doubles(spark):
+    draw = np.random.default_rng(4)
+    # These differ by less than one step of the quantisation, so only the bounds keep the best ones in the running.
+    tiny = 1e-170 * (draw.normal(size=8) + draw.normal(0, 0.003, size=(500, 8)))
+    query = draw.normal(size=8)
+    found = nearest_neighbours(table(spark, VECTORS, [(-1, query)]), table(spark, VECTORS, enumerate(tiny)), k=5)
+    assert [row.vec_id for row in sorted(found.collect())] == np.argsort(-(tiny @ query))[:5].tolist()
+
+
 def test_odd_vectors_take_no_part(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 1]), (3, [3]), (4, [3, 0, 7])]
     unusable = [(None, [9, 9]), (5, None), (6, []), (7, [0, 0]), (8, [9, None])]
