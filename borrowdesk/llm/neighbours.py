@@ -87,16 +87,23 @@ class _Block:
             return np.frombuffer(stored[name].as_py(), kind)
 
         ids = field("ids", np.int64)
-        vectors, codes = field("vectors").reshape(len(ids), -1), field("codes", np.int8).reshape(len(ids), -1)
+        codes, raw = field("codes", np.int8).reshape(len(ids), -1), field("vectors", np.uint8)
+        vectors = raw.view(f"f{raw.size // codes.size}").reshape(codes.shape).astype(np.float64)
         return cls(ids, vectors, codes, field("scales"), field("errors"), field("lengths"))
 
     def pack(self) -> pa.StructArray:
-        return pa.record_batch({name: [values.tobytes()] for name, values in vars(self).items()}).to_struct_array()
+        """One row of bytes. The vectors are stored in single precision if that loses nothing."""
+        with np.errstate(over="ignore"):
+            narrow = self.vectors.astype(np.float32)
+        fields = vars(self) | {"vectors": narrow if np.array_equal(narrow, self.vectors) else self.vectors}
+        return pa.record_batch({name: [values.tobytes()] for name, values in fields.items()}).to_struct_array()
 
 
 def _blocks(rows: DataFrame, vec_id: str, vector: str, block_rows: int, copies: int) -> DataFrame:
     """The usable rows as a stored table of packed blocks, each with the first ``copies`` ids of any one vector."""
-    typed = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    typed = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
+    if dict(typed.dtypes)["vector"] != "array<float>":
+        typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     distinct = typed.where(usable).groupBy("id").agg(F.min("vector").alias("vector")).sortWithinPartitions("id")
 
