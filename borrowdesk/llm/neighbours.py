@@ -50,10 +50,9 @@ def nearest_neighbours(
 
     cells = shuffle_width(queries.sparkSession)
     grid_rows = min(math.isqrt(cells * asked.count() // max(offered.count(), 1)) + 1, cells)
-    grid_columns = math.ceil(cells / grid_rows)
-    asked = _on_grid(asked, "grid_row", grid_rows, "grid_column", grid_columns)
-    offered = _on_grid(offered, "grid_column", grid_columns, "grid_row", grid_rows)
-    tiles = asked.hint("merge").join(offered, ["grid_row", "grid_column"])
+    grid = {"grid_row": grid_rows, "grid_column": math.ceil(cells / grid_rows)}
+    asked, offered = _on_grid(asked, grid, "grid_row"), _on_grid(offered, grid, "grid_column")
+    tiles = asked.hint("merge").join(offered, "cell")
     tiles = tiles.select(asked.first_id, asked.block.alias("asked"), offered.block.alias("offered"))
 
     partial = map_batches(tiles, lambda batches: _search(batches, k), _HEAPS)
@@ -128,12 +127,14 @@ def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def _on_grid(blocks: DataFrame, own_axis: str, own_lines: int, other_axis: str, other_lines: int) -> DataFrame:
-    """Put each block on one line of the grid, with a copy in every cell of that line."""
-    placed = blocks.withColumn(own_axis, F.pmod(F.xxhash64("first_id"), own_lines).cast("int"))
-    copies = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(other_lines - 1))))
-    # A stated count keeps Spark from merging partitions that are small in bytes but long in arithmetic.
-    return copies.repartition(own_lines * other_lines, "grid_row", "grid_column")
+def _on_grid(blocks: DataFrame, grid: dict[str, int], own_axis: str) -> DataFrame:
+    """Put each block on one line of the grid, with a copy in every ``cell`` of that line."""
+    (other_axis,) = grid.keys() - {own_axis}
+    placed = blocks.withColumn(own_axis, F.pmod(F.xxhash64("first_id"), grid[own_axis]).cast("int"))
+    copies = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(grid[other_axis] - 1))))
+    cells = copies.withColumn("cell", F.col("grid_row") * grid["grid_column"] + F.col("grid_column")).drop(*grid)
+    # Each cell is one task. Hashing the cells would leave a third of the tasks idle and give others several.
+    return cells.repartitionById(math.prod(grid.values()), "cell")
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

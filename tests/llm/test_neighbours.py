@@ -29,6 +29,7 @@ def test_many_blocks_with_uneven_lengths_copies_and_near_ties(spark, many_tasks)
     rows = table(spark, VECTORS, zip(ids, vectors))
     result = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, k=5)
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
+    assert "hashpartitioning(cell" not in plan_of(result)
     assert sorted(result.collect()) == nearest_by_brute_force(ids, vectors, 20, 5)
 
 
