@@ -9,11 +9,16 @@ from borrowdesk.session import shuffle_width
 
 
 def panel_spine(universe: DataFrame, panel: DataFrame) -> DataFrame:
-    """The expected grid: each ``symbol`` on every weekday ``date`` of the panel's period while it is listed."""
+    """The expected grid: each ``symbol`` and its ``market`` on every listed weekday ``date`` of the panel's period.
+
+    Spark takes the grid to be as small as the listings behind it, so a join with it must rule out a broadcast.
+    """
+    listed = listed_weekdays(universe, panel).join(home_markets(universe).hint("merge"), "symbol")
     # Each listing becomes many rows, so the few listings must not be coalesced into one task.
-    listings = listed_weekdays(universe, panel).repartition(shuffle_width(panel.sparkSession), "symbol")
+    # Spark would drop a repartition by the symbol alone, which they are grouped by already.
+    listings = listed.repartition(shuffle_width(panel.sparkSession), "symbol", "first_day")
     days = listings.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-    return days.select("symbol", weekday_from_number("day").alias("date"))
+    return days.select("symbol", "market", weekday_from_number("day").alias("date"))
 
 
 def panel_gaps(panel: DataFrame, universe: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def market_coverage(panel: DataFrame, universe: DataFrame, holidays: DataFrame)
     A day with reports is 'trading', or 'open_on_holiday' where the calendar contradicts them.
     """
     reports = panel.selectExpr("symbol", "date", "true AS reported")
-    grid = panel_spine(universe, panel).join(home_markets(universe), "symbol")
+    grid = panel_spine(universe, panel).hint("merge")
     closures = holidays.where("closure = 'full_day'").selectExpr("market", "date", "true AS shut").distinct()
     status = "if(reported_names = 0, if(shut, 'closed', 'outage'), if(shut, 'open_on_holiday', 'trading'))"
     return (

@@ -12,6 +12,7 @@ from borrowdesk.panel import inputs
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.plans.publication import publish
 from borrowdesk.sources.scratch import checkpoint
+from tests.sessions import settings
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -94,3 +95,10 @@ def test_a_report_on_the_latest_date_scans_the_feed_once_and_without_the_notes(s
 def test_a_hot_key_is_split_in_the_last_shuffle(spark, one_week_dir, name, hot_key, salt):
     keys = shuffle_keys(all_queries()[name](spark, one_week_dir))
     assert next(key for key in keys if key.startswith(hot_key)) == f"{hot_key}, {salt}"
+
+
+def test_market_coverage_broadcasts_neither_names_nor_their_days(spark, one_week_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        coverage = all_queries()["market_coverage"](spark, one_week_dir)
+        assert coverage.collect()
+        assert set(re.findall(r"(\w+Join) \[symbol", plan(coverage))) == {"SortMergeJoin"}
