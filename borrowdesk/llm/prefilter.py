@@ -1,35 +1,5 @@
-"""A Bloom filter as a small table, so that a join with a large list of keys shuffles only the rows that may match."""
+"""The Bloom filter that the corpus operators share with the rest of the library."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from borrowdesk.operators.prefilter import PROBES, probably_among, probed_bits
 
-from borrowdesk.sources.scratch import scratch_table
-
-_BITS_PER_KEY = 16
-_WORDS_PER_ROW = 32
-# The six bits of a hash from each of these positions choose a bit in one word of a filter.
-PROBES = (0, 6, 12, 18)
-
-
-def probed_bits(hash_value: str) -> str:
-    """The SQL for a word with the bits that a 64-bit hash chooses."""
-    return " | ".join(f"shiftleft(1L, int(shiftright({hash_value}, {probe}) & 63))" for probe in PROBES)
-
-
-def probably_among(rows: DataFrame, keys: DataFrame, key: str, name: str, most_bits: int = 2**29) -> DataFrame:
-    """Add the boolean ``name``: true if the row's ``key`` is in the stored table ``keys``, and seldom otherwise.
-
-    The broadcast filter has at most about ``most_bits`` bits, 64 MiB by default. Under one in a hundred of the other
-    rows pass while that is 16 bits a key, and gradually more beyond. The rows are not shuffled.
-    """
-    row_count = min(keys.count() * _BITS_PER_KEY, most_bits) // (64 * _WORDS_PER_ROW) + 1
-    hashed = f"xxhash64({key})"
-    row = F.expr(f"coalesce(pmod(shiftright({hashed}, 32), {row_count}), 0)")
-    word, bits = F.expr(f"int(pmod(shiftright({hashed}, 24), {_WORDS_PER_ROW}))"), F.expr(probed_bits(hashed))
-
-    words = F.array(*(F.expr(f"bit_or(if(word = {number}, bits, 0))") for number in range(_WORDS_PER_ROW)))
-    placed = keys.select(row.alias("_filter_row"), word.alias("word"), bits.alias("bits"))
-    bloom = scratch_table(placed.groupBy("_filter_row").agg(words.alias("_words")))
-    probed = rows.withColumn("_filter_row", row).join(F.broadcast(bloom), "_filter_row", "left")
-    passes = F.col("_words")[word].bitwiseAND(bits).eqNullSafe(bits)
-    return probed.withColumn(name, passes).drop("_filter_row", "_words")
+__all__ = ["PROBES", "probably_among", "probed_bits"]

@@ -12,21 +12,35 @@ from pyspark.sql import functions as F
 
 from borrowdesk.functions.borrow import history, pool_remainder
 from borrowdesk.functions.numeric import finite
+from borrowdesk.operators.prefilter import probably_among
 from borrowdesk.operators.ranking import first_per_key
 from borrowdesk.schemas import DOUBLE, FEED, PANEL_KEY
+from borrowdesk.sources.scratch import scratch_table
 
 HAS_KEY = "symbol IS NOT NULL AND date IS NOT NULL"
 FILLED_COLUMNS = ("borrow_fee_bps", "lending_rate_pct")
 
 
-def clean(raw: DataFrame, arrival_order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
+def clean(raw: DataFrame, arrival_order: Sequence[str] = ("ingest_seq",), sift: bool = False) -> DataFrame:
     """The twelve feed columns, with repeats removed, fees and rates filled and quantities repaired."""
-    return repair(first_rows(raw, arrival_order).selectExpr(*FEED.names))
-
-
-def first_rows(raw: DataFrame, arrival_order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
-    """The first row to arrive for each name and day, as reported. Rows without either are dropped."""
-    return null_non_finite(first_per_key(raw.where(HAS_KEY), PANEL_KEY, *arrival_order))
+    return repair(first_rows(raw, arrival_order, sift).selectExpr(*FEED.names))
+
+
+def first_rows(raw: DataFrame, arrival_order: Sequence[str] = ("ingest_seq",), sift: bool = False) -> DataFrame:
+    """The first row to arrive for each name and day, as reported. Rows without either are dropped.
+
+    ``sift`` gives the same rows, and pays when most columns are kept: the keys are counted now, in a narrow pass of
+    their own, and only rows whose key may be repeated are shuffled. ``raw`` is then read three times.
+    """
+    keyed = raw.where(HAS_KEY)
+    if not sift:
+        return null_non_finite(first_per_key(keyed, PANEL_KEY, *arrival_order))
+    # Keys with equal digests merely become suspects, which are then compared exactly.
+    digested = keyed.withColumn("_digest", F.xxhash64(*PANEL_KEY))
+    repeated = scratch_table(digested.groupBy("_digest").count().where("count > 1").select("_digest"))
+    marked = probably_among(digested, repeated, "_digest", "_suspect")
+    single, suspects = (marked.where(side).select(*raw.columns) for side in ("NOT _suspect", "_suspect"))
+    return null_non_finite(single.unionByName(first_per_key(suspects, PANEL_KEY, *arrival_order)))
 
 
 def repair(reported: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from borrowdesk.functions.borrow import date_if_reported
 from borrowdesk.operators.intervals import merge_intervals
 from borrowdesk.panel.cleaning import FILLED_COLUMNS, repair
 from borrowdesk.panel.eligibility import eligible_periods
-from borrowdesk.panel.metrics import borrow_metrics, compute_metrics, with_eligibility
+from borrowdesk.panel.metrics import borrow_metrics, compute_metrics, with_eligibility, with_htb_flag
 from borrowdesk.schemas import DATE, FEED, METRICS, PANEL_KEY, schema, subset
 from borrowdesk.sources.keyed_table import NO_VERSION, Days, KeyedTable
 from borrowdesk.sources.scratch import temporary_table
@@ -55,9 +55,14 @@ class StoredMetrics:
             with ExitStack() as scope:
                 self._revise(done, due, lists, thresholds, scope)
         elif not same_basis and due != NO_VERSION:
-            reported = _reported(self.panel.read())
-            self.ends.overwrite(due, _ends(reported))
-            self.table.overwrite(due, compute_metrics(repair(reported), lists, thresholds), basis)
+            if done == due and self.table.note()["lists"] == basis["lists"]:
+                # Thresholds decide only the flag and its reason, and both follow from the stored row alone.
+                metrics = with_htb_flag(self.table.read(gathered=True), thresholds)
+            else:
+                reported = _reported(self.panel.read())
+                self.ends.overwrite(due, _ends(reported))
+                metrics = compute_metrics(repair(reported), lists, thresholds)
+            self.table.overwrite(due, metrics, basis)
 
     def _revise(self, done: int, due: int, lists: DataFrame, thresholds: Thresholds, scope: ExitStack) -> None:
         changes = self.panel.changed_rows(after=done)

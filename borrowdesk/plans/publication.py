@@ -14,28 +14,33 @@ from borrowdesk.desk.views import (
 )
 from borrowdesk.operators.reshape import union_labelled
 from borrowdesk.schemas import METRICS
-from borrowdesk.sources.files import marking_writer, qualified, replacing_writer
+from borrowdesk.sources.files import TABLE_CODEC, marking_writer, qualified, replacing_writer
 from borrowdesk.sources.keyed_table import Days
 
 
-def publish(metrics: DataFrame, folder: str, weights: SectorWeights = EQUAL_WEIGHTS) -> None:
-    """Replace the table, stored in ``folder``, and its four views in the session's current database."""
-    publish_table(metrics, folder)
+def publish(metrics: DataFrame, folder: str, weights: SectorWeights = EQUAL_WEIGHTS, gathered: bool = False) -> None:
+    """Replace the table, stored in ``folder``, and its four views in the session's current database.
+
+    ``gathered`` says that the rows of each date already lie in few tasks, which spares a shuffle.
+    """
+    publish_table(metrics, folder, gathered)
     register_views(metrics.sparkSession, weights)
 
 
-def publish_table(metrics: DataFrame, folder: str) -> None:
+def publish_table(metrics: DataFrame, folder: str, gathered: bool = False) -> None:
     """Replace the table. It is partitioned by date and sorted by sector, which is how dashboards filter."""
     # The catalog would resolve a relative path against its warehouse.
     path = qualified(metrics.sparkSession, folder)
-    writer = replacing_writer(_laid_out(metrics), path).partitionBy("date")
-    writer.saveAsTable(METRICS_TABLE, format="parquet", path=path)
+    writer = replacing_writer(_laid_out(metrics, gathered), path).partitionBy("date")
+    writer.saveAsTable(METRICS_TABLE, format="parquet", path=path, compression=TABLE_CODEC)
 
 
-def republish_days(metrics: DataFrame, days: Days, folder: str, weights: SectorWeights = EQUAL_WEIGHTS) -> None:
+def republish_days(
+    metrics: DataFrame, days: Days, folder: str, weights: SectorWeights = EQUAL_WEIGHTS, gathered: bool = False
+) -> None:
     """Make ``metrics`` the published rows of these ``days``, and leave the files of all other days as they are."""
-    writer = marking_writer(_laid_out(metrics)).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="date")
+    writer = marking_writer(_laid_out(metrics, gathered)).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy="date", compression=TABLE_CODEC)
     for emptied in set(days).difference(metrics.agg(F.collect_set("date")).first()[0]):
         partition = f"{folder}/date={emptied}"
         replacing_writer(metrics.drop("date").limit(0), partition).parquet(partition)
@@ -92,9 +97,9 @@ def publication_summary(spark: SparkSession) -> DataFrame:
     return union_labelled({name: measure(rows) for name, rows in read_published(spark).items()}, "object_name")
 
 
-def _laid_out(metrics: DataFrame) -> DataFrame:
+def _laid_out(metrics: DataFrame, gathered: bool) -> DataFrame:
     # Rebalancing gives each date few files, and still splits a large date over many tasks.
-    return metrics.hint("rebalance", "date").sortWithinPartitions("date", "sector", "symbol")
+    return (metrics if gathered else metrics.hint("rebalance", "date")).sortWithinPartitions("date", "sector", "symbol")
 
 
 def _create_views(spark: SparkSession, definitions: dict[str, str]) -> None:

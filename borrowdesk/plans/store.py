@@ -44,7 +44,7 @@ class PanelStore:
     def initialize(self, raw: DataFrame) -> None:
         """Start the panel from the feed's first rows, unless it has been started already."""
         if self.panel.version() == NO_VERSION:
-            self.panel.upsert(0, _as_feed_rows(first_rows(raw)))
+            self.panel.overwrite(0, _as_feed_rows(first_rows(raw, sift=True)))
 
     def reported(self) -> DataFrame:
         """The panel with each row's ``origin`` ('feed', 'replaced' or 'added') and ``update_id``."""
@@ -88,9 +88,9 @@ class PanelStore:
 
         if before is not None and before["state"] == state():
             days = table.days_of(table.changed_keys(after=before["version"]))
-            publication.republish_days(table.read(days=days), days, folder, weights)
+            publication.republish_days(table.read(days=days, gathered=True), days, folder, weights, gathered=True)
         else:
-            publication.publish(table.read(), folder, weights)
+            publication.publish(table.read(gathered=True), folder, weights, gathered=True)
         files.write_text(self.spark, self._publication, json.dumps({"version": table.version(), "state": state()}))
 
     def published_as(self) -> dict | None:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # How the entries of a folder written by one of these jobs begin.
 _OUTPUT_PREFIXES = ("part-", ".part-", "date=", "desk_key=", "_", "._", ".spark-staging-")
 
+# For Parquet tables that grow with the panel. Spark's default codec hardly shrinks columns of numbers.
+TABLE_CODEC = "zstd"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for ``path``."""
@@ -37,6 +40,12 @@ def filled_files(spark: SparkSession, folder: str) -> Iterator[str]:
                 yield entry.getPath().toUri().getPath()
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in the folder or below it."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder and not a file. It must exist."""
     system, location = locate(spark, path)

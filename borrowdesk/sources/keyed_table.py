@@ -2,9 +2,11 @@
 
 import datetime
 import json
+import math
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from itertools import takewhile
+from functools import reduce
+from itertools import batched, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,9 @@ NO_VERSION = -1
 
 _UNDATED = "none"
 
+# About a million wide rows, which a task can sort in memory.
+_BYTES_PER_TASK = 2**26
+
 type Days = Collection[datetime.date]
 
 
@@ -71,13 +76,16 @@ class KeyedTable:
         """What the last ``overwrite`` said about the table."""
         return self._as_of(None).note
 
-    def read(self, version: int | None = None, days: Days | None = None) -> DataFrame:
-        """The table as of ``version``, by default the newest; with ``days``, only the rows of those."""
+    def read(self, version: int | None = None, days: Days | None = None, gathered: bool = False) -> DataFrame:
+        """The table as of ``version``, by default the newest; with ``days``, only the rows of those.
+
+        ``gathered`` reads each week in as few tasks as its size allows, so that it can be saved by day as it comes.
+        """
         layers = self._as_of(version).layers
         if days is None:
-            return self._merged(layers.values())
+            return self._merged(layers.values(), gathered)
         weeks = {f"_week={day - datetime.timedelta(day.weekday())}" for day in days}
-        return self._merged(layers[week] for week in weeks & layers.keys()).where(is_among(self._day, days))
+        return self._merged([layers[week] for week in weeks & layers.keys()], gathered).where(is_among(self._day, days))
 
     def days_of(self, rows: DataFrame) -> Days:
         """The days on which such rows would lie. The calendar bounds this list."""
@@ -108,8 +116,11 @@ class KeyedTable:
         self._commit(version, marked, self._as_of(version - 1))
 
     def overwrite(self, version: int, rows: DataFrame, note: dict | None = None) -> None:
-        """Make ``rows`` the whole table. The ``note`` is saved in the same step and stays with later versions."""
-        self._commit(version, rows.withColumn("_deleted", F.lit(False)), _NOTHING._replace(note=note))
+        """Make ``rows`` the whole table. The ``note`` is saved in the same step and stays with later versions.
+
+        The rows are not shuffled: each task writes one file for each week that it holds.
+        """
+        self._commit(version, rows.withColumn("_deleted", F.lit(False)), _NOTHING._replace(note=note), rebalance=False)
 
     def superseded_folders(self, oldest_needed: int) -> list[str]:
         """The folders that no read of ``oldest_needed`` or later uses. Expiring them is left to the owner."""
@@ -120,10 +131,10 @@ class KeyedTable:
             folders.update(commit.changed.values(), *commit.layers.values())
         return [f"{self.path}/{folder}" for folder in sorted(old - needed)]
 
-    def _commit(self, version: int, changes: DataFrame, base: _Commit) -> None:
+    def _commit(self, version: int, changes: DataFrame, base: _Commit, rebalance: bool = True) -> None:
         if version < self.version():
             raise ValueError(f"{self.path} is already past version {version}")
-        number, changed = self._commit_count(), self._write(version, changes)
+        number, changed = self._commit_count(), self._write(version, changes, rebalance)
         layers = base.layers | {week: [*base.layers.get(week, []), folder] for week, folder in changed.items()}
         if piled_up := [layers.pop(week) for week in changed if len(layers[week]) > self._most_layers]:
             merged = self._write(version, self._merged(piled_up).withColumn("_deleted", F.lit(False)))
@@ -131,14 +142,14 @@ class KeyedTable:
         commit = _Commit(version, changed, layers, base.note)
         files.create_text(self.spark, self._commit_file(number), json.dumps(commit._asdict()))
 
-    def _write(self, version: int, rows: DataFrame) -> dict[str, str]:
+    def _write(self, version: int, rows: DataFrame, rebalance: bool = True) -> dict[str, str]:
         """Save the rows in a new folder, and return its subfolder for each week."""
         folder = f"{version:010d}-{uuid.uuid4().hex}"
         week = F.coalesce(week_start(self._day).cast("string"), F.lit(_UNDATED)).alias("_week")
         stored = rows.select(*self.columns, "_deleted", F.lit(version).cast(LONG).alias("_version"), week)
         # Rebalancing gives each week few files and still splits a large one. Sorting lets a filter skip other days.
-        laid_out = stored.hint("rebalance", "_week").sortWithinPartitions("_week", *self.keys)
-        laid_out.write.partitionBy("_week").parquet(f"{self.path}/{folder}")
+        laid_out = (stored.hint("rebalance", "_week") if rebalance else stored).sortWithinPartitions("_week", *self.keys)
+        laid_out.write.partitionBy("_week").parquet(f"{self.path}/{folder}", compression=files.TABLE_CODEC)
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return {name: f"{folder}/{name}" for name in names if name.startswith("_week=")}
 
@@ -166,17 +177,21 @@ class KeyedTable:
         later = list(takewhile(lambda commit: commit.version > after, self._commits()))
         return list({commit.version: commit.changed.values() for commit in reversed(later)}.values())
 
-    def _merged(self, weeks: Iterable[list[str]]) -> DataFrame:
+    def _merged(self, weeks: Iterable[list[str]], gathered: bool = False) -> DataFrame:
         """The rows in the layers of some weeks. A week with a single layer takes no part in any join."""
         plain, covered, covering = [], [], []
         for lowest, *upper in weeks:
             (covered if upper else plain).append(lowest)
             covering += upper
-        rows = self._scan(plain)
+        scan = self._scan_gathered if gathered else self._scan
+        rows = scan(plain)
         if covering:
             changes = self._scan(covering)
-            untouched = self._scan(covered).join(changes, self.keys, "left_anti")
-            rows = rows.unionByName(untouched).unionByName(self._newest(changes))
+            untouched = scan(covered).join(changes, self.keys, "left_anti")
+            newest = self._newest(changes)
+            if gathered:
+                newest = newest.withColumn("_day", self._day).hint("rebalance", "_day").drop("_day")
+            rows = rows.unionByName(untouched).unionByName(newest)
         return self._without_deleted(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -185,6 +200,19 @@ class KeyedTable:
     def _without_deleted(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").selectExpr(*self.columns)
 
+    def _scan_gathered(self, folders: Iterable[str]) -> DataFrame:
+        """A scan that spreads no folder over more tasks than its size calls for. Small folders share their tasks."""
+        sizes = {folder: files.size_of(self.spark, f"{self.path}/{folder}") for folder in folders}
+        if not sizes:
+            return self._scan([])
+        tasks = max(sum(sizes.values()) / _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        # Never one task a scan: Spark would run a union of such scans in a single task.
+        scans = (
+            self._scan(group).coalesce(max(2, sum(map(sizes.get, group)) // _BYTES_PER_TASK + 1))
+            for group in batched(sizes, math.ceil(2 * len(sizes) / tasks))
+        )
+        return reduce(DataFrame.unionByName, scans)
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         if paths := [files.literal_pattern(f"{self.path}/{folder}") for folder in folders]:
             return self.spark.read.schema(self._stored).parquet(*paths)
