@@ -11,10 +11,11 @@ from borrowdesk.dashboard import measures, pages
 from borrowdesk.desk import watchlist
 from borrowdesk.desk.sectors import sector_pressure
 from borrowdesk.desk.views import METRICS_TABLE
+from borrowdesk.operators.ranking import first_per_key
 from borrowdesk.operators.reshape import union_labelled
 from borrowdesk.operators.skew import counted_lookup
 from borrowdesk.session import run_together
-from borrowdesk.sources.files import replacing_writer
+from borrowdesk.sources.files import TABLE_CODEC, replacing_writer
 from borrowdesk.sources.scratch import scratch_table
 
 # The datasets, each with the column whose sum checks that it was saved whole.
@@ -32,6 +33,9 @@ CONTROL_COLUMNS = {
 
 _BY_DESK = ["desk"]
 
+# The rows of all desks together that one task sorts or groups, few enough to do so in memory.
+_ROWS_PER_TASK = 1_000_000
+
 
 def desk_datasets(
     metrics: DataFrame, desk_sectors: DataFrame, settings: Settings = STANDARD_SETTINGS
@@ -44,17 +48,24 @@ def desk_datasets(
     selections = scratch_table(desk_sectors.select("desk", "sector").distinct())
     today = F.lit(metrics.agg(F.max("date")).first()[0]).cast("date")
     scores = scratch_table(sector_pressure(metrics.where(F.col("date") == today), settings.weights))
-    seen = counted_lookup(metrics, selections, ["sector"], ["symbol"], "inner")
+
+    def for_desks(rows: DataFrame) -> DataFrame:
+        return counted_lookup(rows, selections, ["sector"], ["symbol"], "inner")
+
+    seen = for_desks(metrics)
     snapshot = seen.where(F.col("date") == today)
+    # A name's rows meet before they are copied for each desk, grain and period, so the copies are never shuffled.
+    tasks = max(seen.count() // _ROWS_PER_TASK + 1, metrics.sparkSession.sparkContext.defaultParallelism)
+    histories = for_desks(metrics.repartition(tasks, "symbol"))
     return {
-        "market_kpis": measures.kpis_by_grain(seen, settings.thresholds, _BY_DESK),
+        "market_kpis": measures.kpis_by_grain(histories, settings.thresholds, _BY_DESK),
         "market_overview": pages.market_overview(snapshot, scores, _BY_DESK),
         "sector_pressure": selections.join(scores, "sector").select("desk", *scores.columns),
         "htb_trend": measures.htb_trend(seen, _BY_DESK),
-        "stock_cards": pages.stock_cards(seen, _BY_DESK, today),
-        "stock_histories": pages.chart_points(seen, _BY_DESK),
+        "stock_cards": pages.stock_cards(for_desks(_last_in_each_sector(metrics, today)), _BY_DESK, today),
+        "stock_histories": pages.chart_points(histories, _BY_DESK),
         "htb_watchlist": watchlist.htb_watchlist(snapshot, _BY_DESK),
-        "htb_colours": measures.colours_by_period(seen, settings.thresholds, _BY_DESK, today),
+        "htb_colours": measures.colours_by_period(histories, settings.thresholds, _BY_DESK, today),
         "monitor_rankings": watchlist.monitor_rankings(snapshot, by=_BY_DESK),
     }
 
@@ -65,7 +76,7 @@ def save_dashboards(datasets: Mapping[str, DataFrame], desk_sectors: DataFrame,
 
     def save(name: str) -> DataFrame:
         keyed, path = datasets[name].withColumn("desk_key", _desk_key(F.col("desk"))), f"{folder}/{name}"
-        replacing_writer(keyed, path).partitionBy("desk_key").parquet(path)
+        replacing_writer(keyed, path).partitionBy("desk_key").parquet(path, compression=TABLE_CODEC)
         value = F.col(CONTROL_COLUMNS[name]).cast("double")
         return spark.read.schema(keyed.schema).parquet(path).select("desk", value.alias("value"))
 
@@ -99,6 +110,12 @@ def slice_summary(served: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _last_in_each_sector(metrics: DataFrame, today: Column) -> DataFrame:
+    """The only rows that can be a name's last for some desk. A card shows no values from before ``today``."""
+    shown = metrics.withColumns({name: F.when(F.col("date") == today, F.col(name)) for name in pages.CARD_COLUMNS})
+    return first_per_key(shown, ["symbol", "sector"], F.desc("date"))
+
+
 def _desk_key(desk: Column) -> Column:
     """The desk's name as any file system can hold it. The prefix keeps it from being read as a number or null."""
     return F.concat(F.lit("for_"), F.lower(F.regexp_replace(F.left(desk, F.lit(64)), "[^A-Za-z0-9]+", "_")))

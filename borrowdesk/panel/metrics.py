@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from borrowdesk.config import STANDARD_THRESHOLDS, Thresholds
 from borrowdesk.functions import borrow
+from borrowdesk.panel.cleaning import enforce_pool_identity
 from borrowdesk.panel.eligibility import short_eligibility
 from borrowdesk.schemas import METRICS
 
@@ -25,6 +26,15 @@ def with_eligibility(metrics: DataFrame, lists: DataFrame) -> DataFrame:
     return short_eligibility(metrics, lists).selectExpr(*METRICS.names)
 
 
+def gather_by_date(metrics: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Metrics that were computed under ``thresholds``, with each date in as few tasks as its size allows.
+
+    What follows from the row alone is derived after the shuffle, and so does not travel through it.
+    """
+    gathered = enforce_pool_identity(metrics.hint("rebalance", "date"))
+    return with_htb_flag(with_levels(gathered), thresholds)
+
+
 def with_daily_changes(cleaned: DataFrame) -> DataFrame:
     """Add the changes since each name's previous row. Filter by date only after this step."""
     return cleaned.withColumns(

@@ -6,9 +6,11 @@ from borrowdesk import SectorWeights, Thresholds
 from borrowdesk.panel.cleaning import first_rows, repair
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.panel.metrics import compute_metrics
+from borrowdesk.plans import queries
 from borrowdesk.plans.store import PanelStore
 from borrowdesk.schemas import METRICS
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, defined_result
+from tests.sessions import settings
 from tests.shuffles import PANEL_ROWS, shuffled_by_writes, steady_feed
 from tests.tables import write_tables
 
@@ -45,3 +47,13 @@ def test_storing_restating_and_publishing_shuffle_the_panel_once(spark, inputs,
     assert store.metrics.table.read(gathered=True).rdd.getNumPartitions() > 1
     rebuilt = compute_metrics(repair(store.reported()), inputs.lists(), rule)
     assert_same_rows(spark.table("daily_metrics").select(*METRICS.names), rebuilt, tolerance=0)
+
+
+def test_dashboards_shuffle_no_copies_made_for_desks(spark, tmp_path):
+    desks = [{"desk": f"desk {number}", "sector": "Mills"} for number in range(5)]
+    data = write_tables(tmp_path / "data", lending_feed=steady_feed(), desk_sectors=desks)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}), shuffled_by_writes() as shuffled:
+        totals = queries.build_desk_dashboards(spark, data, tmp_path / "out")
+    # Only the charts need this column, and publishing derives it after its own shuffle.
+    assert shuffled["available_borrow_qty"] == PANEL_ROWS
+    assert_same_rows(totals, defined_result("build_desk_dashboards", data))
