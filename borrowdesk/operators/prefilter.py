@@ -1,12 +1,17 @@
 """A Bloom filter as a small table, so that a join with a large list of keys shuffles only the rows that may match."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowdesk.sources.scratch import scratch_table
 
 _BITS_PER_KEY = 16
+_MOST_BITS = 2**29
 _WORDS_PER_ROW = 32
+# So few keys are broadcast as they are, which is quicker than building a filter.
+_MAX_BROADCAST_KEYS = 50_000
 # The six bits of a hash from each of these positions choose a bit in one word of a filter.
 PROBES = (0, 6, 12, 18)
 
@@ -16,20 +21,56 @@ def probed_bits(hash_value: str) -> str:
     return " | ".join(f"shiftleft(1L, int(shiftright({hash_value}, {probe}) & 63))" for probe in PROBES)
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, key: str, name: str, most_bits: int = 2**29) -> DataFrame:
+def probably_among(rows: DataFrame, keys: DataFrame, key: str, name: str, most_bits: int = _MOST_BITS) -> DataFrame:
     """Add the boolean ``name``: true if the row's ``key`` is in the stored table ``keys``, and seldom otherwise.
 
     The broadcast filter has at most about ``most_bits`` bits, 64 MiB by default. Under one in a hundred of the other
     rows pass while that is 16 bits a key, and gradually more beyond. The rows are not shuffled.
     """
-    row_count = min(keys.count() * _BITS_PER_KEY, most_bits) // (64 * _WORDS_PER_ROW) + 1
+    return _probe(rows, keys, keys.count(), key, name, most_bits, scratch_table)
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of the ``keys`` in the columns ``on``, and those that cannot. Neither is shuffled.
+
+    Nothing is saved, so a long-running job leaves nothing behind. ``keys`` is counted now and read again later.
+    """
+    digest = F.xxhash64(*on).alias("_digest")
+    digested, digests, count = rows.select("*", digest), keys.select(digest), keys.count()
+    if count <= _MAX_BROADCAST_KEYS:
+        listed = F.broadcast(digests.distinct().withColumn("_suspect", F.lit(True)))
+        marked = digested.join(listed, "_digest", "left")
+    else:
+        marked = _probe(digested, digests, count, "_digest", "_suspect", _MOST_BITS, lambda bloom: bloom)
+    suspects, others = marked.where("_suspect"), marked.where("_suspect IS NOT TRUE")
+    return suspects.select(*rows.columns), others.select(*rows.columns)
+
+
+def rows_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An exact semi join that shuffles little more of ``rows`` than the matches, however many keys there are."""
+    suspects, _ = sift(rows, keys, on)
+    # Spark would move a semi join below the filter.
+    return suspects.join(keys.select(*on).distinct(), list(on))
+
+
+def _probe(
+    rows: DataFrame,
+    keys: DataFrame,
+    key_count: int,
+    key: str,
+    name: str,
+    most_bits: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Build the filter, pass it through ``keep`` and mark the rows with it."""
+    row_count = min(key_count * _BITS_PER_KEY, most_bits) // (64 * _WORDS_PER_ROW) + 1
     hashed = f"xxhash64({key})"
     row = F.expr(f"coalesce(pmod(shiftright({hashed}, 32), {row_count}), 0)")
     word, bits = F.expr(f"int(pmod(shiftright({hashed}, 24), {_WORDS_PER_ROW}))"), F.expr(probed_bits(hashed))
 
     words = F.array(*(F.expr(f"bit_or(if(word = {number}, bits, 0))") for number in range(_WORDS_PER_ROW)))
     placed = keys.select(row.alias("_filter_row"), word.alias("word"), bits.alias("bits"))
-    bloom = scratch_table(placed.groupBy("_filter_row").agg(words.alias("_words")))
+    bloom = keep(placed.groupBy("_filter_row").agg(words.alias("_words")))
     probed = rows.withColumn("_filter_row", row).join(F.broadcast(bloom), "_filter_row", "left")
     passes = F.col("_words")[word].bitwiseAND(bits).eqNullSafe(bits)
     return probed.withColumn(name, passes).drop("_filter_row", "_words")

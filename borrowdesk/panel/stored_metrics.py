@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from borrowdesk.config import Thresholds
 from borrowdesk.functions.borrow import date_if_reported
 from borrowdesk.operators.intervals import merge_intervals
+from borrowdesk.operators.prefilter import rows_among, sift
 from borrowdesk.panel.cleaning import FILLED_COLUMNS, repair
 from borrowdesk.panel.eligibility import eligible_periods
 from borrowdesk.panel.metrics import borrow_metrics, compute_metrics, with_eligibility, with_htb_flag
@@ -73,7 +74,7 @@ class StoredMetrics:
         old_ends = names.where("date IS NOT NULL").selectExpr(*_ENDS.names)
         appended = _reported(changes).join(names.where("NOT revised"), "symbol", "left_semi")
         reread = _within(_reported(self.panel.read(due, days)), spans, "read_from")
-        standing_ends = _within(old_ends, spans, "read_from", "left_anti")
+        standing_ends = old_ends.join(_spanned_keys(spans, "read_from", "due_to"), PANEL_KEY, "left_anti")
         parts = appended.withColumn("appended", F.lit(True)).unionByName(reread, allowMissingColumns=True)
         context = scope.enter_context(temporary_table(parts.unionByName(standing_ends, allowMissingColumns=True)))
 
@@ -172,8 +173,12 @@ def _spans(searched: DataFrame, reported: DataFrame) -> DataFrame:
     before = F.array(*(nearest(F.max, column, "date < changed_from") for column in FILLED_COLUMNS))
     after = F.array(*(nearest(F.min, column, "date > changed_to") for column in FILLED_COLUMNS))
     nearby = F.expr("symbol = reporter AND date BETWEEN search_from AND search_to")
+    # Only the names searched for are shuffled, and of a fee or rate only whether there is one.
+    reports = sift(reported, searched, ["symbol"])[0].selectExpr(
+        "symbol AS reporter", "date", *(f"if({column} IS NULL, NULL, true) AS {column}" for column in FILLED_COLUMNS)
+    )
     bounded = (
-        searched.join(reported.withColumnRenamed("symbol", "reporter"), nearby, "left")
+        searched.join(reports, nearby, "left")
         .groupBy(*searched.columns)
         .agg(
             F.when(F.forall(before, F.isnotnull), F.array_min(before)).alias("priced_from"),
@@ -188,12 +193,16 @@ def _spans(searched: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
-def _within(rows: DataFrame, spans: DataFrame, start: str, how: str = "left_semi") -> DataFrame:
-    covered = F.expr(f"symbol = spanned AND date BETWEEN {start} AND due_to")
-    return rows.join(spans.withColumnRenamed("symbol", "spanned"), covered, how)
+def _within(rows: DataFrame, spans: DataFrame, start: str) -> DataFrame:
+    return rows_among(rows, _spanned_keys(spans, start, "due_to"), PANEL_KEY)
+
+
+def _spanned_keys(spans: DataFrame, start: str, end: str) -> DataFrame:
+    """The ``symbol`` of each span with every ``date`` in it."""
+    days = spans.select("symbol", F.explode(F.sequence(F.unix_date(start), F.unix_date(end))).alias("day"))
+    return days.select("symbol", F.date_from_unix_date("day").alias("date"))
 
 
 def _days_between(spans: DataFrame, start: str, end: str) -> Days:
     """Every day in any of the spans. The calendar bounds this list."""
-    days = spans.select(F.explode(F.sequence(F.unix_date(start), F.unix_date(end))).alias("day"))
-    return days.agg(F.collect_set(F.date_from_unix_date("day"))).first()[0]
+    return _spanned_keys(spans, start, end).agg(F.collect_set("date")).first()[0]

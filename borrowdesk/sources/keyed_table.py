@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from borrowdesk.functions.dates import is_among, week_start
 from borrowdesk.functions.numeric import ColumnOrName, as_column
+from borrowdesk.operators.prefilter import sift
 from borrowdesk.operators.ranking import first_per_key
 from borrowdesk.schemas import BOOLEAN, LONG, schema
 from borrowdesk.sources import files
@@ -178,7 +179,7 @@ class KeyedTable:
         return list({commit.version: commit.changed.values() for commit in reversed(later)}.values())
 
     def _merged(self, weeks: Iterable[list[str]], gathered: bool = False) -> DataFrame:
-        """The rows in the layers of some weeks. A week with a single layer takes no part in any join."""
+        """The rows in the layers of some weeks. Of a lowest layer, only rows that may have changed are shuffled."""
         plain, covered, covering = [], [], []
         for lowest, *upper in weeks:
             (covered if upper else plain).append(lowest)
@@ -187,8 +188,10 @@ class KeyedTable:
         rows = scan(plain)
         if covering:
             changes = self._scan(covering)
-            untouched = scan(covered).join(changes, self.keys, "left_anti")
-            newest = self._newest(changes)
+            suspects, untouched = sift(scan(covered), changes, self.keys)
+            # Spark would move an anti join below the filter.
+            compared = suspects.join(changes.select(*self.keys, F.lit(True).alias("_changed")), self.keys, "left")
+            newest = self._newest(changes).unionByName(compared.where("_changed IS NULL").drop("_changed"))
             if gathered:
                 newest = newest.withColumn("_day", self._day).hint("rebalance", "_day").drop("_day")
             rows = rows.unionByName(untouched).unionByName(newest)

@@ -3,16 +3,18 @@
 import pytest
 
 from borrowdesk import SectorWeights, Thresholds
+from borrowdesk.operators.prefilter import rows_among
 from borrowdesk.panel.cleaning import first_rows, repair
 from borrowdesk.panel.inputs import Inputs
 from borrowdesk.panel.metrics import compute_metrics
 from borrowdesk.plans import queries
 from borrowdesk.plans.store import PanelStore
 from borrowdesk.schemas import METRICS
+from borrowdesk.sources.keyed_table import KeyedTable
 from tests.comparison import assert_same_rows, defined_result
 from tests.sessions import settings
-from tests.shuffles import PANEL_ROWS, shuffled_by_writes, steady_feed
-from tests.tables import write_tables
+from tests.shuffles import PANEL_ROWS, shuffled_by_writes, shuffled_values, steady_feed
+from tests.tables import table, update, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -57,3 +59,27 @@ def test_dashboards_shuffle_no_copies_made_for_desks(spark, tmp_path):
     # Only the charts need this column, and publishing derives it after its own shuffle.
     assert shuffled["available_borrow_qty"] == PANEL_ROWS
     assert_same_rows(totals, defined_result("build_desk_dashboards", data))
+
+
+def test_corrections_on_every_day_shuffle_only_the_rows_that_they_disturb(spark, inputs, tmp_path):
+    store = started_store(inputs, tmp_path / "store")
+    updates = [update(offset, f"S{offset}", offset, borrow_fee_bps=70.0) for offset in range(12)]
+    store.merge_updates(table(spark, "feed_updates", updates))
+    with shuffled_by_writes() as shuffled:
+        store.metrics.refresh(inputs.lists(), Thresholds())
+    assert 0 < shuffled["close_price"] < 2 * FEW_ROWS
+    assert 0 < shuffled_values(store.metrics.table.read())["close_price"] < FEW_ROWS
+    assert_same_rows(store.metrics.table.read(), compute_metrics(repair(store.reported()), inputs.lists()))
+
+
+def test_keys_too_many_to_broadcast_are_matched_and_merged_exactly(spark, tmp_path):
+    rows = spark.range(300_000).selectExpr("id", "string(id) AS text")
+    changes = spark.range(0, 300_000, 5).selectExpr("id", "'new' AS text")
+    matches = rows_among(rows, changes.union(changes), ["id"])
+    assert values(matches, "id") == list(range(0, 300_000, 5))
+    assert 60_000 <= shuffled_values(matches)["text"] < 65_000
+
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    stored.overwrite(0, rows)
+    stored.upsert(1, changes)
+    assert_same_rows(stored.read(), rows.where("id % 5 != 0").union(changes))
