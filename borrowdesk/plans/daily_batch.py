@@ -6,7 +6,7 @@ from borrowdesk.config import Settings
 from borrowdesk.desk.diagnostics import htb_diagnostics
 from borrowdesk.desk.views import METRICS_TABLE
 from borrowdesk.panel.cleaning import clean
-from borrowdesk.panel.metrics import compute_metrics
+from borrowdesk.panel.metrics import gather_by_date
 from borrowdesk.plans.publication import publish
 from borrowdesk.plans.stages import Stages
 from borrowdesk.quality.audit import stage_row_counts
@@ -15,36 +15,40 @@ from borrowdesk.session import run_together
 from borrowdesk.sources.csv_stage import read_stage, write_csv
 from borrowdesk.sources.files import mark_completed
 from borrowdesk.sources.outputs import OutputFolder, adopt_settings, write_report
-from borrowdesk.sources.scratch import checkpoint, temporary_table
+from borrowdesk.sources.scratch import checkpoint
 
 
-def run_daily_batch(raw: DataFrame, lists: DataFrame, out_dir: str, settings: Settings | None = None) -> DataFrame:
+def run_daily_batch(
+    raw: DataFrame, lists: DataFrame, out_dir: str, settings: Settings | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Replace the CSV stages, memo, diagnostics, published table and views, and return their row counts.
 
-    The metrics are computed once, and every output is then written from them side by side. The counts are
-    measured on what was saved. Weights that do not sum to 1 never get here: ``SectorWeights`` refuses them.
+    The metrics are computed once, into their stage, and every other output follows from that. The raw, cleaned and
+    metrics stages are written with ``compression``: 'gzip' or 'none'. The counts are measured on what was saved.
+    Weights that do not sum to 1 never get here: ``SectorWeights`` refuses them.
     """
     spark, out = raw.sparkSession, OutputFolder(out_dir)
-    stages = Stages(spark, out, adopt_settings(spark, out, settings))
+    stages = Stages(spark, out, adopt_settings(spark, out, settings), compression)
     thresholds, weights = stages.settings.thresholds, stages.settings.weights
 
-    def save_panels(metrics: DataFrame) -> None:
-        cleaned = metrics.selectExpr(*FEED.names)
-        run_together(spark, lambda: write_csv(cleaned, out.cleaned), lambda: write_csv(metrics, out.metrics))
-        # Whichever finished first, a later resume must find each stage newer than the one before.
-        mark_completed(spark, out.metrics)
-        stages.save_reports(metrics)
-
     def save_derived() -> None:
-        with temporary_table(compute_metrics(clean(raw), lists, thresholds)) as metrics:
-            run_together(
-                spark,
-                lambda: save_panels(metrics),
-                lambda: publish(metrics, out.metrics_table, weights),
-                lambda: write_report(htb_diagnostics(metrics, thresholds), out, "diagnostics"),
-            )
-
-    run_together(spark, lambda: write_csv(raw, out.raw), save_derived)
+        stages.save_metrics(lists, clean(raw, sift=True))
+        metrics = stages.metrics()
+        run_together(
+            spark,
+            lambda: write_csv(metrics.selectExpr(*FEED.names), out.cleaned, compression),
+            lambda: publish(gather_by_date(metrics, thresholds), out.metrics_table, weights, gathered=True),
+        )
+        # A later resume must find each stage newer than the one before.
+        mark_completed(spark, out.metrics)
+        table = spark.table(METRICS_TABLE)
+        run_together(
+            spark,
+            lambda: stages.save_reports(table),
+            lambda: write_report(htb_diagnostics(table, thresholds), out, "diagnostics"),
+        )
+
+    run_together(spark, lambda: write_csv(raw, out.raw, compression), save_derived)
     saved = {
         "raw": read_stage(spark, out.raw, FEED),
         "cleaned": stages.cleaned(),

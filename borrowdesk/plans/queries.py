@@ -45,11 +45,12 @@ def daily_batch_run(
     out_dir: str | None = None,
     settings: Settings | None = None,
     feed_csv: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Run the whole daily batch, on ``lending_feed`` or a raw feed in CSV, and return the size of each stage."""
     inputs = Inputs(spark, data_dir)
     raw = inputs.feed() if feed_csv is None else read_raw_feed(spark, feed_csv)
-    return run_daily_batch(raw, inputs.lists(), OutputFolder.at(spark, out_dir).root, settings)
+    return run_daily_batch(raw, inputs.lists(), OutputFolder.at(spark, out_dir).root, settings, compression)
 
 
 def ingest_feed_files(

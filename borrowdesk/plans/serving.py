@@ -11,6 +11,7 @@ from borrowdesk.plans.store import PanelStore
 from borrowdesk.schemas import FEED
 from borrowdesk.session import run_together
 from borrowdesk.sources import files
+from borrowdesk.sources.csv_stage import stage_compression
 from borrowdesk.sources.outputs import OutputFolder, read_report, save_settings, settings_in_force, write_report
 from borrowdesk.sources.scratch import checkpoint
 from borrowdesk.streaming.panel import DailyMetrics
@@ -43,7 +44,7 @@ def change_settings(out: OutputFolder, lists: DataFrame, settings: Settings) ->
     for stored in (store.metrics, DailyMetrics(spark, f"{out.streams}/daily_metrics", lists).metrics):
         stored.refresh(lists, settings.thresholds, restate=True)
     if files.completed_at(spark, out.metrics) is not None:
-        stages = Stages(spark, out, settings)
+        stages = Stages(spark, out, settings, stage_compression(spark, out.metrics))
         stages.save_metrics(lists, checkpoint(stages.metrics().selectExpr(*FEED.names)))
         stages.save_reports()
     if store.published_as() is not None:

@@ -28,16 +28,17 @@ STAGE_NAMES = ("cleaned", "metrics", "reports")
 
 @dataclass(frozen=True)
 class Stages:
-    """The saved stages in one output folder."""
+    """The saved stages in one output folder. The two panels are written with ``compression``: 'none' or 'gzip'."""
 
     spark: SparkSession
     out: OutputFolder
     settings: Settings = STANDARD_SETTINGS
+    compression: str = "none"
 
     def save_cleaned(self, raw: DataFrame) -> tuple[int, int]:
         """Clean the raw feed into the cleaned stage. Returns the rows read and the rows kept."""
         written = Observation()
-        write_csv(clean(raw).observe(written, F.count("*").alias("rows")), self.out.cleaned)
+        write_csv(clean(raw).observe(written, F.count("*").alias("rows")), self.out.cleaned, self.compression)
         read, kept = raw.count(), written.get["rows"]
         log.info("Cleaning read %d rows and kept %d", read, kept)
         return read, kept
@@ -45,7 +46,7 @@ class Stages:
     def save_metrics(self, lists: DataFrame, cleaned: DataFrame | None = None) -> None:
         """Write the metrics stage, from the saved cleaned stage unless other rows are given."""
         metrics = compute_metrics(self.cleaned() if cleaned is None else cleaned, lists, self.settings.thresholds)
-        write_csv(metrics, self.out.metrics)
+        write_csv(metrics, self.out.metrics, self.compression)
 
     def save_sector_pressure(self, snapshot: DataFrame) -> None:
         """Write the snapshot's sector table, with the highest score first."""

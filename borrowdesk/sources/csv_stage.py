@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from borrowdesk.operators.numbering import number_scanned_rows
 from borrowdesk.schemas import FEED, STRING, schema
-from borrowdesk.sources.files import replacing_writer
+from borrowdesk.sources.files import list_names, replacing_writer
 
 _FORMAT = {
     "header": True,
@@ -30,9 +30,15 @@ _ROWS_PER_FILE = 1_000_000
 _UNUSED_NULL_SPELLING = uuid.uuid4().hex
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
     """Replace the stage in ``folder``. Null is written as an empty field, and empty text as two quotes."""
-    replacing_writer(rows, folder).options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+    writer = replacing_writer(rows, folder).options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(folder, compression=compression)
+
+
+def stage_compression(spark: SparkSession, folder: str) -> str:
+    """Whether the stage in ``folder`` was saved with 'gzip' or 'none'."""
+    return "gzip" if any(name.endswith(".gz") for name in list_names(spark, folder)) else "none"
 
 
 def read_stage(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:

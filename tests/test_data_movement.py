@@ -1,5 +1,9 @@
 """Jobs that save the whole panel shuffle it as seldom, and as narrow, as they can."""
 
+import csv
+import gzip
+from pathlib import Path
+
 import pytest
 
 from borrowdesk import SectorWeights, Thresholds
@@ -26,13 +30,21 @@ def inputs(spark, tmp_path) -> Inputs:
     return Inputs(spark, write_tables(tmp_path / "data", lending_feed=steady_feed()))
 
 
-def started_store(inputs: Inputs, folder) -> PanelStore:
+def started_store(inputs: Inputs, folder: Path) -> PanelStore:
     store = PanelStore(inputs.spark, str(folder))
     store.initialize(inputs.feed())
     store.metrics.refresh(inputs.lists(), Thresholds())
     return store
 
 
+def zipped_rows(folder: Path) -> list[dict]:
+    rows = []
+    for path in folder.glob("part-*"):
+        with gzip.open(path, "rt", encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def test_sifting_keeps_the_same_first_rows(spark, awkward_dir):
     raw = Inputs(spark, awkward_dir).feed()
     assert_same_rows(first_rows(raw, sift=True), first_rows(raw), tolerance=0)
@@ -83,3 +95,18 @@ def test_keys_too_many_to_broadcast_are_matched_and_merged_exactly(spark, tmp_pa
     stored.overwrite(0, rows)
     stored.upsert(1, changes)
     assert_same_rows(stored.read(), rows.where("id % 5 != 0").union(changes))
+
+
+def test_the_batch_compresses_its_panels_and_shuffles_no_derived_level(spark, inputs, tmp_path):
+    with shuffled_by_writes() as shuffled:
+        queries.daily_batch_run(spark, inputs.data_dir, tmp_path / "out")
+    assert 0 < shuffled["close_price"] < 2 * PANEL_ROWS + FEW_ROWS and shuffled["borrowed_value"] == 0
+    sizes = [len(zipped_rows(tmp_path / "out" / stage)) for stage in ("raw", "cleaned", "metrics")]
+    assert sizes == [PANEL_ROWS + 1, PANEL_ROWS, PANEL_ROWS]
+
+
+def test_the_batch_publishes_every_value_unchanged_and_can_write_plain_csv(spark, awkward_dir, tmp_path):
+    queries.daily_batch_run(spark, awkward_dir, tmp_path, compression="none")
+    assert {path.suffix for path in tmp_path.glob("*/part-*")} == {".csv"}
+    published = spark.table("daily_metrics").select(*METRICS.names)
+    assert_same_rows(published, Inputs(spark, awkward_dir).full_metrics(), tolerance=0)
