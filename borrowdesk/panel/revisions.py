@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from borrowdesk.operators.prefilter import rows_among
 from borrowdesk.operators.ranking import first_per_key
 from borrowdesk.panel.cleaning import HAS_KEY, null_non_finite
 from borrowdesk.schemas import FEED, PANEL_KEY
@@ -24,7 +25,6 @@ def apply_updates(reported: DataFrame, updates: DataFrame) -> DataFrame:
 def stored_matches(table: KeyedTable, arrivals: DataFrame, version: int | None = None) -> DataFrame:
     """The rows of a stored panel, as of ``version``, that have the name and day of one of the ``arrivals``.
 
-    Only the arrivals' days are read. Spark broadcasts the arrivals' keys if their measured size allows it, and then
-    nothing of the stored panel is shuffled but the matches.
+    Only the arrivals' days are read, and little more of them than the matches is shuffled.
     """
-    return table.read(version, table.days_of(arrivals)).join(arrivals.select(*PANEL_KEY), PANEL_KEY, "left_semi")
+    return rows_among(table.read(version, table.days_of(arrivals)), arrivals, PANEL_KEY)

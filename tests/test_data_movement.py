@@ -18,7 +18,7 @@ from borrowdesk.sources.keyed_table import KeyedTable
 from tests.comparison import assert_same_rows, defined_result
 from tests.sessions import settings
 from tests.shuffles import PANEL_ROWS, shuffled_by_writes, shuffled_values, steady_feed
-from tests.tables import table, update, values, write_tables
+from tests.tables import day, feed, quote, table, update, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -110,3 +110,13 @@ def test_the_batch_publishes_every_value_unchanged_and_can_write_plain_csv(spark
     assert {path.suffix for path in tmp_path.glob("*/part-*")} == {".csv"}
     published = spark.table("daily_metrics").select(*METRICS.names)
     assert_same_rows(published, Inputs(spark, awkward_dir).full_metrics(), tolerance=0)
+
+
+def test_late_deliveries_for_every_day_leave_the_stored_panel_in_place(spark, inputs, tmp_path):
+    store = PanelStore(spark, str(tmp_path / "store"))
+    store.initialize(inputs.feed())
+    late = feed(spark, quote("S1", 3), *(quote("LATE", offset) for offset in range(12)))
+    with shuffled_by_writes() as shuffled:
+        store.append_deliveries(late.selectExpr("*", "'late.csv' AS file_name", "ingest_seq AS line_no"))
+    assert 0 < shuffled["symbol"] < FEW_ROWS
+    assert values(store.panel.changed_keys(after=0), "symbol", "date") == [("LATE", day(n)) for n in range(12)]
