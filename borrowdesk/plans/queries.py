@@ -122,15 +122,20 @@ def memo_archive(
 
 
 def resume_from_saved_stage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Complete the batch in three separate runs, each given only what it needs, and return the saved metrics.
 
-    Stages that an earlier call completed in ``out_dir`` are reused.
+    Stages that an earlier call completed in ``out_dir`` are reused, compressed or not. The cleaned and metrics
+    stages are written with ``compression``: 'gzip' or 'none'.
     """
     inputs, out = _open(spark, data_dir, out_dir, settings)
-    Stages(spark, out).resume(raw=inputs.feed(), until="cleaned")
-    Stages(spark, out, inputs.settings).resume(lists=inputs.lists(), until="metrics")
+    Stages(spark, out, compression=compression).resume(raw=inputs.feed(), until="cleaned")
+    Stages(spark, out, inputs.settings, compression).resume(lists=inputs.lists(), until="metrics")
     Stages(spark, out, inputs.settings).resume()
     return Stages(spark, out).metrics()
 

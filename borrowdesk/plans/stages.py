@@ -38,7 +38,8 @@ class Stages:
     def save_cleaned(self, raw: DataFrame) -> tuple[int, int]:
         """Clean the raw feed into the cleaned stage. Returns the rows read and the rows kept."""
         written = Observation()
-        write_csv(clean(raw).observe(written, F.count("*").alias("rows")), self.out.cleaned, self.compression)
+        cleaned = clean(raw, sift=True).observe(written, F.count("*").alias("rows"))
+        write_csv(cleaned, self.out.cleaned, self.compression)
         read, kept = raw.count(), written.get["rows"]
         log.info("Cleaning read %d rows and kept %d", read, kept)
         return read, kept

@@ -120,3 +120,11 @@ def test_late_deliveries_for_every_day_leave_the_stored_panel_in_place(spark, in
         store.append_deliveries(late.selectExpr("*", "'late.csv' AS file_name", "ingest_seq AS line_no"))
     assert 0 < shuffled["symbol"] < FEW_ROWS
     assert values(store.panel.changed_keys(after=0), "symbol", "date") == [("LATE", day(n)) for n in range(12)]
+
+
+def test_a_resumed_batch_compresses_its_panels_and_shuffles_each_once(spark, inputs, tmp_path):
+    with shuffled_by_writes() as shuffled:
+        metrics = queries.resume_from_saved_stage(spark, inputs.data_dir, tmp_path / "out")
+    assert 0 < shuffled["close_price"] < 2 * PANEL_ROWS + FEW_ROWS
+    assert [len(zipped_rows(tmp_path / "out" / stage)) for stage in ("cleaned", "metrics")] == [PANEL_ROWS] * 2
+    assert_same_rows(metrics, inputs.full_metrics(), tolerance=0)
