@@ -20,9 +20,10 @@ from borrowdesk.streaming.job import StreamJob
 
 def keep_first_rows(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's rows that are new for their name and day, or earlier than the one stored."""
-    firsts = first_rows(batch.selectExpr(*table.columns))
+    # The first batch may be the whole history, so only its repeats are shuffled.
+    firsts = first_rows(batch.selectExpr(*table.columns), sift=batch_id == 0)
     if batch_id == 0:
-        table.upsert(batch_id, firsts)
+        table.overwrite(batch_id, firsts)
         return
     with temporary_table(firsts) as arrivals:
         stored = stored_matches(table, arrivals, batch_id - 1).selectExpr(*PANEL_KEY, "ingest_seq AS stored_seq")

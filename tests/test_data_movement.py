@@ -15,6 +15,7 @@ from borrowdesk.plans import queries
 from borrowdesk.plans.store import PanelStore
 from borrowdesk.schemas import METRICS
 from borrowdesk.sources.keyed_table import KeyedTable
+from borrowdesk.streaming.queries import stream_daily_metrics
 from tests.comparison import assert_same_rows, defined_result
 from tests.sessions import settings
 from tests.shuffles import PANEL_ROWS, shuffled_by_writes, shuffled_values, steady_feed
@@ -128,3 +129,10 @@ def test_a_resumed_batch_compresses_its_panels_and_shuffles_each_once(spark, inp
     assert 0 < shuffled["close_price"] < 2 * PANEL_ROWS + FEW_ROWS
     assert [len(zipped_rows(tmp_path / "out" / stage)) for stage in ("cleaned", "metrics")] == [PANEL_ROWS] * 2
     assert_same_rows(metrics, inputs.full_metrics(), tolerance=0)
+
+
+def test_a_stream_shuffles_its_backlog_once(spark, inputs, tmp_path):
+    with shuffled_by_writes() as shuffled:
+        metrics = stream_daily_metrics(spark, inputs.data_dir, tmp_path / "out")
+    assert PANEL_ROWS <= shuffled["close_price"] < PANEL_ROWS + FEW_ROWS
+    assert_same_rows(metrics, inputs.full_metrics(), tolerance=0)
