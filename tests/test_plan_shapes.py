@@ -13,6 +13,7 @@ from borrowdesk.panel.inputs import Inputs
 from borrowdesk.plans.publication import publish
 from borrowdesk.sources.scratch import checkpoint
 from tests.sessions import settings
+from tests.tables import in_order, quote, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -102,3 +103,15 @@ def test_market_coverage_broadcasts_neither_names_nor_their_days(spark, one_week
         coverage = all_queries()["market_coverage"](spark, one_week_dir)
         assert coverage.collect()
         assert set(re.findall(r"(\w+Join) \[symbol", plan(coverage))) == {"SortMergeJoin"}
+
+
+def test_constraints_are_checked_without_a_table_of_all_keys(spark, tmp_path):
+    rows = [*[quote("A", 0, sector=None)] * 4, quote("A", 1), *[quote("B", 0)] * 2, *[quote(None, 0)] * 2]
+    report = all_queries()["check_constraints"](spark, write_tables(tmp_path, lending_feed=in_order(rows)))
+    assert set(re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan(report))) == {""}
+    assert values(report.where("violations > 0"), "stage", "check_name", "violations") == [
+        ("cleaned", "sector_null", 1),
+        ("raw", "key_repeated", 2),
+        ("raw", "sector_null", 4),
+        ("raw", "symbol_null", 2),
+    ]
