@@ -149,7 +149,9 @@ class KeyedTable:
         week = F.coalesce(week_start(self._day).cast("string"), F.lit(_UNDATED)).alias("_week")
         stored = rows.select(*self.columns, "_deleted", F.lit(version).cast(LONG).alias("_version"), week)
         # Rebalancing gives each week few files and still splits a large one. Sorting lets a filter skip other days.
-        laid_out = (stored.hint("rebalance", "_week") if rebalance else stored).sortWithinPartitions("_week", *self.keys)
+        laid_out = (stored.hint("rebalance", "_week") if rebalance else stored).sortWithinPartitions(
+            "_week", *self.keys
+        )
         laid_out.write.partitionBy("_week").parquet(f"{self.path}/{folder}", compression=files.TABLE_CODEC)
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return {name: f"{folder}/{name}" for name in names if name.startswith("_week=")}
